@@ -29,6 +29,14 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds(self, folder: str, suffix: str) -> bool:
+        """Whether any file with this suffix lies anywhere below the folder, which must exist."""
+        found = self._system.listFiles(self._path(folder), True)
+        while found.hasNext():
+            if found.next().getPath().getName().endswith(suffix):
+                return True
+        return False
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
