@@ -15,10 +15,10 @@ def try_int(text: Column) -> Column:
     """The 32-bit integer that the text spells, else null.
 
     A bare cast would also accept tabs and line breaks around the digits. The pattern that rules
-    them out is slow, so it only sees text that is not already the plain spelling of its number.
+    them out is slow, so it is spared the common short numbers, which leave no room for either.
     """
-    number = text.try_cast("int")
-    return F.when((number.cast("string") == text) | is_integer_text(text), number)
+    number, size = text.try_cast("int"), F.octet_length(text)
+    return F.when((size == 1) | ((size == 2) & (number > 9)) | is_integer_text(text), number)
 
 
 def clean_int(text: Column, default: int = 0) -> Column:

@@ -10,7 +10,7 @@ from matchmart.functions.numbers import clean_int
 from matchmart.functions.scores import is_score, match_points, split_score
 from matchmart.operators.checks import union_all
 from matchmart.operators.groups import greatest_per_key, hot_groups
-from matchmart.operators.lookups import lookup, only_in
+from matchmart.operators.lookups import lookup_in_list, only_in
 from matchmart.tables import FIGURES, PLAYER_NUMBERS, TEAM
 
 COMPETITION = ("competition_id",)
@@ -27,7 +27,7 @@ def side_is_team(venue: str) -> dict[str, str]:
 
 def competition_seasons(competitions: DataFrame, seasons: DataFrame) -> DataFrame:
     """The competitions whose season is in the season list, with its ``start_date``."""
-    return lookup(competitions, seasons, ["season_name"])
+    return lookup_in_list(competitions, seasons, "season_name", "start_date")
 
 
 def known_teams(standings: DataFrame) -> DataFrame:

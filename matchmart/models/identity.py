@@ -1,8 +1,8 @@
 """Lasting persons from player rows that carry no id.
 
-Rows that agree in league, name, club, jersey and role, once spelling is tidied, form a stint. Each
-of the ``RULES`` then sorts stints into blocks that share enough evidence, and links the members of
-a block to one of them, so links grow with the stints and never with their pairs. A person is a
+Rows of a league that agree in name, team, jersey and position form a stint. Each of the ``RULES``
+sorts stints into blocks that share enough evidence once spelling is tidied, and links the members
+of a block to one of them, so links grow with the stints and never with their pairs. A person is a
 connected set of stints.
 
 Namesakes stay apart in three ways. A name alone links nothing. The weaker rules give up on a block
@@ -20,7 +20,7 @@ from matchmart.functions.text import blank_to_null, folded_name
 from matchmart.league import COMPETITION
 from matchmart.operators.components import connected_components
 from matchmart.operators.groups import hot_groups
-from matchmart.operators.keys import assign_keys
+from matchmart.operators.keys import unique_keys
 from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 
@@ -52,25 +52,24 @@ RULES = (
     Rule(("family_name", "role", "jersey")),
 )
 
-_STINT = ("league", "name", "club", "jersey", "role")
+_STINT = ("league", "player", "team", "jersey_no", "position_name")
 
 
 def resolve_persons(
     player_stats: DataFrame, competitions: DataFrame, seasons: DataFrame
 ) -> DataFrame:
     """Every player row with its league, season and ``person_id``, which is null without a name."""
-    calendar = lookup(competitions, seasons, ["season_name"], "left")
-    rows = materialize(_with_evidence(lookup(player_stats, calendar, COMPETITION, "left")))
+    calendar = materialize(lookup(competitions, seasons, ["season_name"], "left"))
+    # A competition that is not listed counts as a league of its own.
+    league = F.expr("xxhash64(league_name, IF(league_name IS NULL, competition_id, 0))")
+    rows = lookup(player_stats, calendar, COMPETITION, "left").withColumn("league", league)
     # One bit per starting year tells cheaply whether two stints share a season.
     season_bit = "coalesce(shiftleft(1L, pmod(year(start_date), 64)), 0)"
-    grouped = (
-        rows.where("name IS NOT NULL")
-        .groupBy(*_STINT)
-        .agg(F.expr(f"bit_or({season_bit}) AS seasons"))
-    )
-    stints = materialize(assign_keys(grouped, "stint", _STINT, dense=False))
-    persons = connected_components(_links(stints), "league", hot_groups(stints, ["league"]))
-    identified = lookup(stints, persons.drop("league"), {"stint": "node"}, "left").selectExpr(
+    grouped = rows.groupBy(*_STINT).agg(F.expr(f"bit_or({season_bit}) AS seasons"))
+    stints = materialize(_with_evidence(unique_keys(grouped, "stint", _STINT)))
+    named = stints.where(~F.col("name").isin(*STAND_IN_NAMES))
+    persons = connected_components(_links(named), "league", hot_groups(named, ["league"]))
+    identified = lookup(named, persons.drop("league"), {"stint": "node"}, "left").selectExpr(
         *_STINT, "coalesce(component, stint) AS person_id"
     )
     return lookup(rows, identified, _STINT, "left", match_nulls=True).select(
@@ -96,18 +95,16 @@ def careers(persons: DataFrame) -> DataFrame:
     )
 
 
-def _with_evidence(rows: DataFrame) -> DataFrame:
-    """Add the tidied values that rules compare. An unlisted competition is a league of its own."""
-    tidied = rows.withColumns(
+def _with_evidence(stints: DataFrame) -> DataFrame:
+    """Add the tidied values that the rules compare. Each is null where the text says nothing."""
+    return stints.withColumns(
         {
-            "league": F.expr("xxhash64(league_name, IF(league_name IS NULL, competition_id, 0))"),
             "name": folded_name(F.col("player")),
-            "club": folded_name(F.col("team")),
+            "club": blank_to_null(F.lower(F.trim("team"))),
             "jersey": try_int(F.col("jersey_no")),
             "role": blank_to_null(F.lower(F.regexp_extract("position_name", ROLE_PATTERN, 1))),
         }
     )
-    return tidied.withColumn("name", F.when(~F.col("name").isin(*STAND_IN_NAMES), F.col("name")))
 
 
 def _links(stints: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def assign_profiles(rates: DataFrame, profiles: int = PROFILES) -> DataFrame:
         if grid.isEmpty():
             return rates.withColumn("profile", F.lit(0))
         estimator = KMeans(
-            k=profiles, weightCol="players", predictionCol="profile", maxIter=100, seed=1
+            k=profiles, weightCol="players", predictionCol="profile", maxIter=100, tol=1e-3, seed=1
         )
         model = estimator.fit(grid)
     return model.transform(rates.select("*", features)).drop("features")

@@ -11,7 +11,7 @@ from matchmart.league import COMPETITION
 from matchmart.operators.batches import Graph, number_nodes
 from matchmart.operators.components import connected_components
 from matchmart.operators.groups import by_group_size
-from matchmart.operators.keys import assign_keys
+from matchmart.operators.keys import unique_keys
 from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
@@ -52,7 +52,7 @@ def number_teams(results: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The teams with an ``id`` and their ``matches``, and the results with both sides' ids."""
     sides = results.selectExpr(*COMPETITION, "stack(2, home_team, away_team) AS team", "matches")
     played = sides.groupBy(*TEAM).agg(F.sum("matches").alias("matches"))
-    teams = materialize(assign_keys(played, "id", TEAM, dense=False))
+    teams = materialize(unique_keys(played, "id", TEAM))
     for venue in league.VENUES:
         on = league.side_is_team(venue)
         results = lookup(results, teams.drop("matches"), on, prefix=f"{venue}_")

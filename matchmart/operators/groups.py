@@ -51,13 +51,13 @@ def top_per_group(
     return best.withColumn(place, F.col(place).cast("bigint"))
 
 
-def shuffled_once(aggregate: DataFrame, sums: Iterable[str]) -> DataFrame:
+def shuffled_once(aggregate: DataFrame, measures: Iterable[str]) -> DataFrame:
     """Let an aggregate that is joined to its own summary be computed once instead of twice.
 
     Spark reuses a shuffle only if both uses read the same columns from it. This filter passes
-    every row, as the ``sums`` are never all null, but it keeps either use from pruning any.
+    every row, as the ``measures`` are never null, but it keeps either use from pruning any.
     """
-    return aggregate.where(F.coalesce(*sums).isNotNull())
+    return aggregate.where(" OR ".join(f"{name} IS NOT NULL" for name in measures))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

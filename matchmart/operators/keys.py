@@ -1,6 +1,6 @@
 """Surrogate keys without a global sort.
 
-Both methods derive a key from the data or its place in a file, never from the order in which tasks
+All methods derive a key from the data or its place in a file, never from the order in which tasks
 happen to run. A task that is repeated after losing its executor hands out the same keys again.
 """
 
@@ -18,35 +18,36 @@ BUCKETS_PER_PARTITION = 8
 MAX_BROADCAST_OFFSETS = 200_000
 
 
-def assign_keys(
-    members: DataFrame,
-    key: str,
-    identity: Sequence[str],
-    after: int = 0,
-    *,
-    dense: bool = True,
-    period: str | None = None,
+def unique_keys(
+    members: DataFrame, key: str, identity: Sequence[str], after: int = 0, day: str | None = None
 ) -> DataFrame:
-    """Give each member a key above ``after``. Members must be distinct on ``identity``.
+    """Give each row a key above ``after``, in a single pass that leaves a few numbers unused.
 
-    Members are hashed into buckets of even size and counted off within each. Dense keys leave no
-    gaps, at the price of first counting the buckets. Otherwise the buckets take turns, which needs
-    a single pass and leaves a few numbers unused. ``period`` names a column of days or seasons
-    with which the keys must rise; such keys are always dense.
+    Members are hashed into buckets of even size, and the buckets take turns at the numbers. Rows
+    must be distinct on ``identity``, or with ``day`` on both; a member's keys then rise by day.
     """
-    block = [period, "_block"] if period else ["_block"]
-    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(members.sparkSession)
-    hashed = members.withColumn("_hash", F.xxhash64(*identity))
-    bucketed = hashed.withColumn("_block", F.pmod("_hash", F.lit(buckets)))
-    in_bucket = Window.partitionBy(*block).orderBy("_hash", *identity)
-    placed = bucketed.withColumn("_place", F.row_number().over(in_bucket).cast("bigint") - 1)
-    if dense or period:
-        sizes = bucketed.groupBy(*block).agg(F.count("*").alias("_size"))
-        few = not period and buckets <= MAX_BROADCAST_OFFSETS
-        placed, number = _with_offsets(placed, sizes, few), F.expr("_offset + _place")
-    else:
-        number = F.expr(f"_place * {buckets} + _block")
-    return placed.withColumn(key, number + after + 1).drop("_hash", "_block", "_place", "_offset")
+    buckets = _bucket_count(members)
+    placed = _placed_in_buckets(members, identity, buckets, ["_block"], [day] if day else [])
+    return placed.withColumn(key, F.expr(f"_place * {buckets} + _block + {after} + 1")).drop(
+        "_block", "_place"
+    )
+
+
+def dense_keys(
+    members: DataFrame, key: str, identity: Sequence[str], after: int = 0, cohort: str | None = None
+) -> DataFrame:
+    """Number rows that are distinct on ``identity`` from ``after`` + 1, without gaps.
+
+    This takes a count of every bucket besides the pass of ``unique_keys``. ``cohort`` names a
+    column with few values, such as a season; all rows of an earlier cohort get lower keys.
+    """
+    buckets, block = _bucket_count(members), [cohort, "_block"] if cohort else ["_block"]
+    placed = _placed_in_buckets(members, identity, buckets, block, [])
+    sizes = placed.groupBy(*block).agg(F.count("*").alias("_size"))
+    numbered = _with_offsets(placed, sizes, not cohort and buckets <= MAX_BROADCAST_OFFSETS)
+    return numbered.withColumn(key, F.expr(f"_offset + _place + {after} + 1")).drop(
+        "_block", "_place", "_offset"
+    )
 
 
 def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
@@ -69,6 +70,25 @@ def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     return placed.withColumn(key, number + after + 1).drop("_block", "_place", "_offset")
 
 
+def _bucket_count(rows: DataFrame) -> int:
+    return BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _placed_in_buckets(
+    rows: DataFrame,
+    identity: Sequence[str],
+    buckets: int,
+    block: Sequence[str],
+    then_by: Sequence[str],
+) -> DataFrame:
+    """Add the bucket as ``_block``, and as ``_place`` the row's number from 0 within ``block``."""
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(identity)}) AS _hash")
+    order = ", ".join(["_hash", *identity, *then_by])
+    place = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY {order}) - 1L"
+    bucketed = hashed.selectExpr("*", f"pmod(_hash, {buckets}) AS _block")
+    return bucketed.selectExpr("* EXCEPT (_hash)", f"{place} AS _place")
+
+
 def _is_parquet_scan(rows: DataFrame) -> bool:
     try:
         metadata = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType

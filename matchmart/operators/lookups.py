@@ -42,7 +42,8 @@ def lookup(
 
     ``prefix`` goes before the added names, so that one dimension can play several roles.
     ``where`` narrows the join and may use the added names. A null in the key matches nothing
-    unless ``match_nulls`` is set.
+    unless ``match_nulls`` is set. Set it also when the dimension is a summary of the same rows:
+    the filter on nulls would make the two plans differ, and Spark would compute the rows twice.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     keys = {theirs: f"_lookup_{theirs}" for theirs in pairs.values()}
@@ -64,6 +65,16 @@ def not_in(rows: DataFrame, keys: DataFrame, on: On, *, match_nulls: bool = Fals
     return lookup(rows, keys, on, "left_anti", match_nulls=match_nulls)
 
 
+def lookup_in_list(rows: DataFrame, entries: DataFrame, on: str, value: str) -> DataFrame:
+    """An inner lookup of one column in a short list that does not grow with the data.
+
+    The list travels as a map in a scalar subquery. The planner estimates a join at the product of
+    its sides, which would make a small result look too large to broadcast in the next join.
+    """
+    by_key = entries.agg(F.map_from_entries(F.collect_list(F.struct(on, value)))).scalar()
+    return rows.withColumn(value, by_key[F.col(on)]).where(F.col(value).isNotNull())
+
+
 def attach_constant_key(
     rows: DataFrame, dimension: DataFrame, member: Column, key: str
 ) -> DataFrame:

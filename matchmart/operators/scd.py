@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.dates import previous_day
 from matchmart.operators.groups import greatest_per_key, hot_groups, in_order
-from matchmart.operators.keys import assign_keys
+from matchmart.operators.keys import unique_keys
 from matchmart.operators.lookups import any_of, lookup, not_in, only_in
 from matchmart.operators.updates import add_missing_columns, update_from
 
@@ -127,7 +127,7 @@ def chain_versions(starts: DataFrame, spec: Type6) -> DataFrame:
 
 def key_versions(versions: DataFrame, spec: Type6, last_key: int) -> DataFrame:
     """Give a key above ``last_key`` to every version that has none yet."""
-    fresh = assign_keys(versions, "_fresh", [*spec.member, "valid_from"], last_key, dense=False)
+    fresh = unique_keys(versions, "_fresh", spec.member, last_key, day="valid_from")
     given = [spec.key] if spec.key in versions.columns else []
     return fresh.withColumn(spec.key, F.coalesce(*given, "_fresh")).drop("_fresh")
 

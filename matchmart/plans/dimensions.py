@@ -7,8 +7,8 @@ from matchmart import league
 from matchmart.functions.dates import date_key
 from matchmart.functions.numbers import clean_int
 from matchmart.league import COMPETITION
-from matchmart.operators.checks import union_all
-from matchmart.operators.keys import assign_keys
+from matchmart.operators.groups import shuffled_once
+from matchmart.operators.keys import dense_keys, unique_keys
 from matchmart.operators.lookups import lookup, not_in
 from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
@@ -49,9 +49,9 @@ def position_members(player_stats: DataFrame) -> DataFrame:
     return player_stats.select("position_name").dropna().distinct()
 
 
-def rebuild(load: Load, table: Table, members: DataFrame) -> None:
-    """Replace the dimension by these members, keyed from 1."""
-    load.replace(table, _keyed(table, members, after=0))
+def rebuild(load: Load, table: Table, members: DataFrame, *, dense: bool = False) -> None:
+    """Replace the dimension by these members. Facts need unique keys only, not ``dense`` ones."""
+    load.replace(table, _keyed(table, members, after=0, dense=dense))
 
 
 def extend(load: Load, table: Table, members: DataFrame) -> None:
@@ -66,12 +66,14 @@ def refresh(load: Load, table: Table, members: DataFrame, replacing: Keys) -> No
     load.upsert(table, known.unionByName(_newcomers(load, table, members)), replacing)
 
 
-def seed_seasons_and_leagues(load: Load, competitions: DataFrame, seasons: DataFrame) -> None:
+def seed_seasons_and_leagues(
+    load: Load, competitions: DataFrame, seasons: DataFrame, *, dense: bool = False
+) -> None:
     """Fill the two hand-kept dimensions, leaving either untouched if it was filled before."""
 
     def seed(table: Table, members: DataFrame) -> None:
         if not load.is_loaded(table):
-            rebuild(load, table, members)
+            rebuild(load, table, members, dense=dense)
 
     in_parallel(
         load.spark,
@@ -91,29 +93,25 @@ def load_player_seasons(
     """
     starts = league.competition_seasons(competitions, seasons).select(*COMPETITION, "start_date")
     seen = lookup(named_players(player_stats), starts, COMPETITION).select(*PLAYER, "start_date")
-    seen = seen.distinct()
     stored = load.read(DIM_PLAYER_BY_SEASON)
-    last_season = F.max("start_date").alias("last_season_start")
-
-    debuts = (
-        not_in(seen, stored.select(*PLAYER), PLAYER, match_nulls=True)
-        .groupBy(*PLAYER)
-        .agg(
-            F.min("start_date").alias("first_season_start"),
-            last_season,
-            F.count("*").alias("season_count"),
-        )
+    spans = {
+        "first_season_start": "least(min(stored_first_season_start), min(start_date))",
+        "last_season_start": "max(start_date)",
+        "season_count": "coalesce(max(stored_season_count), 0) + count(*)",
+    }
+    changed = shuffled_once(
+        lookup(seen.distinct(), stored, PLAYER, "left", prefix="stored_", match_nulls=True)
+        .where("stored_player_key IS NULL OR start_date > stored_last_season_start")
+        .groupBy(*PLAYER, F.col("stored_player_key").alias("player_key"))
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in spans.items())),
+        spans,
     )
-    last_key = load.last_key(DIM_PLAYER_BY_SEASON)
-    appended = assign_keys(debuts, "player_key", PLAYER, last_key, period="first_season_start")
-
-    is_later = F.expr("start_date > last_season_start")
-    continued = (
-        lookup(seen, stored, PLAYER, where=is_later, match_nulls=True)
-        .groupBy("player_key", *PLAYER, "first_season_start")
-        .agg(last_season, F.expr("max(season_count) + count(*) AS season_count"))
+    debuts, last_key = changed.where("player_key IS NULL"), load.last_key(DIM_PLAYER_BY_SEASON)
+    if load.is_loaded(DIM_PLAYER_BY_SEASON):
+        load.upsert(DIM_PLAYER_BY_SEASON, changed.where("player_key IS NOT NULL"), ["player_key"])
+    load.append(
+        DIM_PLAYER_BY_SEASON, dense_keys(debuts, "player_key", PLAYER, last_key, "first_season_start")
     )
-    load.upsert(DIM_PLAYER_BY_SEASON, union_all([appended, continued]), ["player_key"])
 
 
 def _newcomers(load: Load, table: Table, members: DataFrame) -> DataFrame:
@@ -122,7 +120,8 @@ def _newcomers(load: Load, table: Table, members: DataFrame) -> DataFrame:
     return _keyed(table, unknown, load.last_key(table) if table.surrogate_key else 0)
 
 
-def _keyed(table: Table, members: DataFrame, after: int) -> DataFrame:
+def _keyed(table: Table, members: DataFrame, after: int, dense: bool = False) -> DataFrame:
     if table.surrogate_key is None:
         return members
-    return assign_keys(members, table.surrogate_key, table.natural_key, after)
+    assign = dense_keys if dense else unique_keys
+    return assign(members, table.surrogate_key, table.natural_key, after)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.scores import is_score, split_score
 from matchmart.league import COMPETITION, VENUES, side_is_team
-from matchmart.operators.lookups import lookup
+from matchmart.operators.lookups import lookup, lookup_in_list
 from matchmart.schema import Table
 from matchmart.sources.warehouse import Keys, Load, Snapshot
 from matchmart.tables import (
@@ -39,7 +39,7 @@ def team_keys(star: Snapshot) -> DataFrame:
 
 def league_keys(star: Snapshot) -> DataFrame:
     """The league and date key of each competition that has a season."""
-    dated = lookup(star.read(DIM_LEAGUE), star.read(DIM_DATE), ["season_name"])
+    dated = lookup_in_list(star.read(DIM_LEAGUE), star.read(DIM_DATE), "season_name", "date_key")
     return dated.select(*COMPETITION, "league_key", "date_key")
 
 

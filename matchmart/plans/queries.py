@@ -118,7 +118,7 @@ def dim_season_league(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the season and league dimensions, and show each league with its season."""
     data = Delivered(spark, folder)
     with Warehouse.in_shared_folder(spark).load() as load:
-        dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons)
+        dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons, dense=True)
     return lookup(load.read(tables.DIM_LEAGUE), load.read(tables.DIM_DATE), ["season_name"], "left")
 
 
@@ -126,7 +126,7 @@ def dim_team(spark: SparkSession, folder: str) -> DataFrame:
     """Build the team dimension from the standings, and show it."""
     teams = league.latest_standings(Delivered(spark, folder).standings)
     with Warehouse.in_shared_folder(spark).load() as load:
-        dimensions.rebuild(load, tables.DIM_TEAM, teams)
+        dimensions.rebuild(load, tables.DIM_TEAM, teams, dense=True)
     return load.read(tables.DIM_TEAM).withColumnRenamed("team", "team_name")
 
 
@@ -134,7 +134,7 @@ def dim_player(spark: SparkSession, folder: str) -> DataFrame:
     """Build the player dimension of distinct name, jersey and position, and show it."""
     members = dimensions.player_members(Delivered(spark, folder).player_stats)
     with Warehouse.in_shared_folder(spark).load() as load:
-        dimensions.rebuild(load, tables.DIM_PLAYER, members)
+        dimensions.rebuild(load, tables.DIM_PLAYER, members, dense=True)
     return load.read(tables.DIM_PLAYER).withColumnsRenamed(
         {"player": "player_name", "position_name": "full_position_text"}
     )
@@ -144,7 +144,7 @@ def dim_position(spark: SparkSession, folder: str) -> DataFrame:
     """Build the position dimension from the distinct position texts, and show it."""
     members = dimensions.position_members(Delivered(spark, folder).player_stats)
     with Warehouse.in_shared_folder(spark).load() as load:
-        dimensions.rebuild(load, tables.DIM_POSITION, members)
+        dimensions.rebuild(load, tables.DIM_POSITION, members, dense=True)
     return load.read(tables.DIM_POSITION)
 
 

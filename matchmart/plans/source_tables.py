@@ -8,7 +8,7 @@ from matchmart.functions.scores import POINTS_FOR_WIN
 from matchmart.league import COMPETITION
 from matchmart.operators.checks import union_all
 from matchmart.operators.groups import greatest_per_key
-from matchmart.operators.keys import assign_keys, number_rows
+from matchmart.operators.keys import unique_keys, number_rows
 from matchmart.operators.lookups import not_in, only_in
 from matchmart.operators.updates import update_from, update_where
 from matchmart.plans.staging import quarantine
@@ -118,7 +118,7 @@ def merge_match_files(load: Load, lines: DataFrame) -> int:
         updated_only=True,
     )
     unknown = not_in(fixtures, stored.select(*FIXTURE).distinct(), FIXTURE)
-    added = assign_keys(unknown, "match_id", FIXTURE, last_id, dense=False)
+    added = unique_keys(unknown, "match_id", FIXTURE, last_id)
     load.upsert(SOURCE_MATCHES, union_all([corrected, added]), ["match_id"])
     return last_id
 

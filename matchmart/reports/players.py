@@ -39,7 +39,7 @@ def top_scorers(players: DataFrame, limit: int = 10) -> DataFrame:
         ahead = F.sum("count").over(by_goals.rangeBetween(Window.unboundedPreceding, -1))
         tallies = tallies.withColumn(rank, F.coalesce(ahead, F.lit(0)) + 1)
     leading = tallies.where(F.least("overall_rank", "position_rank") <= limit).drop("count")
-    return lookup(scorers, leading, [*_POSITION, "goals"])
+    return lookup(scorers, leading, [*_POSITION, "goals"], match_nulls=True)
 
 
 def goals_per_appearance(
@@ -62,7 +62,8 @@ def sale_candidates(
         F.expr("try_divide(sum(goals), sum(appearances)) AS position_rate")
     )
     lagging = F.col("rate") < F.col("position_rate") * fraction
-    return lookup(candidates, pooled.where("position_rate > 0"), _POSITION, where=lagging)
+    scoring = pooled.where("position_rate > 0")
+    return lookup(candidates, scoring, _POSITION, where=lagging, match_nulls=True)
 
 
 def player_of_season(

@@ -61,7 +61,7 @@ def league_table_by_week(matches: DataFrame, hot: DataFrame | None) -> DataFrame
     )
     # A team's totals stand from the week it played until the week it plays again.
     standing = "filter(weeks, w -> w >= played AND (next_played IS NULL OR w < next_played))"
-    tables = lookup(totals, weeks, COMPETITION).selectExpr(
+    tables = lookup(totals, weeks, COMPETITION, match_nulls=True).selectExpr(
         *TEAM, f"explode({standing}) AS week_end", *figures
     )
     placed = in_order(tables, [*COMPETITION, "week_end"], _table_order(), hot, position="pos")

@@ -245,18 +245,18 @@ class Load(Snapshot):
         for name in others.columns:
             values[name] = F.col(name) if name in values else F.when(~side, F.col(name))
         routed = rows.withColumn("_chosen", F.coalesce(condition, F.lit(False))).select(
-            F.when(side, chosen.name).otherwise(others.name).alias("target"),
+            side.alias("chosen"),
             *(values[f.name].cast(f.type).alias(f.name) for f in both.fields),
         )
-        path = self._save(chosen.name, routed, ["target", *chosen.partitioned_by])
+        path = self._save(chosen.name, routed, ["chosen", *chosen.partitioned_by])
 
-        def part_for(table: Table) -> Part:
-            part = Part(f"{path}/target={table.name}")
+        def part_for(table: Table, folder: str) -> Part:
+            part = Part(f"{path}/{folder}")
             if self.warehouse.files.exists(self.warehouse.locate(part.path)):
                 return part
             return self._write(table, routed.limit(0))
 
-        return part_for(chosen), part_for(others)
+        return part_for(chosen, "chosen=true"), part_for(others, "chosen=false")
 
     def save_step(self, job: str, step: str) -> None:
         """Record the work so far as a draft, unseen by readers, for ``begin(resume=job)``."""
