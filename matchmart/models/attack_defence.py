@@ -43,8 +43,8 @@ def attack_defence_model(matches: DataFrame, hot: DataFrame | None) -> DataFrame
 
 
 def _step_tolerance(slope: float) -> float:
-    """How exactly to solve for a step: roughly far from the optimum, ever finer close to it."""
-    return max(slope * min(slope, 0.1), FINEST_RESIDUAL)
+    """A step need only remove most of the slope, since the next one corrects what it leaves."""
+    return max(slope * (0.1 if slope > 1 else 0.01), FINEST_RESIDUAL)
 
 
 def _safe_share(reach: float) -> float:

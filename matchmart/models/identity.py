@@ -42,17 +42,14 @@ RULES = (
     # A transfer with the jersey, also in mid-season, and a row with an odd position.
     Rule(("name", "jersey", "role"), same_season=True),
     Rule(("name", "jersey", "club"), same_season=True),
-    # A new jersey, at the same club or another.
-    Rule(("name", "role", "club")),
+    # A transfer with a new jersey.
     Rule(("name", "role")),
-    # A typing error, which leaves one end of the name intact.
+    # A new jersey at the same club, or a typing error, which leaves one end of the name intact.
     Rule(("given_name", "role", "club")),
-    Rule(("given_name", "role", "jersey")),
     Rule(("family_name", "role", "club")),
-    Rule(("family_name", "role", "jersey")),
 )
 
-_STINT = ("league", "player", "team", "jersey_no", "position_name")
+_STINT = ("player", "league", "team", "jersey_no", "position_name")
 
 
 def resolve_persons(
@@ -124,14 +121,14 @@ def _links(stints: DataFrame) -> DataFrame:
     ).where("block IS NOT NULL")
     apart_in_time = "sum(bit_count(seasons)) = bit_count(bit_or(seasons))"
     anchors = (
-        members.groupBy("league", "block")
+        members.groupBy("block", "league")
         .agg(
             F.min("stint").alias("b"),
             F.expr(f"count(*) > 1 AND (any(same_season) OR {apart_in_time}) AS linked"),
         )
         .where("linked")
     )
-    edges = lookup(members, anchors, ["league", "block"]).selectExpr("league", "stint AS a", "b")
+    edges = lookup(members, anchors, ["block", "league"]).selectExpr("league", "stint AS a", "b")
     edges = edges.where("a <> b").distinct()
     for end in ("a", "b"):
         names = named.select("stint", "name", "given_name")

@@ -3,8 +3,8 @@
 Cut a candidate into segments. Two edits damage at most two of them, so a text within two edits
 contains all the others unchanged: those before the damage at its start, those after it at its end,
 and those in between shifted by at most two places. Both sides list such signatures, an equi-join
-finds the pairs that share one, and only those are measured. No pair can be missed. Larger scopes
-use more segments, which leaves less of a name open and so keeps chance matches rare.
+finds the pairs that share one, and only those are measured. No pair can be missed. The more
+candidates share a length, the finer they are cut, which keeps chance matches rare.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.lookups import lookup, only_in
+from matchmart.session import shuffle_partitions
+from matchmart.sources.scratch import materialize
 
 MAX_EDITS = 2
 MIN_SEGMENTS = 3
@@ -32,20 +34,16 @@ def within_two_edits(texts: DataFrame, candidates: DataFrame, scope: Sequence[st
     Both inputs must be distinct. An edit inserts, deletes or replaces one code point. The result
     has the scope, both texts and ``edits``.
     """
-    candidates = only_in(candidates, texts.select(*scope).distinct(), scope)
-    fineness = candidates.groupBy(*scope).agg(
-        F.expr(f"greatest({MIN_SEGMENTS}, int(ceil(log2(count(*)))) - 2) AS _segments")
-    )
     displacements = ", ".join(f"struct({growth}, {shift})" for growth, shift in _DISPLACEMENTS)
-    probes = (
-        lookup(texts, fineness, scope)
-        .selectExpr("*", f"inline(array({displacements})) AS (_growth, _shift)")
-        .withColumn("_length", F.expr("length(text) - _growth"))
-        .where("_length >= 0")
-    )
-    entries = lookup(candidates, fineness, scope).selectExpr(
-        "*", "0 AS _shift", "length(candidate) AS _length"
+    probes = texts.selectExpr("*", f"inline(array({displacements})) AS (_growth, _shift)")
+    probes = probes.withColumn("_length", F.expr("length(text) - _growth"))
+    entries = candidates.selectExpr("*", "0 AS _shift", "length(candidate) AS _length")
+    rivals = [*scope, "_length"]
+    fineness = entries.groupBy(*rivals).agg(
+        F.expr(f"greatest({MIN_SEGMENTS}, int(log2(count(*))) - 2) AS _segments")
     )
+    fineness = materialize(only_in(fineness, probes.select(*rivals).distinct(), rivals))
+    probes, entries = lookup(probes, fineness, rivals), lookup(entries, fineness, rivals)
     pairs = _signatures(probes, scope, "text").join(
         _signatures(entries, scope, "candidate"), [*scope, "_signature"]
     )
@@ -63,8 +61,10 @@ def _signatures(rows: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
     head = f"left({text}, {start('_i')})"
     middle = f"substr({text}, {start('_i + 1')} + _shift + 1, {start('_j')} - {start('_i + 1')})"
     tail = f"right({text}, _length - {start('_j + 1')})"
+    # Few bytes become many rows here, so Spark would give them too few tasks by itself.
     return (
-        rows.selectExpr("*", "explode(sequence(0, _segments - 2)) AS _i")
+        rows.repartition(shuffle_partitions(rows.sparkSession), *scope, text)
+        .selectExpr("*", "explode(sequence(0, _segments - 2)) AS _i")
         .selectExpr("*", "explode(sequence(_i + 1, _segments - 1)) AS _j")
         .selectExpr(
             *scope, text, f"xxhash64(_length, _i, _j, {head}, {middle}, {tail}) AS _signature"

@@ -57,7 +57,7 @@ def shuffled_once(aggregate: DataFrame, measures: Iterable[str]) -> DataFrame:
     Spark reuses a shuffle only if both uses read the same columns from it. This filter passes
     every row, as the ``measures`` are never null, but it keeps either use from pruning any.
     """
-    return aggregate.where(" OR ".join(f"{name} IS NOT NULL" for name in measures))
+    return aggregate.where(" AND ".join(f"{name} IS NOT NULL" for name in measures))
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -14,7 +14,7 @@ from matchmart.operators.lookups import lookup
 from matchmart.session import shuffle_partitions
 from matchmart.sources.scratch import materialize
 
-BUCKETS_PER_PARTITION = 8
+BUCKETS_PER_PARTITION = 32
 MAX_BROADCAST_OFFSETS = 200_000
 
 

@@ -97,7 +97,7 @@ def load_player_seasons(
     spans = {
         "first_season_start": "least(min(stored_first_season_start), min(start_date))",
         "last_season_start": "max(start_date)",
-        "season_count": "coalesce(max(stored_season_count), 0) + count(*)",
+        "season_count": "coalesce(max(stored_season_count), 0) + sum(1)",
     }
     changed = shuffled_once(
         lookup(seen.distinct(), stored, PLAYER, "left", prefix="stored_", match_nulls=True)

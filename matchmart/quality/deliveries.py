@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import is_integer_text, try_int
 from matchmart.functions.text import without_byte_order_mark, without_carriage_return
-from matchmart.league import COMPETITION
+from matchmart.league import COMPETITION, scored_results
 from matchmart.sources.layouts import KINDS, LAYOUTS
-from matchmart.tables import DROP, PLAYER_NUMBERS
+from matchmart.tables import DROP, FIXTURE, PLAYER_NUMBERS
 
 _FILE = (*DROP, "file_kind")
 _FEED = (*COMPETITION, "file_kind")
@@ -70,6 +70,28 @@ def changes_between_drops(lines: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_reports(match_results: DataFrame) -> DataFrame:
+    """The fixtures reported with more than one score: the first and last, and the time between.
+
+    The facts count every report, so each of these puts a result into them that was withdrawn.
+    """
+    reports = scored_results(match_results.dropna(subset=FIXTURE))
+    report = "struct(received_at, match_id, home_goals || ':' || away_goals AS score)"
+    fixtures = reports.groupBy(*FIXTURE).agg(
+        F.expr("count(*) AS reports"),
+        F.expr(f"min({report}) AS first"),
+        F.expr(f"max({report}) AS last"),
+        F.expr("min(home_goals) < max(home_goals) OR min(away_goals) < max(away_goals) AS differ"),
+    )
+    return fixtures.where("differ").selectExpr(
+        *FIXTURE,
+        "reports",
+        "first.score AS first_score",
+        "last.score AS last_score",
+        "datediff(date(last.received_at), date(first.received_at)) AS days_apart",
+    )
+
+
 def cleaning_losses(player_stats: DataFrame) -> DataFrame:
     """Per competition and number column: how many values are numbers, and why the rest become 0.
 

@@ -62,6 +62,11 @@ def drop_changes(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.changes_between_drops(Delivered(spark, folder).csv_lines)
 
 
+def score_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixtures whose score was changed by a later report, and how long that took."""
+    return deliveries.conflicting_reports(Delivered(spark, folder).match_results)
+
+
 def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many player numbers the cleaning silently turns into 0, and why."""
     return deliveries.cleaning_losses(Delivered(spark, folder).player_stats)

@@ -10,9 +10,9 @@ from matchmart.functions.dates import date_key
 from matchmart.functions.scores import points
 from matchmart.league import COMPETITION
 from matchmart.operators.checks import labelled, union_all
+from matchmart.operators.keys import number_rows
 from matchmart.operators.lookups import lookup
 from matchmart.plans import facts
-from matchmart.plans.source_tables import typed_players
 from matchmart.reports.teams import team_records
 from matchmart.session import in_parallel
 from matchmart.sources.delivered import Delivered
@@ -36,10 +36,10 @@ def account_for_source_rows(load: Load, data: Delivered) -> DataFrame:
         return facts.resolve_season(resolved, seasons).where(F.col("outcome") != facts.LOADED)
 
     matches = facts.resolve_matches(data.match_results, teams)
-    players = facts.resolve_players(typed_players(data.player_stats), teams)
+    players = facts.resolve_players(number_rows(data.player_stats, "player_id"), teams)
     in_parallel(
         load.spark,
-        lambda: load.replace(REJECTED_PLAYERS, lost(players)),
+        lambda: load.replace(REJECTED_PLAYERS, league.clean_players(lost(players))),
         lambda: load.replace(REJECTED_MATCHES, lost(matches)),
     )
     return count_outcomes(

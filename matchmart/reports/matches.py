@@ -23,9 +23,9 @@ def result_counts() -> list[Column]:
     ]
 
 
-def preview(fact: DataFrame, key: str, rows: int = 5) -> DataFrame:
-    """A repeatable spot check of any fact: its rows with the lowest keys."""
-    return fact.orderBy(key).limit(rows)
+def preview(fact: DataFrame, rows: int = 5) -> DataFrame:
+    """A repeatable spot check of any fact: its first rows in the order of its columns."""
+    return fact.orderBy(*fact.columns).limit(rows)
 
 
 def average_goals(matches: DataFrame) -> DataFrame:
@@ -70,3 +70,28 @@ def goals_rollup(matches: DataFrame, competitions: DataFrame) -> DataFrame:
         .agg(F.expr(grain), *(F.sum(name).alias(name) for name in measures))
     )
     return cube.selectExpr("grain", "country", "season_name", *measures, _GOALS_PER_MATCH)
+
+
+def head_to_head(matches: DataFrame, competitions: DataFrame) -> DataFrame:
+    """The record between each two clubs of a league that have met, over all its seasons."""
+    oriented = matches.where("home_team <> away_team").selectExpr(
+        *COMPETITION,
+        "match_date",
+        "least(home_team, away_team) AS team_a",
+        "greatest(home_team, away_team) AS team_b",
+        "IF(home_team < away_team, home_goals, away_goals) AS a",
+        "IF(home_team < away_team, away_goals, home_goals) AS b",
+    )
+    return (
+        lookup(oriented, competitions, COMPETITION)
+        .groupBy("league_name", "team_a", "team_b")
+        .agg(
+            F.expr(_MATCHES),
+            F.expr("count_if(a > b) AS a_wins"),
+            F.expr("count_if(a = b) AS draws"),
+            F.expr("count_if(a < b) AS b_wins"),
+            F.expr("sum(a) AS a_goals"),
+            F.expr("sum(b) AS b_goals"),
+            F.expr("max(match_date) AS last_met"),
+        )
+    )

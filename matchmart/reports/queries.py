@@ -6,7 +6,7 @@ from matchmart import league
 from matchmart.reports import estimates, matches, players, runs, teams
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.warehouse import Warehouse
-from matchmart.tables import FIXTURE
+from matchmart.tables import FIXTURE, PLAYER, TEAM
 
 
 def home_away_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +71,22 @@ def goals_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return matches.goals_rollup(_matches(data), data.competitions)
 
 
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """How have two clubs of a league fared against each other over the years?"""
+    data = Delivered(spark, folder)
+    return matches.head_to_head(_matches(data), data.competitions)
+
+
 def fact_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Five match facts, to check a load by eye."""
     facts = _matches(Delivered(spark, folder))
-    return matches.preview(facts.select("match_id", *FIXTURE, "home_goals", "away_goals"), "match_id")
+    return matches.preview(facts.select("match_id", *FIXTURE, "home_goals", "away_goals"))
+
+
+def player_fact_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Five player facts, to check a load by eye."""
+    facts = _players(Delivered(spark, folder))
+    return matches.preview(facts.select(*TEAM, *PLAYER, "goals", "appearances"))
 
 
 def top_scorers(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,16 +53,17 @@ def league_table_by_week(matches: DataFrame, hot: DataFrame | None) -> DataFrame
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in figures.items())),
         figures,
     )
-    weeks = weekly.groupBy(*COMPETITION).agg(F.collect_set("played").alias("weeks"))
+    weeks = weekly.groupBy(*COMPETITION).agg(F.expr("sort_array(collect_set(played)) AS weeks"))
     season = Window.partitionBy(*TEAM).orderBy("played")
     so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = weekly.withColumns(
         {"next_played": F.lead("played").over(season), **{n: F.sum(n).over(so_far) for n in figures}}
     )
     # A team's totals stand from the week it played until the week it plays again.
-    standing = "filter(weeks, w -> w >= played AND (next_played IS NULL OR w < next_played))"
+    first = "array_position(weeks, played)"
+    stop = "coalesce(array_position(weeks, next_played), size(weeks) + 1)"
     tables = lookup(totals, weeks, COMPETITION, match_nulls=True).selectExpr(
-        *TEAM, f"explode({standing}) AS week_end", *figures
+        *TEAM, f"explode(slice(weeks, {first}, {stop} - {first})) AS week_end", *figures
     )
     placed = in_order(tables, [*COMPETITION, "week_end"], _table_order(), hot, position="pos")
     return placed.select(*COMPETITION, "week_end", "team", "pos", *figures)

@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,10 +28,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
-def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int, settings: Mapping[str, str] | None = None, memory: str = "4g"
+) -> SparkSession:
     """Start a session on this machine, with splits small enough to keep its cores busy."""
     sizing = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",

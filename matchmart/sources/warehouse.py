@@ -145,6 +145,11 @@ class Snapshot:
         """The table's rows, with its stored columns. A missing table reads as empty."""
         return self._rows(self._stored(table))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` as a temporary view under its own name."""
+        for name, stored in self._tables.items():
+            self._rows(stored).createOrReplaceTempView(name)
+
     def last_key(self, table: Table) -> int:
         """The highest surrogate key in the table's folders, replaced rows included, or 0."""
         stored, key = self._stored(table), table.surrogate_key

@@ -42,8 +42,10 @@ def judge_snapshots(snapshots: DataFrame) -> DataFrame:
     deadlines = (
         snapshots.where(complete)
         .groupBy(*day)
-        .agg(F.min("received_at").alias("first_arrival"))
-        .select(*day, F.min("first_arrival").over(later_days).alias("deadline"))
+        .agg(F.expr("min(received_at) AS first_in"), F.expr("max(received_at) AS last_in"))
+        .withColumn("deadline", F.min("first_in").over(later_days))
+        .where("last_in > deadline")
+        .select(*day, "deadline")
     )
     reason = F.when(~complete, "missing_figures").when(F.expr("received_at > deadline"), "overtaken")
     return lookup(snapshots, deadlines, day, "left").withColumn("reason", reason).drop("deadline")
