@@ -106,13 +106,17 @@ def backfill(load: Load, snapshots: DataFrame) -> None:
 
 
 def repair(load: Load) -> None:
-    """Mend the stored history, and record which kept key stands in for each removed one."""
+    """Mend the stored history, and record which kept key stands in for each removed one.
+
+    Facts that point at a removed version move to the kept one in the same load.
+    """
     versions = _stored_versions(load)
     in_parallel(
         load.spark,
         lambda: load.replace(REPAIRED_HISTORY, scd.repair(versions, TEAM_HISTORY)),
         lambda: load.append(REPLACED_TEAM_KEYS, scd.replaced_keys(versions, TEAM_HISTORY)),
     )
+    facts.repoint_teams(load, load.last_written(REPLACED_TEAM_KEYS))
 
 
 def _stored_versions(load: Load) -> DataFrame:

@@ -9,7 +9,7 @@ from matchmart import league
 from matchmart.history.jobs import TEAM_HISTORY
 from matchmart.league import COMPETITION
 from matchmart.operators.groups import greatest_per_key
-from matchmart.operators.intervals import as_of, spans_in_force
+from matchmart.operators.intervals import as_of
 from matchmart.operators.lookups import lookup
 from matchmart.reports.matches import result_counts
 from matchmart.tables import TEAM
@@ -17,14 +17,10 @@ from matchmart.tables import TEAM
 MONTHS_PER_SEASON = 12
 
 
-def on_match_day(
-    matches: DataFrame, versions: DataFrame, columns: Sequence[str], how: str = "left"
-) -> DataFrame:
+def on_match_day(matches: DataFrame, versions: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the key and ``columns`` of each side's version in force, as ``home_*`` and ``away_*``."""
-    spans = spans_in_force(versions, TEAM_HISTORY, columns)
-    for venue in league.VENUES:
-        matches = as_of(matches, spans, league.side_is_team(venue), "match_date", f"{venue}_", how)
-    return matches
+    roles = {f"{venue}_": league.side_is_team(venue) for venue in league.VENUES}
+    return as_of(matches, "match_date", versions, TEAM_HISTORY, roles, columns)
 
 
 def at_month_ends(versions: DataFrame, competitions: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -45,7 +41,7 @@ def at_month_ends(versions: DataFrame, competitions: DataFrame, seasons: DataFra
 
 def results_by_table_gap(matches: DataFrame, versions: DataFrame) -> DataFrame:
     """How matches ended, by how many places the home side stood above its guest that day."""
-    placed = on_match_day(matches, versions, ["pos"], "inner")
-    gaps = placed.withColumn("place_gap", F.expr("bigint(away_pos) - home_pos"))
-    counted = gaps.where("place_gap IS NOT NULL").groupBy("place_gap").agg(*result_counts())
+    placed = on_match_day(matches, versions, ["pos"])
+    gap = F.expr("bigint(away_pos) - home_pos AS place_gap")
+    counted = placed.groupBy(gap).agg(*result_counts()).where("place_gap IS NOT NULL")
     return counted.withColumn("home_win_rate", F.expr("home_wins / matches"))

@@ -6,23 +6,20 @@ way through many tasks that gives exactly the same result.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchmart.operators.lookups import lookup, not_in, only_in
 from matchmart.session import max_group_rows, shuffle_partitions
-from matchmart.sources.files import Files
 from matchmart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 Nearby = Callable[[WindowSpec], Mapping[str, Column]]
 
-# Even compressed, a row that differs from all others takes this much of a file.
-MIN_BYTES_PER_ROW = 4
+# Up to this many hot keys are broadcast. More are written out and joined like any other table.
+MAX_BROADCAST_KEYS = 10_000
 
 
 def greatest_per_key(
@@ -60,17 +57,19 @@ def shuffled_once(aggregate: DataFrame, measures: Iterable[str]) -> DataFrame:
     return aggregate.where(" AND ".join(f"{name} IS NOT NULL" for name in measures))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that hold more rows than one task should take, or None if there are none.
+def hot_groups(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame | None:
+    """The keys with more than ``limit`` rows, by default too many for a task; None if none has.
 
-    ``rows`` need not be the rows to be processed. Any cheaper table will do that has about as many
-    rows for these keys or more, such as the source of a join or an aggregate.
+    ``rows`` need not be the rows to be processed. Any cheaper table will do that has as many rows
+    for these keys or more, such as the source of a filter or an aggregate.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if _files_are_within(rows, limit * MIN_BYTES_PER_ROW):
-        return None
-    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    return None if hot.isEmpty() else hot
+    spark = rows.sparkSession
+    oversized = F.col("count") > (max_group_rows(spark) if limit is None else limit)
+    hot = rows.groupBy(*keys).count().where(oversized).drop("count")
+    listed = hot.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if listed.num_rows > MAX_BROADCAST_KEYS:
+        return materialize(hot)
+    return F.broadcast(spark.createDataFrame(listed, hot.schema)) if listed.num_rows else None
 
 
 def by_group_size(
@@ -119,31 +118,34 @@ def in_order(
     return by_group_size(rows, hot, in_one_task, in_slices).drop("_position")
 
 
+def ranks_of_values(
+    counted: DataFrame, keys: Sequence[str], value: str, rank: str, hot: DataFrame | None = None
+) -> DataFrame:
+    """Each group's distinct values with their ``rank``: 1 plus the ``count`` of all higher ones.
+
+    Ties are added up before the shuffle, so only distinct values are ever sorted.
+    """
+    tied = counted.groupBy(*keys, value).agg(F.sum("count").alias("count"))
+    reached = in_order(tied, keys, [F.desc(value)], hot, running={"_reached": F.col("count")})
+    return reached.selectExpr(*keys, value, f"_reached - count + 1 AS {rank}")
+
+
 def rank_descending(
     rows: DataFrame, keys: Sequence[str], value: str, rank: str, hot: DataFrame | None
 ) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the group with a higher ``value``."""
-    order = [F.desc(value)]
 
     def in_one_task(cold_rows: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*order)
+        window = Window.partitionBy(*keys).orderBy(F.desc(value))
         return cold_rows.withColumn(rank, F.rank().over(window).cast("bigint"))
 
     def by_distinct_value(hot_rows: DataFrame) -> DataFrame:
-        tied = hot_rows.groupBy(*keys, value).count()
-        reached = _totals_by_slice(tied, keys, order, _Totals({"_reached": F.col("count")}, {}))
-        ranks = reached.selectExpr(*keys, value, f"_reached - count + 1 AS {rank}")
+        ranks = ranks_of_values(hot_rows.groupBy(*keys, value).count(), keys, value, rank, hot)
         return lookup(hot_rows, ranks, [*keys, value], match_nulls=True)
 
     return by_group_size(rows, hot, in_one_task, by_distinct_value)
 
 
-def _files_are_within(rows: DataFrame, limit: int) -> bool:
-    paths = [unquote(uri) for uri in rows.inputFiles()]
-    sizes = (Files(rows.sparkSession, path).size(path) for path in paths)
-    return bool(paths) and all(total <= limit for total in accumulate(sizes))
-
-
 class _Totals(NamedTuple):
     sums: Mapping[str, Column]
     maxima: Mapping[str, Column]

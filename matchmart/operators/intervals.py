@@ -1,53 +1,80 @@
-"""The as-of join: finding the version of a member that was in force on a given day."""
+"""The as-of join: finding the version of a member that was in force on a given day.
 
-from collections.abc import Sequence
+A range join would pair every row of a member with every one of its versions. Instead, a short
+history travels as one list that each row searches. A long history is laid onto aligned blocks of
+1, 2, 4, ... days, so that a day finds the versions that cover it by equality, one block per size.
+Either way a row meets at most one partner and is never multiplied.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.groups import greatest_per_key
-from matchmart.operators.lookups import On, lookup
+from matchmart.operators.checks import union_all
+from matchmart.operators.groups import hot_groups
+from matchmart.operators.lookups import lookup, not_in, only_in
 from matchmart.operators.scd import Type6
+from matchmart.sources.scratch import materialize
+
+# A history with more versions than this is long.
+MAX_LISTED_VERSIONS = 200
+# Dates are 32-bit day numbers, so blocks of this many sizes cover any interval.
+_BLOCK_SIZES = 32
 
 
-def spans_in_force(versions: DataFrame, spec: Type6, columns: Sequence[str]) -> DataFrame:
-    """Cut each member's history into disjoint spans, each with the version in force during it.
+def as_of(
+    rows: DataFrame,
+    day: str,
+    versions: DataFrame,
+    spec: Type6,
+    roles: Mapping[str, Mapping[str, str]],
+    columns: Sequence[str],
+) -> DataFrame:
+    """Add the key and ``columns`` of the version in force on each row's ``day``, or nulls.
 
-    Where versions overlap the highest key wins. Settling that on the dimension means that the
-    much larger join to the facts finds at most one partner per row and needs no second pass.
-    A member's cuts are distinct days, so the calendar bounds them; a sound version is one span.
+    ``roles`` maps a prefix for the added names to the join from the rows' columns to the member's.
+    Where versions overlap, the one with the highest key is in force.
     """
-    proper = versions.where("valid_from <= valid_to").selectExpr(
-        *spec.member,
-        spec.key,
-        *columns,
-        "unix_date(valid_from) AS _first",
-        "unix_date(valid_to) + 1 AS _stop",
+    wanted = [spec.key, *columns]
+    proper = versions.where("valid_from <= valid_to").select(
+        *spec.member, F.struct(*wanted, "valid_from", "valid_to").alias("_version")
     )
-    cuts = (
-        proper.selectExpr(*spec.member, "explode(array(_first, _stop)) AS _cut")
-        .groupBy(*spec.member)
-        .agg(F.expr("sort_array(collect_set(_cut)) AS _cuts"))
-    )
-    covered = "sequence(array_position(_cuts, _first), array_position(_cuts, _stop) - 1)"
-    pieces = (
-        lookup(proper, cuts, spec.member)
-        .selectExpr("*", f"explode({covered}) AS _index")
-        .selectExpr(
-            *spec.member,
-            spec.key,
-            *columns,
-            "_cuts[_index - 1] AS span_start",
-            "_cuts[_index] AS span_stop",
-        )
-    )
-    return greatest_per_key(pieces, [*spec.member, "span_start", "span_stop"], [spec.key])
+    settled = None
+    if (long := hot_groups(versions, spec.member, MAX_LISTED_VERSIONS)) is not None:
+        asked = union_all(rows.select(*on, day).toDF(*on.values(), "_day") for on in roles.values())
+        days = only_in(asked, long, spec.member).distinct()
+        settled = materialize(_search_blocks(only_in(proper, long, spec.member), days, spec.member))
+        proper = not_in(proper, long, spec.member)
+    listed = proper.groupBy(*spec.member).agg(F.collect_list("_version").alias("_listed"))
+    in_force = F.expr(f"array_max(filter(_listed, v -> {day} BETWEEN v.valid_from AND v.valid_to))")
 
+    for prefix, on in roles.items():
+        joined = lookup(rows, listed, on, "left").withColumn("_found", in_force)
+        if settled is not None:
+            joined = lookup(joined, settled, {**on, day: "_day"}, "left")
+            joined = joined.withColumn("_found", F.coalesce("_found", "_version"))
+        rows = joined.selectExpr(*rows.columns, *(f"_found.{n} AS {prefix}{n}" for n in wanted))
+    return rows
 
-def as_of(
-    rows: DataFrame, spans: DataFrame, on: On, day: str, prefix: str, how: str = "left"
-) -> DataFrame:
-    """Add the columns of the span from ``spans_in_force`` that holds each row's ``day``."""
-    start, stop = f"{prefix}span_start", f"{prefix}span_stop"
-    inside = F.expr(f"unix_date({day}) >= {start} AND unix_date({day}) < {stop}")
-    return lookup(rows, spans, on, how, prefix=prefix, where=inside).drop(start, stop)
+
+def _search_blocks(versions: DataFrame, days: DataFrame, member: Sequence[str]) -> DataFrame:
+    """The greatest ``_version`` that covers each ``_day``, for any number of versions per member.
+
+    Of the blocks of one size inside an interval, only the outer two can be missing from the next
+    size up, so a version is laid onto at most two blocks per size.
+    """
+    each_size = f"explode(sequence(0, {_BLOCK_SIZES - 1})) AS _size"
+    block, greatest = [*member, "_size", "_block"], F.max("_version").alias("_version")
+    inside = versions.selectExpr("*", each_size).selectExpr(
+        "*",
+        "shiftright(unix_date(_version.valid_from) - 1L, _size) + 1 AS _first",
+        "shiftright(unix_date(_version.valid_to) + 1L, _size) - 1 AS _last",
+    )
+    outer = "stack(2, _first, _first & 1 = 1, _last, _last & 1 = 0) AS (_block, _unpaired)"
+    covered = inside.where("_first <= _last").selectExpr("*", outer).where("_unpaired")
+    probes = days.selectExpr("*", each_size).withColumn(
+        "_block", F.expr("shiftright(bigint(unix_date(_day)), _size)")
+    )
+    found = lookup(probes, covered.groupBy(*block).agg(greatest), block)
+    return found.groupBy(*member, "_day").agg(greatest)

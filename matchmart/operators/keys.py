@@ -6,8 +6,7 @@ happen to run. A task that is repeated after losing its executor hands out the s
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.lookups import lookup
@@ -15,6 +14,7 @@ from matchmart.session import shuffle_partitions
 from matchmart.sources.scratch import materialize
 
 BUCKETS_PER_PARTITION = 32
+# The offsets of up to this many buckets or files are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_OFFSETS = 200_000
 
 
@@ -27,27 +27,18 @@ def unique_keys(
     must be distinct on ``identity``, or with ``day`` on both; a member's keys then rise by day.
     """
     buckets = _bucket_count(members)
-    placed = _placed_in_buckets(members, identity, buckets, ["_block"], [day] if day else [])
-    return placed.withColumn(key, F.expr(f"_place * {buckets} + _block + {after} + 1")).drop(
-        "_block", "_place"
-    )
+    placed = _placed_in_buckets(members, identity, buckets, [day] if day else [])
+    return _with_key(placed, key, f"_place * {buckets} + _block", after)
 
 
-def dense_keys(
-    members: DataFrame, key: str, identity: Sequence[str], after: int = 0, cohort: str | None = None
-) -> DataFrame:
+def dense_keys(members: DataFrame, key: str, identity: Sequence[str], after: int = 0) -> DataFrame:
     """Number rows that are distinct on ``identity`` from ``after`` + 1, without gaps.
 
-    This takes a count of every bucket besides the pass of ``unique_keys``. ``cohort`` names a
-    column with few values, such as a season; all rows of an earlier cohort get lower keys.
+    This takes a count of every bucket besides the pass of ``unique_keys``.
     """
-    buckets, block = _bucket_count(members), [cohort, "_block"] if cohort else ["_block"]
-    placed = _placed_in_buckets(members, identity, buckets, block, [])
-    sizes = placed.groupBy(*block).agg(F.count("*").alias("_size"))
-    numbered = _with_offsets(placed, sizes, not cohort and buckets <= MAX_BROADCAST_OFFSETS)
-    return numbered.withColumn(key, F.expr(f"_offset + _place + {after} + 1")).drop(
-        "_block", "_place", "_offset"
-    )
+    buckets = _bucket_count(members)
+    placed = _placed_in_buckets(members, identity, buckets)
+    return _with_key(_with_offsets(placed, "count(*)", buckets), key, "_offset + _place", after)
 
 
 def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
@@ -56,18 +47,14 @@ def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     No row is shuffled, so any number of identical rows is harmless. The numbers have no gaps
     except for rows that were filtered out of the scan. Other input is written to files first.
     """
-    place = ("*", "_metadata.file_path AS _block", "_metadata.row_index AS _place")
     if not _is_parquet_scan(rows):
         rows = materialize(rows)
-    placed = rows.selectExpr(*place)
+    placed = rows.selectExpr("*", "_metadata.file_path AS _block", "_metadata.row_index AS _place")
     files = len(rows.inputFiles())
-    if files > 1:
-        sizes = placed.groupBy("_block").agg(F.expr("max(_place) + 1 AS _size"))
-        few = files <= MAX_BROADCAST_OFFSETS
-        placed, number = _with_offsets(placed, sizes, few), F.expr("_offset + _place")
-    else:
-        number = F.col("_place")
-    return placed.withColumn(key, number + after + 1).drop("_block", "_place", "_offset")
+    if files <= 1:
+        return _with_key(placed, key, "_place", after)
+    shifted = _with_offsets(placed, "max(_place) + 1", files)
+    return _with_key(shifted, key, "_offset + _place", after)
 
 
 def _bucket_count(rows: DataFrame) -> int:
@@ -75,31 +62,33 @@ def _bucket_count(rows: DataFrame) -> int:
 
 
 def _placed_in_buckets(
-    rows: DataFrame,
-    identity: Sequence[str],
-    buckets: int,
-    block: Sequence[str],
-    then_by: Sequence[str],
+    rows: DataFrame, identity: Sequence[str], buckets: int, then_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the bucket as ``_block``, and as ``_place`` the row's number from 0 within ``block``."""
+    """Add the bucket as ``_block``, and as ``_place`` the row's number from 0 within it."""
     hashed = rows.selectExpr("*", f"xxhash64({', '.join(identity)}) AS _hash")
     order = ", ".join(["_hash", *identity, *then_by])
-    place = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY {order}) - 1L"
+    place = f"row_number() OVER (PARTITION BY _block ORDER BY {order}) - 1L"
     bucketed = hashed.selectExpr("*", f"pmod(_hash, {buckets}) AS _block")
     return bucketed.selectExpr("* EXCEPT (_hash)", f"{place} AS _place")
 
 
 def _is_parquet_scan(rows: DataFrame) -> bool:
-    try:
-        metadata = rows.select(rows.metadataColumn("_metadata")).schema[0].dataType
-    except AnalysisException:
-        return False
-    return "row_index" in metadata.fieldNames()
-
-
-def _with_offsets(rows: DataFrame, sizes: DataFrame, few_blocks: bool) -> DataFrame:
-    """Add how many rows all earlier blocks hold, given the ``_size`` of each block."""
-    block = sizes.columns[:-1]
-    before = f"sum(_size) OVER (ORDER BY {', '.join(block)}) - _size"
-    offsets = sizes.selectExpr(*block, f"{before} AS _offset")
-    return lookup(rows, F.broadcast(offsets) if few_blocks else offsets, block, match_nulls=True)
+    """Whether the rows come from Parquet files by steps that cannot repeat a row."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
+def _with_offsets(rows: DataFrame, size: str, blocks: int) -> DataFrame:
+    """Add the total ``size`` of all earlier blocks. The window sees only one row per block."""
+    sizes = rows.groupBy("_block").agg(F.expr(f"{size} AS _size"))
+    offsets = sizes.selectExpr("_block", "sum(_size) OVER (ORDER BY _block) - _size AS _offset")
+    if blocks <= MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    return lookup(rows, offsets, ["_block"], match_nulls=True)
+
+
+def _with_key(rows: DataFrame, key: str, number: str, after: int) -> DataFrame:
+    keyed = rows.withColumn(key, F.expr(f"{number} + {after} + 1"))
+    return keyed.drop("_block", "_place", "_offset")

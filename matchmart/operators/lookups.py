@@ -11,7 +11,7 @@ Nothing is broadcast by hint: Spark does so when the measured size allows and sh
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 On = Sequence[str] | Mapping[str, str]
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 

@@ -90,12 +90,13 @@ def detect_changes(
     how = "left" if rules.insert_new else "inner"
     paired = lookup(snapshot, current_versions(versions, spec), spec.member, how, prefix="base_")
     template = "NOT ({0} <=> base_{0})" if rules.null_safe else "{0} <> base_{0}"
-    changed = " OR ".join([f"base_{spec.key} IS NULL", *map(template.format, spec.tracked)])
-    untracked_from = "" if rules.refresh_untracked else "base_"
+    is_new = f"base_{spec.key} IS NULL"
+    changed = " OR ".join([is_new, *map(template.format, spec.tracked)])
+    refreshed = "true" if rules.refresh_untracked else is_new
     return paired.where(changed).selectExpr(
         *spec.member,
         *spec.tracked,
-        *(f"{untracked_from}{name} AS {name}" for name in spec.untracked),
+        *(f"IF({refreshed}, {name}, base_{name}) AS {name}" for name in spec.untracked),
         *(f"base_{name}" for name in (spec.key, "valid_from", *spec.tracked)),
     )
 

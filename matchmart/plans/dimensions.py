@@ -7,11 +7,11 @@ from matchmart import league
 from matchmart.functions.dates import date_key
 from matchmart.functions.numbers import clean_int
 from matchmart.league import COMPETITION
-from matchmart.operators.groups import shuffled_once
-from matchmart.operators.keys import dense_keys, unique_keys
+from matchmart.operators.keys import dense_keys, number_rows, unique_keys
 from matchmart.operators.lookups import lookup, not_in
 from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
+from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Keys, Load
 from matchmart.tables import DIM_DATE, DIM_LEAGUE, DIM_PLAYER, PLAYER
 
@@ -87,30 +87,34 @@ def load_player_seasons(
 ) -> None:
     """Grow the player dimension by the given ``seasons``, which follow those loaded before.
 
-    Each season's new members are appended with keys above all earlier ones. Known members keep
-    their keys and only have their last season and season count moved on. Any number of seasons
-    takes one pass and ends as if they had been loaded one by one; a repeated season adds nothing.
+    Season by season, the new members are appended with keys above all earlier ones. Known members
+    keep their keys and only have their last season and season count moved on, and a repeated
+    season adds nothing. The player rows are read once, however many seasons there are.
     """
+    table = DIM_PLAYER_BY_SEASON
     starts = league.competition_seasons(competitions, seasons).select(*COMPETITION, "start_date")
     seen = lookup(named_players(player_stats), starts, COMPETITION).select(*PLAYER, "start_date")
-    stored = load.read(DIM_PLAYER_BY_SEASON)
-    spans = {
-        "first_season_start": "least(min(stored_first_season_start), min(start_date))",
-        "last_season_start": "max(start_date)",
-        "season_count": "coalesce(max(stored_season_count), 0) + sum(1)",
-    }
-    changed = shuffled_once(
-        lookup(seen.distinct(), stored, PLAYER, "left", prefix="stored_", match_nulls=True)
-        .where("stored_player_key IS NULL OR start_date > stored_last_season_start")
-        .groupBy(*PLAYER, F.col("stored_player_key").alias("player_key"))
-        .agg(*(F.expr(f"{value} AS {name}") for name, value in spans.items())),
-        spans,
-    )
-    debuts, last_key = changed.where("player_key IS NULL"), load.last_key(DIM_PLAYER_BY_SEASON)
-    if load.is_loaded(DIM_PLAYER_BY_SEASON):
-        load.upsert(DIM_PLAYER_BY_SEASON, changed.where("player_key IS NOT NULL"), ["player_key"])
-    load.append(
-        DIM_PLAYER_BY_SEASON, dense_keys(debuts, "player_key", PLAYER, last_key, "first_season_start")
+    changed = materialize(_lengthened_careers(load.read(table), seen.distinct()), ["debut"])
+    if load.is_loaded(table):
+        load.upsert(table, changed.where("debut IS NULL"), ["player_key"])
+    # The season list is kept by hand and does not grow with the data.
+    for (start,) in sorted(set(seasons.select("start_date").collect())):
+        newcomers = changed.where(F.col("debut") == start)
+        load.append(table, number_rows(newcomers, "player_key", load.last_key(table)))
+
+
+def _lengthened_careers(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """The members ``seen`` after their last stored season. Only new ones have a ``debut``."""
+    return (
+        lookup(seen, stored, PLAYER, "left", match_nulls=True)
+        .where("player_key IS NULL OR start_date > last_season_start")
+        .groupBy(*PLAYER, "player_key")
+        .agg(
+            F.expr("min(least(first_season_start, start_date)) AS first_season_start"),
+            F.expr("max(start_date) AS last_season_start"),
+            F.expr("coalesce(max(season_count), 0) + count(*) AS season_count"),
+        )
+        .withColumn("debut", F.expr("IF(player_key IS NULL, first_season_start, NULL)"))
     )
 
 

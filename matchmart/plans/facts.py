@@ -20,6 +20,8 @@ from matchmart.tables import (
     DIM_TEAM_HISTORY,
     FACT_MATCH_RESULTS,
     FACT_PLAYER_SEASON,
+    FACT_TEAM_MATCHES,
+    FACTS,
     PLAYER,
     REJECTED_MATCHES,
     REJECTED_PLAYERS,
@@ -102,3 +104,15 @@ def load_player_fact(load: Load, players: DataFrame, replacing: Keys | None = No
     positions = load.read(DIM_POSITION).select("position_key", "position_name")
     keyed = lookup(lookup(resolved, members, PLAYER, "left"), positions, ["position_name"], "left")
     store_fact(load, keyed, FACT_PLAYER_SEASON, REJECTED_PLAYERS, replacing)
+
+
+def repoint_teams(load: Load, replaced: DataFrame) -> None:
+    """Rewrite the stored facts that use a ``removed_key`` of a team to use its ``kept_key``."""
+    for fact in filter(load.is_loaded, (*FACTS, FACT_TEAM_MATCHES)):
+        rows = load.read(fact)
+        pointers = [name for name in fact.columns if name.endswith("team_key")]
+        for name in pointers:
+            rows = lookup(rows, replaced, {name: "removed_key"}, "left", prefix=f"{name}_")
+        affected = rows.dropna(how="all", subset=[f"{name}_kept_key" for name in pointers])
+        moved = affected.withColumns({n: F.coalesce(f"{n}_kept_key", n) for n in pointers})
+        load.upsert(fact, moved, [fact.surrogate_key])

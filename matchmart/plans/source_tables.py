@@ -8,7 +8,7 @@ from matchmart.functions.scores import POINTS_FOR_WIN
 from matchmart.league import COMPETITION
 from matchmart.operators.checks import union_all
 from matchmart.operators.groups import greatest_per_key
-from matchmart.operators.keys import unique_keys, number_rows
+from matchmart.operators.keys import number_rows, unique_keys
 from matchmart.operators.lookups import not_in, only_in
 from matchmart.operators.updates import update_from, update_where
 from matchmart.plans.staging import quarantine

@@ -1,10 +1,10 @@
 """Player reports: top scorers, scoring rates, sale candidates, awards and squad profiles."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.league import COMPETITION
-from matchmart.operators.groups import shuffled_once, top_per_group
+from matchmart.operators.groups import ranks_of_values, shuffled_once, top_per_group
 from matchmart.operators.lookups import lookup
 from matchmart.tables import PLAYER, TEAM
 
@@ -29,17 +29,18 @@ def regulars(players: DataFrame, min_appearances: int = MIN_APPEARANCES) -> Data
 def top_scorers(players: DataFrame, limit: int = 10) -> DataFrame:
     """The scorers ranked within ``limit`` in their competition or their position, ties included.
 
-    Ranks come from a count of players per goal tally, which stays small however many players a
-    competition has. The players themselves are never sorted.
+    Only a competition's distinct goal tallies are sorted, never its players, and it takes half a
+    trillion goals to make a million different tallies. Nobody ranks worse in a position than
+    overall, so the position alone decides who is listed.
     """
     scorers = shuffled_once(season_totals(players), _MEASURES).where("goals > 0")
     tallies = scorers.groupBy(*_POSITION, "goals").count()
-    for rank, peers in (("overall_rank", COMPETITION), ("position_rank", _POSITION)):
-        by_goals = Window.partitionBy(*peers).orderBy(F.desc("goals"))
-        ahead = F.sum("count").over(by_goals.rangeBetween(Window.unboundedPreceding, -1))
-        tallies = tallies.withColumn(rank, F.coalesce(ahead, F.lit(0)) + 1)
-    leading = tallies.where(F.least("overall_rank", "position_rank") <= limit).drop("count")
-    return lookup(scorers, leading, [*_POSITION, "goals"], match_nulls=True)
+    overall = ranks_of_values(tallies, COMPETITION, "goals", "overall_rank")
+    by_position = ranks_of_values(tallies, _POSITION, "goals", "position_rank")
+    leading = by_position.where(F.col("position_rank") <= limit)
+    ranks = lookup(leading, overall, [*COMPETITION, "goals"], match_nulls=True)
+    listed = lookup(scorers, ranks, [*_POSITION, "goals"], match_nulls=True)
+    return listed.select(*scorers.columns, "overall_rank", "position_rank")
 
 
 def goals_per_appearance(
@@ -66,12 +67,15 @@ def sale_candidates(
     return lookup(candidates, scoring, _POSITION, where=lagging, match_nulls=True)
 
 
-def player_of_season(
-    players: DataFrame, nominees: int = 1, min_appearances: int = MIN_APPEARANCES
-) -> DataFrame:
-    """Each competition's regular with most goals, then the best rate, then most appearances."""
+def nominees(players: DataFrame, limit: int, min_appearances: int = MIN_APPEARANCES) -> DataFrame:
+    """Each competition's best regulars: by goals, then by rate, then by appearances."""
     order = [F.desc("goals"), F.desc("rate"), F.desc("appearances"), *PLAYER]
-    return top_per_group(regulars(players, min_appearances), COMPETITION, order, nominees, "place")
+    return top_per_group(regulars(players, min_appearances), COMPETITION, order, limit, "place")
+
+
+def player_of_season(players: DataFrame, min_appearances: int = MIN_APPEARANCES) -> DataFrame:
+    """The first of each competition's ``nominees``."""
+    return nominees(players, 1, min_appearances).drop("place")
 
 
 def squad_report(players: DataFrame) -> DataFrame:

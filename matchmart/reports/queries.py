@@ -106,7 +106,7 @@ def sale_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_of_season(spark: SparkSession, folder: str) -> DataFrame:
     """Who should be each competition's player of the season?"""
-    return players.player_of_season(_players(Delivered(spark, folder))).drop("place")
+    return players.player_of_season(_players(Delivered(spark, folder)))
 
 
 def squad_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -29,7 +29,7 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and read them back from Parquet until the application ends.
 
     This cuts the lineage, and it gives the planner true sizes for choosing how to join them.
@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shared = shared_folder(spark)
     path = f"{Files(spark, shared).temporary_folder(shared)}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partitioned_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

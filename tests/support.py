@@ -50,11 +50,12 @@ def frame(spark: SparkSession, shape: Table | str, rows: Rows) -> DataFrame:
 
 
 def deliver(folder: Path, **content: Rows) -> str:
-    """Write a folder of delivered tables. Those that are not named are empty."""
+    """Write a folder of delivered tables. Those that are neither named nor there are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in DELIVERED_TABLES:
-        rows = arrow_table(table.ddl, content.pop(table.name, []))
-        pq.write_table(rows, folder / f"{table.name}.parquet")
+        path = folder / f"{table.name}.parquet"
+        if table.name in content or not path.exists():
+            pq.write_table(arrow_table(table.ddl, content.pop(table.name, [])), path)
     assert not content, f"unknown tables: {list(content)}"
     return str(folder)
 

@@ -22,9 +22,10 @@ def test_keys_do_not_depend_on_how_the_input_is_partitioned(members, assign):
     assert min(keys_of(first)) > 50
 
 
-def test_dense_keys_follow_the_cohorts(members):
-    keyed = dense_keys(members, "key", ["member"], 10, cohort="cohort")
-    assert values(keyed, "key", "cohort") == [(11 + n, n // 1000) for n in range(3000)]
+@pytest.mark.parametrize("broadcast_limit", [0, keys.MAX_BROADCAST_OFFSETS])
+def test_dense_keys_leave_no_gaps(members, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_OFFSETS", broadcast_limit)
+    assert keys_of(dense_keys(members, "key", ["member"], 10)) == list(range(11, 3011))
 
 
 def test_a_members_keys_rise_by_day(spark):
