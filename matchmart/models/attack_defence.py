@@ -7,6 +7,10 @@ optimum unique and pulls teams with few matches towards the average.
 The fit takes Newton steps. A step that would move some expected log score by ``d`` is shortened to
 ``ln(1 + d) / d`` of its length, which for this loss always descends (Bach, 2010) and needs no line
 search.
+
+An ordinary competition is fitted within a task. The playing groups of a huge one share only its
+home factor, so they are fitted within tasks in turn with it. Only where a single group is too
+large are all factors fitted across the cluster.
 """
 
 import math
@@ -18,84 +22,165 @@ from pyspark.sql import functions as F
 
 from matchmart.league import COMPETITION
 from matchmart.models import schedule
-from matchmart.models.schedule import PAIRING, team_graph, team_table
+from matchmart.models.schedule import GROUP, PAIRING, team_graph, team_table
 from matchmart.operators.batches import map_whole_groups
-from matchmart.operators.linear import solve_in_task, solve_on_cluster
+from matchmart.operators.groups import by_group_size, hot_groups
+from matchmart.operators.linear import solve_in_task, solve_on_cluster, until_converged
 from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
 
-# The fit ends with a step that moves no logarithm by more than this. What is left is far smaller.
+# The fit ends with a step that was solved to the finest residual and moves no logarithm by more
+# than this. What is left after it is far smaller.
 FINAL_STEP = 1e-6
 FINEST_RESIDUAL = 1e-10
+# A trial home factor is accepted once its logarithm is this close to the optimum.
+HOME_FACTOR_TOLERANCE = 1e-9
+MAX_NEWTON_STEPS = 200
 
 _FACTORS = ("attack", "weakness", "home_factor")
 _EACH_UNKNOWN = "explode(array_compact(array(attack_i, weakness_i, home_factor_i)))"
-_SCHEMA = "competition_id bigint, team string, matches bigint, " + ", ".join(
-    f"{name} double" for name in _FACTORS
+_SCHEMA = (
+    "competition_id bigint, team string, matches bigint, "
+    "attack double, weakness double, home_factor double"
 )
 
 
 def attack_defence_model(matches: DataFrame, hot: DataFrame | None) -> DataFrame:
     """Each team's ``attack`` and ``weakness``, and its competition's ``home_factor``."""
     results = matches.selectExpr(*PAIRING, "1L AS matches", "home_goals", "away_goals")
-    return schedule.fit_each_competition(results, PAIRING, hot, _in_tasks, _on_cluster)
+    return schedule.fit_each_competition(results, PAIRING, hot, _in_tasks, _by_playing_group)
+
 
+def _step_tolerance(slope: float, last_step: float) -> float:
+    """Early steps need only remove most of the slope, since the next corrects what they leave."""
+    return max(slope * min(0.1, last_step), FINEST_RESIDUAL)
 
-def _step_tolerance(slope: float) -> float:
-    """A step need only remove most of the slope, since the next one corrects what it leaves."""
-    return max(slope * (0.1 if slope > 1 else 0.01), FINEST_RESIDUAL)
+
+def _is_final(step: float, tolerance: float) -> bool:
+    return step <= FINAL_STEP and tolerance <= FINEST_RESIDUAL
 
 
 def _safe_share(reach: float) -> float:
     return math.log1p(reach) / reach if reach else 1.0
 
 
-def _fit(results: pa.Table) -> pa.Table:
-    graph = team_graph(results)
-    teams, home, away = graph.size, graph.first, graph.second
-    competition = np.unique(graph.scopes.to_numpy(), return_inverse=True)[1]
-    meetings = results["matches"].to_numpy()
-    goals = np.stack([results["home_goals"].to_numpy(), results["away_goals"].to_numpy()])
-
-    def log_scores(logs: np.ndarray) -> np.ndarray:
-        attack, weakness, advantage = np.split(logs, [teams, 2 * teams])
-        at_home = attack + advantage[competition]
-        return np.stack([at_home[home] + weakness[away], attack[away] + weakness[home]])
+class _Fit:
+    """The optimum for the results in one task, at their ``home_factor`` if they bring one.
+
+    A vector of factors lists the attacks, the weaknesses and the home factors. A value per side is
+    an array of two rows: the home sides and the away sides.
+    """
+
+    def __init__(self, results: pa.Table):
+        self.graph = graph = team_graph(results)
+        self.competition = np.unique(graph.scopes.to_numpy(), return_inverse=True)[1]
+        self.meetings = results["matches"].to_numpy()
+        self.goals = np.stack([results["home_goals"].to_numpy(), results["away_goals"].to_numpy()])
+        advantage = np.zeros(self.competition.max() + 1)
+        self.free = np.ones(2 * graph.size + len(advantage), bool)
+        if "home_factor" in results.column_names:
+            advantage[self.competition[graph.first]] = np.log(results["home_factor"].to_numpy())
+            self.free[2 * graph.size :] = False
+        self.logs = np.concatenate([np.zeros(2 * graph.size), advantage])
+        self._descend()
+
+    def teams(self, **further: np.ndarray) -> pa.Table:
+        attack, weakness, advantage = self._parts(np.exp(self.logs))
+        return team_table(
+            self.graph,
+            matches=self.graph.per_node(self.meetings, self.meetings).astype(np.int64),
+            attack=attack,
+            weakness=weakness,
+            home_factor=advantage,
+            **further,
+        )
 
-    def per_factor(sides: np.ndarray) -> np.ndarray:
-        as_host = np.bincount(home, sides[0], teams)
-        attack = as_host + np.bincount(away, sides[1], teams)
-        weakness = graph.per_node(sides[1], sides[0])
-        return np.concatenate([attack, weakness, np.bincount(competition, as_host)])
+    def teams_with_home_pull(self) -> pa.Table:
+        """Also each team's share in the loss's slope and curvature along the home factor.
+
+        The curvature allows for the teams' factors giving way as the home factor moves.
+        """
+        hosts, at_home = self.graph.first, self._expected()[0]
+        push = self._per_factor(np.stack([at_home, np.zeros_like(at_home)]))
+        given_way = self._per_side(self._response(push, FINEST_RESIDUAL))[0]
+        return self.teams(
+            pull=np.bincount(hosts, self.goals[0] - at_home, self.graph.size),
+            curvature=np.bincount(hosts, at_home * (1 - given_way), self.graph.size),
+        )
 
-    def newton_step(logs: np.ndarray) -> np.ndarray:
-        expected = meetings * np.exp(log_scores(logs))
-        descent = per_factor(goals - expected) - logs
+    def _descend(self) -> None:
+        largest = math.inf
+        for _ in until_converged(MAX_NEWTON_STEPS):
+            descent = self._per_factor(self.goals - self._expected()) - self.logs * self.free
+            tolerance = _step_tolerance(np.abs(descent).max(), largest)
+            step = self._response(descent, tolerance)
+            self.logs += _safe_share(np.abs(self._per_side(step)).max()) * step
+            if _is_final(largest := np.abs(step).max(), tolerance):
+                return
+
+    def _expected(self) -> np.ndarray:
+        return self.meetings * np.exp(self._per_side(self.logs))
+
+    def _response(self, pull: np.ndarray, tolerance: float) -> np.ndarray:
+        """How far the logarithms must move to balance a pull on them, to first order."""
+        expected = self._expected()
         return solve_in_task(
-            lambda vector: per_factor(expected * log_scores(vector)) + vector,
-            per_factor(expected) + 1,
-            descent,
-            _step_tolerance(np.abs(descent).max()),
+            lambda vector: self._per_factor(expected * self._per_side(vector)) + vector,
+            self._per_factor(expected) + 1,
+            pull,
+            tolerance,
         )
 
-    fitted, largest = np.zeros(2 * teams + competition.max() + 1), math.inf
-    while largest > FINAL_STEP:
-        step = newton_step(fitted)
-        fitted += _safe_share(np.abs(log_scores(step)).max()) * step
-        largest = np.abs(step).max()
-    attack, weakness, advantage = np.split(np.exp(fitted), [teams, 2 * teams])
-    return team_table(
-        graph,
-        matches=graph.per_node(meetings, meetings).astype(np.int64),
-        attack=attack,
-        weakness=weakness,
-        home_factor=advantage[competition],
-    )
+    def _parts(self, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        attack, weakness, advantage = np.split(factors, [self.graph.size, 2 * self.graph.size])
+        return attack, weakness, advantage[self.competition]
+
+    def _per_side(self, logs: np.ndarray) -> np.ndarray:
+        attack, weakness, advantage = self._parts(logs)
+        home, away = self.graph.first, self.graph.second
+        at_home = attack + advantage
+        return np.stack([at_home[home] + weakness[away], attack[away] + weakness[home]])
+
+    def _per_factor(self, sides: np.ndarray) -> np.ndarray:
+        as_host = np.bincount(self.graph.first, sides[0], self.graph.size)
+        attack = as_host + np.bincount(self.graph.second, sides[1], self.graph.size)
+        weakness = self.graph.per_node(sides[1], sides[0])
+        advantage = np.bincount(self.competition, as_host)
+        return np.concatenate([attack, weakness, advantage]) * self.free
 
 
 def _in_tasks(results: DataFrame) -> DataFrame:
-    return map_whole_groups(results, COMPETITION, _fit, _SCHEMA)
+    return map_whole_groups(results, COMPETITION, lambda batch: _Fit(batch).teams(), _SCHEMA)
+
+
+def _by_playing_group(results: DataFrame) -> DataFrame:
+    grouped = schedule.with_playing_group(results)
+    if (entangled := hot_groups(grouped, GROUP)) is not None:
+        entangled = entangled.select(*COMPETITION).distinct()
+    return by_group_size(grouped, entangled, _in_turn_with_home_factor, _on_cluster)
+
+
+def _in_turn_with_home_factor(results: DataFrame) -> DataFrame:
+    """Fit all groups at a trial home factor, improve that by a Newton step, and repeat."""
+    first_guess = "(sum(home_goals) + 1) / (sum(away_goals) + 1) AS home_factor"
+    trial = materialize(results.groupBy(*COMPETITION).agg(F.expr(first_guess)))
+    newton_step = "(sum(pull) - ln(home_factor)) / (sum(curvature) + 1) AS step"
+    for _ in until_converged(MAX_NEWTON_STEPS):
+        teams = map_whole_groups(
+            lookup(results, trial, COMPETITION),
+            GROUP,
+            lambda batch: _Fit(batch).teams_with_home_pull(),
+            f"{_SCHEMA}, pull double, curvature double",
+        )
+        teams = materialize(teams)
+        steps = materialize(teams.groupBy(*COMPETITION, "home_factor").agg(F.expr(newton_step)))
+        if steps.where(F.abs("step") > HOME_FACTOR_TOLERANCE).isEmpty():
+            break
+        trial = steps.selectExpr(
+            *COMPETITION, "home_factor * pow(1 + abs(step), sign(step)) AS home_factor"
+        )
+    return teams.drop("pull", "curvature")
 
 
 def _on_cluster(results: DataFrame) -> DataFrame:
@@ -115,17 +200,22 @@ def _on_cluster(results: DataFrame) -> DataFrame:
     )
     fitted = teams.selectExpr(f"{_EACH_UNKNOWN} AS i").distinct().withColumn("log", F.lit(0.0))
     largest = math.inf
-    while largest > FINAL_STEP:
-        step = _newton_step_on_cluster(sides, fitted)
+    for _ in until_converged(MAX_NEWTON_STEPS):
+        curvature, descent = _newton_system(sides, fitted)
+        tolerance = _step_tolerance(descent.agg(F.expr("max(abs(target))")).first()[0], largest)
+        step = solve_on_cluster(curvature, descent, tolerance)
         largest = step.agg(F.expr("max(abs(solution))")).first()[0]
         moved = F.col("log") + _safe_share(len(_FACTORS) * largest) * F.col("solution")
         fitted = materialize(fitted.join(step, "i").select("i", moved.alias("log")))
+        if _is_final(largest, tolerance):
+            break
     return _with_logs(teams, fitted).selectExpr(
         *TEAM, "matches", *(f"exp({name}_log) AS {name}" for name in _FACTORS)
     )
 
 
-def _newton_step_on_cluster(sides: DataFrame, fitted: DataFrame) -> DataFrame:
+def _newton_system(sides: DataFrame, fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The curvature and the downhill slope of the loss, as input for ``solve_on_cluster``."""
     expected = "matches * exp(attack_log + weakness_log + coalesce(home_factor_log, 0))"
     scored = materialize(
         _with_logs(sides, fitted).selectExpr(*sides.columns, f"{expected} AS expected")
@@ -135,8 +225,7 @@ def _newton_step_on_cluster(sides: DataFrame, fitted: DataFrame) -> DataFrame:
     curvature = scored.selectExpr("i", f"{_EACH_UNKNOWN} AS j", "expected AS value").union(
         fitted.selectExpr("i", "i", "1D")
     )
-    slope = descent.agg(F.expr("max(abs(target))")).first()[0]
-    return solve_on_cluster(curvature, descent, _step_tolerance(slope))
+    return curvature, descent
 
 
 def _with_logs(rows: DataFrame, fitted: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Ratings from wins and losses, corrected for the strength of the opponents (Colley, 2002).
 
 Every team's rating equals ``(1 + (wins - losses) / 2 + S) / (2 + matches)``, where ``S`` sums its
-opponents' ratings. That is one sparse linear system per competition.
+opponents' ratings. That is one sparse linear system for each set of teams linked by matches. It is
+solved within a task, unless a single such set is too large for one.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchmart.league import COMPETITION
 from matchmart.models import schedule
-from matchmart.models.schedule import PAIRING, team_graph, team_table
+from matchmart.models.schedule import GROUP, PAIRING, team_graph, team_table
 from matchmart.operators.batches import map_whole_groups
 from matchmart.operators.linear import solve_in_task, solve_on_cluster
 from matchmart.operators.lookups import lookup
@@ -34,7 +38,7 @@ def opponent_adjusted_ratings(matches: DataFrame, hot: DataFrame | None) -> Data
         "bigint(home_goals > away_goals) AS home_wins",
         "bigint(home_goals < away_goals) AS away_wins",
     )
-    rated = schedule.fit_each_competition(results, PAIRING, hot, _in_tasks, _on_cluster)
+    rated = schedule.fit_each_competition(results, PAIRING, hot, _in_tasks, _by_playing_group)
     opponents = F.expr("rating * (2 + matches) - 1 - (wins - losses) / 2")
     return rated.withColumn("schedule_strength", opponents / F.col("matches"))
 
@@ -56,8 +60,12 @@ def _solve(results: pa.Table) -> pa.Table:
     return team_table(graph, matches=matches, wins=wins, losses=losses, rating=rating)
 
 
-def _in_tasks(results: DataFrame) -> DataFrame:
-    return map_whole_groups(results, COMPETITION, _solve, _SCHEMA)
+def _in_tasks(results: DataFrame, each: Sequence[str] = COMPETITION) -> DataFrame:
+    return map_whole_groups(results, each, _solve, _SCHEMA)
+
+
+def _by_playing_group(results: DataFrame) -> DataFrame:
+    return schedule.fit_each_playing_group(results, partial(_in_tasks, each=GROUP), _on_cluster)
 
 
 def _on_cluster(results: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ group that is still too large is replayed across the cluster, with one pass per
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from matchmart import league
 from matchmart.league import COMPETITION
 from matchmart.models import schedule
-from matchmart.models.schedule import team_graph, team_table
+from matchmart.models.schedule import GROUP, team_graph, team_table
 from matchmart.operators.batches import map_whole_groups
-from matchmart.operators.groups import by_group_size, hot_groups
 from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 from matchmart.tables import FIXTURE, TEAM
@@ -28,7 +28,6 @@ K_FACTOR = 20.0
 TENFOLD_ODDS = 400.0
 
 _SCHEMA = "competition_id bigint, team string, matches bigint, rating double"
-_GROUP = (*COMPETITION, "group_name")
 
 Values = np.ndarray | Column
 
@@ -62,23 +61,19 @@ def _replay(results: pa.Table) -> pa.Table:
     return team_table(graph, matches=played, rating=rating)
 
 
-def _in_tasks(results: DataFrame, independent: Sequence[str] = COMPETITION) -> DataFrame:
-    return map_whole_groups(results, independent, _replay, _SCHEMA)
+def _in_tasks(results: DataFrame, each: Sequence[str] = COMPETITION) -> DataFrame:
+    return map_whole_groups(results, each, _replay, _SCHEMA)
 
 
 def _by_playing_group(results: DataFrame) -> DataFrame:
-    groups = schedule.linked_teams(results, results.select(*COMPETITION).distinct())
-    grouped = materialize(lookup(results, groups, league.side_is_team("home")))
-    return by_group_size(
-        grouped, hot_groups(grouped, _GROUP), lambda rows: _in_tasks(rows, _GROUP), _on_cluster
-    )
+    return schedule.fit_each_playing_group(results, partial(_in_tasks, each=GROUP), _on_cluster)
 
 
 def _on_cluster(results: DataFrame) -> DataFrame:
     """Replay the first match day of every group together, then the second, and so on."""
     teams, results = schedule.number_teams(results)
-    day = [*_GROUP, "match_date"]
-    number = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("match_date"))
+    day = [*GROUP, "match_date"]
+    number = F.row_number().over(Window.partitionBy(*GROUP).orderBy("match_date"))
     days = materialize(results.select(*day).distinct().withColumn("day_no", number))
     # Sorted by day, each pass can skip the files of all other days.
     results = materialize(lookup(results, days, day).orderBy("day_no", "home_id", "away_id"))

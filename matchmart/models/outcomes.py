@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmart import league
 from matchmart.operators.lookups import lookup
-from matchmart.sources.scratch import cached
+from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
 
 OUTCOMES = ("home", "draw", "away")
@@ -52,11 +52,10 @@ def train(examples: DataFrame, model_folder: str) -> None:
     keeps all three possible, and makes them equally likely when there is nothing to learn from.
     """
     rounded = [F.expr(f"rint({name} / {FORM_STEP}D) * {FORM_STEP}D AS {name}") for name in _FORMS]
-    cells = examples.groupBy("label", *rounded).count()
-    imagined = examples.sparkSession.range(len(OUTCOMES)).selectExpr("double(id)", "0D", "0D", "1L")
+    imagined = examples.sparkSession.range(len(OUTCOMES)).selectExpr("double(id)", "0D", "0D")
+    cells = examples.select("label", *rounded).union(imagined).groupBy("label", *_FORMS).count()
     estimator = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-4, tol=1e-5)
-    with cached(_with_features(cells.union(imagined)).repartition(1)) as training:
-        estimator.fit(training).save(model_folder)
+    estimator.fit(_with_features(materialize(cells))).save(model_folder)
 
 
 def predict(examples: DataFrame, model_folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart import league
-from matchmart.sources.scratch import cached
+from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
 
 PROFILES = 5
@@ -39,12 +39,10 @@ def assign_profiles(rates: DataFrame, profiles: int = PROFILES) -> DataFrame:
         F.count("*").alias("players"), *(F.avg(rate).alias(rate) for rate in _RATES)
     )
     # A fixed order of the cells makes the seeded start, and so the profiles, repeatable.
-    ordered = cells.repartition(1).sortWithinPartitions(*_RATES).select(features, "players")
-    with cached(ordered) as grid:
-        if grid.isEmpty():
-            return rates.withColumn("profile", F.lit(0))
-        estimator = KMeans(
-            k=profiles, weightCol="players", predictionCol="profile", maxIter=100, tol=1e-3, seed=1
-        )
-        model = estimator.fit(grid)
-    return model.transform(rates.select("*", features)).drop("features")
+    grid = materialize(materialize(cells).orderBy(*_RATES).select(features, "players"))
+    if grid.isEmpty():
+        return rates.withColumn("profile", F.lit(0))
+    estimator = KMeans(
+        k=profiles, weightCol="players", predictionCol="profile", maxIter=100, tol=1e-3, seed=1
+    )
+    return estimator.fit(grid).transform(rates.select("*", features)).drop("features")

@@ -10,13 +10,14 @@ from matchmart import league
 from matchmart.league import COMPETITION
 from matchmart.operators.batches import Graph, number_nodes
 from matchmart.operators.components import connected_components
-from matchmart.operators.groups import by_group_size
+from matchmart.operators.groups import by_group_size, hot_groups
 from matchmart.operators.keys import unique_keys
 from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
 
 PAIRING = ("competition_id", "home_team", "away_team")
+GROUP = (*COMPETITION, "group_name")
 
 Fit = Callable[[DataFrame], DataFrame]
 
@@ -38,6 +39,18 @@ def fit_each_competition(
     return by_group_size(results.where("home_team <> away_team"), hot, in_tasks, oversized)
 
 
+def with_playing_group(results: DataFrame) -> DataFrame:
+    """The results of huge competitions, each with the ``group_name`` that its two teams share."""
+    groups = linked_teams(results, results.select(*COMPETITION).distinct())
+    return materialize(lookup(results, groups, league.side_is_team("home")))
+
+
+def fit_each_playing_group(results: DataFrame, in_tasks: Fit, on_cluster: Fit) -> DataFrame:
+    """Cut huge competitions into groups that never meet, most of which fit into a task again."""
+    grouped = with_playing_group(results)
+    return by_group_size(grouped, hot_groups(grouped, GROUP), in_tasks, on_cluster)
+
+
 def team_graph(results: pa.Table) -> Graph:
     """The results in a task as edges from home team to away team."""
     return number_nodes(results, *PAIRING)
@@ -68,8 +81,7 @@ def linked_teams(matches: DataFrame, hot: DataFrame | None) -> DataFrame:
 def playing_groups(matches: DataFrame, teams: DataFrame, hot: DataFrame | None) -> DataFrame:
     """The groups of teams linked by chains of matches. A team without an opponent is its own."""
     linked = materialize(linked_teams(matches, hot))
-    group = [*COMPETITION, "group_name"]
-    sized = lookup(linked, linked.groupBy(*group).count(), group)
+    sized = lookup(linked, linked.groupBy(*GROUP).count(), GROUP)
     return lookup(teams, sized, TEAM, "left").selectExpr(
         *TEAM, "coalesce(group_name, team) AS group_name", "coalesce(count, 1) AS group_size"
     )

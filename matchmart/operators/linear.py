@@ -4,7 +4,7 @@ One form works on arrays inside a task and the other on tables across the cluste
 the diagonal and go on until no equation is off by more than the tolerance.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +14,12 @@ from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 
 
+def until_converged(max_steps: int) -> Iterator[int]:
+    """Count the steps of a loop that breaks once it has converged, and fail if it never does."""
+    yield from range(max_steps)
+    raise ArithmeticError(f"no convergence within {max_steps} steps")
+
+
 def solve_in_task(
     multiply: Callable[[np.ndarray], np.ndarray],
     diagonal: np.ndarray,
