@@ -12,11 +12,12 @@ from matchmart import tables
 from matchmart.catalog import all_queries
 from matchmart.history import jobs as history
 from matchmart.operators.scd import ChangeRules
-from matchmart.plans import daily, source_tables, star
+from matchmart.plans import daily, single_season, source_tables, star
 from matchmart.reports.published import REPORTS
 from matchmart.session import build_session
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.landing import Landing
+from matchmart.sources.layouts import KINDS, LAYOUTS
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import health, landing, matches, snapshots
 
@@ -28,9 +29,18 @@ _FOLDERS = {
     "--warehouse": "folder of the warehouse; it is created if missing",
 }
 
+# Each stream: the table that it follows, its job, and any tables that the job reads whole.
+_STREAMS = {
+    "match-facts": (tables.MATCH_RESULTS, matches.append_match_facts, tables.STANDINGS),
+    "live-table": (tables.MATCH_RESULTS, matches.update_live_table),
+    "weekly-goals": (tables.MATCH_RESULTS, matches.update_weekly_goals),
+    "team-history": (tables.STANDING_SNAPSHOTS, snapshots.update_team_history),
+    "load-health": (tables.LOAD_LOG, health.update_load_health),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the nightly load refused any drop."""
+    """Run one command. The exit status is 1 if a load refused any drop."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(f"matchmart {options.command}")
     try:
@@ -48,7 +58,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _daily_load(spark: SparkSession, options: Namespace) -> None:
     """Load the waiting CSV drops, finishing a stopped run first."""
     report = daily.run_daily_load(
-        spark, options.landing, options.tables, options.warehouse, stop_after=options.stop_after
+        spark,
+        options.landing,
+        options.tables,
+        options.warehouse,
+        stop_after=options.stop_after,
+        retry_failed=options.retry_failed,
+    )
+    report.raise_for_failures()
+
+
+def _load_season(spark: SparkSession, options: Namespace) -> None:
+    """Load one league's season from three CSV files."""
+    report = single_season.load_files(
+        Warehouse(spark, options.warehouse),
+        single_season.Competition(options.league, options.season, options.start, options.country),
+        {kind: getattr(options, kind) for kind in KINDS},
+        drop_date=options.drop_date,
     )
     report.raise_for_failures()
 
@@ -69,13 +95,7 @@ def _stream_drops(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Take in the files that were added to a delivered table since the last start."""
     data, warehouse = Delivered(spark, options.tables), Warehouse(spark, options.warehouse)
-    table, job, *still_tables = {
-        "match-facts": (tables.MATCH_RESULTS, matches.append_match_facts, tables.STANDINGS),
-        "live-table": (tables.MATCH_RESULTS, matches.update_live_table),
-        "weekly-goals": (tables.MATCH_RESULTS, matches.update_weekly_goals),
-        "team-history": (tables.STANDING_SNAPSHOTS, snapshots.update_team_history),
-        "load-health": (tables.LOAD_LOG, health.update_load_health),
-    }[options.job]
+    table, job, *still_tables = _STREAMS[options.job]
     job(warehouse, data.stream(table, options.files_per_batch), *map(data.read, still_tables))
 
 
@@ -106,12 +126,14 @@ def _reload(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _history(spark: SparkSession, options: Namespace) -> None:
-    """Start, update, catch up, rebuild or repair the history of the team dimension."""
+    """Start, take over, update, catch up, rebuild or repair the history of the teams."""
     data = Delivered(spark, options.tables)
     with Warehouse(spark, options.warehouse).load() as load:
         match options.action:
             case "start":
                 history.start(load, data.competitions, data.seasons)
+            case "adopt":
+                load.adopt(tables.DIM_TEAM_HISTORY, data.path(tables.TEAM_VERSIONS))
             case "update":
                 rules = ChangeRules(protect_intervals=True)
                 history.update(load, data.standings, options.load_date, rules)
@@ -159,18 +181,27 @@ def _parser() -> ArgumentParser:
         for folder in folders:
             command.add_argument(folder, required=True, help=_FOLDERS[folder])
         if shows_rows:
-            command.add_argument("--output", help="write the whole result to this new Parquet folder")
+            command.add_argument("--output", help="write all rows to this new Parquet folder")
             command.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
         return command
 
     both = ("--tables", "--warehouse")
     nightly = add("daily-load", _daily_load, "--landing", *both)
     nightly.add_argument("--stop-after", choices=daily.STEPS, help="pause without publishing")
+    nightly.add_argument("--retry-failed", action="store_true", help="judge refused drops again")
+
+    season = add("load-season", _load_season, "--warehouse")
+    for layout in LAYOUTS:
+        season.add_argument(f"--{layout.kind}", required=True, metavar="CSV", help=layout.header)
+    season.add_argument("--league", required=True, help="the league's name")
+    season.add_argument("--country", help="the league's country")
+    season.add_argument("--season", required=True, help="the season's name, such as 2021-2022")
+    season.add_argument("--start", required=True, type=date.fromisoformat, help="its first day")
+    season.add_argument("--drop-date", type=date.fromisoformat, help="default: today")
+
     drops = add("stream-drops", _stream_drops, "--landing", *both)
     stream = add("stream", _stream, *both)
-    stream.add_argument(
-        "job", choices=("match-facts", "live-table", "weekly-goals", "team-history", "load-health")
-    )
+    stream.add_argument("job", choices=_STREAMS)
     for command in (drops, stream):
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
 
@@ -179,7 +210,9 @@ def _parser() -> ArgumentParser:
     reload = add("reload", _reload, *both, shows_rows=True)
     reload.add_argument("--discard-history", action="store_true", help="start from plain teams")
     versions = add("history", _history, *both)
-    versions.add_argument("action", choices=("start", "update", "catch-up", "backfill", "repair"))
+    versions.add_argument(
+        "action", choices=("start", "adopt", "update", "catch-up", "backfill", "repair")
+    )
     for command in (reload, versions):
         command.add_argument(
             "--load-date", type=date.fromisoformat, default=date.today(), help="default: today"

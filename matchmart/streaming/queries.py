@@ -1,7 +1,8 @@
 """The streaming jobs as queries over a folder of delivered tables.
 
-Each reads its table as a file stream into a new warehouse in the cluster's shared folder, and
-returns what is stored once the stream has run dry.
+Each reads its table as a file stream and returns what is stored once the stream has run dry. Given
+the ``root`` of a warehouse, it resumes where it last stopped there and reads only the files added
+since. Otherwise it starts a new warehouse in the cluster's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,17 @@ from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import health, landing, matches, snapshots
 
 
-def daily_load_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_load_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Load the CSV drops as they land, and show what each competition has published."""
-    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    data, warehouse = _open(spark, folder, root)
     lines = data.stream(tables.CSV_LINES)
     landing.load_landed_lines(warehouse, lines, data.competitions, data.seasons)
     return landing.publication_status(warehouse.snapshot())
 
 
-def team_history_stream(spark: SparkSession, folder: str) -> DataFrame:
+def team_history_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build team history from the snapshot stream, and show it with its dates as text."""
-    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    data, warehouse = _open(spark, folder, root)
     snapshots.update_team_history(warehouse, data.stream(tables.STANDING_SNAPSHOTS))
     return warehouse.read(tables.DIM_TEAM_HISTORY).selectExpr(
         *tables.TEAM,
@@ -36,29 +37,34 @@ def team_history_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_match_facts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_match_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append result reports to the match fact as they arrive, and total it by competition."""
-    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    data, warehouse = _open(spark, folder, root)
     matches.append_match_facts(warehouse, data.stream(tables.MATCH_RESULTS), data.standings)
     return matches.match_fact_totals(warehouse.snapshot())
 
 
-def stream_live_table(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep live standings in which a correction replaces the earlier report, and show them."""
-    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    data, warehouse = _open(spark, folder, root)
     matches.update_live_table(warehouse, data.stream(tables.MATCH_RESULTS))
     return warehouse.read(matches.LIVE_TABLE)
 
 
-def stream_weekly_goals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_goals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep goals per playing week from the report stream, and show them with the late reports."""
-    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    data, warehouse = _open(spark, folder, root)
     matches.update_weekly_goals(warehouse, data.stream(tables.MATCH_RESULTS))
     return warehouse.read(matches.WEEKLY_GOALS)
 
 
-def stream_load_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_health(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Follow the run log, and show each competition's last success and open failures."""
-    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    data, warehouse = _open(spark, folder, root)
     health.update_load_health(warehouse, data.stream(tables.LOAD_LOG))
     return health.load_health(warehouse.snapshot())
+
+
+def _open(spark: SparkSession, folder: str, root: str | None) -> tuple[Delivered, Warehouse]:
+    warehouse = Warehouse(spark, root) if root else Warehouse.in_shared_folder(spark)
+    return Delivered(spark, folder), warehouse
