@@ -75,21 +75,27 @@ def resolve_persons(
 
 
 def careers(persons: DataFrame) -> DataFrame:
-    """One row per person of ``resolve_persons``: latest name, span, clubs, starts and goals."""
-    season = "struct(start_date, season_name)"
-    dated = "FILTER (WHERE start_date IS NOT NULL)"
-    return (
+    """One row per person of ``resolve_persons``: usual spelling, seasons, starts and goals."""
+    seasons = "collect_set(struct(start_date, season_name)) FILTER (WHERE start_date IS NOT NULL)"
+    totals = (
         persons.where("person_id IS NOT NULL")
         .groupBy("person_id", "league_name")
         .agg(
-            F.expr("max(struct(start_date, player)).player AS player"),
-            F.expr(f"(min({season}) {dated}).season_name AS first_season"),
-            F.expr(f"(max({season}) {dated}).season_name AS last_season"),
-            F.count_distinct("competition_id").alias("competitions"),
-            F.sum(clean_int(F.col("appearances"))).alias("appearances"),
-            F.sum(clean_int(F.col("goals"))).alias("goals"),
+            F.mode("player", deterministic=True).alias("player"),
+            F.expr(f"{seasons} AS played"),
+            *(F.sum(clean_int(F.col(name))).alias(name) for name in ("appearances", "goals")),
         )
     )
+    return totals.selectExpr(
+        "person_id",
+        "league_name",
+        "player",
+        "array_min(played).season_name AS first_season",
+        "array_max(played).season_name AS last_season",
+        "size(played) AS seasons",
+        "appearances",
+        "goals",
+    )
 
 
 def _with_evidence(stints: DataFrame) -> DataFrame:
