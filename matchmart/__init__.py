@@ -4,5 +4,3 @@
 blocks, ``plans``, ``history`` and ``streaming`` are the jobs that write the warehouse, and
 ``quality``, ``reports`` and ``models`` answer questions about it.
 """
-
-__version__ = "0.1.0"

@@ -1,33 +1,33 @@
 """Load and query a football warehouse. Start the loads from any timer, such as cron."""
 
-import inspect
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart import tables
 from matchmart.catalog import all_queries
 from matchmart.history import jobs as history
+from matchmart.operators.checks import IntegrityError, require_no_violations
 from matchmart.operators.scd import ChangeRules
-from matchmart.plans import daily, single_season, source_tables, star
+from matchmart.plans import daily, dimensions, single_season, source_tables, star
 from matchmart.reports.published import REPORTS
 from matchmart.session import build_session
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.landing import Landing
 from matchmart.sources.layouts import KINDS, LAYOUTS
-from matchmart.sources.warehouse import Warehouse
+from matchmart.sources.warehouse import Snapshot, Warehouse
 from matchmart.streaming import health, landing, matches, snapshots
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
+Option = Callable[[ArgumentParser], object]
 
-_FOLDERS = {
-    "--tables": "folder of delivered tables, one <table>.parquet each",
-    "--landing": "folder in which the CSV drops land",
-    "--warehouse": "folder of the warehouse; it is created if missing",
-}
+_COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 # Each stream: the table that it follows, its job, and any tables that the job reads whole.
 _STREAMS = {
@@ -40,13 +40,15 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load refused any drop."""
+    """Run one command. The exit status is 1 if a drop was refused or a key is broken."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"matchmart {options.command}")
     try:
         result = options.run(spark, options)
-    except daily.DropsFailed as failure:
-        print(f"refused drops: {failure}", file=sys.stderr)
+    except (daily.DropsFailed, IntegrityError) as failure:
+        print(f"{options.command} failed: {failure}", file=sys.stderr)
         return 1
     if result is not None and options.output:
         result.write.parquet(options.output)
@@ -55,19 +57,55 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _daily_load(spark: SparkSession, options: Namespace) -> None:
-    """Load the waiting CSV drops, finishing a stopped run first."""
-    report = daily.run_daily_load(
-        spark,
-        options.landing,
-        options.tables,
-        options.warehouse,
-        stop_after=options.stop_after,
-        retry_failed=options.retry_failed,
-    )
-    report.raise_for_failures()
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="matchmart", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_option in options:
+            add_option(command)
+    return parser
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, options)
+        return run
+
+    return register
 
 
+def _option(name: str, meaning: str, **settings: Any) -> Option:
+    return lambda command: command.add_argument(name, help=meaning, **settings)
+
+
+def _name_among(choices: Collection[str]) -> Option:
+    return _option("name", ", ".join(choices), choices=choices, metavar="name")
+
+
+_WAREHOUSE = _option("--warehouse", "folder of the warehouse, created if missing", required=True)
+_LANDING = _option("--landing", "folder in which the CSV drops land", required=True)
+_TABLES = _option("--tables", "folder of delivered tables, one <table>.parquet each", required=True)
+_TABLES_OR_STORED = _option("--tables", "folder of delivered tables; default: the stored sources")
+_LOAD_DATE = _option("--load-date", "default: today", type=date.fromisoformat)
+_BATCH_SIZE = _option("--files-per-batch", "default: all that are waiting", type=int)
+_RESULT = (
+    _option("--output", "write all rows to this new Parquet folder"),
+    _option("--rows", "how many rows to show otherwise", type=int, default=20),
+)
+
+
+@_command(
+    "load-season",
+    _WAREHOUSE,
+    *(_option(f"--{each.kind}", each.header, required=True, metavar="CSV") for each in LAYOUTS),
+    _option("--league", "the league's name", required=True),
+    _option("--country", "the league's country"),
+    _option("--season", "the season's name, such as 2021-2022", required=True),
+    _option("--start", "the season's first day", required=True, type=date.fromisoformat),
+    _option("--drop-date", "default: today", type=date.fromisoformat),
+)
 def _load_season(spark: SparkSession, options: Namespace) -> None:
     """Load one league's season from three CSV files."""
     report = single_season.load_files(
@@ -79,6 +117,28 @@ def _load_season(spark: SparkSession, options: Namespace) -> None:
     report.raise_for_failures()
 
 
+@_command(
+    "daily-load",
+    _WAREHOUSE,
+    _LANDING,
+    _TABLES,
+    _option("--stop-after", "pause after this step, without publishing", choices=daily.STEPS),
+    _option("--retry-failed", "judge refused drops again", action="store_true"),
+)
+def _daily_load(spark: SparkSession, options: Namespace) -> None:
+    """Load the waiting CSV drops, finishing a stopped run first."""
+    report = daily.run_daily_load(
+        spark,
+        options.landing,
+        options.tables,
+        options.warehouse,
+        stop_after=options.stop_after,
+        retry_failed=options.retry_failed,
+    )
+    report.raise_for_failures()
+
+
+@_command("stream-drops", _WAREHOUSE, _LANDING, _TABLES, _BATCH_SIZE)
 def _stream_drops(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV files that have landed since the last start, even if a drop comes in parts."""
     lists, landed = Delivered(spark, options.tables), Landing(spark, options.landing)
@@ -92,136 +152,154 @@ def _stream_drops(spark: SparkSession, options: Namespace) -> None:
         )
 
 
+@_command("stream", _name_among(_STREAMS), _WAREHOUSE, _TABLES, _BATCH_SIZE)
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Take in the files that were added to a delivered table since the last start."""
     data, warehouse = Delivered(spark, options.tables), Warehouse(spark, options.warehouse)
-    table, job, *still_tables = _STREAMS[options.job]
+    table, job, *still_tables = _STREAMS[options.name]
     job(warehouse, data.stream(table, options.files_per_batch), *map(data.read, still_tables))
 
 
+@_command("set-up-sources", _WAREHOUSE, _TABLES, *_RESULT)
 def _set_up_sources(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the source tables of the competitions with sound keys, and show the others."""
-    data = Delivered(spark, options.tables)
     with Warehouse(spark, options.warehouse).load() as load:
-        report = source_tables.set_up_sources(load, *_sources(data))
-    return report.where("NOT passed")
+        return source_tables.set_up_sources(load, *_sources(load, options)).where("NOT passed")
+
+
+@_command("refresh-standings", _WAREHOUSE, _LANDING)
+def _refresh_standings(spark: SparkSession, options: Namespace) -> None:
+    """Replace the stored source standings of each competition that has a landed file."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        source_tables.refresh_standings(load, Landing(spark, options.landing).read())
+
+
+@_command("merge-matches", _WAREHOUSE, _LANDING)
+def _merge_matches(spark: SparkSession, options: Namespace) -> None:
+    """Correct and extend the stored source results from the landed match files."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        source_tables.merge_match_files(load, Landing(spark, options.landing).read())
+
+
+@_command(
+    "award-win",
+    _WAREHOUSE,
+    _option("--competition", "the team's competition_id", required=True, type=int),
+    _option("--team", "the team's name", required=True),
+    _option("--ruling", "a name for the decision, which takes effect once", required=True),
+)
+def _award_win(spark: SparkSession, options: Namespace) -> None:
+    """Give a team one more win and its points in the stored source standings."""
+    team = (F.col("competition_id") == options.competition) & (F.col("team") == options.team)
+    with Warehouse(spark, options.warehouse).load() as load:
+        if load.read(tables.SOURCE_STANDINGS).where(team).isEmpty():
+            raise LookupError(f"competition {options.competition} has no team {options.team!r}")
+        source_tables.award_win(load, team, options.ruling)
 
 
+@_command("first-load", _WAREHOUSE, _TABLES, *_RESULT)
 def _first_load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Create the star schema and fill it from the delivered tables."""
     data = Delivered(spark, options.tables)
     with Warehouse(spark, options.warehouse).load() as load:
-        star.first_load(load, *_sources(data), data.competitions, data.seasons)
+        star.first_load(load, *data.sources, data.competitions, data.seasons)
     return star.table_sizes(load)
 
 
+@_command(
+    "reload",
+    _WAREHOUSE,
+    _TABLES_OR_STORED,
+    _LOAD_DATE,
+    _option("--discard-history", "rebuild the teams without history", action="store_true"),
+    *_RESULT,
+)
 def _reload(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rebuild the teams, players, positions and both facts from the delivered tables."""
-    sources = _sources(Delivered(spark, options.tables))
+    """Rebuild the teams, players, positions and both facts."""
     with Warehouse(spark, options.warehouse).load() as load:
-        star.reload(
-            load, *sources, load_date=options.load_date, keep_history=not options.discard_history
-        )
+        sources, keep_history = _sources(load, options), not options.discard_history
+        star.reload(load, *sources, load_date=options.load_date, keep_history=keep_history)
     return star.table_sizes(load)
 
 
-def _history(spark: SparkSession, options: Namespace) -> None:
-    """Start, take over, update, catch up, rebuild or repair the history of the teams."""
-    data = Delivered(spark, options.tables)
+@_command("check-keys", _WAREHOUSE)
+def _check_keys(spark: SparkSession, options: Namespace) -> None:
+    """Fail unless every dimension key is unique and every key of a fact has its row."""
+    require_no_violations(star.check_keys(Warehouse(spark, options.warehouse).snapshot()))
+
+
+@_command("history-start", _WAREHOUSE)
+def _history_start(spark: SparkSession, options: Namespace) -> None:
+    """Add the history columns to the team dimension, valid from the start of each season."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        history.start(load, *dimensions.stored_lists(load))
+
+
+@_command("history-adopt", _WAREHOUSE, _TABLES)
+def _history_adopt(spark: SparkSession, options: Namespace) -> None:
+    """Take over the delivered team versions as the team dimension, without copying them."""
+    versions = Delivered(spark, options.tables).path(tables.TEAM_VERSIONS)
     with Warehouse(spark, options.warehouse).load() as load:
-        match options.action:
-            case "start":
-                history.start(load, data.competitions, data.seasons)
-            case "adopt":
-                load.adopt(tables.DIM_TEAM_HISTORY, data.path(tables.TEAM_VERSIONS))
-            case "update":
-                rules = ChangeRules(protect_intervals=True)
-                history.update(load, data.standings, options.load_date, rules)
-            case "catch-up":
-                history.catch_up(load, data.standing_snapshots)
-            case "backfill":
-                history.backfill(load, data.standing_snapshots)
-            case "repair":
-                history.repair(load)
+        load.adopt(tables.DIM_TEAM_HISTORY, versions)
 
 
+@_command("history-update", _WAREHOUSE, _TABLES_OR_STORED, _LOAD_DATE)
+def _history_update(spark: SparkSession, options: Namespace) -> None:
+    """Open a new version for each team whose points or place have changed."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        standings, *_ = _sources(load, options)
+        rules = ChangeRules(protect_intervals=True)
+        history.update(load, standings, options.load_date or date.today(), rules)
+
+
+@_command("history-catch-up", _WAREHOUSE, _TABLES)
+def _history_catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Apply the backlog of dated standings snapshots to the team history."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        history.catch_up(load, Delivered(spark, options.tables).standing_snapshots)
+
+
+@_command("history-backfill", _WAREHOUSE, _TABLES)
+def _history_backfill(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the team history from the snapshots alone. Reload the facts afterwards."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        history.backfill(load, Delivered(spark, options.tables).standing_snapshots)
+
+
+@_command("history-repair", _WAREHOUSE)
+def _history_repair(spark: SparkSession, options: Namespace) -> None:
+    """Mend gaps, overlaps and doubled versions in the team history."""
+    with Warehouse(spark, options.warehouse).load() as load:
+        history.repair(load)
+
+
+@_command("query", _name_among(all_queries()), _TABLES, *_RESULT)
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on the delivered tables."""
     return all_queries()[options.name](spark, options.tables)
 
 
+@_command("report", _name_among(REPORTS), _WAREHOUSE, *_RESULT)
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a question from the published star schema."""
     return REPORTS[options.name](Warehouse(spark, options.warehouse).snapshot())
 
 
+@_command("sql", _option("statement", "a query over the tables' names"), _WAREHOUSE, *_RESULT)
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run Spark SQL on the published tables."""
     Warehouse(spark, options.warehouse).snapshot().create_views()
     return spark.sql(options.statement)
 
 
+@_command("unused-folders", _WAREHOUSE)
 def _unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List the folders that the newest version no longer needs. Nothing is removed."""
     for folder in Warehouse(spark, options.warehouse).unused_folders():
         print(folder)
 
 
-def _sources(data: Delivered) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return data.standings, data.match_results, data.player_stats
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="matchmart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    def add(name: str, run: Command, *folders: str, shows_rows: bool = False) -> ArgumentParser:
-        command = commands.add_parser(name, help=inspect.getdoc(run), description=run.__doc__)
-        command.set_defaults(run=run)
-        for folder in folders:
-            command.add_argument(folder, required=True, help=_FOLDERS[folder])
-        if shows_rows:
-            command.add_argument("--output", help="write all rows to this new Parquet folder")
-            command.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
-        return command
-
-    both = ("--tables", "--warehouse")
-    nightly = add("daily-load", _daily_load, "--landing", *both)
-    nightly.add_argument("--stop-after", choices=daily.STEPS, help="pause without publishing")
-    nightly.add_argument("--retry-failed", action="store_true", help="judge refused drops again")
-
-    season = add("load-season", _load_season, "--warehouse")
-    for layout in LAYOUTS:
-        season.add_argument(f"--{layout.kind}", required=True, metavar="CSV", help=layout.header)
-    season.add_argument("--league", required=True, help="the league's name")
-    season.add_argument("--country", help="the league's country")
-    season.add_argument("--season", required=True, help="the season's name, such as 2021-2022")
-    season.add_argument("--start", required=True, type=date.fromisoformat, help="its first day")
-    season.add_argument("--drop-date", type=date.fromisoformat, help="default: today")
-
-    drops = add("stream-drops", _stream_drops, "--landing", *both)
-    stream = add("stream", _stream, *both)
-    stream.add_argument("job", choices=_STREAMS)
-    for command in (drops, stream):
-        command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
-
-    add("set-up-sources", _set_up_sources, *both, shows_rows=True)
-    add("first-load", _first_load, *both, shows_rows=True)
-    reload = add("reload", _reload, *both, shows_rows=True)
-    reload.add_argument("--discard-history", action="store_true", help="start from plain teams")
-    versions = add("history", _history, *both)
-    versions.add_argument(
-        "action", choices=("start", "adopt", "update", "catch-up", "backfill", "repair")
-    )
-    for command in (reload, versions):
-        command.add_argument(
-            "--load-date", type=date.fromisoformat, default=date.today(), help="default: today"
-        )
-
-    query = add("query", _query, "--tables", shows_rows=True)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
-    report = add("report", _report, "--warehouse", shows_rows=True)
-    report.add_argument("name", choices=REPORTS, metavar="name", help="%(choices)s")
-    add("sql", _sql, "--warehouse", shows_rows=True).add_argument("statement")
-    add("unused-folders", _unused_folders, "--warehouse")
-    return parser
+def _sources(stored: Snapshot, options: Namespace) -> Sequence[DataFrame]:
+    if options.tables:
+        return Delivered(stored.spark, options.tables).sources
+    return source_tables.stored_sources(stored)

@@ -54,7 +54,9 @@ def team_mentions(match_results: DataFrame, player_stats: DataFrame) -> DataFram
 
 def clean_players(player_stats: DataFrame) -> DataFrame:
     """Player rows with their seven numbers as integers. Whatever is unreadable becomes 0."""
-    return player_stats.withColumns({name: clean_int(F.col(name)) for name in PLAYER_NUMBERS})
+    types = dict(player_stats.dtypes)
+    still_text = (name for name in PLAYER_NUMBERS if types.get(name) == "string")
+    return player_stats.withColumns({name: clean_int(F.col(name)) for name in still_text})
 
 
 def scored_results(match_results: DataFrame) -> DataFrame:
@@ -81,7 +83,8 @@ def match_sides(matches: DataFrame) -> DataFrame:
     sides = matches.selectExpr(
         "*",
         """stack(2, 'home', home_team, home_goals, away_goals,
-                    'away', away_team, away_goals, home_goals) AS (venue, team, scored, conceded)""",
+                    'away', away_team, away_goals, home_goals)
+           AS (venue, team, scored, conceded)""",
     )
     return sides.withColumn("points", match_points(F.col("scored"), F.col("conceded")))
 

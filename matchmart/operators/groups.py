@@ -109,7 +109,8 @@ def in_order(
 
     def in_one_task(cold_rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*order)
-        return cold_rows.withColumns({**totals.so_far(window), **(nearby(window) if nearby else {})})
+        neighbours = nearby(window) if nearby else {}
+        return cold_rows.withColumns({**totals.so_far(window), **neighbours})
 
     def in_slices(hot_rows: DataFrame) -> DataFrame:
         totalled = _totals_by_slice(hot_rows, keys, order, totals)

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from matchmart import league
 from matchmart.functions.dates import date_key
-from matchmart.functions.numbers import clean_int
 from matchmart.league import COMPETITION
 from matchmart.operators.keys import dense_keys, number_rows, unique_keys
 from matchmart.operators.lookups import lookup, not_in
 from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
 from matchmart.sources.scratch import materialize
-from matchmart.sources.warehouse import Keys, Load
-from matchmart.tables import DIM_DATE, DIM_LEAGUE, DIM_PLAYER, PLAYER
+from matchmart.sources.warehouse import Keys, Load, Snapshot
+from matchmart.tables import COMPETITIONS, DIM_DATE, DIM_LEAGUE, DIM_PLAYER, PLAYER
 
 DIM_PLAYER_BY_SEASON = DIM_PLAYER.with_fields(
     Field("first_season_start", "date"),
@@ -33,10 +32,16 @@ def season_members(seasons: DataFrame) -> DataFrame:
     )
 
 
+def stored_lists(stored: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The competitions and the seasons, as the two dimensions that were filled from them tell."""
+    seasons = stored.read(DIM_DATE).selectExpr("season_name", "full_date AS start_date")
+    return COMPETITIONS.conform(stored.read(DIM_LEAGUE)), seasons
+
+
 def named_players(player_stats: DataFrame) -> DataFrame:
-    """The rows that name a player, with the jersey as a number so that they identify a member."""
+    """The competition and player of each row that names one, with the jersey as a number."""
     named = player_stats.where("player IS NOT NULL")
-    return named.withColumn("jersey_no", clean_int(F.col("jersey_no")))
+    return league.clean_players(named.select(*COMPETITION, *PLAYER))
 
 
 def player_members(player_stats: DataFrame) -> DataFrame:

@@ -75,9 +75,7 @@ def source_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Store the competitions whose team names are sound, and show each competition's faults."""
     data = Delivered(spark, folder)
     with Warehouse.in_shared_folder(spark).load() as load:
-        return source_tables.set_up_sources(
-            load, data.standings, data.match_results, data.player_stats
-        )
+        return source_tables.set_up_sources(load, *data.sources)
 
 
 def refresh_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +188,8 @@ def fact_player_season(spark: SparkSession, folder: str) -> DataFrame:
             lambda: dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons),
         )
         facts.load_player_fact(load, source_tables.typed_players(stats))
-    return star.players(load).select(
+    names = load.read(tables.DIM_TEAM).select("team_key", "team")
+    return lookup(star.players(load), names, ["team_key"]).select(
         "competition_id", *tables.DIMENSIONS, "team", *PLAYER, "goals", "appearances"
     )
 
@@ -198,20 +197,18 @@ def fact_player_season(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_first_load(spark: SparkSession, folder: str) -> DataFrame:
     """Create and fill the star schema, and show the size of each of its tables."""
     data = Delivered(spark, folder)
-    sources = (data.standings, data.match_results, data.player_stats)
     with Warehouse.in_shared_folder(spark).load() as load:
-        star.first_load(load, *sources, data.competitions, data.seasons)
+        star.first_load(load, *data.sources, data.competitions, data.seasons)
     return star.table_sizes(load)
 
 
 def warehouse_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild a published star schema from its sources, and show the facts of each team."""
     data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
-    sources = (data.standings, data.match_results, data.player_stats)
     with warehouse.load() as load:
-        star.first_load(load, *sources, data.competitions, data.seasons)
+        star.first_load(load, *data.sources, data.competitions, data.seasons)
     with warehouse.load() as load:
-        star.reload(load, *sources)
+        star.reload(load, *data.sources)
     return star.facts_per_team(warehouse.snapshot())
 
 

@@ -15,7 +15,7 @@ from matchmart.operators.lookups import attach_constant_key
 from matchmart.plans import daily, dimensions
 from matchmart.sources.landing import read_files
 from matchmart.sources.warehouse import Load, Warehouse
-from matchmart.tables import COMPETITIONS, DIM_DATE, DIM_LEAGUE
+from matchmart.tables import DIM_DATE, DIM_LEAGUE
 
 
 @dataclass(frozen=True)
@@ -54,8 +54,7 @@ def load_files(
         return daily.load_lines(
             warehouse,
             attach_constant_key(lines, leagues, competition.in_league_dimension, "competition_id"),
-            COMPETITIONS.conform(leagues),
-            load.read(DIM_DATE).selectExpr("season_name", "full_date AS start_date"),
+            *dimensions.stored_lists(load),
             clock=clock,
             retry_failed=True,
         )

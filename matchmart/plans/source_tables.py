@@ -16,7 +16,7 @@ from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
 from matchmart.sources import layouts
 from matchmart.sources.scratch import cached, materialize
-from matchmart.sources.warehouse import Load
+from matchmart.sources.warehouse import Load, Snapshot
 from matchmart.tables import DROP, FIXTURE, SOURCE_MATCHES, SOURCE_PLAYERS, SOURCE_STANDINGS, TEAM
 
 REFRESHED_STANDINGS = Table("refreshed_standings", (tables.COMPETITION_ID, tables.DROP_DATE))
@@ -34,6 +34,14 @@ _FAULTS = {
 }
 
 
+def stored_sources(stored: Snapshot) -> list[DataFrame]:
+    """The typed standings, results and players, which serve wherever the delivered ones do."""
+    sources = (SOURCE_STANDINGS, SOURCE_MATCHES, SOURCE_PLAYERS)
+    if missing := [table.name for table in sources if not stored.is_loaded(table)]:
+        raise ValueError(f"the warehouse holds no {' or '.join(missing)}")
+    return [table.conform(stored.read(table)) for table in sources]
+
+
 def typed_players(player_stats: DataFrame, after: int = 0) -> DataFrame:
     """Cleaned player rows with a ``player_id`` above ``after``. Rows that have ids keep them."""
     if "player_id" not in player_stats.columns:

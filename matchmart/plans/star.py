@@ -111,11 +111,9 @@ def matches(star: Snapshot) -> DataFrame:
 
 
 def players(star: Snapshot) -> DataFrame:
-    """The player fact with team and player details, which is what the player rankings take."""
-    teams = star.read(DIM_TEAM).select("team_key", "team")
+    """The player fact with name, jersey and position, which is what the player rankings take."""
     members = star.read(DIM_PLAYER).select("player_key", *PLAYER)
-    with_team = lookup(star.read(FACT_PLAYER_SEASON), teams, ["team_key"])
-    return lookup(with_team, members, ["player_key"])
+    return lookup(star.read(FACT_PLAYER_SEASON), members, ["player_key"])
 
 
 def table_sizes(star: Snapshot) -> DataFrame:

@@ -14,7 +14,7 @@ _FEED = (*COMPETITION, "file_kind")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file: whether its header is the expected one, and its blank, misshapen, repeated lines."""
+    """Per file: whether its header is as expected, and its blank, misshapen and repeated lines."""
     kind, text = F.col("file_kind"), F.col("text")
     header = F.coalesce(*(F.when(kind == layout.kind, layout.header) for layout in LAYOUTS))
     commas = F.coalesce(*(F.when(kind == each.kind, len(each.fields) - 1) for each in LAYOUTS))
@@ -24,8 +24,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
         .agg(F.expr("any(line_no = 1) AS is_header"), F.expr("count_if(line_no > 1) AS copies"))
     )
     misshapen = F.expr("octet_length(text) - octet_length(replace(text, ','))") != commas
+    right_header = F.col("is_header") & (without_byte_order_mark(text) == header)
     return texts.groupBy(*_FILE).agg(
-        F.bool_or(F.col("is_header") & (without_byte_order_mark(text) == header)).alias("header_ok"),
+        F.bool_or(right_header).alias("header_ok"),
         F.expr("sum(copies) AS data_lines"),
         F.expr("sum(IF(text = '', copies, 0)) AS blank_lines"),
         F.sum(F.when(misshapen, F.col("copies")).otherwise(0)).alias("wrong_width"),
@@ -65,7 +66,11 @@ def changes_between_drops(lines: DataFrame) -> DataFrame:
         .where("previous_date IS NOT NULL")
         .withColumn("kept", F.expr("IF(closest.last_seen = previous_date, closest.common, 0)"))
         .selectExpr(
-            *_FILE, "previous_date", "kept", "size - kept AS added", "previous_size - kept AS removed"
+            *_FILE,
+            "previous_date",
+            "kept",
+            "size - kept AS added",
+            "previous_size - kept AS removed",
         )
     )
 

@@ -50,7 +50,9 @@ def account_for_source_rows(load: Load, data: Delivered) -> DataFrame:
 
 def count_outcomes(sources: Mapping[str, DataFrame], rejects: Mapping[str, DataFrame]) -> DataFrame:
     """Rows per competition, fact and outcome. Whatever was not rejected was loaded."""
-    delivered = labelled("fact", {fact: rows.select(*COMPETITION) for fact, rows in sources.items()})
+    delivered = labelled(
+        "fact", {fact: rows.select(*COMPETITION) for fact, rows in sources.items()}
+    )
     rejected = labelled(
         "fact", {fact: rows.select(*COMPETITION, "outcome") for fact, rows in rejects.items()}
     )

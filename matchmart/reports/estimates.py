@@ -33,10 +33,9 @@ PLAYER_SKETCHES = Table(
 def sketch_players(player_stats: DataFrame, competitions: DataFrame) -> DataFrame:
     """A sketch of the players of each season and country. Later sketches can simply be appended."""
     members = named_players(player_stats).select(*COMPETITION, F.xxhash64(*PLAYER).alias("member"))
-    return (
-        lookup(members, competitions, COMPETITION)
-        .groupBy("season_name", "country")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch"))
+    groups = lookup(members, competitions, COMPETITION).groupBy("season_name", "country")
+    return groups.agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("member", SKETCH_BITS).alias("sketch")
     )
 
 

@@ -29,9 +29,8 @@ def outages(log: DataFrame) -> DataFrame:
 
     Runs with the same number of successes before them are one outage and the run that resolves it.
     """
-    runs = log.select(*COMPETITION, "load_start", "load_id", "error_message", succeeded().alias("ok"))
     counted = in_order(
-        runs,
+        log.select(*COMPETITION, "load_start", "load_id", "error_message", succeeded().alias("ok")),
         COMPETITION,
         ["load_start", "load_id"],
         hot_competitions(log),

@@ -9,7 +9,11 @@ from matchmart.operators.groups import in_order, rank_descending, shuffled_once
 from matchmart.operators.lookups import lookup
 from matchmart.tables import TEAM
 
-_RESULTS = {"wins": "scored > conceded", "draws": "scored = conceded", "losses": "scored < conceded"}
+_RESULTS = {
+    "wins": "scored > conceded",
+    "draws": "scored = conceded",
+    "losses": "scored < conceded",
+}
 _STREAKS = {
     "winning": "scored > conceded",
     "unbeaten": "scored >= conceded",
@@ -53,12 +57,12 @@ def league_table_by_week(matches: DataFrame, hot: DataFrame | None) -> DataFrame
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in figures.items())),
         figures,
     )
+    # The calendar bounds a competition's list of weeks, however many teams it has.
     weeks = weekly.groupBy(*COMPETITION).agg(F.expr("sort_array(collect_set(played)) AS weeks"))
     season = Window.partitionBy(*TEAM).orderBy("played")
     so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = weekly.withColumns(
-        {"next_played": F.lead("played").over(season), **{n: F.sum(n).over(so_far) for n in figures}}
-    )
+    running = {name: F.sum(name).over(so_far) for name in figures}
+    totals = weekly.withColumns({"next_played": F.lead("played").over(season), **running})
     # A team's totals stand from the week it played until the week it plays again.
     first = "array_position(weeks, played)"
     stop = "coalesce(array_position(weeks, next_played), size(weeks) + 1)"
@@ -129,7 +133,9 @@ def season_over_season(
     matches: DataFrame, competitions: DataFrame, seasons: DataFrame
 ) -> DataFrame:
     """A club's points per match in each season of its league, beside the season directly before."""
-    calendar = seasons.selectExpr("*", "lag(start_date) OVER (ORDER BY start_date) AS season_before")
+    # The season list is kept by hand and short enough for one window.
+    season_before = F.lag("start_date").over(Window.orderBy("start_date"))
+    calendar = seasons.withColumn("season_before", season_before)
     listed = lookup(competitions, calendar, ["season_name"])
     club = ("league_name", "team")
     played = (

@@ -49,6 +49,11 @@ class Delivered:
     def player_stats(self) -> DataFrame:
         return self.read(tables.PLAYER_STATS)
 
+    @property
+    def sources(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The three tables that the star schema is built from: standings, results and players."""
+        return self.standings, self.match_results, self.player_stats
+
     @property
     def standing_snapshots(self) -> DataFrame:
         return self.read(tables.STANDING_SNAPSHOTS)

@@ -56,9 +56,12 @@ class Files:
             self._system.delete(unfinished, False)
             raise FileExistsError(path)
 
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
     def temporary_folder(self, parent: str) -> str:
         """Name a new folder inside ``parent``. It alone is removed when the application ends."""
         folder = f"{parent}/scratch-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

@@ -9,6 +9,7 @@ One load at a time may write to a warehouse.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,8 @@ from matchmart.sources.scratch import output_folder
 # Each partial replacement costs readers one anti-join. After this many the table is rewritten.
 MAX_PENDING_REPLACEMENTS = 8
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -254,14 +257,11 @@ class Load(Snapshot):
             *(values[f.name].cast(f.type).alias(f.name) for f in both.fields),
         )
         path = self._save(chosen.name, routed, ["chosen", *chosen.partitioned_by])
-
-        def part_for(table: Table, folder: str) -> Part:
-            part = Part(f"{path}/{folder}")
-            if self.warehouse.files.exists(self.warehouse.locate(part.path)):
-                return part
-            return self._write(table, routed.limit(0))
-
-        return part_for(chosen, "chosen=true"), part_for(others, "chosen=false")
+        parts = Part(f"{path}/chosen=true"), Part(f"{path}/chosen=false")
+        # Spark leaves no folder for a side without rows.
+        for part in parts:
+            self.warehouse.files.make_folder(self.warehouse.locate(part.path))
+        return parts
 
     def save_step(self, job: str, step: str) -> None:
         """Record the work so far as a draft, unseen by readers, for ``begin(resume=job)``."""
@@ -278,6 +278,7 @@ class Load(Snapshot):
         if manifest != self._published:
             self._store("versions", self.version + 1, manifest)
             self.version, self._published, self.finished_steps = self.version + 1, manifest, []
+            _log.info("published version %d of %s", self.version, self.warehouse.root)
 
     def _add(self, table: Table, part: Part) -> None:
         self.create(table)
@@ -291,6 +292,7 @@ class Load(Snapshot):
     def _save(self, name: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> str:
         path = f"tables/{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
         rows.write.partitionBy(*partitioned_by).parquet(self.warehouse.locate(path))
+        _log.info("wrote %s", path)
         return path
 
     def _manifest(self) -> dict:

@@ -58,8 +58,9 @@ def append_match_facts(warehouse: Warehouse, reports: DataFrame, standings: Data
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         resolved = facts.resolve_matches(batch, facts.team_keys(load))
-        is_loaded = F.col("outcome") == facts.LOADED
-        loaded, rejected = load.write_split(resolved, is_loaded, FACT_TEAM_MATCHES, REJECTED_MATCHES)
+        loaded, rejected = load.write_split(
+            resolved, F.col("outcome") == facts.LOADED, FACT_TEAM_MATCHES, REJECTED_MATCHES
+        )
         load.append(FACT_TEAM_MATCHES, loaded)
         load.append(REJECTED_MATCHES, rejected)
 

@@ -47,18 +47,19 @@ def judge_snapshots(snapshots: DataFrame) -> DataFrame:
         .where("last_in > deadline")
         .select(*day, "deadline")
     )
-    reason = F.when(~complete, "missing_figures").when(F.expr("received_at > deadline"), "overtaken")
+    overtaken = F.expr("received_at > deadline")
+    reason = F.when(~complete, "missing_figures").when(overtaken, "overtaken")
     return lookup(snapshots, deadlines, day, "left").withColumn("reason", reason).drop("deadline")
 
 
 def _apply_snapshots(load: Load, batch: DataFrame) -> None:
     earlier = only_in(load.read(ACCEPTED_SNAPSHOTS), batch.select(*TEAM).distinct(), TEAM)
-    judged = judge_snapshots(batch.unionByName(earlier).distinct())
+    judged = judge_snapshots(batch.unionByName(earlier))
     accepted, rejected = load.write_split(
         judged, F.isnull("reason"), ACCEPTED_SNAPSHOTS, REJECTED_SNAPSHOTS
     )
     load.upsert(ACCEPTED_SNAPSHOTS, accepted, TEAM)
-    load.upsert(REJECTED_SNAPSHOTS, rejected, STANDING_SNAPSHOTS.natural_key)
+    load.append(REJECTED_SNAPSHOTS, rejected)
 
     start = [*TEAM, "valid_from"]
     versions = versions_from_snapshots(load.last_written(ACCEPTED_SNAPSHOTS))

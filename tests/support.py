@@ -40,7 +40,10 @@ def arrow_table(ddl: str, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as mappings in which absent columns are null."""
     columns = (column.split() for column in ddl.split(", "))
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
-    records = [r if isinstance(r, Mapping) else dict(zip(schema.names, r, strict=True)) for r in rows]
+    records = [
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
+    ]
     return pa.Table.from_pylist(records, schema)
 
 

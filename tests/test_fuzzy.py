@@ -22,7 +22,8 @@ def test_no_pair_is_missed_however_finely_names_are_cut(spark):
     random = Random(5)
 
     def words(scope, count, lengths):
-        return {(scope, "".join(random.choices("aé🦊", k=random.choice(lengths)))) for _ in range(count)}
+        letters = (random.choices("aé🦊", k=random.choice(lengths)) for _ in range(count))
+        return {(scope, "".join(word)) for word in letters}
 
     texts = words(1, 40, range(8)) | words(2, 60, range(5, 11)) | words(3, 5, [3])
     candidates = words(1, 25, range(7)) | words(2, 2500, [7, 8]) | words(4, 5, [3])

@@ -34,7 +34,7 @@ PERSONS = [
     [(2021, "Birch", "3", "Cy Cork", "Defender")],
     [(2024, "Alder", "2", "Cy Sycamore", "Defender")],
 ]
-NOBODY = [(2020, "Alder", "7", name, "Forward") for name in ("Trialist", "trialist ", "", "?", None)]
+NOBODY = [(2020, "Alder", "7", name, "Forward") for name in ("Trialist", "TRIALIST", "", "?", None)]
 
 
 def delivered(folder, persons):

@@ -102,7 +102,8 @@ def test_any_sequence_of_loads_leaves_sound_history(spark, loads):
     for days_later, points in loads:
         day, latest = day + timedelta(days_later), latest | points
         starts_before = {(key, team, start) for key, team, _, _, start, *_ in versions}
-        versions = applied(spark, versions, [(t, pts, 0) for t, pts in points.items()], day, **rules)
+        snapshot = [(team, pts, 0) for team, pts in points.items()]
+        versions = applied(spark, versions, snapshot, day, **rules)
         assert starts_before <= {(key, team, start) for key, team, _, _, start, *_ in versions}
 
     assert len({version[0] for version in versions}) == len(versions)

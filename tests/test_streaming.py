@@ -79,6 +79,13 @@ def test_every_report_is_held_exactly_once(restarted):
     assert set(values(rejected, "outcome")) == {("bad_score",), ("unknown_team",)}
 
 
+def test_every_snapshot_row_is_either_accepted_or_rejected(restarted):
+    _, folder, published = restarted[queries.team_history_stream].result()
+    rejected = published.read(snapshots.REJECTED_SNAPSHOTS).drop("reason")
+    held = published.read(snapshots.ACCEPTED_SNAPSHOTS).union(rejected)
+    assert values(held) == values(Delivered(published.spark, folder).standing_snapshots)
+
+
 def report(number, score):
     return (number, 1, date(2024, 5, 4), "Alder", score, "Birch", datetime(2024, 5, 4, number))
 

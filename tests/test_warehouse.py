@@ -99,7 +99,9 @@ def test_many_upserts_are_folded_into_one_folder(spark, warehouse, monkeypatch,
     assert len(warehouse.snapshot().paths()) == 1
 
 
-@pytest.mark.parametrize(("condition", "chosen"), [("shelf = 'a'", 2), ("id > 0", 3), ("id < 0", 0)])
+@pytest.mark.parametrize(
+    ("condition", "chosen"), [("shelf = 'a'", 2), ("id > 0", 3), ("id < 0", 0)]
+)
 def test_a_split_write_gives_every_row_to_exactly_one_table(stocked, condition, chosen):
     with stocked.load() as load:
         parts = load.write_split(load.read(ITEMS), F.expr(condition), BY_SHELF, SHELVES)
