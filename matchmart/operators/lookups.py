@@ -2,9 +2,9 @@
 
 A single key may hold a large share of the rows. Adaptive execution splits such a key over many
 tasks, but only when both sides of the join come straight from a shuffle and nothing downstream
-relies on its partitioning. A plain equality often fails that test, for instance when the small side
-was just aggregated by the same key. Null-safe equality shuffles on expressions of its own and so
-always passes it, which is why every join here is written that way.
+relies on its partitioning. A plain join often fails that test, for instance when one side was just
+aggregated or joined by the same key. Every join here therefore also compares a hash of the key in
+a column of its own, by which nothing else is partitioned. It is quicker to sort by than names, too.
 
 Nothing is broadcast by hint: Spark does so when the measured size allows and shuffles otherwise.
 """
@@ -42,13 +42,20 @@ def lookup(
     the filter on nulls would make the two plans differ, and Spark would compute the rows twice.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    our_types = dict(rows.dtypes)
+    # Equal values have equal hashes only if they have the same type.
+    alike = (f"try_cast(`{theirs}` AS {our_types[ours]})" for ours, theirs in pairs.items())
+    hashed = rows.selectExpr("*", f"hash({', '.join(f'`{ours}`' for ours in pairs)}) AS _key_hash")
     keys = {theirs: f"_lookup_{theirs}" for theirs in pairs.values()}
-    if not match_nulls:
-        dimension = dimension.where(" AND ".join(f"`{name}` IS NOT NULL" for name in keys))
-    renamed = dimension.toDF(*(keys.get(name, prefix + name) for name in dimension.columns))
-    equal = F.expr(" AND ".join(f"`{ours}` <=> `{keys[theirs]}`" for ours, theirs in pairs.items()))
-    joined = rows.join(renamed, equal if where is None else equal & where, how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*keys.values())
+    renamed = dimension.selectExpr(
+        *(f"`{name}` AS `{keys.get(name, prefix + name)}`" for name in dimension.columns),
+        f"hash({', '.join(alike)}) AS _partner_hash",
+    )
+    equals = "<=>" if match_nulls else "="
+    same_key = (f"`{ours}` {equals} `{keys[theirs]}`" for ours, theirs in pairs.items())
+    equal = F.expr(" AND ".join(["_key_hash = _partner_hash", *same_key]))
+    joined = hashed.join(renamed, equal if where is None else equal & where, how)
+    return joined.drop("_key_hash", "_partner_hash", *keys.values())
 
 
 def only_in(rows: DataFrame, keys: DataFrame, on: On, *, match_nulls: bool = False) -> DataFrame:

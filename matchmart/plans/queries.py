@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart import league, tables
-from matchmart.operators.lookups import lookup
+from matchmart.operators.lookups import lookup, lookup_in_list
 from matchmart.plans import daily, dimensions, drops, facts, runlog, source_tables, staging, star
 from matchmart.session import in_parallel
 from matchmart.sources import layouts
@@ -154,8 +154,8 @@ def dim_player_incremental(spark: SparkSession, folder: str) -> DataFrame:
         dimensions.load_player_seasons(load, data.player_stats, data.competitions, seasons)
     members = load.read(dimensions.DIM_PLAYER_BY_SEASON)
     for end in ("first_season", "last_season"):
-        names = seasons.withColumnRenamed("season_name", end)
-        members = lookup(members, names, {f"{end}_start": "start_date"})
+        names = seasons.selectExpr(f"start_date AS {end}_start", f"season_name AS {end}")
+        members = lookup_in_list(members, names, f"{end}_start", end)
     return members.select("player_key", *PLAYER, "first_season", "last_season", "season_count")
 
 

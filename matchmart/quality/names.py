@@ -33,7 +33,7 @@ def resolve_ignoring_case(match_results: DataFrame, standings: DataFrame) -> Dat
     used = match_results.selectExpr(*COMPETITION, "stack(2, home_team, away_team) AS team")
     names = lookup(used.distinct().select("*", alike), first_alike, [*COMPETITION, "alike"])
     names = lookup(names, teams.withColumn("exact", F.col("team")), TEAM, "left")
-    spellings = names.selectExpr(*TEAM, "coalesce(exact, first_alike) AS resolved")
+    spellings = materialize(names.selectExpr(*TEAM, "coalesce(exact, first_alike) AS resolved"))
     for venue in league.VENUES:
         on = league.side_is_team(venue)
         match_results = lookup(match_results, spellings, on, "left", prefix=f"{venue}_")

@@ -43,7 +43,13 @@ def test_a_constant_key_needs_exactly_one_member(rows, dimension):
         attach_constant_key(rows, dimension, F.col("key") > 0, "key")
 
 
-def test_a_hot_key_is_split_although_the_dimension_was_just_aggregated(spark, configure):
+def test_keys_of_different_widths_match_by_value(spark, rows):
+    wide = frame(spark, "a bigint", [(3,), (2**32 + 1,)])
+    assert values(only_in(rows, wide, ["a"]), "a") == values(only_in(wide, rows, ["a"])) == [(3,)]
+
+
+@pytest.mark.parametrize("joined", [False, True], ids=["aggregated", "joined"])
+def test_a_hot_key_is_split_whatever_made_the_dimension(spark, configure, joined):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
@@ -51,6 +57,8 @@ def test_a_hot_key_is_split_although_the_dimension_was_just_aggregated(spark, co
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     facts = spark.range(0, 300_000, 1, 16).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS k")
     keys = spark.range(5000).selectExpr("id % 1000 AS k").distinct()
+    if joined:
+        keys = only_in(keys, spark.range(2000), {"k": "id"})
     totals = only_in(facts, keys, ["k"]).groupBy("k").sum("id")
     assert len(totals.collect()) == 1000
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
