@@ -41,7 +41,10 @@ def at_month_ends(versions: DataFrame, competitions: DataFrame, seasons: DataFra
 
 def results_by_table_gap(matches: DataFrame, versions: DataFrame) -> DataFrame:
     """How matches ended, by how many places the home side stood above its guest that day."""
-    placed = on_match_day(matches, versions, ["pos"])
-    gap = F.expr("bigint(away_pos) - home_pos AS place_gap")
-    counted = placed.groupBy(gap).agg(*result_counts()).where("place_gap IS NOT NULL")
-    return counted.withColumn("home_win_rate", F.expr("home_wins / matches"))
+    gaps = on_match_day(matches, versions, ["pos"]).withColumn(
+        "place_gap", F.expr("bigint(away_pos) - home_pos")
+    )
+    # A filter on the gap itself would be pushed down, and search every history a second time.
+    counted = gaps.groupBy("place_gap").agg(*result_counts(), F.count("place_gap").alias("placed"))
+    rated = counted.withColumn("home_win_rate", F.expr("home_wins / matches"))
+    return rated.where("placed > 0").drop("placed")

@@ -1,5 +1,9 @@
 """The five dimensions: who their members are, and the ways of storing them."""
 
+from datetime import date
+from functools import partial
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,10 +106,15 @@ def load_player_seasons(
     changed = materialize(_lengthened_careers(load.read(table), seen.distinct()), ["debut"])
     if load.is_loaded(table):
         load.upsert(table, changed.where("debut IS NULL"), ["player_key"])
-    # The season list is kept by hand and does not grow with the data.
-    for (start,) in sorted(set(seasons.select("start_date").collect())):
-        newcomers = changed.where(F.col("debut") == start)
-        load.append(table, number_rows(newcomers, "player_key", load.last_key(table)))
+    debuts = changed.where("debut IS NOT NULL")
+
+    def append_season(start: date, after: int) -> None:
+        load.append(table, number_rows(debuts.where(F.col("debut") == start), "player_key", after))
+
+    # One count per season tells where its keys begin, so the seasons need not wait for each other.
+    sizes = dict(sorted(debuts.groupBy("debut").count().collect()))
+    last_keys = accumulate(sizes.values(), initial=load.last_key(table))
+    in_parallel(load.spark, *(partial(append_season, *season) for season in zip(sizes, last_keys)))
 
 
 def _lengthened_careers(stored: DataFrame, seen: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matchmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
+MAX_PARALLEL_STEPS = 8
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,6 +58,6 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     All steps have ended by the time the first error is raised, so none keeps writing afterwards.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -196,8 +196,8 @@ class Snapshot:
 class Load(Snapshot):
     """Changes on top of a snapshot. It reads its own writes; others see them after ``publish``.
 
-    Different tables may be written from different threads. Each writing method takes rows, or a
-    part from ``write_split``.
+    Several threads may write different tables, or append to the same one. Each writing method
+    takes rows, or a part from ``write_split``.
     """
 
     def __init__(self, warehouse: Warehouse, version: int, manifest: dict):
@@ -281,8 +281,7 @@ class Load(Snapshot):
             _log.info("published version %d of %s", self.version, self.warehouse.root)
 
     def _add(self, table: Table, part: Part) -> None:
-        self.create(table)
-        self._stored(table).parts.append(part)
+        self._tables.setdefault(table.name, _Stored.empty(table)).parts.append(part)
 
     def _write(self, table: Table, rows: DataFrame | Part) -> Part:
         if isinstance(rows, Part):
