@@ -22,29 +22,24 @@ def open_columns(query: Callable) -> list[str]:
     return _header(_file_of(query).read_text(encoding="utf-8"), "open")
 
 
-def sql_for(query: Callable) -> str:
-    """The query's statement together with the shared views that it uses."""
-    return with_shared_views(_file_of(query).read_text(encoding="utf-8"))
+def sql_for(query: Callable, name: str | None = None) -> str:
+    """The query's statement, or the one called ``name`` beside it, after the views that it uses."""
+    statement = _file_of(query, name).read_text(encoding="utf-8")
+    views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views_of(statement).items())
+    return f"WITH {views}\nSELECT * FROM (\n{statement}\n)" if views else statement
 
 
-def with_shared_views(statement: str) -> str:
-    """Put the views that a statement ``uses`` before it, each after those that it uses itself."""
+def _views_of(statement: str) -> dict[str, str]:
+    """The shared views that a statement uses, each after those that it uses itself."""
     views: dict[str, str] = {}
+    for name in _header(statement, "uses"):
+        text = (_SHARED_VIEWS / f"{name}.sql").read_text(encoding="utf-8")
+        views |= {**_views_of(text), name: text}
+    return views
 
-    def include(text: str) -> None:
-        for name in _header(text, "uses"):
-            view = (_SHARED_VIEWS / f"{name}.sql").read_text(encoding="utf-8")
-            include(view)
-            views.setdefault(name, f"{name} AS (\n{view})")
 
-    include(statement)
-    if not views:
-        return statement
-    return "WITH " + ",\n".join(views.values()) + f"\nSELECT * FROM (\n{statement}\n)"
-
-
-def _file_of(query: Callable) -> Path:
-    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def _file_of(query: Callable, name: str | None = None) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
 
 
 def _header(text: str, label: str) -> list[str]:

@@ -42,6 +42,6 @@ def folded_name(name: Column) -> Column:
     Null if nothing is left.
     """
     words = F.trim(F.regexp_replace(F.lower(name), r"(?:\([^)]*+\)?|[^\p{L}\p{M}\p{N}])++", " "))
-    folded = blank_to_null(F.translate(words, _ACCENTED, _UNACCENTED))
     # Most names are two plain words, and lowering their case is all the work they need.
-    return F.when(name.rlike(r"\A[A-Za-z]++ [A-Za-z]++\z"), F.lower(name)).otherwise(folded)
+    plain = F.when(name.rlike(r"\A[A-Za-z]++ [A-Za-z]++\z"), F.lower(name))
+    return blank_to_null(plain.otherwise(F.translate(words, _ACCENTED, _UNACCENTED)))

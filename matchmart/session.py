@@ -12,13 +12,17 @@ DEFAULT_MAX_GROUP_ROWS = 2_000_000
 MAX_PARALLEL_STEPS = 8
 
 RECOMMENDED_SETTINGS = {
+    # Split hot join keys, and join without sorting where the measured partitions allow it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep a sketch per season and country in memory instead of sorting their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A load plans dozens of small queries, and streams repeat them for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -36,6 +40,7 @@ def local_session(
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",

@@ -10,22 +10,23 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators.lookups import not_in
+from matchmart.operators.checks import union_all
+from matchmart.operators.lookups import lookup
 from matchmart.schema import Table
 from matchmart.sources.files import Files
 from matchmart.sources.scratch import output_folder
 
-# Each partial replacement costs readers one anti-join. After this many the table is rewritten.
+# Readers must skip replaced rows, so after this many partial replacements a table is rewritten.
 MAX_PENDING_REPLACEMENTS = 8
 
 _log = logging.getLogger(__name__)
@@ -169,21 +170,28 @@ class Snapshot:
         return self._tables.get(table.name) or _Stored.empty(table)
 
     def _rows(self, stored: _Stored) -> DataFrame:
-        layers: list[list[Part]] = []
+        """The rows of all parts, without those whose key a later part replaces."""
+        scans: list[list[Part]] = []
+        replaced: dict[tuple[str, ...], list[DataFrame]] = defaultdict(list)
         for part in stored.parts:
-            if part.replaces or stored.partitioned_by or not layers:
-                layers.append([])
-            layers[-1].append(part)
-        if not layers:
+            if scans and (keys := part.replaces):
+                named = self._scan(stored, [keys], keys.columns)
+                replaced[tuple(keys.columns)].append(named.withColumn("_by", F.lit(len(scans))))
+            if part.replaces or stored.partitioned_by or not scans:
+                scans.append([])
+            scans[-1].append(part)
+        if not scans:
             return self.spark.createDataFrame([], stored.ddl()).limit(0)
-
-        def overlay(rows: DataFrame, layer: list[Part]) -> DataFrame:
-            if keys := layer[0].replaces:
-                replaced = self._scan(stored, [keys], keys.columns).distinct()
-                rows = not_in(rows, replaced, keys.columns, match_nulls=True)
-            return rows.unionByName(self._scan(stored, layer))
-
-        return reduce(overlay, layers[1:], self._scan(stored, layers[0]))
+        *older, newest = (self._scan(stored, parts) for parts in scans)
+        if not replaced:
+            return union_all([*older, newest])
+
+        rows = union_all(scan.withColumn("_scan", F.lit(n)) for n, scan in enumerate(older))
+        outdated = F.expr("_scan < _by")
+        for columns, lists in replaced.items():
+            latest = union_all(lists).groupBy(*columns).agg(F.max("_by").alias("_by"))
+            rows = lookup(rows, latest, columns, "left_anti", where=outdated, match_nulls=True)
+        return rows.drop("_scan").unionByName(newest)
 
     def _scan(
         self, stored: _Stored, folders: Sequence[Part | Keys], columns: Sequence[str] = ()

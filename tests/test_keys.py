@@ -22,6 +22,15 @@ def test_keys_do_not_depend_on_how_the_input_is_partitioned(members, assign):
     assert min(keys_of(first)) > 50
 
 
+@pytest.mark.parametrize("assign", [dense_keys, unique_keys])
+def test_keys_stay_the_same_when_lost_shuffle_output_is_computed_again(spark, members, assign):
+    keyed = assign(members.repartition(7), "key", ["member"])
+    before = values(keyed)
+    environment = spark._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert values(keyed) == before
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, keys.MAX_BROADCAST_OFFSETS])
 def test_dense_keys_leave_no_gaps(members, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keys, "MAX_BROADCAST_OFFSETS", broadcast_limit)

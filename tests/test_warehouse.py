@@ -82,6 +82,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, stocked):
     assert values(stocked.read(ITEMS), "id") == [(1,), (2,), (4,), (5,), (6,)]
 
 
+def test_upserts_on_different_keys_apply_in_order_with_one_join_each(spark, stocked):
+    changes = [((1, "b"), "id"), ((4, "a"), "shelf"), ((5, "c"), "id"), ((1, "a"), "id")]
+    with stocked.load() as load:
+        for row, column in changes:
+            load.upsert(ITEMS, frame(spark, ITEMS, [row]), [column])
+    rows = stocked.read(ITEMS)
+    assert values(rows) == [(1, "a"), (3, None), (4, "a"), (5, "c")]
+    assert rows._jdf.queryExecution().analyzed().toString().count("LeftAnti") == 2
+
+
 def test_named_keys_are_replaced_even_by_nothing(spark, stocked):
     with stocked.load() as load:
         load.replace(SHELVES, frame(spark, SHELVES, [("a",)]))
