@@ -72,10 +72,14 @@ def valid_matches(match_results: DataFrame, standings: DataFrame) -> DataFrame:
     return only_in(at_home, teams, side_is_team("away"))
 
 
+def complete_players(player_stats: DataFrame) -> DataFrame:
+    """The cleaned rows of players with a name and a position. Repeats stay."""
+    return clean_players(player_stats.where("player IS NOT NULL AND position_name IS NOT NULL"))
+
+
 def valid_players(player_stats: DataFrame, standings: DataFrame) -> DataFrame:
-    """The cleaned rows of players with a name, a position and a known team. Repeats stay."""
-    complete = player_stats.where("player IS NOT NULL AND position_name IS NOT NULL")
-    return only_in(clean_players(complete), known_teams(standings), TEAM)
+    """The complete player rows whose team is in their competition's standings."""
+    return only_in(complete_players(player_stats), known_teams(standings), TEAM)
 
 
 def match_sides(matches: DataFrame) -> DataFrame:

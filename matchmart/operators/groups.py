@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.lookups import lookup, not_in, only_in
 from matchmart.session import max_group_rows, shuffle_partitions
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import as_scan, materialize
 
 Order = Sequence[Column | str]
 Nearby = Callable[[WindowSpec], Mapping[str, Column]]
@@ -81,6 +81,8 @@ def by_group_size(
     """Apply ``oversized`` to the rows of the ``hot`` groups and ``ordinary`` to all others."""
     if hot is None:
         return ordinary(rows)
+    # Both ways read the rows, so whatever joins and aggregates lead to them must run only once.
+    rows = as_scan(rows)
     cold_rows = not_in(rows, hot, hot.columns, match_nulls=True)
     hot_rows = only_in(rows, hot, hot.columns, match_nulls=True)
     return ordinary(cold_rows).unionByName(oversized(hot_rows))

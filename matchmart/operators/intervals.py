@@ -15,7 +15,7 @@ from matchmart.operators.checks import union_all
 from matchmart.operators.groups import hot_groups
 from matchmart.operators.lookups import lookup, not_in, only_in
 from matchmart.operators.scd import Type6
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import as_scan, materialize
 
 # A history with more versions than this is long.
 MAX_LISTED_VERSIONS = 200
@@ -42,6 +42,7 @@ def as_of(
     )
     settled = None
     if (long := hot_groups(versions, spec.member, MAX_LISTED_VERSIONS)) is not None:
+        rows = as_scan(rows)
         asked = union_all(rows.select(*on, day).toDF(*on.values(), "_day") for on in roles.values())
         days = only_in(asked, long, spec.member).distinct()
         settled = materialize(_search_blocks(only_in(proper, long, spec.member), days, spec.member))

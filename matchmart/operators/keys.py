@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchmart.operators.lookups import lookup
 from matchmart.session import shuffle_partitions
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import as_scan
 
 BUCKETS_PER_PARTITION = 32
 # The offsets of up to this many buckets or files are broadcast. More are joined by a shuffle.
@@ -47,8 +47,7 @@ def number_rows(rows: DataFrame, key: str, after: int = 0) -> DataFrame:
     No row is shuffled, so any number of identical rows is harmless. The numbers have no gaps
     except for rows that were filtered out of the scan. Other input is written to files first.
     """
-    if not _is_parquet_scan(rows):
-        rows = materialize(rows)
+    rows = as_scan(rows)
     placed = rows.selectExpr("*", "_metadata.file_path AS _block", "_metadata.row_index AS _place")
     files = len(rows.inputFiles())
     if files <= 1:
@@ -72,14 +71,6 @@ def _placed_in_buckets(
     return bucketed.selectExpr("* EXCEPT (_hash)", f"{place} AS _place")
 
 
-def _is_parquet_scan(rows: DataFrame) -> bool:
-    """Whether the rows come from Parquet files by steps that cannot repeat a row."""
-    plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-
-
 def _with_offsets(rows: DataFrame, size: str, blocks: int) -> DataFrame:
     """Add the total ``size`` of all earlier blocks. The window sees only one row per block."""
     sizes = rows.groupBy("_block").agg(F.expr(f"{size} AS _size"))

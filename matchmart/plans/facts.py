@@ -3,13 +3,15 @@
 Every lookup is an outer join that records an ``outcome``, so no source row vanishes unaccounted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.scores import is_score, split_score
-from matchmart.league import COMPETITION, VENUES, side_is_team
+from matchmart.league import COMPETITION, side_is_team
 from matchmart.operators.lookups import lookup, lookup_in_list
 from matchmart.schema import Table
+from matchmart.session import in_parallel
+from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Keys, Load, Snapshot
 from matchmart.tables import (
     DIM_DATE,
@@ -29,6 +31,7 @@ from matchmart.tables import (
 )
 
 LOADED = "loaded"
+NO_SEASON = "no_season"
 
 
 def team_keys(star: Snapshot) -> DataFrame:
@@ -45,36 +48,37 @@ def league_keys(star: Snapshot) -> DataFrame:
     return dated.select(*COMPETITION, "league_key", "date_key")
 
 
+def team_and_league_keys(star: Snapshot) -> DataFrame:
+    """Each team's key with its competition's league and date key, null without a season.
+
+    A fact row that finds its team here needs no join by competition, which is the most skewed key.
+    """
+    return materialize(lookup(team_keys(star), league_keys(star), COMPETITION, "left"))
+
+
 def resolve_matches(match_results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add the team key in both roles, the goals of both sides, and the ``outcome``."""
-    for venue in VENUES:
-        match_results = lookup(
-            match_results, teams, side_is_team(venue), "left", prefix=f"{venue}_"
-        )
+    """Add the team key in both roles, other keys of ``teams``, the goals and the ``outcome``."""
+    hosted = lookup(match_results, teams, side_is_team("home"), "left")
+    keyed = lookup(hosted, teams, side_is_team("away"), "left", prefix="away_")
     outcome = (
-        F.when(F.expr("home_team_key IS NULL OR away_team_key IS NULL"), "unknown_team")
+        _missing_keys(teams, "team_key IS NULL OR away_team_key IS NULL")
         .when(~is_score(F.col("score")), "bad_score")
         .otherwise(LOADED)
     )
-    return match_results.withColumns({**split_score(F.col("score")), "outcome": outcome})
+    resolved = keyed.withColumns({**split_score(F.col("score")), "outcome": outcome})
+    return resolved.withColumnRenamed("team_key", "home_team_key")
 
 
 def resolve_players(players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add the team key and the ``outcome``."""
+    """Add the keys of ``teams`` and the ``outcome``."""
     outcome = (
-        F.when(F.isnull("team_key"), "unknown_team")
+        _missing_keys(teams, "team_key IS NULL")
         .when(F.expr("player IS NULL OR position_name IS NULL"), "missing_value")
         .otherwise(LOADED)
     )
     return lookup(players, teams, TEAM, "left").withColumn("outcome", outcome)
 
 
-def resolve_season(resolved: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Add the competition's keys. Having no season overrides any other ``outcome``."""
-    outcome = F.when(F.isnull("date_key"), "no_season").otherwise(F.col("outcome"))
-    return lookup(resolved, leagues, COMPETITION, "left").withColumn("outcome", outcome)
-
-
 def store_fact(
     load: Load, resolved: DataFrame, fact: Table, rejects: Table, replacing: Keys | None = None
 ) -> None:
@@ -87,19 +91,35 @@ def store_fact(
             load.replace(table, part)
 
 
-def load_match_fact(load: Load, match_results: DataFrame, replacing: Keys | None = None) -> None:
-    """Load the match fact against the dimensions that the load holds."""
-    resolved = resolve_season(resolve_matches(match_results, team_keys(load)), league_keys(load))
+def load_both(
+    load: Load, match_results: DataFrame, players: DataFrame, replacing: Keys | None = None
+) -> None:
+    """Load the two facts side by side against the dimensions that the load holds."""
+    teams = team_and_league_keys(load)
+    in_parallel(
+        load.spark,
+        lambda: load_player_fact(load, players, teams, replacing),
+        lambda: load_match_fact(load, match_results, teams, replacing),
+    )
+
+
+def load_match_fact(
+    load: Load, match_results: DataFrame, teams: DataFrame, replacing: Keys | None = None
+) -> None:
+    """Load the match fact, given ``team_and_league_keys``."""
+    resolved = resolve_matches(match_results, teams)
     store_fact(load, resolved, FACT_MATCH_RESULTS, REJECTED_MATCHES, replacing)
 
 
-def load_player_fact(load: Load, players: DataFrame, replacing: Keys | None = None) -> None:
-    """Load the player fact from typed rows against the dimensions that the load holds.
+def load_player_fact(
+    load: Load, players: DataFrame, teams: DataFrame, replacing: Keys | None = None
+) -> None:
+    """Load the player fact from typed rows, given ``team_and_league_keys``.
 
     Players are found by name, jersey and position. Name and jersey alone can match several
     members, which would multiply the rows and their goals.
     """
-    resolved = resolve_season(resolve_players(players, team_keys(load)), league_keys(load))
+    resolved = resolve_players(players, teams)
     members = load.read(DIM_PLAYER).select("player_key", *PLAYER)
     positions = load.read(DIM_POSITION).select("position_key", "position_name")
     keyed = lookup(lookup(resolved, members, PLAYER, "left"), positions, ["position_name"], "left")
@@ -116,3 +136,9 @@ def repoint_teams(load: Load, replaced: DataFrame) -> None:
         affected = rows.dropna(how="all", subset=[f"{name}_kept_key" for name in pointers])
         moved = affected.withColumns({n: F.coalesce(f"{n}_kept_key", n) for n in pointers})
         load.upsert(fact, moved, [fact.surrogate_key])
+
+
+def _missing_keys(teams: DataFrame, team_not_found: str) -> Column:
+    """The outcomes for rows that lack a key. Only teams that bring a date key can lack a season."""
+    no_season = F.isnull("date_key") if "date_key" in teams.columns else F.lit(False)
+    return F.when(F.expr(team_not_found), "unknown_team").when(no_season, NO_SEASON)

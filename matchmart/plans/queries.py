@@ -169,7 +169,7 @@ def fact_match_results(spark: SparkSession, folder: str) -> DataFrame:
             lambda: dimensions.rebuild(load, tables.DIM_TEAM, teams),
             lambda: dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons),
         )
-        facts.load_match_fact(load, data.match_results)
+        facts.load_match_fact(load, data.match_results, facts.team_and_league_keys(load))
     keys = ("date_key", "league_key", "home_team_key", "away_team_key")
     return star.matches(load).select("match_id", "competition_id", *keys, *_MATCH)
 
@@ -187,7 +187,8 @@ def fact_player_season(spark: SparkSession, folder: str) -> DataFrame:
             lambda: dimensions.rebuild(load, tables.DIM_TEAM, teams),
             lambda: dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons),
         )
-        facts.load_player_fact(load, source_tables.typed_players(stats))
+        typed = source_tables.typed_players(stats)
+        facts.load_player_fact(load, typed, facts.team_and_league_keys(load))
     names = load.read(tables.DIM_TEAM).select("team_key", "team")
     return lookup(star.players(load), names, ["team_key"]).select(
         "competition_id", *tables.DIMENSIONS, "team", *PLAYER, "goals", "appearances"

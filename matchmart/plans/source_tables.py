@@ -116,16 +116,14 @@ def merge_match_files(load: Load, lines: DataFrame) -> int:
         fixtures, last_id = in_parallel(
             load.spark, lambda: materialize(last_lines), lambda: load.last_key(SOURCE_MATCHES)
         )
-    stored = load.read(SOURCE_MATCHES)
-    corrected = update_from(
-        stored,
-        fixtures,
-        FIXTURE,
-        {"score": F.col("source_score"), "drop_date": F.col("source_drop_date")},
-        where=F.expr("NOT (score <=> source_score)"),
-        updated_only=True,
+    # The stored results far outnumber the reported ones, so they take part in this one join only.
+    changed_on = F.expr("IF(score <=> source_score, NULL, source_drop_date)")
+    correction = {"score": F.col("source_score"), "drop_date": changed_on}
+    known = materialize(
+        update_from(load.read(SOURCE_MATCHES), fixtures, FIXTURE, correction, updated_only=True)
     )
-    unknown = not_in(fixtures, stored.select(*FIXTURE).distinct(), FIXTURE)
+    corrected = known.where("drop_date IS NOT NULL")
+    unknown = not_in(fixtures, known.select(*FIXTURE).distinct(), FIXTURE)
     added = unique_keys(unknown, "match_id", FIXTURE, last_id)
     load.upsert(SOURCE_MATCHES, union_all([corrected, added]), ["match_id"])
     return last_id

@@ -160,9 +160,5 @@ def _fill(
         lambda: dimensions.rebuild(load, DIM_POSITION, dimensions.position_members(player_stats)),
         *other_dimensions,
     )
-    in_parallel(
-        load.spark,
-        lambda: facts.load_player_fact(load, typed_players(player_stats)),
-        lambda: facts.load_match_fact(load, match_results),
-    )
+    facts.load_both(load, match_results, typed_players(player_stats))
     require_no_violations(check_keys(load))

@@ -92,5 +92,5 @@ def player_goal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.player_goals_against_results(
         standings,
         league.valid_matches(data.match_results, standings),
-        league.valid_players(data.player_stats, standings),
+        league.complete_players(data.player_stats),
     )

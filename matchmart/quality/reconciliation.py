@@ -16,6 +16,7 @@ from matchmart.plans import facts
 from matchmart.reports.teams import team_records
 from matchmart.session import in_parallel
 from matchmart.sources.delivered import Delivered
+from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Load
 from matchmart.tables import FIGURES, REJECTED_MATCHES, REJECTED_PLAYERS, TEAM
 
@@ -25,15 +26,19 @@ _COMPARED = ("pld", "pts", "gf", "ga")
 def account_for_source_rows(load: Load, data: Delivered) -> DataFrame:
     """Store the source rows that would reach no fact, and count all rows by their outcome.
 
-    This is a dry run of the fact loads: it applies their rules but needs no dimension to exist.
+    This is a dry run of the fact loads: it applies their rules but needs no dimension to exist. A
+    missing season costs a competition all its rows, so here it outranks every other outcome.
     """
-    teams = league.known_teams(data.standings).withColumn("team_key", F.lit(0))
     seasons = league.competition_seasons(data.competitions, data.seasons).select(
         *COMPETITION, date_key(F.col("start_date")).alias("date_key")
     )
+    known = league.known_teams(data.standings).withColumn("team_key", F.lit(0))
+    teams = materialize(lookup(known, seasons, COMPETITION, "left"))
 
     def lost(resolved: DataFrame) -> DataFrame:
-        return facts.resolve_season(resolved, seasons).where(F.col("outcome") != facts.LOADED)
+        rows = resolved.where(F.col("outcome") != facts.LOADED).drop("date_key")
+        outcome = F.when(F.isnull("date_key"), facts.NO_SEASON).otherwise(F.col("outcome"))
+        return lookup(rows, seasons, COMPETITION, "left").withColumn("outcome", outcome)
 
     matches = facts.resolve_matches(data.match_results, teams)
     players = facts.resolve_players(number_rows(data.player_stats, "player_id"), teams)
@@ -87,10 +92,13 @@ def standings_against_results(standings: DataFrame, matches: DataFrame) -> DataF
 def player_goals_against_results(
     standings: DataFrame, matches: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Per team: the goals it scored in matches against those credited to its players."""
+    """Per team: the goals it scored in matches against those credited to its players.
+
+    ``players`` may include unknown teams; they are left out once their rows have been added up.
+    """
     contributions = union_all(
         [
-            league.known_teams(standings),
+            standings.where("team IS NOT NULL").selectExpr(*TEAM, "1 AS listed"),
             league.match_sides(matches).selectExpr(*TEAM, "scored AS match_goals"),
             players.selectExpr(*TEAM, "1 AS player_rows", "goals AS player_goals"),
         ]
@@ -98,4 +106,5 @@ def player_goals_against_results(
     totals = contributions.groupBy(*TEAM).agg(
         *(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in contributions.drop(*TEAM).columns)
     )
-    return totals.withColumn("uncredited", F.expr("match_goals - player_goals"))
+    known = totals.where("listed > 0").drop("listed")
+    return known.withColumn("uncredited", F.expr("match_goals - player_goals"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart import league
+from matchmart.operators.lookups import only_in
 from matchmart.reports import estimates, matches, players, runs, teams
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.warehouse import Warehouse
@@ -111,7 +112,9 @@ def player_of_season(spark: SparkSession, folder: str) -> DataFrame:
 
 def squad_report(spark: SparkSession, folder: str) -> DataFrame:
     """How large and how disciplined is each squad, and how much does it rely on one scorer?"""
-    return players.squad_report(_players(Delivered(spark, folder)))
+    data = Delivered(spark, folder)
+    squads = players.squad_report(league.complete_players(data.player_stats))
+    return only_in(squads, league.known_teams(data.standings), TEAM)
 
 
 def latest_runs(spark: SparkSession, folder: str) -> DataFrame:

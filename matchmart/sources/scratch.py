@@ -41,6 +41,15 @@ def materialize(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFram
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def as_scan(rows: DataFrame) -> DataFrame:
+    """The rows as a filtered and projected scan of Parquet files, written first unless they are."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return rows if is_scan else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the actions inside a block. What an executor loses is recomputed."""

@@ -72,6 +72,8 @@ def test_assignments_all_see_the_old_values(rows):
 def test_an_update_from_a_source_leaves_other_rows_alone(rows, dimension):
     assignments = {"a": F.col("a") + F.col("source_key")}
     assert values(update_from(rows, dimension, ["name"], assignments), "a") == [(3,), (5,), (11,)]
+    spared = update_from(rows, dimension, ["name"], assignments, where=F.col("b") > 2)
+    assert values(spared) == values(rows)
     changed = update_from(rows, dimension, ["name"], assignments, updated_only=True)
     assert values(changed) == [("x", 11, 2)]
 
