@@ -34,8 +34,10 @@ TEAM_HISTORY = scd.Type6(
 
 # A reload must leave every team of the standings with a current version that mirrors them.
 RELOAD_RULES = scd.ChangeRules(null_safe=True, insert_new=True, refresh_untracked=True)
-# Unattended jobs may also run twice a day or with a wrong clock.
-NIGHTLY_RULES = replace(RELOAD_RULES, protect_intervals=True)
+# The star may be rebuilt twice on one day, or by mistake for a day that has passed.
+REBUILD_RULES = replace(RELOAD_RULES, protect_intervals=True)
+# One competition whose season has yet to start must not stop the nightly load of all others.
+NIGHTLY_RULES = replace(REBUILD_RULES, refuse_backdating=False)
 
 # After a repair the dimension also shows which of its versions had to be changed.
 REPAIRED_HISTORY = DIM_TEAM_HISTORY.with_fields(Field("repaired", "boolean"))

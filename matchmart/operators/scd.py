@@ -43,19 +43,18 @@ class Type6:
 
 @dataclass(frozen=True)
 class ChangeRules:
-    """What counts as a change, and what the new version holds.
-
-    ``null_safe``: a change to or from null counts. ``insert_new``: a member without a current
-    version gets one. ``refresh_untracked``: new versions take untracked values from the snapshot
-    instead of the version before. ``protect_intervals``: a second change on one day amends that
-    day's version, and a load dated before a changed version is refused; without it, either would
-    leave a version that ends before it starts.
-    """
+    """What counts as a change, and what the new version holds."""
 
+    # A change to or from null counts.
     null_safe: bool = False
+    # A member without a current version gets one.
     insert_new: bool = False
+    # New versions take untracked values from the snapshot instead of the version before.
     refresh_untracked: bool = False
+    # A version that starts on or after the load date is amended, not closed before its start.
     protect_intervals: bool = False
+    # With protected intervals, a load dated before a version that it would change is an error.
+    refuse_backdating: bool = True
 
 
 PLAIN_RULES = ChangeRules()
@@ -104,12 +103,16 @@ def detect_changes(
 def date_changes(changes: DataFrame, spec: Type6, day: date, rules: ChangeRules) -> DataFrame:
     """Turn detected changes into versions that start on ``day``, ready for ``add_versions``."""
     added = changes.withColumn("valid_from", F.lit(day.isoformat()).cast("date"))
-    columns = [*spec.member, *spec.attributes, "valid_from"]
-    if rules.protect_intervals:
-        if not added.where("base_valid_from > valid_from").isEmpty():
-            raise ValueError(f"{day} lies before the start of a version that it would change")
-        columns.append(f"IF(base_valid_from = valid_from, base_{spec.key}, NULL) AS {spec.key}")
-    return added.selectExpr(*columns)
+    columns = [*spec.member, *spec.attributes]
+    if not rules.protect_intervals:
+        return added.select(*columns, "valid_from")
+    if rules.refuse_backdating and not added.where("base_valid_from > valid_from").isEmpty():
+        raise ValueError(f"{day} lies before the start of a version that it would change")
+    return added.selectExpr(
+        *columns,
+        "greatest(valid_from, base_valid_from) AS valid_from",
+        f"IF(base_valid_from >= valid_from, base_{spec.key}, NULL) AS {spec.key}",
+    )
 
 
 def chain_versions(starts: DataFrame, spec: Type6) -> DataFrame:

@@ -43,8 +43,8 @@ def load_files(
 ) -> daily.LoadReport:
     """Replace the competition's data by its ``standings``, ``matches`` and ``players`` files.
 
-    The files count as the drop of ``drop_date``, today by default. A day's drop is published at
-    most once, but a refused one can be corrected and loaded again.
+    The files count as the drop of ``drop_date``, today by default. Every call is a run of its
+    own, so files can be corrected and loaded again on the same day. Refused files change nothing.
     """
     with daily.breakdowns_logged(warehouse, clock):
         lines = read_files(warehouse.spark, files, drop_date or clock().date())
@@ -56,7 +56,7 @@ def load_files(
             attach_constant_key(lines, leagues, competition.in_league_dimension, "competition_id"),
             *dimensions.stored_lists(load),
             clock=clock,
-            retry_failed=True,
+            final=False,
         )
 
 

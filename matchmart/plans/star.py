@@ -70,7 +70,7 @@ def reload(
 
     def teams() -> None:
         if keep_history and load.exists(DIM_TEAM_HISTORY):
-            history.update(load, standings, load_date or date.today(), history.NIGHTLY_RULES)
+            history.update(load, standings, load_date or date.today(), history.REBUILD_RULES)
         else:
             dimensions.rebuild(load, DIM_TEAM, league.latest_standings(standings))
 

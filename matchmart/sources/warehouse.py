@@ -177,7 +177,7 @@ class Snapshot:
             if scans and (keys := part.replaces):
                 named = self._scan(stored, [keys], keys.columns)
                 replaced[tuple(keys.columns)].append(named.withColumn("_by", F.lit(len(scans))))
-            if part.replaces or stored.partitioned_by or not scans:
+            if part.replaces or not scans:
                 scans.append([])
             scans[-1].append(part)
         if not scans:
@@ -197,7 +197,9 @@ class Snapshot:
         self, stored: _Stored, folders: Sequence[Part | Keys], columns: Sequence[str] = ()
     ) -> DataFrame:
         paths = [self.warehouse.locate(folder.path) for folder in folders]
-        rows = self.spark.read.schema(stored.ddl(columns)).parquet(*paths)
+        read = self.spark.read.schema(stored.ddl(columns)).parquet
+        # Spark refuses to discover partitions under several roots in one scan.
+        rows = union_all(map(read, paths)) if stored.partitioned_by else read(*paths)
         return rows.selectExpr(*(columns or stored.types))
 
 

@@ -37,7 +37,7 @@ def load_landed_lines(
         started = clock()
         drops.stage(load, prepare(batch), competitions, seasons, keep_earlier=True)
         with cached(ParsedDrops.read(load.last_written).drops()) as touched:
-            drops.validate(load, _lines_from_first_of(load, touched).only(touched))
+            drops.validate(load, _lines_from_first_of(load, touched).only(touched), revise=True)
         chosen = _lines_from_first_of(load, load.read(drops.CHOSEN_DROPS))
         drops.load_dimensions(load, chosen, started.date())
         drops.load_facts(load)

@@ -85,6 +85,14 @@ def test_a_backdated_change_is_refused(spark):
         applied(spark, TWO_VERSIONS, [("Alder", 75, 22)], YESTERDAY, protect_intervals=True)
 
 
+def test_a_version_that_has_yet_to_start_can_be_amended_instead(spark):
+    rules = {"protect_intervals": True, "refuse_backdating": False}
+    assert applied(spark, TWO_VERSIONS, [("Alder", 75, 22)], YESTERDAY, **rules) == [
+        (1, "Alder", 69, 20, START, YESTERDAY, False, 75),
+        (2, "Alder", 75, 20, TODAY, OPEN, True, 75),
+    ]
+
+
 LOADS = st.lists(
     st.tuples(
         st.integers(0, 2),

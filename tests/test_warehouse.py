@@ -15,7 +15,7 @@ ITEMS = Table(
     "items", (Field("id", "bigint", required=True), Field("shelf", "string")), surrogate_key="id"
 )
 SHELVES = Table("shelves", (Field("shelf", "string"),))
-BY_SHELF = Table("by_shelf", ITEMS.fields, partitioned_by=("shelf",))
+BY_SHELF = Table("by_shelf", ITEMS.fields, surrogate_key="id", partitioned_by=("shelf",))
 
 
 @pytest.fixture
@@ -105,6 +105,7 @@ def test_many_upserts_are_folded_into_one_folder(spark, warehouse, monkeypatch,
     for number in range(4):
         with warehouse.load() as load:
             load.upsert(table, frame(spark, table, [(number % 3, f"s{number}")]), ["id"])
+        assert load.last_key(table) == min(number, 2)
     assert values(warehouse.read(table)) == [(0, "s3"), (1, "s1"), (2, "s2")]
     assert len(warehouse.snapshot().paths()) == 1
 
