@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matchmart import league
 from matchmart.operators.lookups import lookup
-from matchmart.sources.scratch import materialize
-from matchmart.tables import TEAM
+from matchmart.sources.scratch import as_scan, materialize
+from matchmart.tables import FIXTURE, TEAM
 
 OUTCOMES = ("home", "draw", "away")
 
@@ -27,7 +27,8 @@ def with_form(matches: DataFrame) -> DataFrame:
 
     Form is a team's damped mean goal margin in the competition. It never sees the day itself.
     """
-    dated = matches.where("match_date IS NOT NULL")
+    results = matches.select("match_id", *FIXTURE, "home_goals", "away_goals")
+    dated = as_scan(results.where("match_date IS NOT NULL"))
     margin = f"greatest(-{MAX_MARGIN}, least({MAX_MARGIN}, scored - conceded))"
     days = (
         league.match_sides(dated)
