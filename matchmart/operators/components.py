@@ -1,4 +1,6 @@
-"""Connected components of many separate graphs, one for each value of a scope column."""
+"""Connected components of one large graph, or of many that a scope column tells apart."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from matchmart.operators.batches import map_whole_groups, number_nodes
 from matchmart.operators.groups import by_group_size
 from matchmart.operators.lookups import lookup
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import Iterations
 
 
 def connected_components(edges: DataFrame, scope: str, hot: DataFrame | None) -> DataFrame:
@@ -22,7 +24,7 @@ def connected_components(edges: DataFrame, scope: str, hot: DataFrame | None) ->
         links.distinct(),
         hot,
         lambda ordinary: _within_tasks(ordinary, scope),
-        lambda oversized: _by_star_contraction(oversized, scope),
+        lambda oversized: components_of_graph(oversized, scope),
     )
 
 
@@ -43,35 +45,38 @@ def _within_tasks(links: DataFrame, scope: str) -> DataFrame:
     return map_whole_groups(links, [scope], solve, schema)
 
 
-def _by_star_contraction(links: DataFrame, scope: str) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until only stars remain.
+def components_of_graph(edges: DataFrame, *scope: str) -> DataFrame:
+    """The same labels for a graph of any size, without ever holding it in one task.
 
-    Links point from the greater node ``a`` to the lesser ``b``. The number of passes grows with
-    the logarithm of a component's size, not with the length of its longest chain.
+    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars remain. Links
+    point from the greater node ``a`` to the lesser ``b``. The number of passes grows with the
+    logarithm of a component's size, not with the length of its longest chain.
     """
-    links = materialize(links)
+    passes = Iterations(edges.sparkSession)
+    links = edges.where("a <> b").selectExpr(*scope, "greatest(a, b) AS a", "least(a, b) AS b")
+    links = passes.advance(links.distinct())
     while not _are_stars(links, scope):
-        links = materialize(_small_star(_large_star(links, scope), scope))
-    leaves = links.selectExpr(scope, "a AS node", "b AS component")
-    return leaves.union(links.selectExpr(scope, "b AS node", "b AS component").distinct())
+        links = passes.advance(_small_star(_large_star(links, scope), scope))
+    leaves = links.selectExpr(*scope, "a AS node", "b AS component")
+    return leaves.union(links.selectExpr(*scope, "b AS node", "b AS component").distinct())
 
 
-def _large_star(links: DataFrame, scope: str) -> DataFrame:
+def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point every greater neighbour of a node at the least node in that node's neighbourhood."""
-    least = links.groupBy(scope, "a").agg(F.min("b").alias("least"))
-    moved = lookup(links, least, {scope: scope, "b": "a"}, "left")
-    return moved.selectExpr(scope, "a", "coalesce(least, b) AS b").distinct()
+    least = links.groupBy(*scope, "a").agg(F.min("b").alias("least"))
+    moved = lookup(links, least, {**{name: name for name in scope}, "b": "a"}, "left")
+    return moved.selectExpr(*scope, "a", "coalesce(least, b) AS b").distinct()
 
 
-def _small_star(links: DataFrame, scope: str) -> DataFrame:
+def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point a node and all its lesser neighbours at the least of them."""
-    least = links.groupBy(scope, "a").agg(F.min("b").alias("least"))
-    moved = lookup(links, least, [scope, "a"])
-    return moved.selectExpr(scope, "IF(b = least, a, b) AS a", "least AS b").distinct()
+    least = links.groupBy(*scope, "a").agg(F.min("b").alias("least"))
+    moved = lookup(links, least, [*scope, "a"])
+    return moved.selectExpr(*scope, "IF(b = least, a, b) AS a", "least AS b").distinct()
 
 
-def _are_stars(links: DataFrame, scope: str) -> bool:
+def _are_stars(links: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every node that points at another has no further link of any kind."""
-    ends = links.selectExpr(scope, "stack(2, a, true, b, false) AS (node, points)")
-    nodes = ends.groupBy(scope, "node").agg(F.expr("any(points) AND count(*) > 1 AS unsettled"))
+    ends = links.selectExpr(*scope, "stack(2, a, true, b, false) AS (node, points)")
+    nodes = ends.groupBy(*scope, "node").agg(F.expr("any(points) AND count(*) > 1 AS unsettled"))
     return nodes.where("unsettled").isEmpty()

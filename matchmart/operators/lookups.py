@@ -45,17 +45,20 @@ def lookup(
     our_types = dict(rows.dtypes)
     # Equal values have equal hashes only if they have the same type.
     alike = (f"try_cast(`{theirs}` AS {our_types[ours]})" for ours, theirs in pairs.items())
-    hashed = rows.selectExpr("*", f"hash({', '.join(f'`{ours}`' for ours in pairs)}) AS _key_hash")
-    keys = {theirs: f"_lookup_{theirs}" for theirs in pairs.values()}
+    own = "_lookup"
+    while any(name.lower().startswith(own) for name in our_types):
+        own += "_"
+    hashed = rows.selectExpr("*", f"hash({', '.join(f'`{ours}`' for ours in pairs)}) AS {own}1")
+    keys = {theirs: f"{own}_{theirs}" for theirs in pairs.values()}
     renamed = dimension.selectExpr(
         *(f"`{name}` AS `{keys.get(name, prefix + name)}`" for name in dimension.columns),
-        f"hash({', '.join(alike)}) AS _partner_hash",
+        f"hash({', '.join(alike)}) AS {own}2",
     )
     equals = "<=>" if match_nulls else "="
     same_key = (f"`{ours}` {equals} `{keys[theirs]}`" for ours, theirs in pairs.items())
-    equal = F.expr(" AND ".join(["_key_hash = _partner_hash", *same_key]))
+    equal = F.expr(" AND ".join([f"{own}1 = {own}2", *same_key]))
     joined = hashed.join(renamed, equal if where is None else equal & where, how)
-    return joined.drop("_key_hash", "_partner_hash", *keys.values())
+    return joined.drop(f"{own}1", f"{own}2", *keys.values())
 
 
 def only_in(rows: DataFrame, keys: DataFrame, on: On, *, match_nulls: bool = False) -> DataFrame:

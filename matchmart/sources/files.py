@@ -11,6 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._temporary = {}
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -63,5 +64,12 @@ class Files:
         """Name a new folder inside ``parent``. It alone is removed when the application ends."""
         folder = f"{parent}/scratch-{uuid4().hex}"
         self.make_folder(folder)
-        self._system.deleteOnExit(self._path(folder))
+        self._temporary[folder] = self._path(folder)
+        self._system.deleteOnExit(self._temporary[folder])
         return folder
+
+    def release(self, folder: str) -> None:
+        """Remove a folder early that this object's ``temporary_folder`` made, and no other."""
+        made = self._temporary.pop(folder)
+        self._system.delete(made, True)
+        self._system.cancelDeleteOnExit(made)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchmart-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='matchmart-')}"
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
@@ -29,16 +34,41 @@ def output_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    shared = shared_folder(spark)
+    return Files(spark, shared).temporary_folder(shared)
+
+
 def materialize(rows: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and read them back from Parquet until the application ends.
 
     This cuts the lineage, and it gives the planner true sizes for choosing how to join them.
     """
-    spark = rows.sparkSession
-    shared = shared_folder(spark)
-    path = f"{Files(spark, shared).temporary_folder(shared)}/rows"
-    rows.write.partitionBy(*partitioned_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession), partitioned_by)
+
+
+class Iterations:
+    """Stores the states of a loop, and removes each one as soon as the next is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._shared = shared_folder(spark)
+        self._files = Files(spark, self._shared)
+        self._current: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Materialize a state. The one returned before must not be read afterwards."""
+        folder = self._files.temporary_folder(self._shared)
+        stored = _store(state, folder)
+        if self._current:
+            self._files.release(self._current)
+        self._current = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: str, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partitioned_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def as_scan(rows: DataFrame) -> DataFrame:
