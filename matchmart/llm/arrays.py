@@ -4,7 +4,7 @@ A list of lists is held as flat ``values`` and ``bounds``, with list ``i`` at
 ``values[bounds[i]:bounds[i + 1]]``. All hashes have 64 bits and are the same on every machine.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -50,12 +50,13 @@ class Spans(NamedTuple):
     stops: np.ndarray
     bounds: np.ndarray
 
-    def hashes(self, max_bytes: int | None = None) -> Lists:
-        """A hash of each stretch, or of its first ``max_bytes``."""
-        eight = eight_bytes(self.data)
-        lengths = self.stops - self.starts
-        if max_bytes:
-            lengths = np.minimum(lengths, max_bytes)
+    def prefixes(self, sizes: Iterable[int]) -> Iterator[np.ndarray]:
+        """For each size up to 8, so many first bytes of each stretch as a number, or 0 if too few."""
+        heads, lengths = eight_bytes(self.data)[self.starts], self.stops - self.starts
+        return ((heads & _LOW_BYTES[size]) * (lengths >= size) for size in sizes)
+
+    def hashes(self) -> Lists:
+        eight, lengths = eight_bytes(self.data), self.stops - self.starts
         hashes = mix(eight[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
@@ -146,6 +147,11 @@ def chunks(texts: Texts, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(lengths)[:-1] // size).tolist()))
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into ``chunks`` of their column ``text``."""
+    return (batch[part] for batch in batches for part in chunks(batch["text"], size))
+
+
 def marked_spans(texts: Lists, marked: np.ndarray) -> Spans:
     """The longest stretches of marked bytes that stay within one text."""
     first, last = marked.copy(), marked.copy()

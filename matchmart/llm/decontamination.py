@@ -132,7 +132,7 @@ class _Index:
         ]
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in (batch[part] for batch in batches for part in arrays.chunks(batch["text"])):
+        for docs in arrays.in_chunks(batches):
             shingles = self._shingles(docs["text"])
             found = [
                 self._verify(text, shingles.at(text), items)

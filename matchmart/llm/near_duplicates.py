@@ -185,7 +185,7 @@ class _Matcher:
     band_width: int
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in (batch[part] for batch in batches for part in arrays.chunks(batch["text"])):
+        for docs in arrays.in_chunks(batches):
             sets = self._sets(docs["text"])
             signatures = np.zeros((len(docs), self.samples), np.uint32)
             starts = sets.bounds[:-1][sets.sizes > 0]

@@ -40,19 +40,18 @@ def pack(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = tokenizing.Encoder(vocabulary.value, by_word), 0
-        for batch in batches:
-            for chunk in arrays.chunks(batch["text"], tokenizing.CHUNK_BYTES):
-                ids = encoder.encode(batch["text"][chunk], end_id)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][chunk],
-                        "part": np.full(len(ids.sizes), TaskContext.get().partitionId(), np.int32),
-                        "before": before + ids.bounds[:-1],
-                        "doc_tokens": ids.sizes,
-                        "ids": arrays.as_binary(ids),
-                    }
-                )
-                before += len(ids.values)
+        for rows in arrays.in_chunks(batches, tokenizing.CHUNK_BYTES):
+            ids = encoder.encode(rows["text"], end_id)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "part": np.full(len(rows), TaskContext.get().partitionId(), np.int32),
+                    "before": before + ids.bounds[:-1],
+                    "doc_tokens": ids.sizes,
+                    "ids": arrays.as_binary(ids),
+                }
+            )
+            before += len(ids.values)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     placed = materialize(texts.mapInArrow(place, _PLACED))

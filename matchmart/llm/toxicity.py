@@ -23,11 +23,12 @@ from matchmart.llm.arrays import Lists
 from matchmart.sources.scratch import materialize
 
 # A word is known by its whole form or else by so many first bytes, which covers new inflections.
-_STEM_BYTES = (6, 4)
+_STEM_BYTES = (8, 7, 6, 5, 4)
 # A p-value p stands for the likelihood ratio k p^(k - 1), which is k if there is no evidence.
 _CALIBRATOR = 0.1
 # Labelled texts that share one of so many bands of two MinHash samples count as one example.
 _COPY_BANDS = 8
+_COUNTING_CHUNK_BYTES = 8 << 20
 
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()}
@@ -137,7 +138,7 @@ def fit_toxicity(
     terms = _telling_terms(examples, max_terms, min_evidence, min_ratio)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_chunks(batches):
+        for rows in arrays.in_chunks(batches):
             known = _known_terms(rows["text"], terms)
             cells = 2 * known.values + rows["toxic"].to_numpy()[known.owners]
             yield pa.record_batch(list(np.unique_counts(cells.astype(np.int64))), ["cell", "n"])
@@ -168,22 +169,18 @@ def _surprise(excesses: Sequence[float]) -> float:
     return -log_expected if log_expected < -30 else -math.log(-math.expm1(-math.exp(log_expected)))
 
 
-def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in arrays.chunks(batch["text"]))
-
-
-def _forms(texts: pa.Array) -> list[Lists]:
-    """The hashes of each word and of its stems, the most specific form first."""
+def _forms(texts: pa.Array) -> tuple[Lists, list[np.ndarray]]:
+    """The words, and keys for them and their stems, the most specific first. 0 is no stem."""
     words = arrays.bare_words(pc.utf8_lower(texts))
-    stems = (words.hashes(size).values + np.uint64(size) for size in _STEM_BYTES)
-    return [Lists(form.view(np.int64), words.bounds) for form in (words.hashes().values, *stems)]
+    whole = words.hashes()
+    return whole, [form.view(np.int64) for form in (whole.values, *words.prefixes(_STEM_BYTES))]
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> Lists:
     """For each word the number of its most specific form among the terms, else their count."""
-    forms = _forms(texts)
-    numbers = pc.coalesce(*(pc.index_in(form.values, pa.array(terms)) for form in forms))
-    return Lists(numbers.fill_null(len(terms)).to_numpy(), forms[0].bounds)
+    words, forms = _forms(texts)
+    numbers = pc.coalesce(*(pc.index_in(form, pa.array(terms)) for form in forms))
+    return Lists(numbers.fill_null(len(terms)).to_numpy(), words.bounds)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -198,7 +195,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Many copies of one toxic text would make all its harmless rare words look toxic."""
 
     def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_chunks(batches):
+        for rows in arrays.in_chunks(batches):
             shingles = arrays.shingles(arrays.bare_words(rows["text"]).hashes(), 3)
             rows, starts = rows.filter(shingles.sizes > 0), shingles.bounds[:-1][shingles.sizes > 0]
             signatures = sketches.min_hashes(shingles.values, starts, 2 * _COPY_BANDS)
@@ -217,23 +214,19 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 def _telling_terms(
     examples: DataFrame, max_terms: int, min_evidence: float, min_ratio: float
 ) -> np.ndarray:
-    """The forms that toxic documents hold clearly more often, each document counting once."""
+    """The forms that toxic documents hold clearly more often. A word counts once per document."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [
-                pa.table({"term": form.values, "toxic": rows["toxic"].take(form.owners)})
-                for rows in _in_chunks([batch])
-                for form in map(arrays.as_sets, _forms(rows["text"]))
-            ]
-            grouped = pa.concat_tables(held).group_by("term", use_threads=False)
-            totals = grouped.aggregate([("toxic", "sum"), ("toxic", "count")])
-            yield from totals.select(["term", "toxic_sum", "toxic_count"]).to_batches()
-
-    partial = examples.mapInArrow(count, "term long, toxic_sum long, toxic_count long")
-    counts = partial.groupBy("term").agg(
-        F.expr("sum(toxic_sum) AS toxic"), F.expr("sum(toxic_count - toxic_sum) AS clean")
-    )
+        for rows in arrays.in_chunks(batches, _COUNTING_CHUNK_BYTES):
+            words, forms = _forms(rows["text"])
+            _, firsts = np.unique(arrays.combine(words.values, words.owners), return_index=True)
+            toxic = np.tile(rows["toxic"].to_numpy()[words.owners[firsts]], len(forms))
+            held = pc.dictionary_encode(np.concatenate([form[firsts] for form in forms]))
+            cells = np.bincount(2 * held.indices.to_numpy() + toxic, minlength=2 * len(held.dictionary))
+            yield pa.record_batch({"term": held.dictionary, "clean": cells[::2], "toxic": cells[1::2]})
+
+    partial = examples.mapInArrow(count, "term long, clean long, toxic long").where("term <> 0")
+    counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     counts = materialize(counts)
     all_toxic, all_clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
     if not all_toxic or not all_clean:
