@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from matchmart.llm import arrays, sketches
 from matchmart.llm.arrays import Lists, ranges
 from matchmart.llm.selection import not_listed_in
+from matchmart.llm.sharing import share
 from matchmart.operators.checks import union_all
 from matchmart.sources.scratch import materialize
 
@@ -57,9 +58,7 @@ def find_leaks(
 
     def search(block: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            _Index(own, shingle_words, threshold, miss_rate)
-        )
+        shared = share(docs.sparkSession, _Index(own, shingle_words, threshold, miss_rate))
         try:
             return materialize(rows.mapInArrow(lambda b: shared.value.search(b), _MATCHES))
         finally:
