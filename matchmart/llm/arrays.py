@@ -51,7 +51,7 @@ class Spans(NamedTuple):
     bounds: np.ndarray
 
     def prefixes(self, sizes: Iterable[int]) -> Iterator[np.ndarray]:
-        """For each size up to 8, so many first bytes of each stretch as a number, or 0 if too few."""
+        """For each size up to 8, that many first bytes of each stretch as a number, or else 0."""
         heads, lengths = eight_bytes(self.data)[self.starts], self.stops - self.starts
         return ((heads & _LOW_BYTES[size]) * (lengths >= size) for size in sizes)
 
@@ -147,7 +147,9 @@ def chunks(texts: Texts, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(lengths)[:-1] // size).tolist()))
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches cut into ``chunks`` of their column ``text``."""
     return (batch[part] for batch in batches for part in chunks(batch["text"], size))
 

@@ -33,12 +33,13 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
-    threshold: float = 0.8,
+    threshold: float = 0.5,
     miss_rate: float = 1e-6,
     index_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The pairs in which a document holds ``threshold`` or more of an item's distinct shingles.
 
+    The default is low because one changed word costs a short item a third of its shingles.
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, the ``text_hash`` of that row,
     ``item_id``, ``item_shingles``, ``shared_shingles`` and ``containment``. Case and punctuation
     are ignored. A pair just at the threshold is missed with a chance of ``miss_rate`` at most.
@@ -76,7 +77,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataF
 
 
 class _Partition:
-    """The MinHash samples of the items that have at most ``ceiling`` shingles, and about as many."""
+    """The MinHash samples of items of similar size, with at most ``ceiling`` shingles."""
 
     def __init__(
         self, sets: Lists, items: np.ndarray, ceiling: int, threshold: float, miss_rate: float
@@ -116,7 +117,7 @@ class _Partition:
 
 
 class _Index:
-    """A block of items: their shingle sets, and a partition for each power of two of their sizes."""
+    """A block of items: their shingle sets, and a partition for each power of two in size."""
 
     def __init__(self, items: pa.Table, shingle_words: int, threshold: float, miss_rate: float):
         self.shingle_words, self.threshold = shingle_words, threshold

@@ -136,7 +136,7 @@ class _Lines:
     def _tokens(self, lines: np.ndarray, counts: np.ndarray) -> tuple[Lists, np.ndarray]:
         """A hash of place and token for the first ``counts`` tokens of these lines."""
         chosen = ranges(self.words.bounds[lines], counts)
-        words = self.words
-        spans = arrays.Spans(words.data, words.starts[chosen], words.stops[chosen], bounds_of(counts))
+        data, starts, stops, _ = self.words
+        spans = arrays.Spans(data, starts[chosen], stops[chosen], bounds_of(counts))
         hashes = combine(spans.hashes().values, ranges(0, counts))
         return Lists(hashes, spans.bounds), self.numeric[chosen]

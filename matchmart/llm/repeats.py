@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, max_copies: int = 1024)
     Returns for every row its ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (byte offsets,
     stop excluded) and the ``kept`` bytes. Cuts may fall inside a character; use
     ``make_valid_utf8`` to get text. Strings are judged on the input and never cross documents.
-    ``max_copies`` is about the most copies of a passage in one suffix array; no result depends on it.
+    No result depends on ``max_copies``, about the most copies of a passage in one suffix array.
 
     A null text counts as empty, and a text of any length is searched whole. Repeats within one
     document stay. Rows with equal ``doc_id`` remove nothing from each other, and a null one counts

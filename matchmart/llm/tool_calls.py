@@ -1,4 +1,4 @@
-"""Formatting chats with tool use: link calls to results, order and check them, write canonical JSON.
+"""Chats with tool use as canonical JSON, their calls linked to results, ordered and checked.
 
 Everything is a built-in expression or join. Rows are grouped by message or by call, never by
 conversation, so one conversation may be of any length.
@@ -60,7 +60,7 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 def transcripts(formatted: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     """Join formatted messages into one JSON array per ``conv_id`` and ``part``, in turn order.
 
-    A conversation continues in a new part every ``turns_per_part`` turn numbers, which bounds a row.
+    A conversation continues in a new part every ``turns_per_part`` turn numbers, to bound a row.
     """
     parts = formatted.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "json")))["json"]
@@ -69,7 +69,7 @@ def transcripts(formatted: DataFrame, turns_per_part: int = 1024) -> DataFrame:
 
 
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """The first call of each id with its first result. Both sides are unique, so nothing fans out."""
+    """The first call of each id with its first result. Repeated ids cannot fan out."""
     first_calls = calls.where("id IS NOT NULL").groupBy(*_CALL)
     first_calls = first_calls.agg(F.min(F.struct("message", "place")).alias("first_call"))
     answers = results.groupBy(*_CALL).agg(F.min(F.struct("message", "text")).alias("answer"))
@@ -105,7 +105,7 @@ def _exchanges(
 
 def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """Each call as a struct with its result as JSON and its own problems."""
-    schemas = tools.groupBy("name").agg(F.min(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
+    schemas = tools.groupBy("name").agg(F.expr("min(coalesce(parameters, '{}')) AS schema"))
     rows = lookup(lookup(calls, links, _CALL, "left", match_nulls=True), schemas, ["name"], "left")
     is_first = F.col("first_call").eqNullSafe(F.struct("message", "place"))
     arguments = F.try_parse_json("arguments")

@@ -1,10 +1,10 @@
 """Finding toxic passages by maximum-scoring segment search.
 
-Every word scores the log-odds of meeting it in toxic rather than in clean text. A linear scan (Ruzzo
-and Tompa, 1999) finds all maximal segments of those scores. In clean text of n words, the number of
-segments that reach S is about Poisson with mean K n exp(-S) (Karlin and Altschul, 1990). That makes
-a passage in a book comparable with one in a comment, and their sum statistic (1993) combines the
-passages of a document.
+Every word scores the log-odds of meeting it in toxic rather than in clean text. A linear scan
+(Ruzzo and Tompa, 1999) finds all maximal segments of those scores. In clean text of n words, the
+number of segments that reach S is about Poisson with mean K n exp(-S) (Karlin and Altschul, 1990).
+That makes a passage in a book comparable with one in a comment, and their sum statistic (1993)
+combines the passages of a document.
 """
 
 import math
@@ -104,9 +104,9 @@ class ToxicityModel:
             counted = strong or [max(segments, key=lambda segment: segment.score)]
             surprise[row] = _surprise([segment.score - chance for segment in counted])
             if strong:
-                words = arrays.bare_words(texts[row : row + 1])
+                _, starts, stops, _ = arrays.bare_words(texts[row : row + 1])
                 passages[row] = [
-                    (words.starts[s.first], words.stops[s.last], s.score, math.exp(chance - s.score))
+                    (starts[s.first], stops[s.last], s.score, math.exp(chance - s.score))
                     for s in strong
                 ]
         posterior = self.prior + math.log(_CALIBRATOR) + (1 - _CALIBRATOR) * surprise
@@ -186,7 +186,10 @@ def _known_terms(texts: pa.Array, terms: np.ndarray) -> Lists:
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # A first cut to about twice the sample keeps the final selection small.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = known.where(lot * known.count() <= 2 * max_examples)
+    sample = drawn.orderBy(lot, "doc_id").limit(max_examples)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
     return texts.join(F.broadcast(sample), "doc_id")
 
@@ -222,8 +225,9 @@ def _telling_terms(
             _, firsts = np.unique(arrays.combine(words.values, words.owners), return_index=True)
             toxic = np.tile(rows["toxic"].to_numpy()[words.owners[firsts]], len(forms))
             held = pc.dictionary_encode(np.concatenate([form[firsts] for form in forms]))
-            cells = np.bincount(2 * held.indices.to_numpy() + toxic, minlength=2 * len(held.dictionary))
-            yield pa.record_batch({"term": held.dictionary, "clean": cells[::2], "toxic": cells[1::2]})
+            cells = 2 * held.indices.to_numpy() + toxic
+            seen = np.bincount(cells, minlength=2 * len(held.dictionary)).reshape(-1, 2)
+            yield pa.record_batch([held.dictionary, *seen.T], ["term", "clean", "toxic"])
 
     partial = examples.mapInArrow(count, "term long, clean long, toxic long").where("term <> 0")
     counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))

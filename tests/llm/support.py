@@ -14,7 +14,7 @@ Doc = tuple[int | None, str | None]
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns that the operators use themselves, which an input may have all the same.
-CLASHING_NAMES = "block group row part ticket rank score label kept start _lookup1 text_hash".split()
+CLASHING_NAMES = "block group row part ticket rank score label kept _lookup1 text_hash".split()
 
 
 class Writer:

@@ -39,7 +39,7 @@ def test_bare_words_end_at_any_common_punctuation():
 
 def test_chunks_cover_all_rows_and_cut_no_text():
     texts = pa.array(["aaaa", None, "b" * 30, "", "cc", "dddddd", "e"])
-    assert [(part.start, part.stop) for part in arrays.chunks(texts, 10)] == [(0, 3), (3, 6), (6, 7)]
+    assert list(arrays.chunks(texts, 10)) == [slice(0, 3), slice(3, 6), slice(6, 7)]
 
 
 def test_a_tally_survives_packing_and_totals_by_key():
@@ -59,7 +59,8 @@ def test_odd_sketches_estimate_within_their_stated_deviation(similarity):
     part = sketches.min_hashes(unions[:, :common].ravel(), np.arange(300) * common, samples)
     estimates = sketches.estimate_similarity(*map(sketches.odd_sketches, (whole, part)), samples)
     assert estimates.mean() == pytest.approx(similarity, abs=0.005)
-    assert estimates.std() == pytest.approx(sketches.estimate_deviation(similarity, samples), rel=0.2)
+    stated = sketches.estimate_deviation(similarity, samples)
+    assert estimates.std() == pytest.approx(stated, rel=0.2)
 
 
 def test_bands_are_as_wide_as_the_miss_rate_allows():

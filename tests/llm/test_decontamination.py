@@ -14,7 +14,7 @@ MATCH = ("doc_id", "item_id", "item_shingles", "shared_shingles")
 
 def brute_force(rows, items, threshold):
     def sets(pairs):
-        return [(key, shingle_set(re.findall(r"[^\W_]+", (t or "").lower()), 5)) for key, t in pairs]
+        return [(n, shingle_set(re.findall(r"[^\W_]+", (t or "").lower()), 5)) for n, t in pairs]
 
     wanted = sets(set(items))
     return in_order(
@@ -39,7 +39,8 @@ def test_equals_brute_force_for_whole_cut_and_scattered_items(spark, threshold,
             (10 * n + 2, " ".join([writer.text(50), *words[:most]])),
             (10 * n + 3, writer.edited(text, 2)),
         ]
-    rows += [(100, f"{writer.text(100_000)} {items[3][1]}"), (101, None), *[(None, items[4][1])] * 2]
+    rows += [(100, f"{writer.text(100_000)} {items[3][1]}"), (101, None)]
+    rows += [(None, items[4][1])] * 2
     items += [items[5], (None, items[3][1]), (20, None), (21, "")]
     docs, benchmark = documents(spark, rows), frame(spark, ITEMS, items)
     leaks = find_leaks(docs, benchmark, threshold=threshold, index_bytes=index_bytes)
@@ -68,4 +69,4 @@ def test_the_query_equals_brute_force(spark, medium_folder):
     corpus = Corpus(spark, medium_folder)
     rows = corpus.documents.select("doc_id", "text").collect()
     leaks = values(queries.benchmark_leaks(spark, medium_folder), *MATCH)
-    assert leaks and leaks == brute_force(rows, corpus.benchmark.collect(), 0.8)
+    assert leaks and leaks == brute_force(rows, corpus.benchmark.collect(), 0.5)

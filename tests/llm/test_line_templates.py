@@ -18,7 +18,7 @@ def brute_force(rows, min_docs):
 
     def template_of(line):
         tokens, masked, leaf = tokens_of(line)
-        fixed = [t if len(holders[leaf, at, t]) >= min_docs else None for at, t in enumerate(masked)]
+        fixed = [t if len(holders[leaf, n, t]) >= min_docs else None for n, t in enumerate(masked)]
         constants = len(fixed) - fixed.count(None)
         general = 2 * constants >= len(tokens) and (fixed == masked or constants >= 4)
         return tuple(fixed if general else tokens)
@@ -53,7 +53,8 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
 
 
 def test_odd_rows_and_columns_pass_through(spark):
-    rows = [(1, "a\nb\nb"), (2, "b"), (2, "b"), (None, "b\nc\nc\nc"), (3, None), (4, ""), (5, " \n")]
+    rows = [(1, "a\nb\nb"), (2, "b"), (2, "b"), (None, "b\nc\nc\nc")]
+    rows += [(3, None), (4, ""), (5, " \n")]
     docs = with_clashing_columns(documents(spark, rows))
     result = drop_recurring_lines(docs.selectExpr("'old' AS n_lines", "*"), min_docs=3)
     assert result.columns == [*docs.columns, "n_lines", "n_dropped"]

@@ -31,7 +31,8 @@ def families():
         chain.append(writer.edited(chain[-1], 2))
     texts = [writer.edited(original, n % 8) for n in range(120)] + chain
     texts += [f"{passage} {writer.text(25)}" for _ in range(20)]
-    texts += [None, "", " ", "Two Words", "two\twords", "É", "é", *(writer.text(n) for n in range(9))]
+    texts += [None, "", " ", "Two Words", "two\twords", "É", "é"]
+    texts += [writer.text(n) for n in range(9)]
     writer.random.shuffle(texts)
     return list(enumerate(texts, -20))
 
@@ -67,4 +68,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_equals_brute_force(spark, sample_folder):
     rows = Corpus(spark, sample_folder).documents.select("doc_id", "text").collect()
-    assert values(queries.near_duplicate_groups(spark, sample_folder)) == brute_force(rows, 3, "0.85")
+    groups = queries.near_duplicate_groups(spark, sample_folder)
+    assert values(groups) == brute_force(rows, 3, "0.85")

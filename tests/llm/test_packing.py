@@ -65,7 +65,7 @@ def test_sequences_are_the_concatenated_documents(spark, name):
     assert sorted(rebuilt, key=str) == sorted(wanted, key=str)
 
 
-@pytest.mark.parametrize("words, last", [(10, [320, 320, 2, 9, 9, 9, 9, 9]), (11, [320, 320, 320, 2])])
+@pytest.mark.parametrize("words, last", [(10, [320, 320, 2, *[9] * 5]), (11, [320, 320, 320, 2])])
 def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words, last):
     pieces = pack(documents(spark, [(7, "a " * words)]), vocabulary_file(WORDS), end_id=2, length=8)
     first, second = assemble(pieces, length=8, pad_id=9).orderBy("sequence_id").collect()

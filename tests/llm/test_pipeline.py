@@ -19,12 +19,14 @@ def folder(spark, tmp_path_factory):
     # The insults are made up for the test.
     rows += [(n, f"{writer.text(50)} quux vexj {writer.text(50)} quux") for n in TOXIC]
     rows += [(FOOTER_ONLY, FOOTER), (NEAR_COPY, writer.edited(rows[1][1], 1))]
-    rows += [(LEAKING, f"{writer.text(20_000)} {item}"), (400, None), (401, ""), (401, ""), (None, "x")]
+    rows += [(LEAKING, f"{writer.text(20_000)} {item}")]
+    rows += [(400, None), (401, ""), (401, ""), (None, "x")]
+    labels = [(n, int(n in TOXIC)) for n in (*CLEAN, *TOXIC)]
     tables = {
         "documents": with_clashing_columns(documents(spark, rows)).withColumns(
             {"n_chars": F.length("text"), "n_dropped": F.lit(-1)}
         ),
-        "labels": frame(spark, "doc_id bigint, toxic int", [(n, int(n in TOXIC)) for n in range(220)]),
+        "labels": frame(spark, "doc_id bigint, toxic int", labels),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, item)]),
     }
     for name, table in tables.items():
@@ -38,7 +40,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     for (_, stage), removed in zip(corpus_pipeline.STAGES, removals):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes
-        assert values(docs, "doc_id") == [row for row in values(before, "doc_id") if row[0] not in removed]
+        left = [row for row in values(before, "doc_id") if row[0] not in removed]
+        assert values(docs, "doc_id") == left
     assert values(docs.where(F.col("text").contains(FOOTER)), "doc_id") == [(0,)]
     assert docs.where("NOT n_chars <=> length(text) OR n_dropped <> -1").isEmpty()
 

@@ -1,4 +1,5 @@
 import hashlib
+import math
 import os
 import re
 
@@ -16,7 +17,7 @@ from tests.support import in_order, values
 
 
 def brute_force(rows, width):
-    texts = [(doc, float("inf") if doc is None else doc, (text or "").encode()) for doc, text in rows]
+    texts = [(doc, math.inf if doc is None else doc, (text or "").encode()) for doc, text in rows]
     first = {}
     for _, rank, data in texts:
         for at in range(len(data) - width + 1):
@@ -36,7 +37,8 @@ def awkward_corpus():
     rows = [(n, f"{writer.text(n % 3)} {passage} {writer.text(n % 4)}") for n in range(100, 160)]
     rows += [(n, f"{'ab'[n % 2]}.{passage}!{'xyz'[n % 3]}") for n in range(200, 230)]
     rows += [(n, writer.edited(story, n % 7)) for n in range(-5, 5)]
-    rows += [(300, "a" * 70_000), (301, "a" * 49), (302, "a" * 50), (303, "abc" * 9000), (304, "bca" * 40)]
+    rows += [(300, "a" * 70_000), (301, "a" * 49), (302, "a" * 50)]
+    rows += [(303, "abc" * 9000), (304, "bca" * 40)]
     rows += [(305, "\0" * 60), (306, "\0" * 55 + "é"), (307, None), (308, ""), (None, story)]
     return [*rows, *[(400, writer.text(40) * 2)] * 2, (400, passage)]
 

@@ -57,6 +57,9 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
 def test_the_query_measures_utf8_bytes_without_python(spark, tmp_path):
     documents(spark, [(1, "é"), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.shuffled_shards(spark, str(tmp_path))
-    assert values(result.drop("shard")) == [(1, 3, 235179326, "rows", 0, None), (2, 1, 0, "rows", 0, None)]
+    assert values(result.drop("shard")) == [
+        (1, 3, 235179326, "rows", 0, None),
+        (2, 1, 0, "rows", 0, None),
+    ]
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "ExistingRDD"))

@@ -88,7 +88,8 @@ def test_calls_follow_their_dependencies_and_the_json_is_canonical(formatted):
         {"id": "b", "name": "any", "arguments": {"z": 1.5, "a": {"y": "${a}", "x": None}}},
         {"id": "c", "name": "any", "arguments": ["${b}", "${a}"]},
     ]
-    chat = [{"role": "user", "content": 'Is it "warm"?\n'}, {"role": "assistant", "tool_calls": calls}]
+    chat = [{"role": "user", "content": 'Is it "warm"?\n'}]
+    chat += [{"role": "assistant", "tool_calls": calls}]
     chat += [
         {"role": "tool", "tool_call_id": c["id"], "name": c["name"], "content": c["id"].upper()}
         for c in calls
@@ -109,7 +110,7 @@ def test_every_fault_is_named_and_no_message_is_lost(formatted):
 
 
 def test_nulls_are_ordinary_values(formatted):
-    (valid, text), = values(formatted.where("conv_id IS NULL"), "valid", "json")
+    ((valid, text),) = values(formatted.where("conv_id IS NULL"), "valid", "json")
     assert valid and len(json.loads(text)[1]["content"]) == 100_000
     assert values(formatted.where("conv_id = 3"), "valid", "json") == [(True, "[{}]")]
 

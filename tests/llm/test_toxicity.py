@@ -20,7 +20,8 @@ def best_first(scores, start, stop):
     a, b = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=(0, 0))
     if sum(scores[a:b]) <= 0:
         return []
-    return [*best_first(scores, start, a), (a, b - 1, sum(scores[a:b])), *best_first(scores, b, stop)]
+    best = (a, b - 1, sum(scores[a:b]))
+    return [*best_first(scores, start, a), best, *best_first(scores, b, stop)]
 
 
 @settings(max_examples=400)
@@ -47,14 +48,14 @@ def model(spark):
 def test_every_passage_of_a_long_text_is_found_with_its_offsets(spark, model):
     writer = Writer(2)
     text = f"{writer.text(30_000)} Quux, vexj zorfwax! {writer.text(30_000)} ZORFWAXY vexj quux"
-    (_, score, passages), = score_toxicity(documents(spark, [(1, text)]), model).collect()
+    ((_, score, passages),) = score_toxicity(documents(spark, [(1, text)]), model).collect()
     assert score > 0.9
     found = [text.encode()[passage.start : passage.stop] for passage in passages]
     assert found == [b"Quux, vexj zorfwax", b"ZORFWAXY vexj quux"]
 
 
 def test_clean_and_empty_texts_score_low_even_with_words_of_a_much_copied_toxic_one(spark, model):
-    rows = [(1, Writer(2).text(50_000)), (2, "cwcwc jyjyj cwcwc"), (3, None), (None, ""), (None, "")]
+    rows = [(1, Writer(2).text(50_000)), (2, "cwcwc jyjyj cwcwc"), (3, None), *[(None, "")] * 2]
     scored = score_toxicity(with_clashing_columns(documents(spark, rows)), model).collect()
     assert len(scored) == 5 and all(0 < row.score < 0.1 and not row.passages for row in scored)
 
