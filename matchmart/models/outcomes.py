@@ -16,8 +16,6 @@ OUTCOMES = ("home", "draw", "away")
 MAX_MARGIN = 4
 # Form starts as if the team had drawn this many matches, so that early results do not swing it.
 PRIOR_MATCHES = 6
-# Training counts matches by form rounded to this. Form is bounded, and so is the training table.
-FORM_STEP = 0.05
 
 _FORMS = ("home_form", "away_form")
 
@@ -52,11 +50,10 @@ def train(examples: DataFrame, model_folder: str) -> None:
     Its intercepts learn the home advantage. One imagined match per outcome between level sides
     keeps all three possible, and makes them equally likely when there is nothing to learn from.
     """
-    rounded = [F.expr(f"rint({name} / {FORM_STEP}D) * {FORM_STEP}D AS {name}") for name in _FORMS]
     imagined = examples.sparkSession.range(len(OUTCOMES)).selectExpr("double(id)", "0D", "0D")
-    cells = examples.select("label", *rounded).union(imagined).groupBy("label", *_FORMS).count()
+    counted = examples.select("label", *_FORMS).union(imagined).groupBy("label", *_FORMS).count()
     estimator = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-4, tol=1e-5)
-    estimator.fit(_with_features(materialize(cells))).save(model_folder)
+    estimator.fit(_with_features(materialize(counted))).save(model_folder)
 
 
 def predict(examples: DataFrame, model_folder: str) -> DataFrame:

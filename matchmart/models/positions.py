@@ -10,6 +10,8 @@ from matchmart.sources.scratch import cached
 
 GROUPS = ("Goalkeeper", "Defender", "Midfielder", "Forward")
 DEFAULT_GROUP = "Midfielder"
+# The least share of all training rows that a leaf of the tree must hold.
+MIN_LEAF_SHARE = 0.001
 
 _GAMES = "greatest(double(appearances) + substitutions, 0)"
 # The rates are damped as if every player had a few more games at an ordinary rate.
@@ -55,7 +57,7 @@ def train(players: DataFrame, model_folder: str) -> None:
         impurity="entropy",
         maxDepth=7,
         maxBins=64,
-        minInstancesPerNode=15,
+        minWeightFractionPerNode=MIN_LEAF_SHARE,
         seed=1,
     )
     with cached(rows) as training:

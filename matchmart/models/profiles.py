@@ -2,18 +2,19 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart import league
+from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
 
 PROFILES = 5
 MIN_GAMES = 10
-# Centres are fitted on a grid with this many steps along each rate.
-GRID_STEPS = 64
 
+# The fit ends once no centre moves by more than this share of the spread of the rates.
+_SETTLED_SHARE = 0.005
 _RATES = {"goal_rate": "goals", "card_rate": "yellow_cards", "sub_rate": "substitutions"}
 
 
@@ -31,18 +32,23 @@ def player_rates(player_stats: DataFrame, min_games: int = MIN_GAMES) -> DataFra
 def assign_profiles(rates: DataFrame, profiles: int = PROFILES) -> DataFrame:
     """Add the ``profile`` whose k-means centre is nearest to the player's rates.
 
-    One pass folds all players into the cells of a fixed grid, each with its mean and its count.
-    The iterations run on those weighted cells, so they cost the same for any number of players.
+    The centres are fitted on the distinct triples of rates, each weighted by its players, which is
+    the same as fitting on all of them. With no more triples than profiles, each is its own.
     """
     features = array_to_vector(F.array(*_RATES)).alias("features")
-    cells = rates.groupBy(*(F.floor(F.col(rate) * GRID_STEPS) for rate in _RATES)).agg(
-        F.count("*").alias("players"), *(F.avg(rate).alias(rate) for rate in _RATES)
-    )
-    # A fixed order of the cells makes the seeded start, and so the profiles, repeatable.
-    grid = materialize(materialize(cells).orderBy(*_RATES).select(features, "players"))
-    if grid.isEmpty():
-        return rates.withColumn("profile", F.lit(0))
+    # A fixed order of the triples makes the seeded start, and so the profiles, repeatable.
+    triples = materialize(rates.groupBy(*_RATES).count().orderBy(*_RATES))
+    if triples.count() <= profiles:
+        number = F.row_number().over(Window.orderBy(*_RATES)) - 1
+        return lookup(rates, triples.select(*_RATES, number.alias("profile")), list(_RATES))
     estimator = KMeans(
-        k=profiles, weightCol="players", predictionCol="profile", maxIter=100, tol=1e-3, seed=1
+        k=profiles,
+        weightCol="count",
+        predictionCol="profile",
+        initSteps=profiles,
+        maxIter=100,
+        tol=_SETTLED_SHARE * max(triples.select(*map(F.stddev_pop, _RATES)).first()),
+        seed=1,
     )
-    return estimator.fit(grid).transform(rates.select("*", features)).drop("features")
+    model = estimator.fit(triples.select(features, "count"))
+    return model.transform(rates.select("*", features)).drop("features")

@@ -5,7 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from matchmart import league
+from matchmart import league, tables
 from matchmart.models import outcomes, positions, profiles, queries
 from matchmart.sources.delivered import Delivered
 from tests.support import frame, values
@@ -78,3 +78,24 @@ def test_profiles_are_tight_and_players_lie_nearest_to_their_own(spark, medium_f
     assert (distances.argmin(axis=1) == players.profile).mean() >= 0.95
     within = distances[np.arange(len(players)), players.profile].sum()
     assert within <= ((rates - rates.mean()) ** 2).to_numpy().sum() / 2
+
+
+@pytest.mark.parametrize("triples", [1, 2, 4, 5, 6, 1408])
+def test_few_or_very_close_rates_still_get_profiles_of_their_own(spark, triples):
+    totals = [(n // 64, n // 8 % 8, n % 8) for n in range(triples)] * 2
+    rows = [
+        (1, "A", "1", f"P{n}", None, str(1000 - subs), str(subs), str(goals), "", str(cards), "")
+        for n, (goals, cards, subs) in enumerate(totals)
+    ]
+    rated = profiles.assign_profiles(profiles.player_rates(frame(spark, tables.PLAYER_STATS, rows)))
+    found = values(rated, "profile", "goal_rate", "card_rate", "sub_rate")
+    assert len(found) == 2 * len(set(found)) == len(rows)
+    assert {row[0] for row in found} == set(range(min(triples, profiles.PROFILES)))
+
+
+def test_many_equal_training_rows_weigh_as_many(spark, tmp_path):
+    rows = [(1, "A", str(n), "Ann", group, *"500000") for n, group in enumerate(positions.GROUPS)]
+    players = positions.with_label(frame(spark, tables.PLAYER_STATS, rows * 300))
+    positions.train(players, str(tmp_path / "model"))
+    predicted = positions.predict(players, str(tmp_path / "model"))
+    assert predicted.where("predicted_group <> label").isEmpty()
