@@ -2,8 +2,8 @@
 
 Rows of a league that agree in name, team, jersey and position form a stint. Each of the ``RULES``
 sorts stints into blocks that share enough evidence once spelling is tidied, and links the members
-of a block to one of them, so links grow with the stints and never with their pairs. A person is a
-connected set of stints.
+of a block to one of them, so links grow with the stints and never with their pairs. Within a club
+and role, names that are nearly equal are linked too. A person is a connected set of stints.
 
 Namesakes stay apart in three ways. A name alone links nothing. The weaker rules give up on a block
 in which two stints share a season. And no link leaves a league: between leagues a shared name is
@@ -19,16 +19,18 @@ from matchmart.functions.numbers import clean_int, try_int
 from matchmart.functions.text import blank_to_null, folded_name
 from matchmart.league import COMPETITION
 from matchmart.operators.components import connected_components
+from matchmart.operators.fuzzy import within_two_edits
 from matchmart.operators.groups import hot_groups
 from matchmart.operators.keys import unique_keys
-from matchmart.operators.lookups import lookup
+from matchmart.operators.lookups import lookup, not_in, only_in
 from matchmart.sources.scratch import materialize
 
 # Folded names that stand in for any number of unnamed players.
 STAND_IN_NAMES = ("trialist",)
 # How the four position groups begin, written in full or abbreviated.
 ROLE_PATTERN = r"(?i)\b(goa|def|mid|for)"
-MAX_TYPING_EDITS = 2
+# A fixed number, so that person ids are the same on any cluster.
+ID_BUCKETS = 1 << 16
 
 
 class Rule(NamedTuple):
@@ -44,9 +46,8 @@ RULES = (
     Rule(("name", "jersey", "club"), same_season=True),
     # A transfer with a new jersey.
     Rule(("name", "role")),
-    # A new jersey at the same club, or a typing error, which leaves one end of the name intact.
-    Rule(("given_name", "role", "club")),
-    Rule(("family_name", "role", "club")),
+    # A new jersey at the same club, where namesakes elsewhere block the rule before.
+    Rule(("name", "role", "club")),
 )
 
 _STINT = ("player", "league", "team", "jersey_no", "position_name")
@@ -60,12 +61,13 @@ def resolve_persons(
     # A competition that is not listed counts as a league of its own.
     league = F.expr("xxhash64(league_name, IF(league_name IS NULL, competition_id, 0))")
     rows = lookup(player_stats, calendar, COMPETITION, "left").withColumn("league", league)
-    # One bit per starting year tells cheaply whether two stints share a season.
-    season_bit = "coalesce(shiftleft(1L, pmod(year(start_date), 64)), 0)"
-    grouped = rows.groupBy(*_STINT).agg(F.expr(f"bit_or({season_bit}) AS seasons"))
-    stints = materialize(_with_evidence(unique_keys(grouped, "stint", _STINT)))
+    # A competition without a season counts as a season of its own.
+    season = "IF(start_date IS NULL, string(competition_id), string(start_date))"
+    grouped = rows.groupBy(*_STINT).agg(F.expr(f"collect_set({season}) AS seasons"))
+    stints = materialize(_with_evidence(unique_keys(grouped, "stint", _STINT, buckets=ID_BUCKETS)))
     named = stints.where(~F.col("name").isin(*STAND_IN_NAMES))
-    persons = connected_components(_links(named), "league", hot_groups(named, ["league"]))
+    links = _links_by_rules(named).unionByName(_links_by_spelling(named))
+    persons = connected_components(links, "league", hot_groups(named, ["league"]))
     identified = lookup(named, persons.drop("league"), {"stint": "node"}, "left").selectExpr(
         *_STINT, "coalesce(component, stint) AS person_id"
     )
@@ -110,36 +112,70 @@ def _with_evidence(stints: DataFrame) -> DataFrame:
     )
 
 
-def _links(stints: DataFrame) -> DataFrame:
+def _links_by_rules(stints: DataFrame) -> DataFrame:
     """Edges from each stint to the first stint of every block that it shares."""
     blocks = ", ".join(
         f"IF({' AND '.join(f'{column} IS NOT NULL' for column in rule.evidence)},"
         f" xxhash64({number}, {', '.join(rule.evidence)}), NULL), {rule.same_season}"
         for number, rule in enumerate(RULES)
     )
-    named = stints.selectExpr(
-        "*",
-        "substring_index(name, ' ', 1) AS given_name",
-        "substring_index(name, ' ', -1) AS family_name",
-    )
-    members = named.selectExpr(
+    members = stints.selectExpr(
         "league", "stint", "seasons", f"stack({len(RULES)}, {blocks}) AS (block, same_season)"
     ).where("block IS NOT NULL")
-    apart_in_time = "sum(bit_count(seasons)) = bit_count(bit_or(seasons))"
     anchors = (
-        members.groupBy("block", "league")
+        members.selectExpr("*", "explode(IF(same_season, array(''), seasons)) AS season")
+        .groupBy("block", "league", "same_season", "season")
+        .agg(F.min("stint").alias("b"), F.count("*").alias("stints"))
+        .groupBy("block", "league", "same_season")
         .agg(
-            F.min("stint").alias("b"),
-            F.expr(f"count(*) > 1 AND (any(same_season) OR {apart_in_time}) AS linked"),
+            F.min("b").alias("b"),
+            F.expr("sum(stints) > 1 AND (same_season OR max(stints) = 1) AS linked"),
         )
         .where("linked")
+        .select("block", "league", "b")
+    )
+    return lookup(members, anchors, ["block", "league"]).selectExpr("league", "stint AS a", "b")
+
+
+def _links_by_spelling(stints: DataFrame) -> DataFrame:
+    """Edges between close names of one club and role that never share a season.
+
+    A name that is close to two team-mates of one season could be either, and is linked to neither.
+    """
+    spellings = materialize(
+        stints.dropna(subset=["role", "club"])
+        .selectExpr("*", "xxhash64(league, role, club) AS squad", "explode(seasons) AS season")
+        .groupBy("league", "squad", "name")
+        .agg(F.min("stint").alias("stint"), F.collect_set("season").alias("seasons"), F.count("*"))
+        .where(F.size("seasons") == F.col("count(1)"))
+        .drop("count(1)")
+    )
+    pairs = lookup(_close_names(spellings), spellings, {"squad": "squad", "text": "name"})
+    pairs = lookup(pairs, spellings, {"squad": "squad", "candidate": "name"}, prefix="other_")
+    pairs = materialize(
+        pairs.where("NOT arrays_overlap(seasons, other_seasons)").selectExpr(
+            "league", "stint AS a", "other_stint AS b", "other_seasons"
+        )
+    )
+    claims = pairs.select("a", F.explode("other_seasons")).groupBy("a", "col").count()
+    unclear = claims.where("count > 1").select("a")
+    return not_in(not_in(pairs, unclear, ["a"]), unclear, {"b": "a"}).drop("other_seasons")
+
+
+def _close_names(spellings: DataFrame) -> DataFrame:
+    """Both ways, the names of a squad that differ by a typing error or by a missing family name.
+
+    A typing error is at most two edits that leave the first or the last word intact.
+    """
+    given, family = (f"substring_index(name, ' ', {end})" for end in (1, -1))
+    ends = spellings.selectExpr(
+        "squad", "name AS text", f"explode(array_distinct(array({given}, {family}))) AS word"
     )
-    edges = lookup(members, anchors, ["block", "league"]).selectExpr("league", "stint AS a", "b")
-    edges = edges.where("a <> b").distinct()
-    for end in ("a", "b"):
-        names = named.select("stint", "name", "given_name")
-        edges = lookup(edges, names, {end: "stint"}, prefix=f"{end}_")
-    return edges.where(
-        f"""a_name = b_name OR a_name = b_given_name OR b_name = a_given_name
-            OR levenshtein(a_name, b_name, {MAX_TYPING_EDITS}) >= 0"""
+    block = ["squad", "word"]
+    texts = materialize(only_in(ends, ends.groupBy(*block).count().where("count > 1"), block))
+    mistyped = within_two_edits(texts, texts.withColumnRenamed("text", "candidate"), block)
+    shortened = texts.where("word = substring_index(text, ' ', 1)").selectExpr(
+        "squad", "stack(2, text, word, word, text) AS (text, candidate)"
     )
+    close = mistyped.select(*shortened.columns).union(shortened)
+    return close.where("text <> candidate").distinct()

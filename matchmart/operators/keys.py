@@ -19,14 +19,20 @@ MAX_BROADCAST_OFFSETS = 200_000
 
 
 def unique_keys(
-    members: DataFrame, key: str, identity: Sequence[str], after: int = 0, day: str | None = None
+    members: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    after: int = 0,
+    day: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Give each row a key above ``after``, in a single pass that leaves a few numbers unused.
 
     Members are hashed into buckets of even size, and the buckets take turns at the numbers. Rows
     must be distinct on ``identity``, or with ``day`` on both; a member's keys then rise by day.
+    With a given number of ``buckets``, the keys do not depend on the size of the cluster.
     """
-    buckets = _bucket_count(members)
+    buckets = buckets or _bucket_count(members)
     placed = _placed_in_buckets(members, identity, buckets, [day] if day else [])
     return _with_key(placed, key, f"_place * {buckets} + _block", after)
 

@@ -16,6 +16,8 @@ SEASONS = [(f"season {year}", date(year, 8, 1)) for year in YEARS]
 # The northern league's competitions are numbered by their year.
 COMPETITIONS = [(year, "North", None, f"season {year}") for year in YEARS]
 SOUTH = (1, "South", None, "season 2021")
+# Two more of its competitions: one without a season, and one in a second season of a year.
+UNDATED, SPRING = (2, "North", None, None), (3, "North", None, "spring 2021")
 POSITIONS = ["Goalkeeper", "Defender", "Midfielder", "Forward"]
 
 PERSONS = [
@@ -33,6 +35,14 @@ PERSONS = [
     [(2021, "Alder", "2", "Cy Cork", "Defender")],
     [(2021, "Birch", "3", "Cy Cork", "Defender")],
     [(2024, "Alder", "2", "Cy Sycamore", "Defender")],
+    *([(UNDATED[0], club, str(n), "Di Date", "Defender")] for n, club in enumerate("ABC")),
+    [(SPRING[0], "Alder", "4", "Ed Elm", "Defender"), (2021, "Birch", "5", "Ed Elm", "Defender")],
+    [(2020, "Alder", "14", "Fay Firs", "Forward"), (2021, "Alder", "15", "Fay Fris", "Forward")],
+    *([(2020, "Alder", str(n), f"Fay {tree}", "Forward")] for n, tree in enumerate(["Ash", "Yew"])),
+    [(2020, "Cedar", "20", "Gus Gum", "Forward"), (2021, "Cedar", "21", "Gus", "Forward")],
+    [(2020, "Birch", "22", "Hal Berg", "Forward")],
+    [(2020, "Birch", "23", "Hal Borg", "Forward")],
+    [(2021, "Birch", "24", "Hal Brg", "Forward")],
 ]
 NOBODY = [(2020, "Alder", "7", name, "Forward") for name in ("Trialist", "TRIALIST", "", "?", None)]
 
@@ -40,7 +50,12 @@ NOBODY = [(2020, "Alder", "7", name, "Forward") for name in ("Trialist", "TRIALI
 def delivered(folder, persons):
     """The rows of all persons. Each row holds its person's number as its goals."""
     rows = [(*row, "1", "0", str(n), "0", "0", "0") for n, own in enumerate(persons) for row in own]
-    return deliver(folder, seasons=SEASONS, competitions=[*COMPETITIONS, SOUTH], player_stats=rows)
+    return deliver(
+        folder,
+        seasons=[*SEASONS, (SPRING[3], date(2021, 2, 1))],
+        competitions=[*COMPETITIONS, SOUTH, UNDATED, SPRING],
+        player_stats=rows,
+    )
 
 
 @pytest.mark.parametrize("limit", [2, 1000], ids=["across the cluster", "within tasks"])
@@ -64,6 +79,14 @@ def test_every_row_comes_back_exactly_once(spark, odd):
     assert values(resolved, *odd.player_stats.columns) == values(odd.player_stats)
 
 
+def test_persons_do_not_depend_on_the_width_of_shuffles(spark, sample_folder, configure):
+    def persons(width):
+        configure("spark.sql.shuffle.partitions", width)
+        return values(queries.player_identity_resolution(spark, sample_folder))
+
+    assert persons(2) == persons(7)
+
+
 def random_career(random, names):
     name, position, club, jersey = random.choice(names), random.choice(POSITIONS), None, None
     first_year = random.choice(YEARS)
