@@ -27,7 +27,7 @@ from matchmart.operators.batches import map_whole_groups
 from matchmart.operators.groups import by_group_size, hot_groups
 from matchmart.operators.linear import solve_in_task, solve_on_cluster, until_converged
 from matchmart.operators.lookups import lookup
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import Iterations, materialize
 from matchmart.tables import TEAM
 
 # The fit ends with a step that was solved to the finest residual and moves no logarithm by more
@@ -166,6 +166,7 @@ def _in_turn_with_home_factor(results: DataFrame) -> DataFrame:
     first_guess = "(sum(home_goals) + 1) / (sum(away_goals) + 1) AS home_factor"
     trial = materialize(results.groupBy(*COMPETITION).agg(F.expr(first_guess)))
     newton_step = "(sum(pull) - ln(home_factor)) / (sum(curvature) + 1) AS step"
+    fits = Iterations(results.sparkSession)
     for _ in until_converged(MAX_NEWTON_STEPS):
         teams = map_whole_groups(
             lookup(results, trial, COMPETITION),
@@ -173,7 +174,7 @@ def _in_turn_with_home_factor(results: DataFrame) -> DataFrame:
             lambda batch: _Fit(batch).teams_with_home_pull(),
             f"{_SCHEMA}, pull double, curvature double",
         )
-        teams = materialize(teams)
+        teams = fits.advance(teams)
         steps = materialize(teams.groupBy(*COMPETITION, "home_factor").agg(F.expr(newton_step)))
         if steps.where(F.abs("step") > HOME_FACTOR_TOLERANCE).isEmpty():
             break
@@ -199,14 +200,14 @@ def _on_cluster(results: DataFrame) -> DataFrame:
         "*", "2 * id AS attack_i", "2 * id + 1 AS weakness_i"
     )
     fitted = teams.selectExpr(f"{_EACH_UNKNOWN} AS i").distinct().withColumn("log", F.lit(0.0))
-    largest = math.inf
+    largest, fits, scores = math.inf, Iterations(sides.sparkSession), Iterations(sides.sparkSession)
     for _ in until_converged(MAX_NEWTON_STEPS):
-        curvature, descent = _newton_system(sides, fitted)
+        curvature, descent = _newton_system(scores.advance(_expected_goals(sides, fitted)), fitted)
         tolerance = _step_tolerance(descent.agg(F.expr("max(abs(target))")).first()[0], largest)
         step = solve_on_cluster(curvature, descent, tolerance)
         largest = step.agg(F.expr("max(abs(solution))")).first()[0]
         moved = F.col("log") + _safe_share(len(_FACTORS) * largest) * F.col("solution")
-        fitted = materialize(fitted.join(step, "i").select("i", moved.alias("log")))
+        fitted = fits.advance(fitted.join(step, "i").select("i", moved.alias("log")))
         if _is_final(largest, tolerance):
             break
     return _with_logs(teams, fitted).selectExpr(
@@ -214,12 +215,14 @@ def _on_cluster(results: DataFrame) -> DataFrame:
     )
 
 
+def _expected_goals(sides: DataFrame, fitted: DataFrame) -> DataFrame:
+    expected = "matches * exp(attack_log + weakness_log + coalesce(home_factor_log, 0))"
+    return _with_logs(sides, fitted).selectExpr(*sides.columns, f"{expected} AS expected")
+
+
 def _newton_system(sides: DataFrame, fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The curvature and the downhill slope of the loss, as input for ``solve_on_cluster``."""
-    expected = "matches * exp(attack_log + weakness_log + coalesce(home_factor_log, 0))"
-    scored = materialize(
-        _with_logs(sides, fitted).selectExpr(*sides.columns, f"{expected} AS expected")
-    ).selectExpr("*", f"{_EACH_UNKNOWN} AS i")
+    scored = sides.selectExpr("*", f"{_EACH_UNKNOWN} AS i")
     pulls = scored.selectExpr("i", "goals - expected AS pull").union(fitted.selectExpr("i", "-log"))
     descent = materialize(pulls.groupBy("i").agg(F.sum("pull").alias("target")))
     curvature = scored.selectExpr("i", f"{_EACH_UNKNOWN} AS j", "expected AS value").union(

@@ -19,7 +19,7 @@ from matchmart.models import schedule
 from matchmart.models.schedule import GROUP, team_graph, team_table
 from matchmart.operators.batches import map_whole_groups
 from matchmart.operators.lookups import lookup
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import Iterations, materialize
 from matchmart.tables import FIXTURE, TEAM
 
 START_RATING = 1500.0
@@ -79,6 +79,7 @@ def _on_cluster(results: DataFrame) -> DataFrame:
     results = materialize(lookup(results, days, day).orderBy("day_no", "home_id", "away_id"))
     ratings = teams.select("id", F.lit(START_RATING).alias("rating"))
     gain = _home_gain(*map(F.col, ("home_rating", "away_rating", "matches", "home_score")))
+    states = Iterations(results.sparkSession)
     for day_no in range(1, days.agg(F.max("day_no")).first()[0] + 1):
         played = results.where(F.col("day_no") == day_no)
         for venue in league.VENUES:
@@ -86,7 +87,7 @@ def _on_cluster(results: DataFrame) -> DataFrame:
         changes = played.withColumn("gain", gain).selectExpr(
             "stack(2, home_id, gain, away_id, -gain) AS (id, rating)"
         )
-        ratings = materialize(
+        ratings = states.advance(
             ratings.union(changes).groupBy("id").agg(F.sum("rating").alias("rating"))
         )
     return lookup(teams, ratings, ["id"]).select(*TEAM, "matches", "rating")

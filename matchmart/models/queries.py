@@ -95,4 +95,4 @@ def _persons(data: Delivered) -> DataFrame:
 
 def _matches_and_hot(data: Delivered) -> tuple[DataFrame, DataFrame | None]:
     results = data.match_results
-    return league.valid_matches(results, data.standings), league.hot_competitions(results)
+    return league.valid_matches(results, data.standings), schedule.large_competitions(results)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from matchmart import league
 from matchmart.league import COMPETITION
-from matchmart.operators.batches import Graph, number_nodes
+from matchmart.operators.batches import BATCH_ROWS, Graph, number_nodes
 from matchmart.operators.components import connected_components
 from matchmart.operators.groups import by_group_size, hot_groups
 from matchmart.operators.keys import unique_keys
 from matchmart.operators.lookups import lookup
+from matchmart.session import max_group_rows
 from matchmart.sources.scratch import materialize
 from matchmart.tables import TEAM
 
@@ -22,6 +23,11 @@ GROUP = (*COMPETITION, "group_name")
 Fit = Callable[[DataFrame], DataFrame]
 
 
+def large_competitions(results: DataFrame) -> DataFrame | None:
+    """The competitions with more results than one batch of a task. They are fitted by group."""
+    return hot_groups(results, COMPETITION, min(BATCH_ROWS, max_group_rows(results.sparkSession)))
+
+
 def fit_each_competition(
     results: DataFrame, grain: Sequence[str], hot: DataFrame | None, in_tasks: Fit, on_cluster: Fit
 ) -> DataFrame:
@@ -34,7 +40,7 @@ def fit_each_competition(
     def oversized(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in rows.drop(*grain).columns)
         merged = materialize(rows.groupBy(*grain).agg(*sums))
-        return by_group_size(merged, league.hot_competitions(merged), in_tasks, on_cluster)
+        return by_group_size(merged, large_competitions(merged), in_tasks, on_cluster)
 
     return by_group_size(results.where("home_team <> away_team"), hot, in_tasks, oversized)
 

@@ -1,7 +1,8 @@
 """Conjugate gradients for sparse, symmetric, positive definite systems.
 
 One form works on arrays inside a task and the other on tables across the cluster. Both scale by
-the diagonal and go on until no equation is off by more than the tolerance.
+the diagonal and go on until no equation is off by more than the tolerance, or else raise
+``ArithmeticError``.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.operators.lookups import lookup
-from matchmart.sources.scratch import materialize
+from matchmart.sources.scratch import Iterations, materialize
+
+# Exact arithmetic needs one step per unknown at most. Rounding may take several times as many.
+STEPS_PER_UNKNOWN = 10
 
 
 def until_converged(max_steps: int) -> Iterator[int]:
@@ -31,7 +35,9 @@ def solve_in_task(
     residual = target.astype(float)
     direction = residual / diagonal
     energy = (residual * direction).sum()
-    while np.abs(residual).max() > tolerance:
+    for _ in until_converged(STEPS_PER_UNKNOWN * (len(target) + 1)):
+        if np.abs(residual).max() <= tolerance:
+            break
         image = multiply(direction)
         stride = energy / (direction * image).sum()
         solution += stride * direction
@@ -53,10 +59,11 @@ def solve_on_cluster(matrix: DataFrame, targets: DataFrame, tolerance: float) ->
     state = lookup(targets, diagonal, ["i"]).selectExpr(
         "i", "diagonal", "0D AS solution", "target AS residual", "target / diagonal AS direction"
     )
-    while True:
+    states = Iterations(matrix.sparkSession)
+    for _ in until_converged(STEPS_PER_UNKNOWN * (diagonal.count() + 1)):
         products = lookup(matrix, state.select("i", "direction"), {"j": "i"})
         image = products.groupBy("i").agg(F.expr("sum(value * direction) AS image"))
-        state = materialize(state.join(image, "i"))
+        state = states.advance(state.join(image, "i"))
         sums = state.selectExpr(
             "coalesce(max(abs(residual)), 0) AS error",
             "sum(residual * residual / diagonal) AS energy",
@@ -65,7 +72,7 @@ def solve_on_cluster(matrix: DataFrame, targets: DataFrame, tolerance: float) ->
             "sum(image * image / diagonal) AS image_energy",
         ).first()
         if sums.error <= tolerance:
-            return state.select("i", "solution")
+            break
         stride = sums.energy / sums.curvature
         # The next residual's energy follows from these sums, which saves a pass over the vectors.
         energy = sums.energy - 2 * stride * sums.overlap + stride**2 * sums.image_energy
@@ -78,3 +85,4 @@ def solve_on_cluster(matrix: DataFrame, targets: DataFrame, tolerance: float) ->
                 + max(energy, 0.0) / sums.energy * F.col("direction"),
             }
         ).drop("image")
+    return state.select("i", "solution")

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from matchmart import league
-from matchmart.models import attack_defence, colley, elo, queries
-from matchmart.operators.linear import until_converged
+from matchmart.models import attack_defence, colley, elo, queries, schedule
+from matchmart.operators import linear
 from matchmart.session import MAX_GROUP_ROWS
 from tests.support import frame
 
@@ -107,13 +107,15 @@ def round_robins(spark, groups):
 
 
 @MODELS
-def test_a_huge_competition_is_rated_group_by_group(
-    spark, configure, monkeypatch, module, name, brute_force
+def test_a_competition_above_one_batch_is_rated_group_by_group(
+    spark, monkeypatch, module, name, brute_force
 ):
-    configure(MAX_GROUP_ROWS, 8)
+    monkeypatch.setattr(schedule, "BATCH_ROWS", 8)
     monkeypatch.setattr(module, "_on_cluster", None)
     matches = round_robins(spark, ["ABC", "DEF", "GH"])
-    rated = getattr(module, name)(matches, league.hot_competitions(matches))
+    large = schedule.large_competitions(matches)
+    assert large.collect() == [(1,)]
+    rated = getattr(module, name)(matches, large)
     assert_rated_like(rated, matches, brute_force)
 
 
@@ -127,6 +129,12 @@ def test_a_huge_playing_group_is_rated_across_the_cluster(
     assert_rated_like(rated, matches, brute_force)
 
 
-def test_an_iteration_that_never_converges_is_an_error():
+def test_both_solvers_raise_unless_they_converge(spark, monkeypatch):
+    monkeypatch.setattr(linear, "STEPS_PER_UNKNOWN", 1)
+    unsymmetric = np.array([[1.0, 5.0], [-5.0, 1.0]])
+    with pytest.raises(ArithmeticError, match="3 steps"):
+        linear.solve_in_task(unsymmetric.dot, np.ones(2), np.ones(2), 1e-9)
+    entries = [(i, j, value) for (i, j), value in np.ndenumerate(unsymmetric)]
+    matrix = frame(spark, "i bigint, j bigint, value double", entries)
     with pytest.raises(ArithmeticError, match="3 steps"):
-        list(until_converged(3))
+        linear.solve_on_cluster(matrix, spark.range(2).selectExpr("id AS i", "1D AS target"), 1e-9)
