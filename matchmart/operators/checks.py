@@ -6,11 +6,13 @@ more than any other.
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmart.operators.lookups import lookup, not_in
+from matchmart.operators.lookups import not_in
 from matchmart.schema import Field
 
 PASSED = "violations = 0 AS passed"
@@ -20,6 +22,14 @@ class IntegrityError(Exception):
     """A load would publish rows that break a key or a column rule."""
 
 
+class Relation(NamedTuple):
+    """A foreign key between two named tables. ``on`` maps the child's columns to the parent's."""
+
+    child: str
+    parent: str
+    on: Mapping[str, str]
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -58,19 +68,42 @@ def check_primary_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.selectExpr("total AS row_count", "violations", PASSED)
 
 
-def check_foreign_key(children: DataFrame, parents: DataFrame, on: Mapping[str, str]) -> DataFrame:
-    """One row that counts the children without a parent. Children with a null key are exempt.
+def check_foreign_keys(
+    tables: Mapping[str, DataFrame], relations: Mapping[str, Relation]
+) -> DataFrame:
+    """One row per ``relation`` that counts the children without a parent, except for null keys.
 
-    ``on`` maps the children's columns to the parents'.
+    Each table is scanned once, and all relations share one shuffle of distinct key values.
     """
-    used = count_by(children.dropna(subset=list(on)), on)
-    known = parents.select(*on.values()).distinct().withColumn("found", F.lit(True))
-    totals = lookup(used, known, on, "left").selectExpr(
-        "coalesce(sum(row_count), 0) AS checked",
-        "coalesce(sum(row_count) FILTER (WHERE found IS NULL), 0) AS violations",
-        "count_if(found IS NULL) AS missing_keys",
+    targets = list(dict.fromkeys((r.parent, *r.on.values()) for r in relations.values()))
+    slots = [f"key_{n}" for n in range(max(len(r.on) for r in relations.values()))]
+    uses = [(parent, n, -1, columns) for n, (parent, *columns) in enumerate(targets)] + [
+        (r.child, targets.index((r.parent, *r.on.values())), n, list(r.on))
+        for n, r in enumerate(relations.values())
+    ]
+
+    def mention(target: int, role: int, columns: list[str]) -> str:
+        values = zip_longest(slots, (f"string({name})" for name in columns), fillvalue="''")
+        keys = ", ".join(f"{value} AS {slot}" for slot, value in values)
+        return f"struct({target} AS target, {role} AS role, {keys})"
+
+    def mentions(table: str) -> DataFrame:
+        own = ", ".join(mention(*use) for name, *use in uses if name == table)
+        return tables[table].selectExpr(f"inline(array({own}))").dropna()
+
+    keys = union_all(map(mentions, dict.fromkeys(name for name, *_ in uses)))
+    counted = keys.groupBy("target", *slots).agg(
+        F.expr("any(role = -1) AS found"),
+        *(F.expr(f"count_if(role = {n}) AS rows_{n}") for n in range(len(relations))),
+    )
+    totals = ", ".join(
+        f"""struct('{name}' AS relation, coalesce(sum(rows_{n}), 0) AS checked,
+                   coalesce(sum(IF(found, 0, rows_{n})), 0) AS violations,
+                   count_if(rows_{n} > 0 AND NOT found) AS missing_keys)"""
+        for n, name in enumerate(relations)
     )
-    return totals.selectExpr("*", PASSED)
+    report = counted.agg(F.expr(f"array({totals}) AS totals")).select(F.inline("totals"))
+    return report.selectExpr("*", PASSED)
 
 
 def broken_rules(field: Field, value: Column) -> dict[str, Column]:

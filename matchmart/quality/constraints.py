@@ -41,11 +41,12 @@ def primary_keys(data: Delivered) -> DataFrame:
 
 
 def foreign_keys(data: Delivered) -> DataFrame:
-    results = {
-        name: checks.check_foreign_key(data.read(child), data.read(parent), on)
+    used = {table for *ends, _ in FOREIGN_KEYS.values() for table in ends}
+    relations = {
+        name: checks.Relation(child.name, parent.name, on)
         for name, (child, parent, on) in FOREIGN_KEYS.items()
     }
-    return checks.labelled("relation", results)
+    return checks.check_foreign_keys({table.name: data.read(table) for table in used}, relations)
 
 
 def column_rules(data: Delivered) -> DataFrame:

@@ -38,7 +38,7 @@ def top_scorers(players: DataFrame, limit: int = 10) -> DataFrame:
     overall = ranks_of_values(tallies, COMPETITION, "goals", "overall_rank")
     by_position = ranks_of_values(tallies, _POSITION, "goals", "position_rank")
     leading = by_position.where(F.col("position_rank") <= limit)
-    ranks = lookup(leading, overall, [*COMPETITION, "goals"], match_nulls=True)
+    ranks = leading.join(overall, [*COMPETITION, "goals"])
     listed = lookup(scorers, ranks, [*_POSITION, "goals"], match_nulls=True)
     return listed.select(*scorers.columns, "overall_rank", "position_rank")
 
