@@ -15,12 +15,14 @@ from matchmart.catalog import all_queries
 from matchmart.history import jobs as history
 from matchmart.operators.checks import IntegrityError, require_no_violations
 from matchmart.operators.scd import ChangeRules
-from matchmart.plans import daily, dimensions, single_season, source_tables, star
-from matchmart.reports.published import REPORTS
+from matchmart.plans import daily, dimensions, integrity, single_season, source_tables, star
+from matchmart.reports.published import REPORTS, SPOT_CHECKS, team_history
 from matchmart.session import build_session
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.landing import Landing
 from matchmart.sources.layouts import KINDS, LAYOUTS
+from matchmart.sources.retention import unused_folders
+from matchmart.sources.scratch import cached
 from matchmart.sources.warehouse import Snapshot, Warehouse
 from matchmart.streaming import health, landing, matches, snapshots
 
@@ -90,6 +92,14 @@ _TABLES = _option("--tables", "folder of delivered tables, one <table>.parquet e
 _TABLES_OR_STORED = _option("--tables", "folder of delivered tables; default: the stored sources")
 _LOAD_DATE = _option("--load-date", "default: today", type=date.fromisoformat)
 _BATCH_SIZE = _option("--files-per-batch", "default: all that are waiting", type=int)
+_IGNORE_CASE = _option(
+    "--ignore-case", "merge names that differ in case or trailing spaces", action="store_true"
+)
+_RETRY_FAILED = _option("--retry-failed", "judge refused drops again", action="store_true")
+_TEAM = (
+    _option("--competition", "the team's competition_id", required=True, type=int),
+    _option("--team", "the team's name", required=True),
+)
 _RESULT = (
     _option("--output", "write all rows to this new Parquet folder"),
     _option("--rows", "how many rows to show otherwise", type=int, default=20),
@@ -123,7 +133,7 @@ def _load_season(spark: SparkSession, options: Namespace) -> None:
     _LANDING,
     _TABLES,
     _option("--stop-after", "pause after this step, without publishing", choices=daily.STEPS),
-    _option("--retry-failed", "judge refused drops again", action="store_true"),
+    _RETRY_FAILED,
 )
 def _daily_load(spark: SparkSession, options: Namespace) -> None:
     """Load the waiting CSV drops, finishing a stopped run first."""
@@ -138,13 +148,16 @@ def _daily_load(spark: SparkSession, options: Namespace) -> None:
     report.raise_for_failures()
 
 
-@_command("stream-drops", _WAREHOUSE, _LANDING, _TABLES, _BATCH_SIZE)
+@_command("stream-drops", _WAREHOUSE, _LANDING, _TABLES, _BATCH_SIZE, _RETRY_FAILED)
 def _stream_drops(spark: SparkSession, options: Namespace) -> None:
     """Load the CSV files that have landed since the last start, even if a drop comes in parts."""
     lists, landed = Delivered(spark, options.tables), Landing(spark, options.landing)
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.retry_failed:
+        landing.retry_failed_drops(warehouse, lists.competitions, lists.seasons)
     if not landed.is_empty:
         landing.load_landed_lines(
-            Warehouse(spark, options.warehouse),
+            warehouse,
             landed.stream(options.files_per_batch),
             lists.competitions,
             lists.seasons,
@@ -184,8 +197,7 @@ def _merge_matches(spark: SparkSession, options: Namespace) -> None:
 @_command(
     "award-win",
     _WAREHOUSE,
-    _option("--competition", "the team's competition_id", required=True, type=int),
-    _option("--team", "the team's name", required=True),
+    *_TEAM,
     _option("--ruling", "a name for the decision, which takes effect once", required=True),
 )
 def _award_win(spark: SparkSession, options: Namespace) -> None:
@@ -197,12 +209,13 @@ def _award_win(spark: SparkSession, options: Namespace) -> None:
         source_tables.award_win(load, team, options.ruling)
 
 
-@_command("first-load", _WAREHOUSE, _TABLES, *_RESULT)
+@_command("first-load", _WAREHOUSE, _TABLES, _IGNORE_CASE, *_RESULT)
 def _first_load(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Create the star schema and fill it from the delivered tables."""
+    """Store the delivered tables as typed sources, and build the star schema from them."""
     data = Delivered(spark, options.tables)
     with Warehouse(spark, options.warehouse).load() as load:
-        star.first_load(load, *data.sources, data.competitions, data.seasons)
+        lists = (data.competitions, data.seasons)
+        star.first_load(load, *data.sources, *lists, ignore_case=options.ignore_case)
     return star.table_sizes(load)
 
 
@@ -212,20 +225,28 @@ def _first_load(spark: SparkSession, options: Namespace) -> DataFrame:
     _TABLES_OR_STORED,
     _LOAD_DATE,
     _option("--discard-history", "rebuild the teams without history", action="store_true"),
+    _IGNORE_CASE,
     *_RESULT,
 )
 def _reload(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the teams, players, positions and both facts."""
     with Warehouse(spark, options.warehouse).load() as load:
-        sources, keep_history = _sources(load, options), not options.discard_history
-        star.reload(load, *sources, load_date=options.load_date, keep_history=keep_history)
+        star.reload(
+            load,
+            *(Delivered(spark, options.tables).sources if options.tables else ()),
+            load_date=options.load_date,
+            keep_history=not options.discard_history,
+            ignore_case=options.ignore_case,
+        )
     return star.table_sizes(load)
 
 
 @_command("check-keys", _WAREHOUSE)
 def _check_keys(spark: SparkSession, options: Namespace) -> None:
-    """Fail unless every dimension key is unique and every key of a fact has its row."""
-    require_no_violations(star.check_keys(Warehouse(spark, options.warehouse).snapshot()))
+    """Show every primary and foreign key of the star schema, and fail if any is broken."""
+    with cached(integrity.check_keys(Warehouse(spark, options.warehouse).snapshot())) as report:
+        report.show(truncate=False)
+        require_no_violations(report)
 
 
 @_command("history-start", _WAREHOUSE)
@@ -261,7 +282,7 @@ def _history_catch_up(spark: SparkSession, options: Namespace) -> None:
 
 @_command("history-backfill", _WAREHOUSE, _TABLES)
 def _history_backfill(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the team history from the snapshots alone. Reload the facts afterwards."""
+    """Rebuild the team history from the snapshots alone, and point the facts at it."""
     with Warehouse(spark, options.warehouse).load() as load:
         history.backfill(load, Delivered(spark, options.tables).standing_snapshots)
 
@@ -279,10 +300,17 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.tables)
 
 
-@_command("report", _name_among(REPORTS), _WAREHOUSE, *_RESULT)
+@_command("report", _name_among(REPORTS | SPOT_CHECKS), _WAREHOUSE, *_RESULT)
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer a question from the published star schema."""
-    return REPORTS[options.name](Warehouse(spark, options.warehouse).snapshot())
+    return (REPORTS | SPOT_CHECKS)[options.name](Warehouse(spark, options.warehouse).snapshot())
+
+
+@_command("team-history", _WAREHOUSE, *_TEAM, *_RESULT)
+def _team_history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show one team's stored versions, oldest first."""
+    published = Warehouse(spark, options.warehouse).snapshot()
+    return team_history(published, options.competition, options.team)
 
 
 @_command("sql", _option("statement", "a query over the tables' names"), _WAREHOUSE, *_RESULT)
@@ -295,7 +323,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 @_command("unused-folders", _WAREHOUSE)
 def _unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List the folders that the newest version no longer needs. Nothing is removed."""
-    for folder in Warehouse(spark, options.warehouse).unused_folders():
+    for folder in unused_folders(Warehouse(spark, options.warehouse)):
         print(folder)
 
 

@@ -11,7 +11,7 @@ from matchmart.league import COMPETITION
 from matchmart.operators import scd
 from matchmart.operators.groups import greatest_per_key
 from matchmart.operators.lookups import lookup, only_in
-from matchmart.plans import facts
+from matchmart.plans import facts, integrity
 from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
 from matchmart.sources.scratch import cached
@@ -19,8 +19,9 @@ from matchmart.sources.warehouse import Load
 from matchmart.tables import (
     DIM_TEAM,
     DIM_TEAM_HISTORY,
+    FACT_MATCH_RESULTS,
     FACT_TEAM_MATCHES,
-    REJECTED_MATCHES,
+    REJECTED_TEAM_MATCHES,
     TEAM,
     key_field,
 )
@@ -62,7 +63,7 @@ def update(
 ) -> bool:
     """Apply the standings as of ``load_date``. Returns whether any team changed."""
     latest = league.latest_standings(standings)
-    changes = scd.detect_changes(_stored_versions(load), latest, TEAM_HISTORY, rules)
+    changes = scd.detect_changes(_stored_versions(load, standings), latest, TEAM_HISTORY, rules)
     return _add_versions(load, scd.date_changes(changes, TEAM_HISTORY, load_date, rules))
 
 
@@ -73,7 +74,7 @@ def reload_matches(
     update(load, standings, load_date, RELOAD_RULES)
     teams = only_in(facts.team_keys(load), league.known_teams(standings), TEAM)
     resolved = facts.resolve_matches(match_results, teams)
-    facts.store_fact(load, resolved, FACT_TEAM_MATCHES, REJECTED_MATCHES)
+    facts.store_fact(load, resolved, FACT_TEAM_MATCHES, REJECTED_TEAM_MATCHES)
 
 
 def daily_observations(snapshots: DataFrame) -> DataFrame:
@@ -93,18 +94,22 @@ def catch_up(load: Load, snapshots: DataFrame) -> bool:
     tracked = snapshots.select(*TEAM, "snapshot_date", "received_at", *TEAM_HISTORY.tracked)
     observations = daily_observations(tracked.dropna(subset=TEAM_HISTORY.tracked))
     return _add_versions(
-        load, scd.backlog_versions(_stored_versions(load), observations, TEAM_HISTORY)
+        load, scd.backlog_versions(_stored_versions(load, snapshots), observations, TEAM_HISTORY)
     )
 
 
 def backfill(load: Load, snapshots: DataFrame) -> None:
-    """Replace the history by that of the snapshot archive. Facts need reloading afterwards.
+    """Replace the history by that of the snapshot archive, and load any facts again against it.
 
-    Keys continue above the stored ones, so an old fact can never point at the wrong version.
+    Keys continue above the stored ones, so an exported key can never mean another version.
     """
-    rebuilt = versions_from_snapshots(snapshots)
+    former, rebuilt = load.read(DIM_TEAM), versions_from_snapshots(snapshots)
     keyed = scd.key_versions(rebuilt, TEAM_HISTORY, load.last_key(DIM_TEAM_HISTORY))
     load.replace(DIM_TEAM_HISTORY, keyed)
+    facts.follow_teams(load, former)
+    if load.is_loaded(FACT_MATCH_RESULTS):
+        facts.load_both(load)
+    integrity.require_sound(load)
 
 
 def repair(load: Load) -> None:
@@ -113,27 +118,25 @@ def repair(load: Load) -> None:
     Facts that point at a removed version move to the kept one in the same load.
     """
     versions = _stored_versions(load)
-    in_parallel(
+    _, replaced = in_parallel(
         load.spark,
         lambda: load.replace(REPAIRED_HISTORY, scd.repair(versions, TEAM_HISTORY)),
         lambda: load.append(REPLACED_TEAM_KEYS, scd.replaced_keys(versions, TEAM_HISTORY)),
     )
-    facts.repoint_teams(load, load.last_written(REPLACED_TEAM_KEYS))
+    facts.repoint_teams(load, replaced)
 
 
-def _stored_versions(load: Load) -> DataFrame:
+def _stored_versions(load: Load, near: DataFrame | None = None) -> DataFrame:
     if load.exists(DIM_TEAM) and not load.exists(DIM_TEAM_HISTORY):
         raise ValueError("the team dimension keeps no history yet; start it first")
-    return load.read(DIM_TEAM_HISTORY).selectExpr(*DIM_TEAM_HISTORY.columns)
+    return load.read(DIM_TEAM_HISTORY, near).selectExpr(*DIM_TEAM_HISTORY.columns)
 
 
 def _add_versions(load: Load, added: DataFrame) -> bool:
-    """Close, insert and overwrite in one write that covers only the teams that change."""
+    """Close, insert and overwrite in one change that covers only the teams with new versions."""
     with cached(added) as added:
-        count, last_key = in_parallel(
-            load.spark, added.count, lambda: load.last_key(DIM_TEAM_HISTORY)
-        )
-        if count:
-            revised = scd.add_versions(_stored_versions(load), added, TEAM_HISTORY, last_key)
+        if changed := added.count() > 0:
+            stored, last_key = _stored_versions(load, added), load.last_key(DIM_TEAM_HISTORY)
+            revised = scd.add_versions(stored, added, TEAM_HISTORY, last_key)
             load.upsert(DIM_TEAM_HISTORY, revised, TEAM)
-    return count > 0
+    return changed

@@ -53,8 +53,9 @@ def team_history_update(
     data = Delivered(spark, folder)
     with Warehouse.in_shared_folder(spark).load() as load:
         load.adopt(DIM_TEAM_HISTORY, data.path(TEAM_VERSIONS))
+        last_stored = load.last_key(DIM_TEAM_HISTORY)
         jobs.update(load, data.standings, load_date)
-    versions = _with_old_key(load.read(DIM_TEAM_HISTORY), data.team_versions)
+    versions = _with_old_key(load.read(DIM_TEAM_HISTORY), last_stored)
     return versions.selectExpr("team_key", "old_key", *TEAM, *FIGURES, *_HISTORY)
 
 
@@ -97,8 +98,9 @@ def history_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     data = Delivered(spark, folder)
     with Warehouse.in_shared_folder(spark).load() as load:
         load.adopt(DIM_TEAM_HISTORY, data.path(TEAM_VERSIONS))
+        last_stored = load.last_key(DIM_TEAM_HISTORY)
         jobs.catch_up(load, data.standing_snapshots)
-    versions = _with_old_key(load.read(DIM_TEAM_HISTORY), data.team_versions)
+    versions = _with_old_key(load.read(DIM_TEAM_HISTORY), last_stored)
     return versions.selectExpr("team_key", "old_key", *TEAM, "pts", "pos", *_HISTORY)
 
 
@@ -190,8 +192,7 @@ def results_by_table_gap(spark: SparkSession, folder: str) -> DataFrame:
     return views.results_by_table_gap(matches, data.team_versions)
 
 
-def _with_old_key(versions: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_old_key(versions: DataFrame, last_stored: int) -> DataFrame:
     """Add ``old_key``, null for added versions. Those are the ones above all stored keys."""
-    last_stored = stored.agg(F.max("team_key")).scalar()
     key = F.col("team_key")
     return versions.withColumn("old_key", F.when(key <= last_stored, key))

@@ -10,7 +10,7 @@ from matchmart.functions.numbers import clean_int
 from matchmart.functions.scores import is_score, match_points, split_score
 from matchmart.operators.checks import union_all
 from matchmart.operators.groups import greatest_per_key, hot_groups
-from matchmart.operators.lookups import lookup_in_list, only_in
+from matchmart.operators.lookups import lookup, lookup_in_list, only_in
 from matchmart.tables import FIGURES, PLAYER_NUMBERS, TEAM
 
 COMPETITION = ("competition_id",)
@@ -30,6 +30,18 @@ def competition_seasons(competitions: DataFrame, seasons: DataFrame) -> DataFram
     return lookup_in_list(competitions, seasons, "season_name", "start_date")
 
 
+def with_assumed_seasons(
+    competitions: DataFrame, seasons: DataFrame, drops: DataFrame
+) -> DataFrame:
+    """Give each competition without a season the latest one that had started by its first drop."""
+    firsts = drops.groupBy(*COMPETITION).agg(F.min("drop_date").alias("first_drop"))
+    calendar = seasons.agg(F.collect_list(F.struct("start_date", "season_name"))).scalar()
+    dated = lookup(competitions, firsts, COMPETITION, "left").withColumn("calendar", calendar)
+    season = """IF(array_contains(calendar.season_name, season_name), season_name, coalesce(
+        array_max(filter(calendar, s -> s.start_date <= first_drop)).season_name, season_name))"""
+    return dated.withColumn("season_name", F.expr(season)).select(*competitions.columns)
+
+
 def known_teams(standings: DataFrame) -> DataFrame:
     """The distinct named teams of the standings."""
     return standings.where("team IS NOT NULL").select(*TEAM).distinct()

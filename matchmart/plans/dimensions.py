@@ -1,7 +1,6 @@
 """The five dimensions: who their members are, and the ways of storing them."""
 
-from datetime import date
-from functools import partial
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -10,19 +9,23 @@ from pyspark.sql import functions as F
 from matchmart import league
 from matchmart.functions.dates import date_key
 from matchmart.league import COMPETITION
+from matchmart.operators.checks import union_all
 from matchmart.operators.keys import dense_keys, number_rows, unique_keys
 from matchmart.operators.lookups import lookup, not_in
 from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
-from matchmart.sources.scratch import materialize
-from matchmart.sources.warehouse import Keys, Load, Snapshot
-from matchmart.tables import COMPETITIONS, DIM_DATE, DIM_LEAGUE, DIM_PLAYER, PLAYER
+from matchmart.sources.scratch import cached, materialize
+from matchmart.sources.warehouse import Load, Snapshot
+from matchmart.tables import COMPETITIONS, DIM_DATE, DIM_LEAGUE, DIM_PLAYER, DIM_POSITION, PLAYER
 
 DIM_PLAYER_BY_SEASON = DIM_PLAYER.with_fields(
     Field("first_season_start", "date"),
     Field("last_season_start", "date"),
     Field("season_count", "bigint"),
 )
+# In the star, a player or position knows how many source rows use it, and goes with the last one.
+COUNTED_PLAYERS = DIM_PLAYER.with_fields(Field("uses", "bigint"))
+COUNTED_POSITIONS = DIM_POSITION.with_fields(Field("uses", "bigint"))
 
 
 def season_members(seasons: DataFrame) -> DataFrame:
@@ -65,14 +68,59 @@ def rebuild(load: Load, table: Table, members: DataFrame, *, dense: bool = False
 
 def extend(load: Load, table: Table, members: DataFrame) -> None:
     """Append the members that the dimension lacks. Stored rows and keys stay as they are."""
-    load.append(table, _newcomers(load, table, members))
+    load.append(table, _newcomers(load, table, members, load.read(table)))
 
 
-def refresh(load: Load, table: Table, members: DataFrame, replacing: Keys) -> None:
+def refresh(load: Load, table: Table, members: DataFrame, within: DataFrame) -> None:
     """Put these members in place of a part of the dimension. Known members keep their keys."""
-    stored = load.read(table).select(table.surrogate_key, *table.natural_key)
-    known = lookup(members, stored, table.natural_key, match_nulls=True)
-    load.upsert(table, known.unionByName(_newcomers(load, table, members)), replacing)
+    load.replace(table, _known_or_new(load, table, members, load.matching(table, within)), within)
+
+
+def follow_lists(load: Load, competitions: DataFrame, seasons: DataFrame) -> None:
+    """Add new seasons and leagues and correct changed ones. Leagues keep their keys."""
+
+    def follow_seasons() -> None:
+        listed, others = season_members(seasons), load.read(DIM_DATE)
+        for identity in ("date_key", "season_name"):
+            others = not_in(others, listed.select(identity), [identity])
+        load.replace(DIM_DATE, listed.unionByName(others))
+
+    def follow_leagues() -> None:
+        stored = load.read(DIM_LEAGUE)
+        changed = not_in(competitions, stored, COMPETITIONS.columns, match_nulls=True)
+        load.upsert(DIM_LEAGUE, _known_or_new(load, DIM_LEAGUE, changed, stored), COMPETITION)
+
+    in_parallel(load.spark, follow_seasons, follow_leagues)
+
+
+def rebuild_players(load: Load, player_stats: DataFrame) -> None:
+    """Replace the player and position dimensions by what these rows use."""
+
+    def rebuild_one(table: Table) -> None:
+        uses = _mentions(table, player_stats).groupBy(*table.natural_key).count()
+        rebuild(load, table, uses.withColumnRenamed("count", "uses"))
+
+    _for_players_and_positions(load, rebuild_one)
+
+
+def recount_players(load: Load, added: DataFrame, removed: DataFrame) -> None:
+    """Admit the members that ``added`` rows use, and retire those that only ``removed`` rows did.
+
+    Only members whose count changes are read and written, so an unchanged squad costs nothing.
+    """
+
+    def recount(table: Table) -> None:
+        member = table.natural_key
+        signed = ((added, 1), (removed, -1))
+        moves = union_all(_mentions(table, rows).withColumn("move", F.lit(n)) for rows, n in signed)
+        net = moves.groupBy(*member).agg(F.sum("move").alias("move")).where("move <> 0")
+        with cached(net) as changes:
+            stored = load.matching(table, changes.select(*member))
+            counted = lookup(changes, stored, member, "left", match_nulls=True)
+            used = counted.selectExpr(*member, "coalesce(uses, 0) + move AS uses").where("uses > 0")
+            load.replace(table, _known_or_new(load, table, used, stored), changes.select(*member))
+
+    _for_players_and_positions(load, recount)
 
 
 def seed_seasons_and_leagues(
@@ -104,17 +152,14 @@ def load_player_seasons(
     starts = league.competition_seasons(competitions, seasons).select(*COMPETITION, "start_date")
     seen = lookup(named_players(player_stats), starts, COMPETITION).select(*PLAYER, "start_date")
     changed = materialize(_lengthened_careers(load.read(table), seen.distinct()), ["debut"])
-    if load.is_loaded(table):
-        load.upsert(table, changed.where("debut IS NULL"), ["player_key"])
-    debuts = changed.where("debut IS NOT NULL")
-
-    def append_season(start: date, after: int) -> None:
-        load.append(table, number_rows(debuts.where(F.col("debut") == start), "player_key", after))
-
     # One count per season tells where its keys begin, so the seasons need not wait for each other.
-    sizes = dict(sorted(debuts.groupBy("debut").count().collect()))
+    sizes = dict(sorted(changed.where("debut IS NOT NULL").groupBy("debut").count().collect()))
     last_keys = accumulate(sizes.values(), initial=load.last_key(table))
-    in_parallel(load.spark, *(partial(append_season, *season) for season in zip(sizes, last_keys)))
+    debuts = (
+        number_rows(changed.where(F.col("debut") == start), "player_key", after)
+        for start, after in zip(sizes, last_keys)
+    )
+    load.upsert(table, union_all([changed.where("debut IS NULL"), *debuts]), PLAYER)
 
 
 def _lengthened_careers(stored: DataFrame, seen: DataFrame) -> DataFrame:
@@ -132,10 +177,26 @@ def _lengthened_careers(stored: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def _newcomers(load: Load, table: Table, members: DataFrame) -> DataFrame:
-    stored = load.read(table).select(*table.natural_key)
+def _for_players_and_positions(load: Load, step: Callable[[Table], None]) -> None:
+    in_parallel(load.spark, lambda: step(COUNTED_PLAYERS), lambda: step(COUNTED_POSITIONS))
+
+
+def _mentions(table: Table, player_stats: DataFrame) -> DataFrame:
+    """The member of the player or position dimension that each row names, if it names one."""
+    named = player_stats.select(*table.natural_key).dropna(subset=table.natural_key[0])
+    return league.clean_players(named)
+
+
+def _known_or_new(load: Load, table: Table, members: DataFrame, stored: DataFrame) -> DataFrame:
+    """The members with their keys among the ``stored`` ones, or else with new keys."""
+    keys = stored.select(table.surrogate_key, *table.natural_key)
+    known = lookup(members, keys, table.natural_key, match_nulls=True)
+    return known.unionByName(_newcomers(load, table, members, keys))
+
+
+def _newcomers(load: Load, table: Table, members: DataFrame, stored: DataFrame) -> DataFrame:
     unknown = not_in(members, stored, table.natural_key, match_nulls=True)
-    return _keyed(table, unknown, load.last_key(table) if table.surrogate_key else 0)
+    return _keyed(table, unknown, load.last_key(table))
 
 
 def _keyed(table: Table, members: DataFrame, after: int, dense: bool = False) -> DataFrame:

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.scores import is_score, split_score
-from matchmart.league import COMPETITION, side_is_team
+from matchmart.league import COMPETITION, VENUES, side_is_team
 from matchmart.operators.lookups import lookup, lookup_in_list
 from matchmart.schema import Table
 from matchmart.session import in_parallel
-from matchmart.sources.scratch import materialize
-from matchmart.sources.warehouse import Keys, Load, Snapshot
+from matchmart.sources.warehouse import Load, Snapshot, Written
 from matchmart.tables import (
     DIM_DATE,
     DIM_LEAGUE,
@@ -24,9 +23,13 @@ from matchmart.tables import (
     FACT_PLAYER_SEASON,
     FACT_TEAM_MATCHES,
     FACTS,
+    MATCH_RESULTS,
     PLAYER,
     REJECTED_MATCHES,
     REJECTED_PLAYERS,
+    REJECTED_TEAM_MATCHES,
+    SOURCE_MATCHES,
+    SOURCE_PLAYERS,
     TEAM,
 )
 
@@ -34,9 +37,9 @@ LOADED = "loaded"
 NO_SEASON = "no_season"
 
 
-def team_keys(star: Snapshot) -> DataFrame:
+def team_keys(star: Snapshot, competitions: DataFrame | None = None) -> DataFrame:
     """The key that new facts use for each team. With history, that of its current version."""
-    teams = star.read(DIM_TEAM)
+    teams = star.matching(DIM_TEAM, competitions)
     if star.exists(DIM_TEAM_HISTORY):
         return teams.where("is_current").groupBy(*TEAM).agg(F.max("team_key").alias("team_key"))
     return teams.select(*TEAM, "team_key")
@@ -48,20 +51,14 @@ def league_keys(star: Snapshot) -> DataFrame:
     return dated.select(*COMPETITION, "league_key", "date_key")
 
 
-def team_and_league_keys(star: Snapshot) -> DataFrame:
-    """Each team's key with its competition's league and date key, null without a season.
-
-    A fact row that finds its team here needs no join by competition, which is the most skewed key.
-    """
-    return materialize(lookup(team_keys(star), league_keys(star), COMPETITION, "left"))
-
-
-def resolve_matches(match_results: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add the team key in both roles, other keys of ``teams``, the goals and the ``outcome``."""
-    hosted = lookup(match_results, teams, side_is_team("home"), "left")
+def resolve_matches(
+    match_results: DataFrame, teams: DataFrame, leagues: DataFrame | None = None
+) -> DataFrame:
+    """Add both team keys, the keys of any ``leagues``, the goals and the ``outcome``."""
+    hosted = lookup(_with_league(match_results, leagues), teams, side_is_team("home"), "left")
     keyed = lookup(hosted, teams, side_is_team("away"), "left", prefix="away_")
     outcome = (
-        _missing_keys(teams, "team_key IS NULL OR away_team_key IS NULL")
+        _missing_keys(leagues, "team_key IS NULL OR away_team_key IS NULL")
         .when(~is_score(F.col("score")), "bad_score")
         .otherwise(LOADED)
     )
@@ -69,61 +66,97 @@ def resolve_matches(match_results: DataFrame, teams: DataFrame) -> DataFrame:
     return resolved.withColumnRenamed("team_key", "home_team_key")
 
 
-def resolve_players(players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add the keys of ``teams`` and the ``outcome``."""
+def resolve_players(players: DataFrame, teams: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Add the keys of ``teams`` and ``leagues``, and the ``outcome``."""
     outcome = (
-        _missing_keys(teams, "team_key IS NULL")
+        _missing_keys(leagues, "team_key IS NULL")
         .when(F.expr("player IS NULL OR position_name IS NULL"), "missing_value")
         .otherwise(LOADED)
     )
-    return lookup(players, teams, TEAM, "left").withColumn("outcome", outcome)
+    keyed = lookup(_with_league(players, leagues), teams, TEAM, "left")
+    return keyed.withColumn("outcome", outcome)
+
+
+def split_by_outcome(
+    load: Load, resolved: DataFrame, fact: Table, rejects: Table
+) -> tuple[Written, Written]:
+    return load.write_split(resolved, F.col("outcome") == LOADED, fact, rejects)
 
 
 def store_fact(
-    load: Load, resolved: DataFrame, fact: Table, rejects: Table, replacing: Keys | None = None
+    load: Load, resolved: DataFrame, fact: Table, rejects: Table, within: DataFrame | None = None
 ) -> None:
-    """Replace a fact and its rejects, or just their rows for the keys in ``replacing``."""
-    parts = load.write_split(resolved, F.col("outcome") == LOADED, fact, rejects)
-    for table, part in zip((fact, rejects), parts, strict=True):
-        if replacing:
-            load.upsert(table, part, replacing)
-        else:
-            load.replace(table, part)
+    """Replace a fact and its rejects, or just their rows for the competitions ``within``."""
+    loaded, lost = split_by_outcome(load, resolved, fact, rejects)
+    in_parallel(
+        load.spark,
+        lambda: load.replace(fact, loaded, within),
+        lambda: load.replace(rejects, lost, _competitions_of(within)),
+    )
 
 
-def load_both(
-    load: Load, match_results: DataFrame, players: DataFrame, replacing: Keys | None = None
-) -> None:
-    """Load the two facts side by side against the dimensions that the load holds."""
-    teams = team_and_league_keys(load)
+def load_both(load: Load, within: DataFrame | None = None) -> None:
+    """Load the two facts side by side from the stored sources and dimensions.
+
+    ``within`` restricts this to some competitions, each with the ``date_key`` under which its facts
+    are stored. The partitions of other seasons and buckets are then neither read nor written.
+    """
+    competitions = _competitions_of(within)
+    teams, players, matches = in_parallel(
+        load.spark,
+        lambda: team_keys(load, competitions),
+        lambda: load.matching(SOURCE_PLAYERS, competitions),
+        lambda: load.matching(SOURCE_MATCHES, competitions),
+    )
     in_parallel(
         load.spark,
-        lambda: load_player_fact(load, players, teams, replacing),
-        lambda: load_match_fact(load, match_results, teams, replacing),
+        lambda: load_player_fact(load, players, teams, within),
+        lambda: load_match_fact(load, matches, teams, within),
     )
 
 
 def load_match_fact(
-    load: Load, match_results: DataFrame, teams: DataFrame, replacing: Keys | None = None
+    load: Load, match_results: DataFrame, teams: DataFrame, within: DataFrame | None = None
 ) -> None:
-    """Load the match fact, given ``team_and_league_keys``."""
-    resolved = resolve_matches(match_results, teams)
-    store_fact(load, resolved, FACT_MATCH_RESULTS, REJECTED_MATCHES, replacing)
+    """Load the match fact, given ``team_keys``."""
+    resolved = resolve_matches(match_results, teams, league_keys(load))
+    store_fact(load, resolved, FACT_MATCH_RESULTS, REJECTED_MATCHES, within)
 
 
 def load_player_fact(
-    load: Load, players: DataFrame, teams: DataFrame, replacing: Keys | None = None
+    load: Load, players: DataFrame, teams: DataFrame, within: DataFrame | None = None
 ) -> None:
-    """Load the player fact from typed rows, given ``team_and_league_keys``.
+    """Load the player fact from typed rows, given ``team_keys``.
 
     Players are found by name, jersey and position. Name and jersey alone can match several
     members, which would multiply the rows and their goals.
     """
-    resolved = resolve_players(players, teams)
-    members = load.read(DIM_PLAYER).select("player_key", *PLAYER)
+    resolved = resolve_players(players, teams, league_keys(load))
+    named = None if within is None else players
+    members = load.read(DIM_PLAYER, near=named).select("player_key", *PLAYER)
     positions = load.read(DIM_POSITION).select("position_key", "position_name")
     keyed = lookup(lookup(resolved, members, PLAYER, "left"), positions, ["position_name"], "left")
-    store_fact(load, keyed, FACT_PLAYER_SEASON, REJECTED_PLAYERS, replacing)
+    store_fact(load, keyed, FACT_PLAYER_SEASON, REJECTED_PLAYERS, within)
+
+
+def follow_teams(
+    load: Load, former_teams: DataFrame, competitions: DataFrame | None = None
+) -> None:
+    """Move the streamed match facts from the keys of ``former_teams`` to the present ones, by name.
+
+    They have no stored source to be loaded from again. Those whose team is gone are rejected.
+    """
+    if not load.is_loaded(FACT_TEAM_MATCHES):
+        return
+    rows, names = load.matching(FACT_TEAM_MATCHES, competitions), former_teams["team_key", "team"]
+    for venue in VENUES:
+        rows = lookup(rows, names, {f"{venue}_team_key": "team_key"}, "left", prefix=f"{venue}_")
+    score = F.concat_ws(":", "home_goals", "away_goals")
+    reports = MATCH_RESULTS.conform(rows.withColumn("score", score))
+    resolved = resolve_matches(reports, team_keys(load, competitions))
+    loaded, lost = split_by_outcome(load, resolved, FACT_TEAM_MATCHES, REJECTED_TEAM_MATCHES)
+    load.replace(FACT_TEAM_MATCHES, loaded, competitions)
+    load.append(REJECTED_TEAM_MATCHES, lost)
 
 
 def repoint_teams(load: Load, replaced: DataFrame) -> None:
@@ -135,10 +168,18 @@ def repoint_teams(load: Load, replaced: DataFrame) -> None:
             rows = lookup(rows, replaced, {name: "removed_key"}, "left", prefix=f"{name}_")
         affected = rows.dropna(how="all", subset=[f"{name}_kept_key" for name in pointers])
         moved = affected.withColumns({n: F.coalesce(f"{n}_kept_key", n) for n in pointers})
-        load.upsert(fact, moved, [fact.surrogate_key])
+        load.upsert(fact, moved, [*COMPETITION, fact.surrogate_key])
+
+
+def _competitions_of(within: DataFrame | None) -> DataFrame | None:
+    return None if within is None else within.select(*COMPETITION)
+
+
+def _with_league(rows: DataFrame, leagues: DataFrame | None) -> DataFrame:
+    return rows if leagues is None else lookup(rows, leagues, COMPETITION, "left")
 
 
-def _missing_keys(teams: DataFrame, team_not_found: str) -> Column:
-    """The outcomes for rows that lack a key. Only teams that bring a date key can lack a season."""
-    no_season = F.isnull("date_key") if "date_key" in teams.columns else F.lit(False)
-    return F.when(F.expr(team_not_found), "unknown_team").when(no_season, NO_SEASON)
+def _missing_keys(leagues: DataFrame | None, team_not_found: str) -> Column:
+    """A missing season costs a competition all its rows, so it outranks every other outcome."""
+    no_season = F.lit(False) if leagues is None else F.isnull("date_key")
+    return F.when(no_season, NO_SEASON).when(F.expr(team_not_found), "unknown_team")

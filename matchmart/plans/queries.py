@@ -8,8 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart import league, tables
-from matchmart.operators.lookups import lookup, lookup_in_list
-from matchmart.plans import daily, dimensions, drops, facts, runlog, source_tables, staging, star
+from matchmart.league import COMPETITION
+from matchmart.operators.lookups import lookup, lookup_in_list, only_in
+from matchmart.plans import (
+    daily,
+    dimensions,
+    drops,
+    facts,
+    integrity,
+    runlog,
+    source_tables,
+    staging,
+    star,
+)
 from matchmart.session import in_parallel
 from matchmart.sources import layouts
 from matchmart.sources.delivered import Delivered
@@ -169,7 +180,7 @@ def fact_match_results(spark: SparkSession, folder: str) -> DataFrame:
             lambda: dimensions.rebuild(load, tables.DIM_TEAM, teams),
             lambda: dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons),
         )
-        facts.load_match_fact(load, data.match_results, facts.team_and_league_keys(load))
+        facts.load_match_fact(load, data.match_results, facts.team_keys(load))
     keys = ("date_key", "league_key", "home_team_key", "away_team_key")
     return star.matches(load).select("match_id", "competition_id", *keys, *_MATCH)
 
@@ -188,7 +199,7 @@ def fact_player_season(spark: SparkSession, folder: str) -> DataFrame:
             lambda: dimensions.seed_seasons_and_leagues(load, data.competitions, data.seasons),
         )
         typed = source_tables.typed_players(stats)
-        facts.load_player_fact(load, typed, facts.team_and_league_keys(load))
+        facts.load_player_fact(load, typed, facts.team_keys(load))
     names = load.read(tables.DIM_TEAM).select("team_key", "team")
     return lookup(star.players(load), names, ["team_key"]).select(
         "competition_id", *tables.DIMENSIONS, "team", *PLAYER, "goals", "appearances"
@@ -209,10 +220,40 @@ def warehouse_reload(spark: SparkSession, folder: str) -> DataFrame:
     with warehouse.load() as load:
         star.first_load(load, *data.sources, data.competitions, data.seasons)
     with warehouse.load() as load:
-        star.reload(load, *data.sources)
+        star.reload(load)
     return star.facts_per_team(warehouse.snapshot())
 
 
+def warehouse_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse, apply the drops, rebuild it from its own sources, and show its teams."""
+    data, warehouse = Delivered(spark, folder), Warehouse.in_shared_folder(spark)
+    with warehouse.load() as load:
+        star.first_load(load, *data.sources, data.competitions, data.seasons)
+    daily.load_lines(warehouse, data.csv_lines, data.competitions, data.seasons)
+    with warehouse.load() as load:
+        star.reload(load)
+    teams = only_in(star.facts_per_team(load), facts.league_keys(load), COMPETITION)
+    applied = runlog.published_drops(load.read(tables.RUN_LOG))
+    measures = teams.drop(*TEAM, "pos", "pts").columns
+    return lookup(teams, applied, COMPETITION, "left").select(*TEAM, "drop_date", *measures)
+
+
+def star_load_ignoring_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star regardless of case and trailing spaces, and show the facts of each member."""
+    data = Delivered(spark, folder)
+    with Warehouse.in_shared_folder(spark).load() as load:
+        star.first_load(load, *data.sources, data.competitions, data.seasons, ignore_case=True)
+    return star.facts_per_member(load)
+
+
+def check_star_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star, and show its seven primary and nine foreign keys as they were written."""
+    data = Delivered(spark, folder)
+    with Warehouse.in_shared_folder(spark).load() as load:
+        star.first_load(load, *data.sources, data.competitions, data.seasons)
+    return integrity.check_keys(load)
+
+
 def run_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the notice for every logged run to the outbox, and show the outbox."""
     with Warehouse.in_shared_folder(spark).load() as load:

@@ -11,6 +11,7 @@ from matchmart.operators.groups import greatest_per_key
 from matchmart.operators.keys import number_rows, unique_keys
 from matchmart.operators.lookups import not_in, only_in
 from matchmart.operators.updates import update_from, update_where
+from matchmart.plans import dimensions
 from matchmart.plans.staging import quarantine
 from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
@@ -42,6 +43,18 @@ def stored_sources(stored: Snapshot) -> list[DataFrame]:
     return [table.conform(stored.read(table)) for table in sources]
 
 
+def store_sources(
+    load: Load, standings: DataFrame, match_results: DataFrame, player_stats: DataFrame
+) -> None:
+    """Replace the three typed tables by all of these rows, sound or not."""
+    in_parallel(
+        load.spark,
+        lambda: load.replace(SOURCE_PLAYERS, typed_players(player_stats)),
+        lambda: load.replace(SOURCE_MATCHES, match_results),
+        lambda: load.replace(SOURCE_STANDINGS, standings),
+    )
+
+
 def typed_players(player_stats: DataFrame, after: int = 0) -> DataFrame:
     """Cleaned player rows with a ``player_id`` above ``after``. Rows that have ids keep them."""
     if "player_id" not in player_stats.columns:
@@ -75,16 +88,12 @@ def set_up_sources(
     """Store the competitions that pass ``check_sources``, hold back the rest, return the report."""
     report = materialize(check_sources(standings, match_results, player_stats))
     passed = report.where("passed").select(*COMPETITION)
-
-    def store(table: Table, rows: DataFrame) -> None:
-        load.replace(table, only_in(rows, passed, COMPETITION))
-
-    in_parallel(
-        load.spark,
-        lambda: store(SOURCE_STANDINGS, standings),
-        lambda: store(SOURCE_MATCHES, match_results),
-        lambda: store(SOURCE_PLAYERS, typed_players(player_stats)),
-    )
+    sources = (standings, match_results, player_stats)
+    store_sources(load, *(only_in(rows, passed, COMPETITION) for rows in sources))
+    if load.is_loaded(tables.DIM_PLAYER):
+        # The facts stay as they are until the next reload, so no member may be retired yet.
+        players = load.read(SOURCE_PLAYERS)
+        dimensions.recount_players(load, players, removed=players.limit(0))
     return report
 
 
@@ -94,12 +103,11 @@ def refresh_standings(load: Load, lines: DataFrame) -> None:
         files = parsed.groupBy(*DROP).agg(F.count("reason").alias("rejects"))
         usable = files.where(F.col("rejects") <= layouts.MAX_REJECTS)
         latest = usable.groupBy(*COMPETITION).agg(F.max("drop_date").alias("drop_date"))
-        load.replace(REFRESHED_STANDINGS, latest)
-        fresh = only_in(parsed.where("accepted"), load.read(REFRESHED_STANDINGS), DROP)
-        refreshed = load.keys_in(REFRESHED_STANDINGS, COMPETITION)
+        refreshed = load.replace(REFRESHED_STANDINGS, latest)
+        fresh = only_in(parsed.where("accepted"), refreshed, DROP)
         in_parallel(
             load.spark,
-            lambda: load.upsert(SOURCE_STANDINGS, fresh, refreshed),
+            lambda: load.replace(SOURCE_STANDINGS, fresh, within=refreshed.select(*COMPETITION)),
             lambda: quarantine(load, layouts.rejected_lines(parsed, layouts.STANDINGS_FILE)),
         )
 
@@ -107,15 +115,13 @@ def refresh_standings(load: Load, lines: DataFrame) -> None:
 def merge_match_files(load: Load, lines: DataFrame) -> int:
     """Correct stored scores and add new fixtures from each fixture's last complete line.
 
-    Only the rows that change are written, marked with their file's ``drop_date``. Returns the
-    highest id from before the merge; every added fixture has a higher one.
+    The rows that change are marked with their file's ``drop_date``. Returns the highest
+    id from before the merge; every added fixture has a higher one.
     """
     parsed = layouts.parse_lines(lines, layouts.MATCHES_FILE)
     with cached(parsed.select(*FIXTURE, "score", "drop_date", "line_no")) as reported:
         last_lines = greatest_per_key(reported.dropna(), FIXTURE, ["drop_date", "line_no"])
-        fixtures, last_id = in_parallel(
-            load.spark, lambda: materialize(last_lines), lambda: load.last_key(SOURCE_MATCHES)
-        )
+        fixtures, last_id = materialize(last_lines), load.last_key(SOURCE_MATCHES)
     # The stored results far outnumber the reported ones, so they take part in this one join only.
     changed_on = F.expr("IF(score <=> source_score, NULL, source_drop_date)")
     correction = {"score": F.col("source_score"), "drop_date": changed_on}
@@ -125,7 +131,7 @@ def merge_match_files(load: Load, lines: DataFrame) -> int:
     corrected = known.where("drop_date IS NOT NULL")
     unknown = not_in(fixtures, known.select(*FIXTURE).distinct(), FIXTURE)
     added = unique_keys(unknown, "match_id", FIXTURE, last_id)
-    load.upsert(SOURCE_MATCHES, union_all([corrected, added]), ["match_id"])
+    load.upsert(SOURCE_MATCHES, union_all([corrected, added]), [*COMPETITION, "match_id"])
     return last_id
 
 

@@ -1,4 +1,4 @@
-"""Building the whole star schema from the source tables, checking it, and reading it back."""
+"""Building the whole star schema from the source tables, and reading it back."""
 
 from collections.abc import Callable
 from datetime import date
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from matchmart import league
 from matchmart.history import jobs as history
-from matchmart.operators.checks import labelled, require_no_violations, union_all
+from matchmart.operators.checks import labelled, union_all
 from matchmart.operators.lookups import lookup
-from matchmart.plans import dimensions, facts
-from matchmart.plans.source_tables import typed_players
+from matchmart.plans import dimensions, facts, integrity, source_tables, spelling
+from matchmart.schema import Table
 from matchmart.session import in_parallel
 from matchmart.sources.warehouse import Load, Snapshot
 from matchmart.tables import (
@@ -21,10 +21,8 @@ from matchmart.tables import (
     DIM_POSITION,
     DIM_TEAM,
     DIM_TEAM_HISTORY,
-    DIMENSIONS,
     FACT_MATCH_RESULTS,
     FACT_PLAYER_SEASON,
-    FACTS,
     PLAYER,
     STAR,
     TEAM,
@@ -38,68 +36,55 @@ def first_load(
     player_stats: DataFrame,
     competitions: DataFrame,
     seasons: DataFrame,
+    *,
+    ignore_case: bool = False,
 ) -> None:
-    """Create the seven tables, fill the dimensions and then the facts, and check every key."""
+    """Store the typed sources, create and fill the seven tables, and check every key.
+
+    With ``ignore_case``, names that differ only in case or trailing spaces are one member, and the
+    sources are stored with its spelling.
+    """
     for table in STAR:
         load.create(table)
+    sources = (standings, match_results, player_stats)
+    if ignore_case:
+        sources = spelling.unify_names(*sources)
     _fill(
         load,
-        match_results,
-        player_stats,
-        lambda: dimensions.rebuild(load, DIM_TEAM, league.latest_standings(standings)),
+        lambda: dimensions.rebuild_players(load, sources[2]),
+        lambda: source_tables.store_sources(load, *sources),
+        lambda: _rebuild_teams(load, sources[0]),
         lambda: dimensions.seed_seasons_and_leagues(load, competitions, seasons),
     )
 
 
 def reload(
     load: Load,
-    standings: DataFrame,
-    match_results: DataFrame,
-    player_stats: DataFrame,
-    *,
+    *sources: DataFrame,
     load_date: date | None = None,
     keep_history: bool = True,
+    ignore_case: bool = False,
 ) -> None:
     """Rebuild the team, player and position dimensions and both facts. Seasons and leagues stay.
 
+    ``sources`` are new standings, results and players to store; by default the stored ones serve.
     A team dimension with history takes the standings as changes on ``load_date``, today by
     default. Without ``keep_history`` it is rebuilt as a plain dimension instead.
     """
     if not (load.is_loaded(DIM_DATE) and load.is_loaded(DIM_LEAGUE)):
         raise ValueError("the warehouse has had no first load, so there is nothing to reload")
+    if ignore_case:
+        sources = spelling.unify_names(*(sources or source_tables.stored_sources(load)))
+    standings, _, players = sources or source_tables.stored_sources(load)
 
     def teams() -> None:
         if keep_history and load.exists(DIM_TEAM_HISTORY):
             history.update(load, standings, load_date or date.today(), history.REBUILD_RULES)
         else:
-            dimensions.rebuild(load, DIM_TEAM, league.latest_standings(standings))
-
-    _fill(load, match_results, player_stats, teams)
-
+            _rebuild_teams(load, standings)
 
-def check_keys(star: Snapshot) -> DataFrame:
-    """Per dimension, the keys that it holds twice or that a fact uses and it lacks.
-
-    All nine foreign keys and five primary keys share one shuffle of distinct key values.
-    """
-    names = list(DIMENSIONS)
-    held = [
-        star.read(table).selectExpr(f"{number} AS dimension", f"bigint({key}) AS key", "1 AS held")
-        for number, (key, table) in enumerate(DIMENSIONS.items())
-    ]
-    used = []
-    for fact in FACTS:
-        pointers = [
-            f"{number}, bigint({column})"
-            for column in fact.columns
-            for number, key in enumerate(names)
-            if column.endswith(key)
-        ]
-        stacked = f"stack({len(pointers)}, {', '.join(pointers)}) AS (dimension, key)"
-        used.append(star.read(fact).selectExpr(stacked, "0 AS held"))
-    keys = union_all(held + used).groupBy("dimension", "key").agg(F.sum("held").alias("held"))
-    report = keys.groupBy("dimension").agg(F.expr("count_if(held <> 1) AS violations"))
-    return report.select(F.lit(names)[F.col("dimension")].alias("key_name"), "violations")
+    storing = [lambda: source_tables.store_sources(load, *sources)] if sources else []
+    _fill(load, lambda: dimensions.rebuild_players(load, players), teams, *storing)
 
 
 def matches(star: Snapshot) -> DataFrame:
@@ -148,17 +133,32 @@ def facts_per_team(star: Snapshot) -> DataFrame:
     )
 
 
-def _fill(
-    load: Load,
-    match_results: DataFrame,
-    player_stats: DataFrame,
-    *other_dimensions: Callable[[], None],
-) -> None:
-    in_parallel(
-        load.spark,
-        lambda: dimensions.rebuild(load, DIM_PLAYER, dimensions.player_members(player_stats)),
-        lambda: dimensions.rebuild(load, DIM_POSITION, dimensions.position_members(player_stats)),
-        *other_dimensions,
+def facts_per_member(star: Snapshot) -> DataFrame:
+    """Each team, player and position by ``name``, with the number of facts that point at it."""
+
+    def with_rows(dimension: Table) -> DataFrame:
+        key = [dimension.surrogate_key]
+        counts = star.read(FACT_PLAYER_SEASON).groupBy(*key).agg(F.count("*").alias("player_rows"))
+        return lookup(star.read(dimension), counts, key, "left")
+
+    members = {
+        "team": facts_per_team(star).withColumnRenamed("team", "name"),
+        "player": with_rows(DIM_PLAYER).withColumnRenamed("player", "name"),
+        "position": with_rows(DIM_POSITION).withColumnRenamed("position_name", "name"),
+    }
+    counts = (f"coalesce({n}, 0) AS {n}" for n in ("home_matches", "away_matches", "player_rows"))
+    return labelled("dimension", members).selectExpr(
+        "dimension", "competition_id", "name", "jersey_no", "position_name", *counts
     )
-    facts.load_both(load, match_results, typed_players(player_stats))
-    require_no_violations(check_keys(load))
+
+
+def _rebuild_teams(load: Load, standings: DataFrame) -> None:
+    former = load.read(DIM_TEAM)
+    dimensions.rebuild(load, DIM_TEAM, league.latest_standings(standings))
+    facts.follow_teams(load, former)
+
+
+def _fill(load: Load, *sources_and_dimensions: Callable[[], None]) -> None:
+    in_parallel(load.spark, *sources_and_dimensions)
+    facts.load_both(load)
+    integrity.require_sound(load)

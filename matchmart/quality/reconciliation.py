@@ -16,7 +16,6 @@ from matchmart.plans import facts
 from matchmart.reports.teams import team_records
 from matchmart.session import in_parallel
 from matchmart.sources.delivered import Delivered
-from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Load
 from matchmart.tables import FIGURES, REJECTED_MATCHES, REJECTED_PLAYERS, TEAM
 
@@ -26,26 +25,19 @@ _COMPARED = ("pld", "pts", "gf", "ga")
 def account_for_source_rows(load: Load, data: Delivered) -> DataFrame:
     """Store the source rows that would reach no fact, and count all rows by their outcome.
 
-    This is a dry run of the fact loads: it applies their rules but needs no dimension to exist. A
-    missing season costs a competition all its rows, so here it outranks every other outcome.
+    This is a dry run of the fact loads: it applies their rules but needs no dimension to exist.
     """
     seasons = league.competition_seasons(data.competitions, data.seasons).select(
         *COMPETITION, date_key(F.col("start_date")).alias("date_key")
     )
-    known = league.known_teams(data.standings).withColumn("team_key", F.lit(0))
-    teams = materialize(lookup(known, seasons, COMPETITION, "left"))
-
-    def lost(resolved: DataFrame) -> DataFrame:
-        rows = resolved.where(F.col("outcome") != facts.LOADED).drop("date_key")
-        outcome = F.when(F.isnull("date_key"), facts.NO_SEASON).otherwise(F.col("outcome"))
-        return lookup(rows, seasons, COMPETITION, "left").withColumn("outcome", outcome)
-
-    matches = facts.resolve_matches(data.match_results, teams)
-    players = facts.resolve_players(number_rows(data.player_stats, "player_id"), teams)
+    teams = league.known_teams(data.standings).withColumn("team_key", F.lit(0))
+    lost = F.col("outcome") != facts.LOADED
+    matches = facts.resolve_matches(data.match_results, teams, seasons)
+    players = facts.resolve_players(number_rows(data.player_stats, "player_id"), teams, seasons)
     in_parallel(
         load.spark,
-        lambda: load.replace(REJECTED_PLAYERS, league.clean_players(lost(players))),
-        lambda: load.replace(REJECTED_MATCHES, lost(matches)),
+        lambda: load.replace(REJECTED_PLAYERS, league.clean_players(players.where(lost))),
+        lambda: load.replace(REJECTED_MATCHES, matches.where(lost)),
     )
     return count_outcomes(
         {"match": data.match_results, "player": data.player_stats},

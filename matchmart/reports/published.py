@@ -3,12 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchmart.league import hot_competitions, hot_teams
 from matchmart.plans import star
 from matchmart.reports import matches, players, runs, teams
 from matchmart.sources.warehouse import Snapshot
-from matchmart.tables import DIM_LEAGUE, DIM_TEAM, RUN_LOG
+from matchmart.streaming.matches import match_fact_totals
+from matchmart.tables import DIM_LEAGUE, DIM_TEAM, DIM_TEAM_HISTORY, RUN_LOG
 
 Report = Callable[[Snapshot], DataFrame]
 
@@ -57,3 +59,17 @@ REPORTS: dict[str, Report] = {
     "run_outages": _of_runs(runs.outages),
     "missed_runs": _of_runs(runs.missed_runs),
 }
+
+# Looks at what is stored, keys included, to check a load by eye.
+SPOT_CHECKS: dict[str, Report] = {
+    "match_facts": _of_matches(matches.preview),
+    "player_facts": _of_players(matches.preview),
+    "streamed_matches": match_fact_totals,
+}
+
+
+def team_history(published: Snapshot, competition_id: int, team: str) -> DataFrame:
+    """One team's stored versions, oldest first. Before history is started it has a single row."""
+    chosen = (F.col("competition_id") == competition_id) & (F.col("team") == team)
+    versions = published.read(DIM_TEAM).where(chosen)
+    return versions.orderBy("valid_from" if published.exists(DIM_TEAM_HISTORY) else "team_key")

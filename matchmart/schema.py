@@ -20,18 +20,27 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declared shape. Parquet enforces no rules, so ``operators.checks`` tests them."""
+    """A table's declared shape. Parquet enforces no rules, so ``operators.checks`` tests them.
+
+    A partition of the stored table holds one value of the number or date ``partitioned_by``, and
+    one hash bucket of the column ``bucketed_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     surrogate_key: str | None = None
     natural_key: tuple[str, ...] = ()
-    partitioned_by: tuple[str, ...] = ()
+    partitioned_by: str | None = None
+    bucketed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def types(self) -> dict[str, str]:
+        return {field.name: field.type for field in self.fields}
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

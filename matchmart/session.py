@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.matchmart.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 2_000_000
+BUCKETS = "spark.matchmart.buckets"
 MAX_PARALLEL_STEPS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -43,6 +44,8 @@ def local_session(
         "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
+        # Parquet has checksums of its own, so no file needs a second one beside it.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session("matchmart", {**sizing, **(settings or {})})
@@ -53,6 +56,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets a new warehouse cuts its tables. A change rewrites whole buckets."""
+    return int(spark.conf.get(BUCKETS, str(max(1, shuffle_partitions(spark) // 2))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle in this session, which stands for the size of the cluster."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

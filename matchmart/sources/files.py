@@ -17,7 +17,8 @@ class Files:
         return self._system.exists(self._path(path))
 
     def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""

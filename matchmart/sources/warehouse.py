@@ -1,70 +1,42 @@
 """A folder of Parquet tables whose changes are published all together or not at all.
 
-Spark writes every change to a new folder under ``tables/``; nothing is overwritten. A load then
-publishes one small manifest under ``versions/`` that lists the folders of each table. Readers
-follow the newest manifest, so a load that fails or is stopped halfway stays invisible to them.
-One load at a time may write to a warehouse.
+A change is a plain Spark write of the partitions it touches, to a new folder under ``tables/``.
+A load then publishes one small manifest under ``versions/`` that lists the folders of each table.
+Readers scan what the newest manifest lists, so a load that fails or is stopped halfway stays
+invisible to them. One load at a time may write to a warehouse.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from matchmart.operators.checks import union_all
-from matchmart.operators.lookups import lookup
+from matchmart.operators.lookups import not_in, only_in
 from matchmart.schema import Table
+from matchmart.session import bucket_count
 from matchmart.sources.files import Files
 from matchmart.sources.scratch import output_folder
 
-# Readers must skip replaced rows, so after this many partial replacements a table is rewritten.
-MAX_PENDING_REPLACEMENTS = 8
+# Appending joins up a partition's folders below this size, so that they cannot pile up.
+SMALL_FOLDER_BYTES = 64 << 20
 
 _log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Keys:
-    """A written folder whose values of ``columns`` name the rows to be replaced."""
+class Written(NamedTuple):
+    """Stored rows: their column types, their folders unless never filled, and their highest key."""
 
-    path: str
-    columns: Sequence[str]
-
-
-@dataclass(frozen=True)
-class Part:
-    """A written folder of a table's rows, and the earlier rows that they stand in for."""
-
-    path: str
-    replaces: Keys | None = None
-
-
-@dataclass
-class _Stored:
     types: dict[str, str]
-    partitioned_by: list[str]
-    parts: list[Part] = field(default_factory=list)
-
-    @classmethod
-    def empty(cls, table: Table) -> _Stored:
-        return cls({f.name: f.type for f in table.fields}, list(table.partitioned_by))
-
-    @classmethod
-    def from_json(cls, entry: dict) -> _Stored:
-        parts = [Part(p["path"], p["replaces"] and Keys(**p["replaces"])) for p in entry["parts"]]
-        return cls(entry["types"], entry["partitioned_by"], parts)
-
-    def ddl(self, columns: Sequence[str] = ()) -> str:
-        return ", ".join(f"{name} {self.types[name]}" for name in columns or self.types)
+    folders: list[str] | None = None
+    last_key: int = 0
 
 
 class Warehouse:
@@ -101,19 +73,6 @@ class Warehouse:
         yield load
         load.publish()
 
-    def unused_folders(self) -> list[str]:
-        """Table folders that the newest version does not need, for a retention job to remove.
-
-        Older snapshots and unpublished loads may still use them, so ask while none is running.
-        """
-        used = {"/".join(path.split("/")[:3]) for path in self.snapshot().paths()}
-        written = (
-            f"tables/{table}/{name}"
-            for table in self.files.names(f"{self.root}/tables")
-            for name in self.files.names(f"{self.root}/tables/{table}")
-        )
-        return [self.locate(path) for path in written if path not in used]
-
     def locate(self, path: str) -> str:
         """The full form of a manifest's path. Own folders are relative, so the root can move."""
         return f"{self.root}/{path}" if path.startswith("tables/") else path
@@ -134,7 +93,9 @@ class Snapshot:
         self.spark = warehouse.spark
         self.version = version
         self.markers: dict[str, Any] = dict(manifest.get("markers", {}))
-        self._tables = {n: _Stored.from_json(e) for n, e in manifest.get("tables", {}).items()}
+        self._answers: list[tuple[DataFrame, set[str]]] = []
+        self._buckets = manifest.get("buckets") or bucket_count(self.spark)
+        self._tables = {name: Written(**one) for name, one in manifest.get("tables", {}).items()}
 
     def exists(self, table: Table) -> bool:
         """Whether the table was created, with at least the declared columns."""
@@ -143,71 +104,73 @@ class Snapshot:
 
     def is_loaded(self, table: Table) -> bool:
         """Whether the table was ever written to, as opposed to missing or only created."""
-        return bool(self._stored(table).parts)
+        return self._stored(table).folders is not None
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with its stored columns. A missing table reads as empty."""
-        return self._rows(self._stored(table))
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, with its stored columns. A missing table reads as empty.
+
+        With ``near``, only the partitions are read in which such rows would lie.
+        """
+        stored = self._stored(table)
+        return self._scan(stored, stored.folders if near is None else self._near(table, near))
+
+    def matching(self, table: Table, keys: DataFrame | None) -> DataFrame:
+        """The rows that equal one of ``keys`` in all its columns, nulls too; all rows for None."""
+        rows = self.read(table, near=keys)
+        return rows if keys is None else only_in(rows, keys, keys.columns, match_nulls=True)
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` as a temporary view under its own name."""
         for name, stored in self._tables.items():
-            self._rows(stored).createOrReplaceTempView(name)
+            self._scan(stored, stored.folders).createOrReplaceTempView(name)
 
     def last_key(self, table: Table) -> int:
-        """The highest surrogate key in the table's folders, replaced rows included, or 0."""
-        stored, key = self._stored(table), table.surrogate_key
-        if not stored.parts:
-            return 0
-        return max(self._scan(stored, stored.parts, [key]).agg(F.max(key)).first()[0] or 0, 0)
+        """The highest surrogate key since the table was last replaced as a whole, or 0."""
+        return self._stored(table).last_key
 
     def paths(self) -> set[str]:
         """Every folder that this state reads."""
-        parts = [part for stored in self._tables.values() for part in stored.parts]
-        return {p.path for p in parts} | {p.replaces.path for p in parts if p.replaces}
-
-    def _stored(self, table: Table) -> _Stored:
-        return self._tables.get(table.name) or _Stored.empty(table)
-
-    def _rows(self, stored: _Stored) -> DataFrame:
-        """The rows of all parts, without those whose key a later part replaces."""
-        scans: list[list[Part]] = []
-        replaced: dict[tuple[str, ...], list[DataFrame]] = defaultdict(list)
-        for part in stored.parts:
-            if scans and (keys := part.replaces):
-                named = self._scan(stored, [keys], keys.columns)
-                replaced[tuple(keys.columns)].append(named.withColumn("_by", F.lit(len(scans))))
-            if part.replaces or not scans:
-                scans.append([])
-            scans[-1].append(part)
-        if not scans:
-            return self.spark.createDataFrame([], stored.ddl()).limit(0)
-        *older, newest = (self._scan(stored, parts) for parts in scans)
-        if not replaced:
-            return union_all([*older, newest])
-
-        rows = union_all(scan.withColumn("_scan", F.lit(n)) for n, scan in enumerate(older))
-        outdated = F.expr("_scan < _by")
-        for columns, lists in replaced.items():
-            latest = union_all(lists).groupBy(*columns).agg(F.max("_by").alias("_by"))
-            rows = lookup(rows, latest, columns, "left_anti", where=outdated, match_nulls=True)
-        return rows.drop("_scan").unionByName(newest)
-
-    def _scan(
-        self, stored: _Stored, folders: Sequence[Part | Keys], columns: Sequence[str] = ()
-    ) -> DataFrame:
-        paths = [self.warehouse.locate(folder.path) for folder in folders]
-        read = self.spark.read.schema(stored.ddl(columns)).parquet
-        # Spark refuses to discover partitions under several roots in one scan.
-        rows = union_all(map(read, paths)) if stored.partitioned_by else read(*paths)
-        return rows.selectExpr(*(columns or stored.types))
+        return {folder for stored in self._tables.values() for folder in stored.folders or []}
+
+    def _stored(self, table: Table) -> Written:
+        return self._tables.get(table.name) or Written(table.types)
+
+    def _scan(self, stored: Written, folders: Sequence[str] | None) -> DataFrame:
+        ddl = ", ".join(f"{name} {kind}" for name, kind in stored.types.items())
+        if not folders:
+            return self.spark.createDataFrame([], ddl).limit(0)
+        # Without the option, Spark refuses to discover partition values under several roots.
+        reader = self.spark.read.schema(ddl).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*map(self.warehouse.locate, folders)).selectExpr(*stored.types)
+
+    def _partition(self, table: Table, rows: DataFrame) -> Column:
+        """The name ``value_bucket`` of each row's partition, with ``all`` for what is not given."""
+        value, hashed, types = table.partitioned_by, table.bucketed_by, table.types
+        bucket = f"pmod(hash(CAST({hashed} AS {types.get(hashed)})), {self._buckets})"
+        first = f"coalesce(string({value}), 'null')" if value in rows.columns else "'all'"
+        return F.expr(f"{first} || '_' || {bucket if hashed in rows.columns else repr('all')}")
+
+    def _near(self, table: Table, rows: DataFrame) -> list[str]:
+        if not (folders := self._stored(table).folders):
+            return []
+        asked = rows.select(self._partition(table, rows)).distinct()
+        # A load asks about the same few keys for one table after the other.
+        names = next((known for q, known in self._answers if q.sameSemantics(asked)), None)
+        if names is None:
+            self._answers.append((asked, names := {name for (name,) in asked.collect()}))
+
+        def is_named(folder: str) -> bool:
+            value, _, bucket = _partition_of(folder).partition("_")
+            return any(f"{v}_{b}" in names for v in (value, "all") for b in (bucket, "all"))
+
+        return [f for f in folders if names and (is_named(f) or not f.startswith("tables/"))]
 
 
 class Load(Snapshot):
     """Changes on top of a snapshot. It reads its own writes; others see them after ``publish``.
 
-    Several threads may write different tables, or append to the same one. Each writing method
-    takes rows, or a part from ``write_split``.
+    Several threads may write different tables. Each writing method takes rows, or a side from
+    ``write_split``, and returns them as they were stored.
     """
 
     def __init__(self, warehouse: Warehouse, version: int, manifest: dict):
@@ -218,60 +181,62 @@ class Load(Snapshot):
     def create(self, table: Table, recreate: bool = False) -> None:
         """Create an empty table where it is missing, or in any case with ``recreate``."""
         if recreate or table.name not in self._tables:
-            self._tables[table.name] = _Stored.empty(table)
+            self._tables[table.name] = Written(table.types)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self.replace(table, Part(Files(self.spark, path).qualified(path)))
-
-    def replace(self, table: Table, rows: DataFrame | Part) -> None:
-        """Replace all rows, and the stored columns by the declared ones."""
-        part = self._write(table, rows)
-        self.create(table, recreate=True)
-        self._add(table, part)
-
-    def append(self, table: Table, rows: DataFrame | Part) -> None:
-        self._add(table, self._write(table, rows))
+        """Make existing Parquet data the table's content. It is copied on change, never changed."""
+        adopted = Written(table.types, [Files(self.spark, path).qualified(path)])
+        highest = self._scan(adopted, adopted.folders).agg(_highest_key(table)).first()[0]
+        self._tables[table.name] = adopted._replace(last_key=highest)
 
-    def upsert(self, table: Table, rows: DataFrame | Part, on: Sequence[str] | Keys) -> None:
-        """Add rows in place of the stored rows that share their values of the columns ``on``.
-
-        With ``Keys`` from ``keys_in``, those keys are replaced whether or not they have new rows.
-        Only the new rows are written, so the cost follows the change and not the table.
-        """
-        path = self._write(table, rows).path
-        self._add(table, Part(path, on if isinstance(on, Keys) else Keys(path, list(on))))
-
-    def last_written(self, table: Table) -> DataFrame:
-        """The rows of this load's latest write to the table."""
-        return self._scan(self._stored(table), self._stored(table).parts[-1:])
-
-    def keys_in(self, table: Table, columns: Sequence[str]) -> Keys:
-        """The keys in ``last_written(table)``, to replace their rows in other tables."""
-        return Keys(self._stored(table).parts[-1].path, list(columns))
+    def replace(
+        self, table: Table, rows: DataFrame | Written, within: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace all rows and the stored columns, or only the rows that match ``within``."""
+        written = self._write(table, rows)
+        if within is None:
+            self.create(table, recreate=True)
+        else:
+            self._rewrite(table, self._near(table, within), without=within)
+        return self._add(table, written)
+
+    def upsert(self, table: Table, rows: DataFrame | Written, on: Sequence[str]) -> DataFrame:
+        """Add rows in place of the stored rows that share their values of the columns ``on``."""
+        written = self._write(table, rows)
+        keys = self._scan(written, written.folders).select(*on).distinct()
+        return self.replace(table, written, within=keys)
+
+    def append(self, table: Table, rows: DataFrame | Written) -> DataFrame:
+        written = self._write(table, rows)
+        touched, size = set(map(_partition_of, written.folders)), self.warehouse.files.size
+        beside = (f for f in self._stored(table).folders or [] if _partition_of(f) in touched)
+        small = [f for f in beside if size(self.warehouse.locate(f)) < SMALL_FOLDER_BYTES]
+        counts = Counter(map(_partition_of, small))
+        self._rewrite(table, [folder for folder in small if counts[_partition_of(folder)] > 1])
+        return self._add(table, written)
 
     def write_split(
         self, rows: DataFrame, condition: Column, chosen: Table, others: Table
-    ) -> tuple[Part, Part]:
+    ) -> tuple[Written, Written]:
         """Write the rows that meet ``condition`` for one table and the rest for another.
 
         The rows are computed once. Each side stores values only for its own table's columns.
         """
-        both = chosen.with_fields(*others.fields)
         side = F.col("_chosen")
         values = {name: F.when(side, F.col(name)) for name in chosen.columns}
         for name in others.columns:
             values[name] = F.col(name) if name in values else F.when(~side, F.col(name))
+        own, other = self._partition(chosen, rows), self._partition(others, rows)
         routed = rows.withColumn("_chosen", F.coalesce(condition, F.lit(False))).select(
             side.alias("chosen"),
-            *(values[f.name].cast(f.type).alias(f.name) for f in both.fields),
+            F.when(side, own).otherwise(other).alias("part"),
+            *(values[n].cast(kind).alias(n) for n, kind in (chosen.types | others.types).items()),
+        )
+        path, highest = self._save(chosen, routed, ["chosen", "part"])
+        return (
+            Written(chosen.types, self._folders_in(f"{path}/chosen=true"), highest),
+            Written(others.types, self._folders_in(f"{path}/chosen=false")),
         )
-        path = self._save(chosen.name, routed, ["chosen", *chosen.partitioned_by])
-        parts = Part(f"{path}/chosen=true"), Part(f"{path}/chosen=false")
-        # Spark leaves no folder for a side without rows.
-        for part in parts:
-            self.warehouse.files.make_folder(self.warehouse.locate(part.path))
-        return parts
 
     def save_step(self, job: str, step: str) -> None:
         """Record the work so far as a draft, unseen by readers, for ``begin(resume=job)``."""
@@ -281,37 +246,71 @@ class Load(Snapshot):
 
     def publish(self) -> None:
         """Show all changes at once. Raises ``FileExistsError`` if another load came first."""
-        for name, stored in self._tables.items():
-            if sum(1 for part in stored.parts if part.replaces) > MAX_PENDING_REPLACEMENTS:
-                stored.parts = [Part(self._save(name, self._rows(stored), stored.partitioned_by))]
         manifest = self._manifest()
         if manifest != self._published:
             self._store("versions", self.version + 1, manifest)
             self.version, self._published, self.finished_steps = self.version + 1, manifest, []
             _log.info("published version %d of %s", self.version, self.warehouse.root)
 
-    def _add(self, table: Table, part: Part) -> None:
-        self._tables.setdefault(table.name, _Stored.empty(table)).parts.append(part)
+    def _add(self, table: Table, written: Written, instead_of: Sequence[str] = ()) -> DataFrame:
+        stored = self._stored(table)
+        self._tables[table.name] = Written(
+            stored.types | written.types | stored.types,
+            sorted({*(stored.folders or []), *written.folders} - {*instead_of}),
+            max(stored.last_key, written.last_key),
+        )
+        return self._scan(written, written.folders)
 
-    def _write(self, table: Table, rows: DataFrame | Part) -> Part:
-        if isinstance(rows, Part):
-            return rows
-        return Part(self._save(table.name, table.conform(rows), table.partitioned_by))
+    def _rewrite(self, table: Table, folders: list[str], without: DataFrame | None = None) -> None:
+        if folders:
+            rows = self._scan(self._stored(table), folders)
+            if without is not None:
+                rows = not_in(rows, without, without.columns, match_nulls=True)
+            self._add(table, self._write_as_they_are(table, rows), instead_of=folders)
 
-    def _save(self, name: str, rows: DataFrame, partitioned_by: Sequence[str] = ()) -> str:
-        path = f"tables/{name}/{self.version + 1:06d}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*partitioned_by).parquet(self.warehouse.locate(path))
+    def _write(self, table: Table, rows: DataFrame | Written) -> Written:
+        if isinstance(rows, Written):
+            return rows
+        return self._write_as_they_are(table, table.conform(rows))
+
+    def _write_as_they_are(self, table: Table, rows: DataFrame) -> Written:
+        placed = rows.withColumn("part", self._partition(table, rows))
+        path, highest = self._save(table, placed, ["part"])
+        return Written(table.types, self._folders_in(path), highest)
+
+    def _save(self, table: Table, rows: DataFrame, by: Sequence[str]) -> tuple[str, int]:
+        path, seen = f"tables/{table.name}/{self.version + 1:06d}-{uuid4().hex[:12]}", Observation()
+        if table.partitioned_by or table.bucketed_by:
+            # A small partition gets one file, and that of a huge competition as many as it needs.
+            rows = rows.hint("rebalance", *by)
+        if table.surrogate_key:
+            rows = rows.observe(seen, _highest_key(table))
+        unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        levels = [*by, table.partitioned_by] if table.partitioned_by else by
+        unmarked.partitionBy(*levels).parquet(self.warehouse.locate(path))
         _log.info("wrote %s", path)
-        return path
+        return path, seen.get["highest"] if table.surrogate_key and self._folders_in(path) else 0
+
+    def _folders_in(self, path: str) -> list[str]:
+        """Spark makes no folder for a partition without rows."""
+        return [f"{path}/{n}" for n in self.warehouse.files.names(self.warehouse.locate(path))]
 
     def _manifest(self) -> dict:
-        tables = {name: asdict(stored) for name, stored in sorted(self._tables.items())}
-        return {"tables": tables, "markers": dict(self.markers)}
+        tables = {name: stored._asdict() for name, stored in sorted(self._tables.items())}
+        return {"buckets": self._buckets, "tables": tables, "markers": dict(self.markers)}
 
     def _store(self, folder: str, number: int, manifest: dict) -> None:
         path = f"{self.warehouse.root}/{folder}/{number:010d}.json"
         self.warehouse.files.create_text(path, json.dumps(manifest, indent=1))
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("/part=")[2]
+
+
+def _highest_key(table: Table) -> Column:
+    return F.expr(f"greatest(max({table.surrogate_key or 0}), 0L) AS highest")
+
+
 def _draft_folder(job: str, version: int) -> str:
     return f"drafts/{job}-after-{version}"

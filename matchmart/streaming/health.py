@@ -7,7 +7,7 @@ from matchmart import tables
 from matchmart.league import COMPETITION
 from matchmart.operators.lookups import lookup
 from matchmart.plans.runlog import succeeded
-from matchmart.schema import Field, Table
+from matchmart.schema import Field
 from matchmart.sources.scratch import cached
 from matchmart.sources.warehouse import Load, Snapshot, Warehouse
 from matchmart.streaming.runner import drain
@@ -15,7 +15,7 @@ from matchmart.streaming.runner import drain
 # A run, in a form that compares in the order of runs.
 _RUN = "struct<load_start: timestamp_ntz, load_id: bigint, load_status: string>"
 
-LOAD_HEALTH = Table(
+LOAD_HEALTH = tables.competition_table(
     "load_health",
     (
         Field("competition_id", "bigint"),
@@ -26,7 +26,9 @@ LOAD_HEALTH = Table(
     natural_key=COMPETITION,
 )
 # A success that arrives late closes only the failures before it, so the open ones are kept singly.
-OPEN_FAILURES = Table("open_failures", (Field("competition_id", "bigint"), Field("run", _RUN)))
+OPEN_FAILURES = tables.competition_table(
+    "open_failures", (Field("competition_id", "bigint"), Field("run", _RUN))
+)
 
 
 def update_load_health(warehouse: Warehouse, log: DataFrame) -> None:
@@ -59,21 +61,22 @@ def _apply_runs(load: Load, batch: DataFrame) -> None:
             F.expr("max(run) AS last_run"),
             F.expr("max(run) FILTER (WHERE ok) AS last_good_run"),
         )
-        status = _join(arrived, load.read(LOAD_HEALTH), "left", prefix="stored_").selectExpr(
+        touched = arrived.select(*COMPETITION)
+        stored, open_before = (load.matching(t, touched) for t in (LOAD_HEALTH, OPEN_FAILURES))
+        status = _join(arrived, stored, "left", prefix="stored_").selectExpr(
             *COMPETITION,
             *(f"{n} + coalesce(stored_{n}, 0) AS {n}" for n in ("runs", "failures")),
             *(f"greatest({n}, stored_{n}) AS {n}" for n in ("last_run", "last_good_run")),
         )
-        failed = runs.where("NOT ok").drop("ok").unionByName(load.read(OPEN_FAILURES))
+        failed = runs.where("NOT ok").drop("ok").unionByName(open_before)
 
         def still_open(health: DataFrame) -> DataFrame:
             return _join(failed, health).where("last_good_run IS NULL OR run > last_good_run")
 
         counts = still_open(status).groupBy(*COMPETITION).agg(F.count("*").alias("open_failures"))
         health = _join(status, counts, "left").fillna({"open_failures": 0})
-        load.upsert(LOAD_HEALTH, health, COMPETITION)
-        touched = load.keys_in(LOAD_HEALTH, COMPETITION)
-        load.upsert(OPEN_FAILURES, still_open(load.last_written(LOAD_HEALTH)), touched)
+        health = load.replace(LOAD_HEALTH, health, within=touched)
+        load.replace(OPEN_FAILURES, still_open(health), within=touched)
 
 
 def _join(rows: DataFrame, status: DataFrame, how: str = "inner", prefix: str = "") -> DataFrame:

@@ -6,15 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmart import tables
+from matchmart import league, tables
 from matchmart.league import COMPETITION
 from matchmart.operators.checks import union_all
-from matchmart.plans import drops, runlog
-from matchmart.plans.daily import Clock
+from matchmart.operators.lookups import lookup
+from matchmart.plans import dimensions, drops, runlog
+from matchmart.plans.daily import Clock, breakdowns_logged
 from matchmart.plans.drops import ParsedDrops
 from matchmart.sources.scratch import cached
 from matchmart.sources.warehouse import Load, Snapshot, Warehouse
 from matchmart.streaming.runner import drain
+from matchmart.tables import DROP
 
 
 def load_landed_lines(
@@ -31,26 +33,50 @@ def load_landed_lines(
     A drop may be spread over several batches. Parsed lines are therefore kept, and a drop is
     judged again as a whole whenever more of it arrives; its new outcome replaces the logged one.
     For a stream from ``Landing.stream``, pass that landing's ``number_lines`` as ``prepare``.
+    If the stream breaks, that is logged and alerted, and the error is raised again.
     """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         started = clock()
-        drops.stage(load, prepare(batch), competitions, seasons, keep_earlier=True)
-        with cached(ParsedDrops.read(load.last_written).drops()) as touched:
-            drops.validate(load, _lines_from_first_of(load, touched).only(touched), revise=True)
-        chosen = _lines_from_first_of(load, load.read(drops.CHOSEN_DROPS))
-        drops.load_dimensions(load, chosen, started.date())
-        drops.load_facts(load)
-        runlog.log_drops(load, load.read(drops.VERDICTS), started, clock(), revise=True)
+        touched = drops.stage(load, prepare(batch), keep=True).drops()
+        _judge_again(load, touched, competitions, seasons, started, clock)
 
-    drain(lines, warehouse, "daily_load", apply_batch)
+    with breakdowns_logged(warehouse, clock):
+        drain(lines, warehouse, "daily_load", apply_batch)
+
+
+def retry_failed_drops(
+    warehouse: Warehouse, competitions: DataFrame, seasons: DataFrame, clock: Clock = datetime.now
+) -> None:
+    """Take in corrected lists, and judge the drops that the stream refused again by them."""
+    with breakdowns_logged(warehouse, clock), warehouse.load() as load:
+        failed = load.read(tables.RUN_LOG).where(~runlog.succeeded()).select(*DROP).dropna()
+        _judge_again(load, failed, competitions, seasons, clock(), clock)
+
+
+def drop_outcomes(published: Snapshot) -> DataFrame:
+    """Per logged drop: its status, season, notice, quarantined lines and stored facts."""
+    log = published.read(tables.RUN_LOG).dropna(subset=DROP)
+    seasoned = league.competition_seasons(*dimensions.stored_lists(published))
+    rows = lookup(log, seasoned.select(*COMPETITION, "season_name"), COMPETITION, "left")
+    notices = published.read(tables.OUTBOX).select("load_id", "subject")
+    rows = lookup(rows, notices, ["load_id"], "left")
+    counts = {"quarantined": published.read(tables.REJECTED_LINES).groupBy(*DROP).count()}
+    for name, fact in zip(("match_facts", "player_facts"), tables.FACTS, strict=True):
+        sizes = published.read(fact).groupBy(*COMPETITION).count()
+        counts[name] = lookup(sizes, runlog.published_drops(log), COMPETITION)
+    for name, counted in counts.items():
+        rows = lookup(rows, counted.withColumnRenamed("count", name), DROP, "left")
+    filled = (f"coalesce({name}, 0) AS {name}" for name in counts)
+    return rows.selectExpr(*DROP, "load_status", "season_name", "subject", *filled)
 
 
 def publication_status(published: Snapshot) -> DataFrame:
     """Per competition: how many of its drops failed, which one is published, and what it holds."""
+    logged_drops = published.read(tables.RUN_LOG).dropna(subset=DROP)
     contributions = union_all(
         [
-            published.read(tables.RUN_LOG).select(
+            logged_drops.select(
                 *COMPETITION,
                 F.lit(1).alias("drops"),
                 (~runlog.succeeded()).cast("int").alias("failed_drops"),
@@ -76,6 +102,19 @@ def publication_status(published: Snapshot) -> DataFrame:
     )
 
 
-def _lines_from_first_of(load: Load, wanted: DataFrame) -> ParsedDrops:
-    """The kept lines from the earliest wanted drop on. Parquet statistics skip all older files."""
-    return ParsedDrops.read(load.read).since(wanted.agg(F.min("drop_date")).first()[0])
+def _judge_again(
+    load: Load,
+    touched: DataFrame,
+    competitions: DataFrame,
+    seasons: DataFrame,
+    started: datetime,
+    clock: Clock,
+) -> None:
+    """Judge the touched drops by all their kept lines, and load what that changes."""
+    with cached(touched) as touched:
+        lines = ParsedDrops.kept(load, touched).only(touched)
+        drops.validate(load, lines, competitions, seasons, revise=True)
+    chosen = ParsedDrops.kept(load, load.read(drops.CHOSEN_DROPS))
+    drops.load_dimensions(load, chosen, started.date())
+    drops.load_facts(load)
+    drops.conclude(load, started, clock(), revise=True)

@@ -1,27 +1,30 @@
 """Streams of result reports: into the match fact, a live table, and weekly goal totals."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart import league, tables
 from matchmart.functions.dates import week_start
 from matchmart.league import COMPETITION
-from matchmart.operators.checks import union_all
+from matchmart.operators.checks import require_no_violations, union_all
 from matchmart.operators.groups import greatest_per_key
 from matchmart.operators.lookups import lookup
-from matchmart.plans import dimensions, facts
+from matchmart.plans import dimensions, facts, integrity
 from matchmart.reports.teams import team_records
 from matchmart.schema import Field, Table
+from matchmart.sources.scratch import cached
 from matchmart.sources.warehouse import Load, Snapshot, Warehouse
 from matchmart.streaming.runner import drain
-from matchmart.tables import FACT_TEAM_MATCHES, FIXTURE, REJECTED_MATCHES, TEAM
+from matchmart.tables import FACT_TEAM_MATCHES, FIXTURE, REJECTED_TEAM_MATCHES, TEAM
 
 LATE_AFTER_DAYS = 7
 
 _LIVE_FIGURES = ("pld", "w", "d", "l", "gf", "ga", "pts")
 
 # The report that counts for each fixture, and the score that it took back, if any.
-LIVE_FIXTURES = Table(
+LIVE_FIXTURES = tables.competition_table(
     "live_fixtures",
     (
         *(field for field in tables.MATCH_RESULTS.fields if field != tables.SCORE),
@@ -31,12 +34,12 @@ LIVE_FIXTURES = Table(
     ),
     natural_key=FIXTURE,
 )
-LIVE_TABLE = Table(
+LIVE_TABLE = tables.competition_table(
     "live_table",
     (tables.COMPETITION_ID, tables.team_field("team"), *tables.count_fields(*_LIVE_FIGURES)),
     natural_key=TEAM,
 )
-WEEKLY_GOALS = Table(
+WEEKLY_GOALS = tables.competition_table(
     "weekly_goals",
     (
         tables.COMPETITION_ID,
@@ -57,19 +60,24 @@ def append_match_facts(warehouse: Warehouse, reports: DataFrame, standings: Data
             dimensions.extend(load, tables.DIM_TEAM, league.latest_standings(standings))
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        resolved = facts.resolve_matches(batch, facts.team_keys(load))
-        loaded, rejected = load.write_split(
-            resolved, F.col("outcome") == facts.LOADED, FACT_TEAM_MATCHES, REJECTED_MATCHES
+        touched = batch.select(*COMPETITION).distinct()
+        resolved = facts.resolve_matches(batch, facts.team_keys(load, touched))
+        loaded, lost = facts.split_by_outcome(
+            load, resolved, FACT_TEAM_MATCHES, REJECTED_TEAM_MATCHES
         )
-        load.append(FACT_TEAM_MATCHES, loaded)
-        load.append(REJECTED_MATCHES, rejected)
+        load.append(REJECTED_TEAM_MATCHES, lost)
+        written = {
+            FACT_TEAM_MATCHES: load.append(FACT_TEAM_MATCHES, loaded),
+            tables.DIM_TEAM: load.matching(tables.DIM_TEAM, touched),
+        }
+        require_no_violations(integrity.measure_keys(written))
 
     drain(reports, warehouse, "match_facts", apply_batch)
 
 
 def match_fact_totals(published: Snapshot) -> DataFrame:
     """Per competition: the reports that were loaded, with their goals, and those rejected."""
-    rejected = published.read(REJECTED_MATCHES).select(*COMPETITION, "outcome")
+    rejected = published.read(REJECTED_TEAM_MATCHES).select(*COMPETITION, "outcome")
     return (
         union_all([published.read(FACT_TEAM_MATCHES), rejected])
         .groupBy(*COMPETITION)
@@ -92,42 +100,40 @@ def update_weekly_goals(warehouse: Warehouse, reports: DataFrame) -> None:
     """Keep matches and goals per playing week, counting late reports apart.
 
     Lateness is judged against the match's own date, so that it cannot depend on what else has
-    arrived. Each batch emits the new totals of the weeks it touches.
+    arrived. Each batch is added to the stored weeks that it touches.
     """
     dated = league.scored_results(reports.where("match_date IS NOT NULL"))
     late = F.expr(f"datediff(date(received_at), match_date) > {LATE_AFTER_DAYS}")
-    totals = (
-        dated.withColumn("late", late)
-        .groupBy(*COMPETITION, week_start(F.col("match_date")).alias("week_start"))
-        .agg(
-            F.expr("count_if(NOT late) AS matches"),
-            F.expr("sum(IF(late, 0, home_goals + away_goals)) AS goals"),
-            F.expr("count_if(late) AS late_reports"),
-        )
+    contributions = dated.select(
+        *COMPETITION,
+        week_start(F.col("match_date")).alias("week_start"),
+        F.when(~late, 1).otherwise(0).alias("matches"),
+        F.when(late, 0).otherwise(F.expr("home_goals + away_goals")).alias("goals"),
+        F.when(late, 1).otherwise(0).alias("late_reports"),
     )
+    drain(contributions, warehouse, "weekly_goals", partial(_add_to, table=WEEKLY_GOALS))
 
-    def apply_batch(load: Load, weeks: DataFrame) -> None:
-        load.upsert(WEEKLY_GOALS, weeks, WEEKLY_GOALS.natural_key)
 
-    drain(totals, warehouse, "weekly_goals", apply_batch, output_mode="update")
+def _add_to(load: Load, amounts: DataFrame, table: Table) -> None:
+    """Add amounts to the stored totals with the same natural key."""
+    key = table.natural_key
+    sums = [F.sum(name).alias(name) for name in table.columns if name not in key]
+    with cached(amounts.groupBy(*key).agg(*sums)) as added:
+        totals = added.unionByName(load.matching(table, added.select(*key)))
+        load.replace(table, totals.groupBy(*key).agg(*sums), within=added.select(*key))
 
 
 def _apply_reports(load: Load, reports: DataFrame) -> None:
     """Move the table by what the batch changes: plus each new score, minus the one it corrects."""
     latest = greatest_per_key(reports, FIXTURE, ["received_at", "match_id"])
-    counted = load.read(LIVE_FIXTURES).select(*latest.columns)
+    counted = load.matching(LIVE_FIXTURES, latest.select(*FIXTURE)).select(*latest.columns)
     newer = """former_match_id IS NULL OR received_at > former_received_at
                OR (received_at = former_received_at AND match_id > former_match_id)"""
     paired = lookup(latest, counted, FIXTURE, "left", prefix="former_")
-    load.upsert(LIVE_FIXTURES, paired.where(newer), FIXTURE)
+    accepted = load.upsert(LIVE_FIXTURES, paired.where(newer), FIXTURE)
 
-    accepted = load.last_written(LIVE_FIXTURES)
     taken_back = accepted.where("former_home_goals IS NOT NULL").selectExpr(
         *FIXTURE, "former_home_goals AS home_goals", "former_away_goals AS away_goals"
     )
-    teams = lookup(team_records(accepted), team_records(taken_back), TEAM, "left", prefix="void_")
-    moved = lookup(teams, load.read(LIVE_TABLE), TEAM, "left", prefix="stored_").selectExpr(
-        *TEAM,
-        *(f"coalesce(stored_{n}, 0) + {n} - coalesce(void_{n}, 0) AS {n}" for n in _LIVE_FIGURES),
-    )
-    load.upsert(LIVE_TABLE, moved, TEAM)
+    void = team_records(taken_back).selectExpr(*TEAM, *(f"-{n} AS {n}" for n in _LIVE_FIGURES))
+    _add_to(load, union_all([team_records(accepted), void]), LIVE_TABLE)

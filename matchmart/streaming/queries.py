@@ -5,9 +5,13 @@ the ``root`` of a warehouse, it resumes where it last stopped there and reads on
 since. Otherwise it starts a new warehouse in the cluster's shared folder.
 """
 
+from contextlib import suppress
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart import tables
+from matchmart import league, tables
+from matchmart.operators.lookups import lookup
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.warehouse import Warehouse
 from matchmart.streaming import health, landing, matches, snapshots
@@ -21,6 +25,24 @@ def daily_load_stream(spark: SparkSession, folder: str, root: str | None = None)
     return landing.publication_status(warehouse.snapshot())
 
 
+def scheduled_load_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the recovery of the scheduled load, and show each drop before and after it.
+
+    The first start breaks down, which is logged and alerted, and the second loads all drops. Then
+    the leagues without a season are given one, and the refused drops are judged again.
+    """
+    data, warehouse = _open(spark, folder, None)
+    lines, lists = data.stream(tables.CSV_LINES), (data.competitions, data.seasons)
+    with suppress(StreamingQueryException):
+        landing.load_landed_lines(warehouse, lines, *lists, prepare=_break_down)
+    landing.load_landed_lines(warehouse, lines, *lists)
+    before = warehouse.read(tables.RUN_LOG).selectExpr(*tables.DROP, "load_status AS first_status")
+    corrected = league.with_assumed_seasons(*lists, drops=before)
+    landing.retry_failed_drops(warehouse, corrected, data.seasons)
+    after = landing.drop_outcomes(warehouse.snapshot())
+    return lookup(before, after.withColumnRenamed("load_status", "final_status"), tables.DROP)
+
+
 def team_history_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Build team history from the snapshot stream, and show it with its dates as text."""
     data, warehouse = _open(spark, folder, root)
@@ -65,6 +87,10 @@ def stream_load_health(spark: SparkSession, folder: str, root: str | None = None
     return health.load_health(warehouse.snapshot())
 
 
+def _break_down(batch: DataFrame) -> DataFrame:
+    raise OSError("rehearsed breakdown of the scheduled load")
+
+
 def _open(spark: SparkSession, folder: str, root: str | None) -> tuple[Delivered, Warehouse]:
     warehouse = Warehouse(spark, root) if root else Warehouse.in_shared_folder(spark)
     return Delivered(spark, folder), warehouse

@@ -9,18 +9,12 @@ from matchmart.sources.warehouse import Load, Warehouse
 ApplyBatch = Callable[[Load, DataFrame], None]
 
 
-def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    apply_batch: ApplyBatch,
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, warehouse: Warehouse, job: str, apply_batch: ApplyBatch) -> None:
     """Apply everything that is waiting in the stream, one load per batch, and then stop.
 
     The stream's progress lives in the warehouse folder under the job's name. Spark repeats a batch
     if it is stopped before recording it, so each load publishes the batch's number together with
-    its tables, and a batch that is already published is passed over.
+    its tables, and a batch that is already published is passed over. All state is in those tables.
     """
     marker = f"{job}:batch"
 
@@ -29,13 +23,9 @@ def drain(
             if number > load.markers.get(marker, -1):
                 apply_batch(load, batch)
                 load.markers[marker] = number
-            else:
-                # An aggregating stream updates its own state only when the batch is computed.
-                batch.write.format("noop").mode("overwrite").save()
 
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(publish)
+        stream.writeStream.foreachBatch(publish)
         .option("checkpointLocation", f"{warehouse.root}/streams/{job}")
         .trigger(availableNow=True)
         .start()

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from matchmart.history.jobs import TEAM_HISTORY, versions_from_snapshots
 from matchmart.operators import scd
-from matchmart.operators.lookups import lookup, only_in
-from matchmart.schema import Field, Table
+from matchmart.operators.lookups import lookup
+from matchmart.schema import Field
 from matchmart.sources.warehouse import Load, Warehouse
 from matchmart.streaming.runner import drain
-from matchmart.tables import DIM_TEAM_HISTORY, STANDING_SNAPSHOTS, TEAM
+from matchmart.tables import DIM_TEAM_HISTORY, STANDING_SNAPSHOTS, TEAM, competition_table
 
-ACCEPTED_SNAPSHOTS = Table("accepted_snapshots", STANDING_SNAPSHOTS.fields)
-REJECTED_SNAPSHOTS = Table(
+ACCEPTED_SNAPSHOTS = competition_table("accepted_snapshots", STANDING_SNAPSHOTS.fields)
+REJECTED_SNAPSHOTS = competition_table(
     "rejected_snapshots", (*STANDING_SNAPSHOTS.fields, Field("reason", "string", required=True))
 )
 
@@ -21,8 +21,8 @@ def update_team_history(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Merge newly arrived snapshots into the stored history of the teams that they name.
 
     A late row can overturn a verdict on earlier ones, so a team's versions are derived again from
-    its accepted rows. Versions that keep their start keep their keys, and other teams are not
-    written at all. The history must stem from this stream alone.
+    its accepted rows. Versions that keep their start keep their keys, and only the partitions
+    of these teams are read and written. The history must stem from this stream alone.
     """
     published = warehouse.snapshot()
     if published.is_loaded(DIM_TEAM_HISTORY) and not published.is_loaded(ACCEPTED_SNAPSHOTS):
@@ -53,16 +53,16 @@ def judge_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _apply_snapshots(load: Load, batch: DataFrame) -> None:
-    earlier = only_in(load.read(ACCEPTED_SNAPSHOTS), batch.select(*TEAM).distinct(), TEAM)
-    judged = judge_snapshots(batch.unionByName(earlier))
+    teams = batch.select(*TEAM).distinct()
+    judged = judge_snapshots(batch.unionByName(load.matching(ACCEPTED_SNAPSHOTS, teams)))
     accepted, rejected = load.write_split(
         judged, F.isnull("reason"), ACCEPTED_SNAPSHOTS, REJECTED_SNAPSHOTS
     )
-    load.upsert(ACCEPTED_SNAPSHOTS, accepted, TEAM)
+    versions = versions_from_snapshots(load.upsert(ACCEPTED_SNAPSHOTS, accepted, TEAM))
     load.append(REJECTED_SNAPSHOTS, rejected)
 
     start = [*TEAM, "valid_from"]
-    versions = versions_from_snapshots(load.last_written(ACCEPTED_SNAPSHOTS))
-    known = lookup(versions, load.read(DIM_TEAM_HISTORY).select("team_key", *start), start, "left")
+    stored = load.matching(DIM_TEAM_HISTORY, teams).select("team_key", *start)
+    known = lookup(versions, stored, start, "left")
     keyed = scd.key_versions(known, TEAM_HISTORY, load.last_key(DIM_TEAM_HISTORY))
     load.upsert(DIM_TEAM_HISTORY, keyed, TEAM)

@@ -4,6 +4,8 @@ A competition is one league in one season. A team is a name within a competition
 name, a jersey number and a position, because the sources carry no lasting player id.
 """
 
+from functools import partial
+
 from matchmart.schema import Field, Table
 
 BYTE = (0, 255)
@@ -37,6 +39,9 @@ def count_fields(*names: str) -> tuple[Field, ...]:
     return tuple(Field(name, "bigint", required=True) for name in names)
 
 
+# A table that is changed competition by competition, and stored so that this touches little of it.
+competition_table = partial(Table, bucketed_by="competition_id")
+
 COMPETITION_ID = key_field("competition_id")
 DATE_KEY = Field("date_key", "int", required=True)
 DROP_DATE = Field("drop_date", "date")
@@ -133,7 +138,7 @@ CSV_LINES = Table(
     ),
     natural_key=(*DROP, "file_kind", "line_no"),
 )
-LOAD_LOG = Table(
+LOAD_LOG = competition_table(
     "load_log",
     (
         key_field("load_id"),
@@ -148,11 +153,13 @@ LOAD_LOG = Table(
 
 # Typed source tables. ``drop_date`` names the file that a row came from, if it came from one.
 
-SOURCE_STANDINGS = Table("source_standings", (*STANDINGS.fields, DROP_DATE), natural_key=TEAM)
-SOURCE_MATCHES = Table(
+SOURCE_STANDINGS = competition_table(
+    "source_standings", (*STANDINGS.fields, DROP_DATE), natural_key=TEAM
+)
+SOURCE_MATCHES = competition_table(
     "source_matches", (*MATCH_RESULTS.fields, DROP_DATE), surrogate_key="match_id"
 )
-SOURCE_PLAYERS = Table(
+SOURCE_PLAYERS = competition_table(
     "source_players",
     (
         key_field("player_id"),
@@ -185,7 +192,7 @@ DIM_LEAGUE = Table(
     surrogate_key="league_key",
     natural_key=("competition_id",),
 )
-DIM_TEAM = Table(
+DIM_TEAM = competition_table(
     "dim_team",
     (key_field("team_key"), *STANDINGS.fields),
     surrogate_key="team_key",
@@ -202,6 +209,7 @@ DIM_PLAYER = Table(
     ),
     surrogate_key="player_key",
     natural_key=PLAYER,
+    bucketed_by="player",
 )
 DIM_POSITION = Table(
     "dim_position",
@@ -209,7 +217,7 @@ DIM_POSITION = Table(
     surrogate_key="position_key",
     natural_key=("position_name",),
 )
-FACT_MATCH_RESULTS = Table(
+FACT_MATCH_RESULTS = competition_table(
     "fact_match_results",
     (
         key_field("match_id"),
@@ -222,9 +230,9 @@ FACT_MATCH_RESULTS = Table(
         *GOAL_FIELDS,
     ),
     surrogate_key="match_id",
-    partitioned_by=("date_key",),
+    partitioned_by="date_key",
 )
-FACT_PLAYER_SEASON = Table(
+FACT_PLAYER_SEASON = competition_table(
     "fact_player_season",
     (
         key_field("player_id"),
@@ -238,11 +246,11 @@ FACT_PLAYER_SEASON = Table(
         Field("appearances", "int", required=True),
     ),
     surrogate_key="player_id",
-    partitioned_by=("date_key",),
+    partitioned_by="date_key",
 )
 
 # The match fact for feeds that know the teams but carry no season or league.
-FACT_TEAM_MATCHES = Table(
+FACT_TEAM_MATCHES = competition_table(
     "fact_team_matches",
     tuple(f for f in FACT_MATCH_RESULTS.fields if f.name not in ("date_key", "league_key")),
     surrogate_key="match_id",
@@ -261,9 +269,12 @@ STAR = (*DIMENSIONS.values(), *FACTS)
 
 # The audit trail: rows that were set aside, the outcome of each run, and the notices about them.
 
-REJECTED_MATCHES = Table("rejected_matches", (*MATCH_RESULTS.fields, OUTCOME))
-REJECTED_PLAYERS = Table("rejected_players", (*SOURCE_PLAYERS.fields, OUTCOME))
-REJECTED_LINES = Table("rejected_lines", (*CSV_LINES.fields, Field("reason", "string")))
+REJECTED_MATCHES = competition_table("rejected_matches", (*MATCH_RESULTS.fields, OUTCOME))
+REJECTED_PLAYERS = competition_table("rejected_players", (*SOURCE_PLAYERS.fields, OUTCOME))
+REJECTED_TEAM_MATCHES = competition_table("rejected_team_matches", REJECTED_MATCHES.fields)
+REJECTED_LINES = Table(
+    "rejected_lines", (*CSV_LINES.fields, Field("reason", "string")), partitioned_by="drop_date"
+)
 RUN_LOG = LOAD_LOG.with_fields(
     DROP_DATE,
     Field("cause", "string"),
@@ -272,7 +283,7 @@ RUN_LOG = LOAD_LOG.with_fields(
     Field("player_rows", "bigint"),
     Field("rejected_rows", "bigint"),
 )
-OUTBOX = Table(
+OUTBOX = competition_table(
     "alert_outbox",
     (
         key_field("load_id"),

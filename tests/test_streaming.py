@@ -1,5 +1,6 @@
 """The streams must end in the same tables however their rows are cut up, ordered or interrupted."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
@@ -11,10 +12,10 @@ from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 
 from matchmart import tables
-from matchmart.plans import star
+from matchmart.plans import integrity
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.warehouse import Load, Warehouse
-from matchmart.streaming import matches, queries, snapshots
+from matchmart.streaming import landing, matches, queries, snapshots
 from tests.odd_tables import OddTables
 from tests.support import arrow_table, assert_matches_sql, deliver, sql_connection, values
 
@@ -38,14 +39,15 @@ def arrive(folder, table, rows):
 
 @pytest.fixture(scope="module")
 def restarted(spark, tmp_path_factory):
-    """Each stream after three starts, every one of which found a random third of its rows."""
+    """Each stream after many starts, every one of which found a random share of its rows."""
 
     def run(query, folder):
         table, content = STREAMED_TABLE[query], OddTables(seed=2).content()
         rows = content.pop(table.name)
         Random(0).shuffle(rows)
-        for start in range(3):
-            arrive(folder, table, rows[start::3])
+        starts = 3 if query is queries.daily_load_stream else 10
+        for start in range(starts):
+            arrive(folder, table, rows[start::starts])
             result = query(spark, deliver(folder, **content), f"{folder}/warehouse")
         return result, str(folder), Warehouse(spark, f"{folder}/warehouse").snapshot()
 
@@ -66,14 +68,39 @@ def test_drops_that_came_in_parts_have_one_outcome_and_a_sound_star(restarted):
     _, folder, published = restarted[queries.daily_load_stream].result()
     drops = Delivered(published.spark, folder).csv_lines.select(*tables.DROP).distinct()
     assert values(published.read(tables.RUN_LOG), *tables.DROP) == values(drops)
-    assert set(values(star.check_keys(published), "violations")) == {(0,)}
+    assert set(values(integrity.check_keys(published), "violations")) == {(0,)}
     rejected = values(published.read(tables.REJECTED_LINES), *tables.CSV_LINES.natural_key)
     assert len(set(rejected)) == len(rejected) > 0
+    subject = "'DW Daily Load - ' || load_status"
+    outcomes = values(published.read(tables.RUN_LOG), "load_id", subject)
+    assert values(published.read(tables.OUTBOX), "load_id", "subject") == outcomes
+    for dimension in (tables.DIM_PLAYER, tables.DIM_POSITION):
+        used = published.read(tables.SOURCE_PLAYERS).groupBy(*dimension.natural_key).count()
+        assert values(published.read(dimension), *dimension.natural_key, "uses") == values(used)
+
+
+@pytest.mark.parametrize("query", STREAMED_TABLE)
+def test_folders_do_not_pile_up(restarted, query):
+    paths = restarted[query].result()[2].paths()
+    assert max(Counter((p.split("/")[1], p.split("/")[-1]) for p in paths).values()) <= 2
+
+
+def test_a_broken_stream_is_logged_and_alerted(odd, warehouse):
+    def broken(batch):
+        raise OSError("disk full")
+
+    lines = odd.stream(tables.CSV_LINES)
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        landing.load_landed_lines(warehouse, lines, odd.competitions, odd.seasons, prepare=broken)
+    log = warehouse.read(tables.RUN_LOG)
+    assert values(log, "load_status", "cause") == [("FAILED", "breakdown")]
+    assert "disk full" in warehouse.read(tables.OUTBOX).first().body
+    assert landing.publication_status(warehouse.snapshot()).isEmpty()
 
 
 def test_every_report_is_held_exactly_once(restarted):
     _, folder, published = restarted[queries.stream_match_facts].result()
-    loaded, rejected = map(published.read, (tables.FACT_TEAM_MATCHES, tables.REJECTED_MATCHES))
+    loaded, rejected = map(published.read, (tables.FACT_TEAM_MATCHES, tables.REJECTED_TEAM_MATCHES))
     held = loaded.select("match_id").union(rejected.select("match_id"))
     assert values(held) == values(Delivered(published.spark, folder).match_results, "match_id")
     assert set(values(rejected, "outcome")) == {("bad_score",), ("unknown_team",)}

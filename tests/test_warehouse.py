@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmart.schema import Field, Table
+from matchmart.session import BUCKETS
 from matchmart.sources import scratch
 from matchmart.sources import warehouse as storage
+from matchmart.sources.retention import unused_folders
 from matchmart.sources.warehouse import Warehouse
 from tests.support import frame, values
 
@@ -15,7 +17,8 @@ ITEMS = Table(
     "items", (Field("id", "bigint", required=True), Field("shelf", "string")), surrogate_key="id"
 )
 SHELVES = Table("shelves", (Field("shelf", "string"),))
-BY_SHELF = Table("by_shelf", ITEMS.fields, surrogate_key="id", partitioned_by=("shelf",))
+BY_SHELF = Table("by_shelf", ITEMS.fields, surrogate_key="id", bucketed_by="shelf")
+BY_BOTH = Table("by_both", ITEMS.fields, partitioned_by="id", bucketed_by="shelf")
 
 
 @pytest.fixture
@@ -56,7 +59,7 @@ def test_a_failed_load_publishes_none_of_its_tables(spark, stocked):
         raise ZeroDivisionError
     assert stocked.read(ITEMS).count() == 3
     assert not stocked.snapshot().exists(SHELVES)
-    assert len(stocked.unused_folders()) == 2
+    assert len(unused_folders(stocked)) == 2
 
 
 def test_a_snapshot_outlives_later_loads(stocked):
@@ -82,32 +85,58 @@ def test_an_upsert_replaces_all_rows_of_its_keys_null_included(spark, stocked):
     assert values(stocked.read(ITEMS), "id") == [(1,), (2,), (4,), (5,), (6,)]
 
 
-def test_upserts_on_different_keys_apply_in_order_with_one_join_each(spark, stocked):
+def test_upserts_on_different_keys_apply_in_order_and_are_read_without_a_join(spark, stocked):
     changes = [((1, "b"), "id"), ((4, "a"), "shelf"), ((5, "c"), "id"), ((1, "a"), "id")]
     with stocked.load() as load:
         for row, column in changes:
             load.upsert(ITEMS, frame(spark, ITEMS, [row]), [column])
     rows = stocked.read(ITEMS)
     assert values(rows) == [(1, "a"), (3, None), (4, "a"), (5, "c")]
-    assert rows._jdf.queryExecution().analyzed().toString().count("LeftAnti") == 2
+    assert "Join" not in rows._jdf.queryExecution().analyzed().toString()
 
 
 def test_named_keys_are_replaced_even_by_nothing(spark, stocked):
     with stocked.load() as load:
-        load.replace(SHELVES, frame(spark, SHELVES, [("a",)]))
-        load.upsert(ITEMS, frame(spark, ITEMS, []), load.keys_in(SHELVES, ["shelf"]))
+        load.replace(ITEMS, frame(spark, ITEMS, []), within=frame(spark, SHELVES, [("a",)]))
     assert values(stocked.read(ITEMS)) == [(3, None)]
 
 
-@pytest.mark.parametrize("table", [ITEMS, BY_SHELF], ids=["plain", "partitioned"])
-def test_many_upserts_are_folded_into_one_folder(spark, warehouse, monkeypatch, table):
-    monkeypatch.setattr(storage, "MAX_PENDING_REPLACEMENTS", 3)
+@pytest.mark.parametrize("table", [ITEMS, BY_SHELF], ids=["plain", "bucketed"])
+def test_upserts_move_rows_between_partitions_and_keep_the_highest_key(spark, warehouse, table):
     for number in range(4):
         with warehouse.load() as load:
             load.upsert(table, frame(spark, table, [(number % 3, f"s{number}")]), ["id"])
         assert load.last_key(table) == min(number, 2)
     assert values(warehouse.read(table)) == [(0, "s3"), (1, "s1"), (2, "s2")]
-    assert len(warehouse.snapshot().paths()) == 1
+
+
+def test_a_change_touches_only_the_partitions_that_its_keys_name(spark, warehouse, configure):
+    configure(BUCKETS, 1000)
+    rows = [(number, shelf) for number in (1, 2) for shelf in ("a", "b")]
+    with warehouse.load() as load:
+        load.replace(BY_BOTH, frame(spark, ITEMS, rows))
+    before = load.paths()
+    configure(BUCKETS, 1)
+    with warehouse.load() as load:
+        assert values(load.read(BY_BOTH, near=frame(spark, SHELVES, [("a",)]))) == rows[::2]
+        assert values(load.read(BY_BOTH, near=frame(spark, "id int", [(2,)]))) == rows[2:]
+        load.upsert(BY_BOTH, frame(spark, ITEMS, rows[:1]), ["id", "shelf"])
+    assert (len(before), len(before & load.paths()), len(load.paths())) == (4, 3, 4)
+    assert values(load.read(BY_BOTH)) == rows
+
+
+def test_small_appends_are_joined_up_and_empty_ones_leave_no_trace(spark, stocked, monkeypatch):
+    for number in range(4, 10):
+        with stocked.load() as load:
+            load.append(ITEMS, frame(spark, ITEMS, [(number, "a")]))
+        assert len(load.paths()) == 2
+    before = load.paths()
+    with stocked.load() as load:
+        load.append(ITEMS, frame(spark, ITEMS, []))
+    assert (load.version, load.read(ITEMS).count()) == (7, 9)
+    monkeypatch.setattr(storage, "SMALL_FOLDER_BYTES", 1)
+    load.append(ITEMS, frame(spark, ITEMS, [(10, "a")]))
+    assert load.paths() > before
 
 
 @pytest.mark.parametrize(
@@ -125,11 +154,9 @@ def test_a_split_write_gives_every_row_to_exactly_one_table(stocked, condition,
 def test_a_copy_without_the_unused_folders_is_complete(spark, stocked, tmp_path):
     with stocked.load() as load:
         load.replace(ITEMS, load.read(ITEMS))
-        load.replace(SHELVES, frame(spark, SHELVES, [("a",)]))
-        load.upsert(ITEMS, frame(spark, ITEMS, [(8, "a")]), load.keys_in(SHELVES, ["shelf"]))
-        load.create(SHELVES, recreate=True)
-    unused = [Path(folder).name for folder in stocked.unused_folders()]
-    assert len(unused) == 1
+        load.upsert(ITEMS, frame(spark, ITEMS, [(8, "a")]), ["shelf"])
+    unused = [Path(folder).name for folder in unused_folders(stocked)]
+    assert len(unused) == 2
     original = stocked.root.removeprefix("file:")
     shutil.copytree(original, tmp_path / "copy", ignore=shutil.ignore_patterns(*unused))
     assert values(Warehouse(spark, tmp_path / "copy").read(ITEMS)) == [(3, None), (8, "a")]
@@ -145,3 +172,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER):
         scratch.shared_folder(session_like("yarn", {}))
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    states = scratch.Iterations(spark)
+    first = states.advance(spark.range(3))
+    (superseded,) = {Path(file.removeprefix("file:")).parent for file in first.inputFiles()}
+    assert values(states.advance(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert not superseded.exists()
