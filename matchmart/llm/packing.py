@@ -36,12 +36,12 @@ def pack(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    vocabulary = tokenizing.share_vocabulary(docs.sparkSession, vocabulary_path)
+    encoder = tokenizing.share_encoder(docs.sparkSession, vocabulary_path, by_word=by_word)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = tokenizing.Encoder(vocabulary.value, by_word), 0
+        before = 0
         for rows in arrays.in_chunks(batches, tokenizing.CHUNK_BYTES):
-            ids = encoder.encode(rows["text"], end_id)
+            ids = encoder.value.encode(rows["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],

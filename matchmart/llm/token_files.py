@@ -84,26 +84,28 @@ def write_token_files(
         raise FileExistsError(folder)
     files.make_folder(folder)
     folder = files.qualified(folder)
-    vocabulary = tokenizing.share_vocabulary(docs.sparkSession, vocabulary_path)
+    encoder = tokenizing.share_encoder(
+        docs.sparkSession, vocabulary_path, by_word=by_word, plain_specials=True
+    )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = tokenizing.Encoder(vocabulary.value, by_word, plain_specials=True), 0
         system, base = _open(folder)
         name, unfinished = f"tokens-{TaskContext.get().partitionId():06d}.bin", f".{uuid4().hex}"
+        written = 0
         with system.open_output_stream(f"{base}/{unfinished}") as file:
-            for batch in batches:
-                for chunk in arrays.chunks(batch["text"], tokenizing.CHUNK_BYTES):
-                    ids = encoder.encode(batch["text"][chunk], separator)
-                    if np.count_nonzero(ids.values == separator) > len(ids.sizes):
-                        raise ValueError(f"a text holds the separator {separator}")
-                    file.write(ids.values.astype(_checked_type(id_type, ids.values.max())))
-                places = {
-                    "doc_id": batch["doc_id"],
-                    "file": pa.repeat(f"{folder}/{name}", len(batch)),
-                    "ordinal": written + np.arange(len(batch)),
-                }
-                written += len(batch)
-                yield pa.record_batch(places)
+            for rows in arrays.in_chunks(batches, tokenizing.CHUNK_BYTES):
+                ids = encoder.value.encode(rows["text"], separator).values
+                if np.count_nonzero(ids == separator) > len(rows):
+                    raise ValueError(f"a text holds the separator {separator}")
+                file.write(ids.astype(_checked_type(id_type, ids.max())))
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"],
+                        "file": pa.repeat(f"{folder}/{name}", len(rows)),
+                        "ordinal": written + np.arange(len(rows)),
+                    }
+                )
+                written += len(rows)
         system.move(f"{base}/{unfinished}", f"{base}/{name}")
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")

@@ -1,5 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +12,19 @@ from tokenizers import Tokenizer
 
 from matchmart.llm import arrays
 from matchmart.llm.arrays import Lists
+from matchmart.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
 # Larger chunks hold fewer distinct words per byte.
 CHUNK_BYTES = 4 << 20
 
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 200
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file to the executors, so that only this machine needs to hold it."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, path: str, **options: bool) -> Broadcast:
+    """An ``Encoder`` in every worker, from a vocabulary file that only this machine needs."""
+    return share(spark, Encoder(Path(path).read_text(encoding="utf-8"), **options))
 
 
 class Encoder:
@@ -36,8 +39,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = plain_specials
-        self._by_word = by_word
+        self._by_word, self._plain_specials = by_word, plain_specials
         self._known: dict[str, bytes] = {}
         probe = " It's  two\twords,\r\n42 "
         if by_word and self._encode([probe]) != [b"".join(self._encode(probe.split()))]:
@@ -45,6 +47,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Lists:
         """The ids of each text followed by ``end_id``. A null text counts as empty."""
+        # This setting does not survive pickling.
+        self._tokenizer.encode_special_tokens = self._plain_specials
         texts = texts.fill_null("")
         if self._by_word:
             words = pc.ascii_split_whitespace(texts)
@@ -61,9 +65,19 @@ class Encoder:
         if len(self._known) > _MAX_REMEMBERED_WORDS:
             self._known.clear()
         known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._encode(new)))
-        return pa.array(list(map(known.get, words)), pa.large_binary())
+        encoded = list(map(known.get, words))
+        new = [at for at, ids in enumerate(encoded) if ids is None]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            places = new[start : start + _WORDS_PER_CALL]
+            for at, ids in zip(places, self._encode_words([words[at] for at in places])):
+                encoded[at] = known[words[at]] = ids
+        return pa.array(encoded, pa.large_binary())
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(tokens.ids, ID_TYPE).tobytes()
+        bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encode = self._tokenizer.encode
