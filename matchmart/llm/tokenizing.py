@@ -1,6 +1,5 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +17,9 @@ ID_TYPE = np.dtype("<u4")
 # Larger chunks hold fewer distinct words per byte.
 CHUNK_BYTES = 4 << 20
 
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_BYTES = 96 << 20
 _WORDS_PER_CALL = 200
+_NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
 
 def share_encoder(spark: SparkSession, path: str, **options: bool) -> Broadcast:
@@ -40,7 +40,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._plain_specials = by_word, plain_specials
-        self._known: dict[str, bytes] = {}
+        self._known = _NO_WORDS
         probe = " It's  two\twords,\r\n42 "
         if by_word and self._encode([probe]) != [b"".join(self._encode(probe.split()))]:
             raise ValueError("this tokenizer encodes white space, so it cannot work word by word")
@@ -61,23 +61,27 @@ class Encoder:
         ids = np.insert(encoded.values.view(ID_TYPE), bounds[1:], end_id)
         return Lists(ids, bounds + np.arange(len(bounds)))
 
-    def _remembered(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            for at, ids in zip(places, self._encode_words([words[at] for at in places])):
-                encoded[at] = known[words[at]] = ids
-        return pa.array(encoded, pa.large_binary())
+    def _remembered(self, distinct: pa.Array) -> pa.ChunkedArray:
+        """The ids of each word. Only those that no earlier call has seen are encoded."""
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known = _NO_WORDS
+        places = pc.index_in(self._known["word"], distinct)
+        seen, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[seen] = False
+        words = distinct.filter(is_new)
+        new = pa.table([words, self._encode_words(words)], schema=_NO_WORDS.schema)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), new])
+        self._known = pa.concat_tables([self._known, new])
+        return found["ids"].take(np.argsort(np.concatenate([seen, np.flatnonzero(is_new)])))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(tokens.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        ids, bounds, spelt = [], [[0]], words.to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(spelt), _WORDS_PER_CALL):
+            some = spelt[start : start + _WORDS_PER_CALL]
+            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds.append(len(ids) + np.searchsorted(tokens.word_ids, np.arange(len(some)) + 1))
+            ids += tokens.ids
+        return arrays.as_binary(Lists(np.array(ids, ID_TYPE), np.concatenate(bounds)))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encode = self._tokenizer.encode
