@@ -26,7 +26,8 @@ from matchmart.llm import arrays, sketches
 from matchmart.llm.arrays import Lists
 from matchmart.llm.blocks import Blocks, Tally, map_groups
 from matchmart.llm.selection import listed_in, not_listed_in
-from matchmart.operators.components import components_of_graph
+from matchmart.operators.components import components_of_graph, connected_components
+from matchmart.operators.groups import hot_groups
 from matchmart.operators.lookups import lookup
 from matchmart.sources.scratch import materialize
 
@@ -37,6 +38,7 @@ _SHINGLES_PER_PLACE = 2000
 
 _SKETCHED = "doc_id long, n_shingles long, digest binary, bands binary, sketch binary"
 _CANDIDATES = "doc_id long, n_shingles long, bands binary, sketch binary, leaders array<long>"
+_LINKS = "home long, a long, b long"
 
 
 def group_near_duplicates(
@@ -75,15 +77,15 @@ def group_near_duplicates(
     def links_among(seats: DataFrame) -> DataFrame:
         seated = lookup(seats, candidates.select("doc_id", "bands", "sketch"), ["doc_id"])
         likely = map_groups(seated, "bands", matcher.screen, seated.schema.toDDL())
-        return map_groups(lookup(likely, texts, ["doc_id"]), "text", matcher.link, "a long, b long")
+        return map_groups(lookup(likely, texts, ["doc_id"]), "text", matcher.link, _LINKS)
 
     links = links_among(_first_seats(members))
     crowded = members.where("tiles > 1")
     if not crowded.isEmpty():
-        groups = components_of_graph(links)
-        links = links_among(_stray_seats(crowded, groups, tile_size)).union(groups.toDF("a", "b"))
+        groups = materialize(connected_components(links, "home", hot_groups(crowded, ["home"])))
+        links = links_among(_stray_seats(crowded, groups, tile_size)).union(groups)
 
-    groups = components_of_graph(links.union(_links_between_copies(linkable)))
+    groups = components_of_graph(links.drop("home").union(_links_between_copies(linkable)))
     labelled = lookup(sketched.select("doc_id", "n_shingles"), groups, {"doc_id": "node"}, "left")
     return labelled.selectExpr(
         "doc_id",
@@ -148,6 +150,7 @@ def _first_seats(members: DataFrame) -> DataFrame:
     tiled = members.withColumn("tiling", F.explode(F.expr("sequence(1, least(tiles, 2))")))
     return tiled.selectExpr(
         "xxhash64(home, tiling, pmod(xxhash64(tiling, doc_id), tiles)) AS group",
+        "home",
         "doc_id",
         "doc_id AS label",
         "true AS searches",
@@ -156,22 +159,23 @@ def _first_seats(members: DataFrame) -> DataFrame:
 
 def _stray_seats(crowded: DataFrame, groups: DataFrame, tile_size: int) -> DataFrame:
     """Seat each tile of the documents outside a home's largest group with each tile of all."""
-    labelled = lookup(crowded, groups, {"doc_id": "node"}, "left")
+    labelled = lookup(crowded, groups, {"home": "home", "doc_id": "node"}, "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("component", "doc_id")))
     sizes = labelled.groupBy("home", "label").agg(F.sum("places").alias("places"))
     homes = sizes.groupBy("home").agg(
         F.expr("max(struct(places, label)).label AS largest"),
         F.ceil((F.sum("places") - F.max("places")) / tile_size).alias("stray_tiles"),
     )
-    seats = """
-        concat(
-            transform(sequence(0L, stray_tiles - 1), tile -> named_struct(
-                'group', xxhash64(home, tile, pmod(xxhash64(doc_id), tiles)), 'searches', false)),
-            transform(IF(label = largest, array(), sequence(0L, tiles - 1)), tile -> named_struct(
-                'group', xxhash64(home, pmod(xxhash64(doc_id), stray_tiles), tile), 'searches', true))
-        )"""
     unsettled = lookup(labelled, homes.where("stray_tiles > 0"), ["home"])
-    return unsettled.select("doc_id", "label", F.inline(F.expr(seats)))
+
+    def seats(rows: DataFrame, stray_tile: str, tile: str, searches: bool) -> DataFrame:
+        return rows.selectExpr("*", f"{stray_tile} AS i", f"{tile} AS j").selectExpr(
+            "xxhash64(home, i, j) AS group", "home", "doc_id", "label", f"{searches} AS searches"
+        )
+
+    own, each = "pmod(xxhash64(doc_id), {})".format, "explode(sequence(0L, {} - 1))".format
+    strays = seats(unsettled.where("label <> largest"), own("stray_tiles"), each("tiles"), True)
+    return strays.union(seats(unsettled, each("stray_tiles"), own("tiles"), False))
 
 
 @dataclass(frozen=True)
@@ -226,7 +230,7 @@ class _Matcher:
             if similar.any():
                 merged = np.append(labels[partners[similar]], labels[seat])
                 labels[tile][np.isin(labels[tile], merged)] = merged.min()
-        return pa.table({"a": before, "b": labels}).filter(before != labels)
+        return pa.table({"home": seats["home"], "a": before, "b": labels}).filter(before != labels)
 
     def _sets(self, texts: arrays.Texts) -> Lists:
         words = arrays.spaced_words(pc.ascii_lower(texts)).hashes()
@@ -239,7 +243,7 @@ class _Matcher:
 
         Labels are read as the search goes, so pairs that the caller has merged are skipped.
         """
-        bands, bitmaps = (arrays.binary_as_rows(seats[name]) for name in ("bands", "sketch"))
+        bands, odd = (arrays.binary_as_rows(seats[name]) for name in ("bands", "sketch"))
         margin = sketches.estimate_deviation(float(self.threshold), self.samples)
         lowest = float(self.threshold) - _SAFETY_DEVIATIONS * margin - 2 / self.samples
         searches, waiting = seats["searches"].to_numpy(), np.ones(len(seats), bool)
@@ -249,6 +253,6 @@ class _Matcher:
                 waiting[seat] = False
                 others = start + np.flatnonzero(waiting[tile] & (labels[tile] != labels[seat]))
                 if len(others := others[(bands[others] == bands[seat]).any(axis=1)]):
-                    close = sketches.estimate_similarity(bitmaps[seat], bitmaps[others], self.samples)
+                    close = sketches.estimate_similarity(odd[seat], odd[others], self.samples)
                     if len(others := others[close >= lowest]):
                         yield tile, seat, others
