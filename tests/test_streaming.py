@@ -82,7 +82,9 @@ def test_drops_that_came_in_parts_have_one_outcome_and_a_sound_star(restarted):
 @pytest.mark.parametrize("query", STREAMED_TABLE)
 def test_folders_do_not_pile_up(restarted, query):
     paths = restarted[query].result()[2].paths()
-    assert max(Counter((p.split("/")[1], p.split("/")[-1]) for p in paths).values()) <= 2
+    # The rejects of a split write lie in the folder of the other table.
+    partitions = ((p.split("/")[1], "chosen=false" in p, p.split("/")[-1]) for p in paths)
+    assert max(Counter(partitions).values()) <= 2
 
 
 def test_a_broken_stream_is_logged_and_alerted(odd, warehouse):
