@@ -151,7 +151,10 @@ def in_chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut into ``chunks`` of their column ``text``."""
-    return (batch[part] for batch in batches for part in chunks(batch["text"], size))
+    for batch in batches:
+        # Workers are reused, and Arrow would keep what earlier batches and tasks have freed.
+        pa.default_memory_pool().release_unused()
+        yield from (batch[part] for part in chunks(batch["text"], size))
 
 
 def marked_spans(texts: Lists, marked: np.ndarray) -> Spans:

@@ -15,9 +15,9 @@ from matchmart.llm.sharing import share
 
 ID_TYPE = np.dtype("<u4")
 # Larger chunks hold fewer distinct words per byte.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 96 << 20
+_MAX_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 200
 _NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 

@@ -28,7 +28,7 @@ _STEM_BYTES = (8, 7, 6, 5, 4)
 _CALIBRATOR = 0.1
 # Labelled texts that share one of so many bands of two MinHash samples count as one example.
 _COPY_BANDS = 8
-_COUNTING_CHUNK_BYTES = 8 << 20
+_COUNTING_CHUNK_BYTES = 2 << 20
 
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "stop": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()}
