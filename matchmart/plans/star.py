@@ -42,12 +42,14 @@ def first_load(
     """Store the typed sources, create and fill the seven tables, and check every key.
 
     With ``ignore_case``, names that differ only in case or trailing spaces are one member, and the
-    sources are stored with its spelling.
+    sources are stored with its spelling. All later drops and reloads then match names that way.
     """
     for table in STAR:
         load.create(table)
     sources = (standings, match_results, player_stats)
     if ignore_case:
+        spelling.ignore_case_from_now(load)
+    if spelling.ignores_case(load):
         sources = spelling.unify_names(*sources)
     _fill(
         load,
@@ -74,6 +76,8 @@ def reload(
     if not (load.is_loaded(DIM_DATE) and load.is_loaded(DIM_LEAGUE)):
         raise ValueError("the warehouse has had no first load, so there is nothing to reload")
     if ignore_case:
+        spelling.ignore_case_from_now(load)
+    if spelling.ignores_case(load):
         sources = spelling.unify_names(*(sources or source_tables.stored_sources(load)))
     standings, _, players = sources or source_tables.stored_sources(load)
 
