@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchmart.operators.checks import duplicate_keys
 from matchmart.operators.lookups import not_in, only_in
+from matchmart.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -18,6 +20,14 @@ def not_listed_in(docs: DataFrame, names: DataFrame) -> DataFrame:
     return not_in(docs, _broadcast_if_few(names), names.columns, match_nulls=True)
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows. Only those whose hash occurs more than once are compared in full."""
+    hashed = rows.select(F.struct("*").alias("row")).withColumn("hash", F.xxhash64("row"))
+    suspects = materialize(duplicate_keys(hashed, ["hash"]).select("hash"))
+    compared = listed_in(hashed, suspects).distinct()
+    return not_listed_in(hashed, suspects).union(compared).select("row.*")
+
+
 def _broadcast_if_few(names: DataFrame) -> DataFrame:
     """Counting computes the list, so it should come from stored rows."""
     return F.broadcast(names) if names.count() <= MAX_BROADCAST_ROWS else names

@@ -1,7 +1,8 @@
 """Chats with tool use as canonical JSON, their calls linked to results, ordered and checked.
 
 Everything is a built-in expression or join. Rows are grouped by message or by call, never by
-conversation, so one conversation may be of any length.
+conversation, so one conversation may be of any length. Calls and results are first set apart, so
+that no other message takes part in linking them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 
 from matchmart.llm import json_schema
 from matchmart.llm.expressions import labels_where, let
+from matchmart.llm.selection import without_repeats
+from matchmart.operators.checks import union_all
 from matchmart.operators.lookups import lookup
+from matchmart.sources.scratch import materialize
 
+_CONTENT = ["role", "text", "tool_calls", "tool_call_id"]
 _MESSAGE = ["conv_id", "message"]
 _CALL = ["conv_id", "id"]
 _REFERENCE = r"\$\{([^{}]+)\}"
@@ -38,23 +43,20 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     twice has its least schema, and one without a readable schema takes any arguments. Texts are
     never cut, other columns are ignored, and no rows give no rows.
     """
-    content = F.struct("role", "text", "tool_calls", "tool_call_id")
-    identity = F.struct("turn", F.sha2(_json(content), 256).alias("digest")).alias("message")
-    rows = messages.select("conv_id", identity, "role", "text", "tool_calls", "tool_call_id")
+    rows = messages.select("conv_id", "turn", *_CONTENT)
     is_result = F.col("role").eqNullSafe("tool")
-    has_calls = ~is_result & (F.coalesce(F.array_size("tool_calls"), F.lit(0)) > 0)
-    results = rows.where(is_result).distinct().withColumnRenamed("tool_call_id", "id")
-    callers = rows.where(has_calls).distinct()
-    plain = rows.where(~is_result & ~has_calls).distinct()
+    uses_tools = is_result | (F.coalesce(F.array_size("tool_calls"), F.lit(0)) > 0)
+    digest = F.unhex(F.substring(F.sha2(_json(F.struct(*_CONTENT)), 256), 1, 32))
+    identity = F.struct("turn", digest.alias("digest")).alias("message")
+    tool_use = materialize(rows.where(uses_tools).select("conv_id", identity, *_CONTENT))
 
-    calls = callers.select(*_MESSAGE, F.posexplode("tool_calls").alias("place", "call"))
-    references = F.regexp_extract_all("call.arguments", F.lit(_REFERENCE))
-    needs = F.coalesce(F.array_distinct(references), F.array()).alias("needs")
-    calls = calls.select(*_MESSAGE, "place", "call.id", "call.name", "call.arguments", needs)
-    links = _link(calls, results)
+    calls = _calls(tool_use.where(~is_result))
+    results = tool_use.where(is_result).withColumnRenamed("tool_call_id", "id")
+    links = materialize(_link(calls, results))
 
+    plain = without_repeats(rows.where(~uses_tools)).withColumn("message", F.struct("turn"))
     spoken = _output(plain, F.array(_json(F.struct(F.col("text").alias("content"), "role"))))
-    return spoken.union(_exchanges(callers, calls, links, tools)).union(_leftovers(results, links))
+    return spoken.union(_exchanges(calls, links, tools)).union(_leftovers(results, links))
 
 
 def transcripts(formatted: DataFrame, turns_per_part: int = 1024) -> DataFrame:
@@ -68,22 +70,44 @@ def transcripts(formatted: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     return parts.agg(F.bool_and("valid").alias("valid"), _json_array(inner).alias("json"))
 
 
+def _calls(callers: DataFrame) -> DataFrame:
+    """One row per call, with the ids that it ``needs`` and those of them ``outside`` its message.
+
+    A message's first call carries the role and text as its ``opening``, which saves a join.
+    """
+    calls = callers.select("*", F.posexplode("tool_calls").alias("place", "call"))
+    references = F.regexp_extract_all("call.arguments", F.lit(_REFERENCE))
+    needs = F.coalesce(F.array_distinct(references), F.array())
+    return calls.select(
+        *(*_MESSAGE, "place", "call.id", "call.name", "call.arguments"),
+        needs.alias("needs"),
+        F.array_except(needs, "tool_calls.id").alias("outside"),
+        F.when(F.col("place") == 0, F.struct("role", "text")).alias("opening"),
+    )
+
+
 def _link(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """The first call of each id with its first result. Repeated ids cannot fan out."""
-    first_calls = calls.where("id IS NOT NULL").groupBy(*_CALL)
-    first_calls = first_calls.agg(F.min(F.struct("message", "place")).alias("first_call"))
-    answers = results.groupBy(*_CALL).agg(F.min(F.struct("message", "text")).alias("answer"))
-    return lookup(first_calls.hint("shuffle_hash"), answers, _CALL, "left", match_nulls=True)
+    """One row per id, so that repeated ids cannot fan out: its first call and its first result."""
+    asked = calls.where("id IS NOT NULL").selectExpr(*_CALL, "struct(message, place) AS call")
+    answered = results.selectExpr(*_CALL, "struct(message, text) AS result")
+    by_id = union_all([asked, answered]).groupBy(*_CALL)
+    return by_id.agg(
+        F.min("call").alias("first_call"),
+        F.min("result").alias("answer"),
+        F.expr("min(result).message < max(result.message) AS answered_again"),
+    )
 
 
-def _exchanges(
-    callers: DataFrame, calls: DataFrame, links: DataFrame, tools: DataFrame
-) -> DataFrame:
+def _exchanges(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """The messages that call tools, each followed by its results in the order of its calls."""
-    checked = _checked(calls, links, tools).groupBy(*_MESSAGE)
-    checked = checked.agg(F.sort_array(F.collect_list("call")).alias("calls"))
-    rows = lookup(callers.select(*_MESSAGE, "role", "text"), checked, _MESSAGE, match_nulls=True)
-    rows = lookup(rows, _unmet_references(calls, links), _MESSAGE, "left", match_nulls=True)
+    pieces = union_all([_checked(calls, links, tools), _unmet_references(calls, links)])
+    # Sets merge the copies of a repeated message before the shuffle.
+    gathered = pieces.groupBy(*_MESSAGE).agg(
+        F.min("opening").alias("opening"),
+        F.sort_array(F.collect_set("call")).alias("calls"),
+        F.collect_set("unmet").alias("unmet"),
+    )
+    rows = gathered.select(*_MESSAGE, "opening.*", "calls", "unmet")
     rows = rows.select("*", F.inline(F.array(_in_dependency_order(F.col("calls")))))
 
     def request(call: Column) -> Column:
@@ -96,7 +120,7 @@ def _exchanges(
     message = _json(F.struct(F.col("text").alias("content"), "role", requests))
     problems = F.concat(
         F.flatten("calls.problems"),
-        F.coalesce("unmet", F.array()),
+        "unmet",
         F.transform("stuck", lambda call: _problem(call["id"], F.lit("cycle"))),
     )
     parts = F.array_prepend(F.array_compact(ordered["result"]), message)
@@ -106,7 +130,8 @@ def _exchanges(
 def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     """Each call as a struct with its result as JSON and its own problems."""
     schemas = tools.groupBy("name").agg(F.expr("min(coalesce(parameters, '{}')) AS schema"))
-    rows = lookup(lookup(calls, links, _CALL, "left", match_nulls=True), schemas, ["name"], "left")
+    linked = lookup(calls, links.hint("shuffle_hash"), _CALL, "left", match_nulls=True)
+    rows = lookup(linked, schemas, ["name"], "left")
     is_first = F.col("first_call").eqNullSafe(F.struct("message", "place"))
     arguments = F.try_parse_json("arguments")
     own = labels_where(
@@ -122,16 +147,16 @@ def _checked(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     answered = is_first & F.isnotnull("answer")
     result = F.when(answered, _result(F.col("answer.text"), F.col("name"))).alias("result")
     call = F.struct("place", "id", "name", "arguments", "needs", result, problems)
-    return rows.select(*_MESSAGE, call.alias("call"))
+    return rows.select(*_MESSAGE, "opening", call.alias("call"))
 
 
 def _unmet_references(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """Per message, the references that neither it nor an earlier message can satisfy."""
-    wanted = calls.select(*_MESSAGE, F.col("id").alias("caller"), F.explode("needs").alias("id"))
-    found = lookup(wanted, links.drop("answer"), _CALL, "left", match_nulls=True)
+    """The references that neither their own nor an earlier message can satisfy."""
+    wanted = calls.selectExpr(*_MESSAGE, "id AS caller", "explode(outside) AS id")
+    found = lookup(wanted, links.select(*_CALL, "first_call"), _CALL, "left", match_nulls=True)
     unmet = found.where("first_call IS NULL OR first_call.message > message")
     problem = _problem(F.col("caller"), F.concat(F.lit("unmet_reference:"), "id"))
-    return unmet.groupBy(*_MESSAGE).agg(F.collect_set(problem).alias("unmet"))
+    return unmet.select(*_MESSAGE, problem.alias("unmet"))
 
 
 def _in_dependency_order(calls: Column) -> Column:
@@ -158,8 +183,10 @@ def _in_dependency_order(calls: Column) -> Column:
 
 def _leftovers(results: DataFrame, links: DataFrame) -> DataFrame:
     """The results that answer no call, or one that is answered already."""
-    answers = links.select(*_CALL, F.col("answer.message").alias("answer"))
-    rows = lookup(results, answers, _CALL, "left", match_nulls=True).where("NOT answer <=> message")
+    faulty = links.where("first_call IS NULL OR answered_again")
+    answers = faulty.selectExpr(*_CALL, "nvl2(first_call, answer.message, NULL) AS answer")
+    unused = F.expr("NOT answer <=> message")
+    rows = lookup(results, answers, _CALL, where=unused, match_nulls=True).distinct()
     label = F.when(F.isnull("answer"), "orphan_result").otherwise("duplicate_result")
     message = _result(F.col("text"), F.lit(None).cast("string"))
     return _output(rows, F.array(message), F.array(_problem(F.col("id"), label)))

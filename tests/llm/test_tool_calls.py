@@ -115,6 +115,17 @@ def test_nulls_are_ordinary_values(formatted):
     assert values(formatted.where("conv_id = 3"), "valid", "json") == [(True, "[{}]")]
 
 
+def test_messages_with_equal_hashes_stay_apart(spark, tools):
+    """A null adds nothing to a hash, so the first two rows have the same one."""
+    rows = [(1, 0, "user", None, None, None), (1, 0, None, "user", None, None)]
+    messages = spark.createDataFrame([*rows, rows[0], (1, 1, "user", "Hi", None, None)], MESSAGES)
+    assert values(format_chats(messages, tools), "turn", "json") == [
+        (0, '[{"content":"user"}]'),
+        (0, '[{"role":"user"}]'),
+        (1, '[{"content":"Hi","role":"user"}]'),
+    ]
+
+
 def test_long_conversations_continue_in_parts(formatted):
     assert values(transcripts(formatted, 4).where("conv_id = 2"), "part") == [(0,), (1,)]
 
