@@ -77,12 +77,16 @@ def reload(
         raise ValueError("the warehouse has had no first load, so there is nothing to reload")
     if ignore_case:
         spelling.ignore_case_from_now(load)
+    keep_history = keep_history and load.exists(DIM_TEAM_HISTORY)
     if spelling.ignores_case(load):
-        sources = spelling.unify_names(*(sources or source_tables.stored_sources(load)))
+        listed, *others = sources or source_tables.stored_sources(load)
+        if keep_history:
+            listed = spelling.teams_as_known(listed, facts.team_keys(load))
+        sources = spelling.unify_names(listed, *others)
     standings, _, players = sources or source_tables.stored_sources(load)
 
     def teams() -> None:
-        if keep_history and load.exists(DIM_TEAM_HISTORY):
+        if keep_history:
             history.update(load, standings, load_date or date.today(), history.REBUILD_RULES)
         else:
             _rebuild_teams(load, standings)
