@@ -73,3 +73,12 @@ def test_members_with_equal_hashes_get_their_own_keys_and_facts(spark, warehouse
     named = load.read(tables.FACT_PLAYER_SEASON).join(load.read(tables.DIM_TEAM), "team_key")
     named = named.join(load.read(tables.DIM_PLAYER), "player_key")
     assert values(named, "team", "player") == squads
+
+
+def test_respelling_only_the_rows_in_doubt_gives_the_same_names(odd, configure, monkeypatch):
+    sifted = []
+    monkeypatch.setattr(spelling, "sift", lambda *given: sifted.append(1) or sieve.sift(*given))
+    unified = list(map(values, spelling.unify_names(*odd.sources)))
+    configure(LARGE_INPUT_BYTES, 1 << 40)
+    assert unified == list(map(values, spelling.unify_names(*odd.sources)))
+    assert len(sifted) == 2
