@@ -8,21 +8,26 @@ and role, names that are nearly equal are linked too. A person is a connected se
 Namesakes stay apart in three ways. A name alone links nothing. The weaker rules give up on a block
 in which two stints share a season. And no link leaves a league: between leagues a shared name is
 almost always chance, and the rows hold nothing else to go by.
+
+Within its league a stint goes by a 64-bit hash, as blocks do. The evidence is thus shuffled once by
+name and once by squad, and the whole rows only once, to receive their numbers.
 """
 
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.numbers import clean_int, try_int
 from matchmart.functions.text import blank_to_null, folded_name
 from matchmart.league import COMPETITION
+from matchmart.operators.checks import union_all
 from matchmart.operators.components import connected_components
 from matchmart.operators.fuzzy import within_two_edits
-from matchmart.operators.groups import hot_groups
-from matchmart.operators.keys import unique_keys
+from matchmart.operators.groups import by_group_size, hot_groups
 from matchmart.operators.lookups import lookup, not_in, only_in
+from matchmart.operators.sizing import spread
 from matchmart.sources.scratch import materialize
 
 # Folded names that stand in for any number of unnamed players.
@@ -31,6 +36,11 @@ STAND_IN_NAMES = ("trialist",)
 ROLE_PATTERN = r"(?i)\b(goa|def|mid|for)"
 # A fixed number, so that person ids are the same on any cluster.
 ID_BUCKETS = 1 << 16
+# Names and squads are hashed into this many homes, whose sizes are cheap to count.
+HOMES = 1 << 16
+
+# Adds aggregates over the rows that share the given keys to each of those rows.
+Summarize = Callable[..., DataFrame]
 
 
 class Rule(NamedTuple):
@@ -40,6 +50,7 @@ class Rule(NamedTuple):
     same_season: bool = False
 
 
+# Every rule includes the name, which lets all of them be applied after one shuffle.
 RULES = (
     # A transfer with the jersey, also in mid-season, and a row with an odd position.
     Rule(("name", "jersey", "role"), same_season=True),
@@ -61,31 +72,39 @@ def resolve_persons(
     # A competition that is not listed counts as a league of its own.
     league = F.expr("xxhash64(league_name, IF(league_name IS NULL, competition_id, 0))")
     rows = lookup(player_stats, calendar, COMPETITION, "left").withColumn("league", league)
-    # A competition without a season counts as a season of its own.
-    season = "IF(start_date IS NULL, string(competition_id), string(start_date))"
-    grouped = rows.groupBy(*_STINT).agg(F.expr(f"collect_set({season}) AS seasons"))
-    stints = materialize(_with_evidence(unique_keys(grouped, "stint", _STINT, buckets=ID_BUCKETS)))
-    named = stints.where(~F.col("name").isin(*STAND_IN_NAMES))
-    links = _links_by_rules(named).unionByName(_links_by_spelling(named))
-    persons = connected_components(links, "league", hot_groups(named, ["league"]))
-    identified = lookup(named, persons.drop("league"), {"stint": "node"}, "left").selectExpr(
-        *_STINT, "coalesce(component, stint) AS person_id"
+    rows = rows.withColumn("stint", _stint_hash())
+    named, hot = _evidence(rows), hot_groups(rows, ["league"])
+    # The rules only compare these texts, and their hashes are shorter.
+    texts = ("name", "club", "role", "season")
+    hashed = named.withColumns({one: F.when(F.isnotnull(one), F.xxhash64(one)) for one in texts})
+    by_rules = _in_homes(hashed, ["league", "name"], hot, _links_by_rules)
+    in_squads = named.dropna(subset=["role", "club"]).selectExpr(
+        "league", "xxhash64(league, role, club) AS squad", "name", "stint", "season"
     )
-    return lookup(rows, identified, _STINT, "left", match_nulls=True).select(
-        "person_id", "league_name", "season_name", "start_date", *player_stats.columns
+    by_spelling = _links_by_spelling(_in_homes(in_squads, ["squad"], hot, _sharing_a_word))
+    persons = connected_components(by_rules.unionByName(by_spelling), "league", hot)
+    identified = _with_name(_with_person_ids(rows, persons.withColumnRenamed("node", "stint")))
+    person = F.when(_is_named(), F.col("person_id")).alias("person_id")
+    return identified.select(
+        person, "league_name", "season_name", "start_date", *player_stats.columns
     )
 
 
 def careers(persons: DataFrame) -> DataFrame:
     """One row per person of ``resolve_persons``: usual spelling, seasons, starts and goals."""
     seasons = "collect_set(struct(start_date, season_name)) FILTER (WHERE start_date IS NOT NULL)"
+    numbers = ("appearances", "goals")
+    rows = persons.where("person_id IS NOT NULL").select(
+        *("person_id", "player", "league_name", "season_name", "start_date"),
+        *(clean_int(F.col(name)).alias(name) for name in numbers),
+    )
     totals = (
-        persons.where("person_id IS NOT NULL")
+        spread(rows, ["person_id"])
         .groupBy("person_id", "league_name")
         .agg(
             F.mode("player", deterministic=True).alias("player"),
             F.expr(f"{seasons} AS played"),
-            *(F.sum(clean_int(F.col(name))).alias(name) for name in ("appearances", "goals")),
+            *(F.sum(name).alias(name) for name in numbers),
         )
     )
     return totals.selectExpr(
@@ -100,52 +119,136 @@ def careers(persons: DataFrame) -> DataFrame:
     )
 
 
-def _with_evidence(stints: DataFrame) -> DataFrame:
-    """Add the tidied values that the rules compare. Each is null where the text says nothing."""
-    return stints.withColumns(
-        {
-            "name": folded_name(F.col("player")),
-            "club": blank_to_null(F.lower(F.trim("team"))),
-            "jersey": try_int(F.col("jersey_no")),
-            "role": blank_to_null(F.lower(F.regexp_extract("position_name", ROLE_PATTERN, 1))),
-        }
+def _stint_hash() -> Column:
+    """Spark's hash skips nulls, so it is moved within its bucket by which values are missing."""
+    steps = (f"IF({name} IS NULL, {ID_BUCKETS << n}, 0)" for n, name in enumerate(_STINT[::-1]))
+    digest = F.xxhash64(*_STINT)
+    return F.coalesce(F.try_subtract(digest, F.expr(" + ".join(steps))), digest)
+
+
+def _with_name(rows: DataFrame) -> DataFrame:
+    """Add the folded ``name``. Exploding it keeps filters from folding it all over again."""
+    return rows.withColumn("name", F.explode(F.array(folded_name(F.col("player")))))
+
+
+def _is_named() -> Column:
+    return ~F.col("name").isin(*STAND_IN_NAMES)
+
+
+def _evidence(rows: DataFrame) -> DataFrame:
+    """The tidied values that the rules compare. Each is null where the text says nothing."""
+    named = _with_name(rows).where(_is_named())
+    return named.select(
+        "league",
+        "stint",
+        "name",
+        blank_to_null(F.lower(F.trim("team"))).alias("club"),
+        try_int(F.col("jersey_no")).alias("jersey"),
+        blank_to_null(F.lower(F.regexp_extract("position_name", ROLE_PATTERN, 1))).alias("role"),
+        # A competition without a season counts as a season of its own.
+        F.expr("IF(start_date IS NULL, string(competition_id), string(start_date)) AS season"),
     )
 
 
-def _links_by_rules(stints: DataFrame) -> DataFrame:
+def _in_homes(
+    rows: DataFrame,
+    home: Sequence[str],
+    hot_leagues: DataFrame | None,
+    work: Callable[[DataFrame, Summarize], DataFrame],
+) -> DataFrame:
+    """Run ``work``, all of whose summaries stay among rows that agree in the columns ``home``.
+
+    Ordinary homes are shuffled once and summarized by windows, oversized ones by joins.
+    """
+
+    def by_window(some: DataFrame, keys: Sequence[str], **summaries: Column) -> DataFrame:
+        window = Window.partitionBy("home", *keys)
+        return some.withColumns({name: value.over(window) for name, value in summaries.items()})
+
+    def by_join(some: DataFrame, keys: Sequence[str], **summaries: Column) -> DataFrame:
+        totals = some.groupBy(*keys).agg(*(value.alias(name) for name, value in summaries.items()))
+        return lookup(some, totals, keys, match_nulls=True)
+
+    homed, hot = rows.withColumn("home", F.pmod(F.xxhash64(*home), F.lit(HOMES))), None
+    if hot_leagues is not None:
+        hot = hot_groups(only_in(homed, hot_leagues, ["league"]), ["home"])
+    return by_group_size(
+        homed,
+        hot,
+        lambda ordinary: work(spread(ordinary, ["home"]), by_window),
+        lambda oversized: work(oversized.distinct(), by_join),
+    )
+
+
+def _with_person_ids(rows: DataFrame, persons: DataFrame) -> DataFrame:
+    """Number all stints, and give each row the least number in its stint's ``component``."""
+    stint, person = ["league", "stint"], ["league", "component"]
+    bucket = F.pmod("stint", F.lit(ID_BUCKETS))
+    hot = hot_groups(rows.select(bucket.alias("bucket")), ["bucket"])
+    unknown = rows.withColumn("person_id", F.lit(None).cast("bigint"))
+
+    def in_one_task(some: DataFrame) -> DataFrame:
+        order = Window.partitionBy("bucket").orderBy("stint", "league")
+        number = (F.dense_rank().over(order).cast("bigint") - 1) * ID_BUCKETS + F.col("bucket") + 1
+        known = F.max("person_id").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        return spread(some, ["bucket"]).withColumn("person_id", F.coalesce(known, number))
+
+    def by_distinct_stint(some: DataFrame) -> DataFrame:
+        stints = some.groupBy("bucket", *stint).agg(F.max("person_id").alias("person_id"))
+        return lookup(some.drop("person_id"), in_one_task(stints), ["bucket", *stint])
+
+    def numbered(*parts: DataFrame) -> DataFrame:
+        """Each row with the ``person_id`` that any row of its stint has, or the stint's number."""
+        together = union_all(parts).withColumn("bucket", bucket)
+        return by_group_size(together, hot, in_one_task, by_distinct_stint)
+
+    numbers = numbered(unknown.select(*stint, "person_id"), persons)
+    linked = materialize(numbers.where("component IS NOT NULL").drop("bucket"))
+    least = linked.groupBy(*person).agg(F.min("person_id").alias("least"))
+    renumbered = lookup(linked, least, person, where=F.expr("least < person_id"))
+    labels = renumbered.selectExpr(*stint, "least AS person_id", "true AS is_label")
+    return numbered(unknown, labels).where("is_label IS NULL")
+
+
+def _links_by_rules(rows: DataFrame, summarize: Summarize) -> DataFrame:
     """Edges from each stint to the first stint of every block that it shares."""
     blocks = ", ".join(
         f"IF({' AND '.join(f'{column} IS NOT NULL' for column in rule.evidence)},"
         f" xxhash64({number}, {', '.join(rule.evidence)}), NULL), {rule.same_season}"
         for number, rule in enumerate(RULES)
     )
-    members = stints.selectExpr(
-        "league", "stint", "seasons", f"stack({len(RULES)}, {blocks}) AS (block, same_season)"
-    ).where("block IS NOT NULL")
-    anchors = (
-        members.selectExpr("*", "explode(IF(same_season, array(''), seasons)) AS season")
-        .groupBy("block", "league", "same_season", "season")
-        .agg(F.min("stint").alias("b"), F.count("*").alias("stints"))
-        .groupBy("block", "league", "same_season")
-        .agg(
-            F.min("b").alias("b"),
-            F.expr("sum(stints) > 1 AND (same_season OR max(stints) = 1) AS linked"),
-        )
-        .where("linked")
-        .select("block", "league", "b")
+    namesakes = summarize(rows, ["league", "name"], first=F.min("stint"), last=F.max("stint"))
+    stacked = f"stack({len(RULES)}, {blocks}) AS (block, same_season)"
+    members = (
+        namesakes.where("first <> last")
+        .selectExpr("home", "league", "stint", "season", stacked)
+        .where("block IS NOT NULL")
     )
-    return lookup(members, anchors, ["block", "league"]).selectExpr("league", "stint AS a", "b")
+    block = ["block", "league"]
+    seasonal = summarize(members, [*block, "season"], first=F.min("stint"))
+    judged = summarize(seasonal, block, b=F.min("stint"), coincide=F.max(F.expr("stint <> first")))
+    return judged.where("same_season OR NOT coincide").selectExpr("league", "stint AS a", "b")
+
+
+def _sharing_a_word(rows: DataFrame, summarize: Summarize) -> DataFrame:
+    """The distinct rows of the names that share an end word with another name of their squad."""
+    ends = rows.withColumn("word", _end_words())
+    words = summarize(ends, ["squad", "word"], first=F.min("name"), last=F.max("name"))
+    return words.where("first <> last").select(*rows.columns).distinct()
 
 
-def _links_by_spelling(stints: DataFrame) -> DataFrame:
+def _end_words() -> Column:
+    given, family = (F.substring_index("name", " ", end) for end in (1, -1))
+    return F.explode(F.array_distinct(F.array(given, family)))
+
+
+def _links_by_spelling(rows: DataFrame) -> DataFrame:
     """Edges between close names of one club and role that never share a season.
 
     A name that is close to two team-mates of one season could be either, and is linked to neither.
     """
     spellings = materialize(
-        stints.dropna(subset=["role", "club"])
-        .selectExpr("*", "xxhash64(league, role, club) AS squad", "explode(seasons) AS season")
-        .groupBy("league", "squad", "name")
+        rows.groupBy("league", "squad", "name")
         .agg(F.min("stint").alias("stint"), F.collect_set("season").alias("seasons"), F.count("*"))
         .where(F.size("seasons") == F.col("count(1)"))
         .drop("count(1)")
@@ -157,9 +260,11 @@ def _links_by_spelling(stints: DataFrame) -> DataFrame:
             "league", "stint AS a", "other_stint AS b", "other_seasons"
         )
     )
-    claims = pairs.select("a", F.explode("other_seasons")).groupBy("a", "col").count()
-    unclear = claims.where("count > 1").select("a")
-    return not_in(not_in(pairs, unclear, ["a"]), unclear, {"b": "a"}).drop("other_seasons")
+    claims = pairs.select("league", "a", F.explode("other_seasons"))
+    unclear = claims.groupBy(*claims.columns).count().where("count > 1").select("league", "a")
+    for end in ("a", "b"):
+        pairs = not_in(pairs, unclear, {"league": "league", end: "a"})
+    return pairs.drop("other_seasons")
 
 
 def _close_names(spellings: DataFrame) -> DataFrame:
@@ -167,10 +272,7 @@ def _close_names(spellings: DataFrame) -> DataFrame:
 
     A typing error is at most two edits that leave the first or the last word intact.
     """
-    given, family = (f"substring_index(name, ' ', {end})" for end in (1, -1))
-    ends = spellings.selectExpr(
-        "squad", "name AS text", f"explode(array_distinct(array({given}, {family}))) AS word"
-    )
+    ends = spellings.select("squad", F.col("name").alias("text"), _end_words().alias("word"))
     block = ["squad", "word"]
     texts = materialize(only_in(ends, ends.groupBy(*block).count().where("count > 1"), block))
     mistyped = within_two_edits(texts, texts.withColumnRenamed("text", "candidate"), block)
