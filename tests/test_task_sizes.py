@@ -59,6 +59,15 @@ def largest_file(spark, warehouse):
     return store
 
 
+@pytest.mark.parametrize("limit", [3, 1_000_000])
+def test_persons_and_their_ids_are_the_same_under_every_plan(spark, odd_folder, configure, limit):
+    configure(LARGE_INPUT_BYTES, 1 << 40)
+    plain = values(QUERIES["player_identity_resolution"](spark, odd_folder))
+    configure(LARGE_INPUT_BYTES, 0)
+    configure(MAX_GROUP_ROWS, limit)
+    assert values(QUERIES["player_identity_resolution"](spark, odd_folder)) == plain
+
+
 def test_careers_are_summed_in_bounded_tasks(spark, odd_folder, configure, dealt_by):
     careers = QUERIES["player_careers"](spark, odd_folder)
     assert dealt_by(careers) == {("bucket",), ("person_id",)}
