@@ -82,3 +82,14 @@ def test_respelling_only_the_rows_in_doubt_gives_the_same_names(odd, configure,
     configure(LARGE_INPUT_BYTES, 1 << 40)
     assert unified == list(map(values, spelling.unify_names(*odd.sources)))
     assert len(sifted) == 2
+
+
+def test_a_reload_gives_the_remaining_teams_the_keys_they_had(odd, warehouse):
+    with warehouse.load() as load:
+        star.first_load(load, *odd.sources, odd.competitions, odd.seasons)
+    before = values(load.read(tables.DIM_TEAM), "team_key", *tables.TEAM)
+    with warehouse.load() as load:
+        star.reload(load, *(rows.where("competition_id = 2") for rows in odd.sources))
+    after = values(load.read(tables.DIM_TEAM), "team_key", *tables.TEAM)
+    assert after == [row for row in before if row[1] == 2] != []
+    assert dimensions.has_hashed_keys(load, tables.DIM_TEAM, tables.DIM_PLAYER)
