@@ -93,3 +93,17 @@ def test_a_reload_gives_the_remaining_teams_the_keys_they_had(odd, warehouse):
     after = values(load.read(tables.DIM_TEAM), "team_key", *tables.TEAM)
     assert after == [row for row in before if row[1] == 2] != []
     assert dimensions.has_hashed_keys(load, tables.DIM_TEAM, tables.DIM_PLAYER)
+
+
+@pytest.mark.parametrize(
+    ("ids", "figures"),
+    [([-64, -1, 0, 63, 64], (5, 5, 0)), ([1, 2, 2], (3, 2, 2)), ([1, None], (2, 1, 1))],
+)
+def test_only_broken_fact_ids_are_counted_one_by_one(spark, ids, figures):
+    fact = tables.FACT_TEAM_MATCHES
+    rows = materialize(frame(spark, fact, [{"match_id": number} for number in ids]))
+    teams = frame(spark, tables.DIM_TEAM, [])
+    report = integrity.measure_keys({tables.DIM_TEAM: teams, fact: rows})
+    primary = report.where(f"table_name = '{fact.name}' AND key_name = 'primary'")
+    assert values(primary, "row_count", "distinct_keys", "violations") == [figures]
+    assert (integrity._count_if_unique(rows, "match_id") is None) == (figures[2] > 0)
