@@ -107,3 +107,13 @@ def test_only_broken_fact_ids_are_counted_one_by_one(spark, ids, figures):
     primary = report.where(f"table_name = '{fact.name}' AND key_name = 'primary'")
     assert values(primary, "row_count", "distinct_keys", "violations") == [figures]
     assert (integrity._count_if_unique(rows, "match_id") is None) == (figures[2] > 0)
+
+
+def test_rows_that_lie_in_their_buckets_are_written_without_a_shuffle(spark, odd, warehouse):
+    load, tracker = warehouse.begin(), spark.sparkContext.statusTracker()
+    stored = load.replace(tables.SOURCE_MATCHES, odd.match_results)
+    earlier = set(tracker.getJobIdsForGroup())
+    written = load.write(tables.SOURCE_MATCHES, stored, in_place=True)
+    (job,) = set(tracker.getJobIdsForGroup()) - earlier
+    assert len(tracker.getJobInfo(job).stageIds) == 1
+    assert values(load.replace(tables.SOURCE_MATCHES, written)) == values(stored)
