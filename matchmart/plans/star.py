@@ -104,10 +104,13 @@ def matches(star: Snapshot) -> DataFrame:
     return rows
 
 
-def players(star: Snapshot) -> DataFrame:
+def players(star: Snapshot, *, with_team: bool = False) -> DataFrame:
     """The player fact with name, jersey and position, which is what the player rankings take."""
-    members = star.read(DIM_PLAYER).select("player_key", *PLAYER)
-    return lookup(star.read(FACT_PLAYER_SEASON), members, ["player_key"])
+    rows = star.read(FACT_PLAYER_SEASON)
+    if with_team:
+        # This comes first: rows in team order still compress well in the shuffle to the players.
+        rows = lookup(rows, star.read(DIM_TEAM).select("team_key", "team"), ["team_key"])
+    return lookup(rows, star.read(DIM_PLAYER).select("player_key", *PLAYER), ["player_key"])
 
 
 def table_sizes(star: Snapshot) -> DataFrame:

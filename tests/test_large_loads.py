@@ -117,3 +117,9 @@ def test_rows_that_lie_in_their_buckets_are_written_without_a_shuffle(spark, odd
     (job,) = set(tracker.getJobIdsForGroup()) - earlier
     assert len(tracker.getJobInfo(job).stageIds) == 1
     assert values(load.replace(tables.SOURCE_MATCHES, written)) == values(stored)
+
+
+def test_hashed_player_fact_keys_stand_for_their_members(checked):
+    rows = checked("fact_player_season")
+    for key, member in (("team_key", tables.TEAM), ("player_key", tables.PLAYER)):
+        assert_hashed_one_to_one((row[key], tuple(map(row.get, member))) for row in rows)
