@@ -73,3 +73,7 @@ def test_careers_are_summed_in_bounded_tasks(spark, odd_folder, configure, dealt
     assert dealt_by(careers) == {("bucket",), ("person_id",)}
     configure(LARGE_INPUT_BYTES, 1 << 40)
     assert values(careers) == values(QUERIES["player_careers"](spark, odd_folder))
+
+
+def test_a_huge_competitions_source_rows_are_written_by_many_tasks(largest_file):
+    assert largest_file(tables.SOURCE_PLAYERS, "player_id") < 1000
