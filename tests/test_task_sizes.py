@@ -77,3 +77,7 @@ def test_careers_are_summed_in_bounded_tasks(spark, odd_folder, configure, dealt
 
 def test_a_huge_competitions_source_rows_are_written_by_many_tasks(largest_file):
     assert largest_file(tables.SOURCE_PLAYERS, "player_id") < 1000
+
+
+def test_the_stream_publishes_the_same_when_its_writes_are_cut_up(checked):
+    checked("daily_load_stream")
