@@ -81,3 +81,7 @@ def test_a_huge_competitions_source_rows_are_written_by_many_tasks(largest_file)
 
 def test_the_stream_publishes_the_same_when_its_writes_are_cut_up(checked):
     checked("daily_load_stream")
+
+
+def test_a_huge_competitions_facts_are_written_by_many_tasks(largest_file):
+    assert largest_file(tables.FACT_PLAYER_SEASON, "player_id") < 1000
