@@ -85,3 +85,7 @@ def test_the_stream_publishes_the_same_when_its_writes_are_cut_up(checked):
 
 def test_a_huge_competitions_facts_are_written_by_many_tasks(largest_file):
     assert largest_file(tables.FACT_PLAYER_SEASON, "player_id") < 1000
+
+
+def test_retried_drops_load_on_top_of_a_large_warehouse(checked):
+    checked("scheduled_load_recovery")
