@@ -7,8 +7,12 @@ from matchmart.functions.dates import week_end
 from matchmart.league import COMPETITION, VENUES, match_sides
 from matchmart.operators.groups import in_order, rank_descending, shuffled_once
 from matchmart.operators.lookups import lookup
+from matchmart.operators.sizing import is_large, spread
 from matchmart.tables import TEAM
 
+# On large input, a competition's teams meet its list of weeks in this many groups.
+_CALENDAR_COPIES = 16
+
 _RESULTS = {
     "wins": "scored > conceded",
     "draws": "scored = conceded",
@@ -51,9 +55,10 @@ def league_table(matches: DataFrame, hot: DataFrame | None) -> DataFrame:
 def league_table_by_week(matches: DataFrame, hot: DataFrame | None) -> DataFrame:
     """The table after each week in which the competition played, resting teams included."""
     figures = {"pld": "1", "pts": "points", "gf": "scored", "gd": "scored - conceded"}
+    sides = _dated_sides(matches).withColumn("played", week_end(F.col("match_date")))
     weekly = shuffled_once(
-        _dated_sides(matches)
-        .groupBy(*TEAM, week_end(F.col("match_date")).alias("played"))
+        spread(sides.select(*TEAM, "played", "points", "scored", "conceded"), [*TEAM, "played"])
+        .groupBy(*TEAM, "played")
         .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in figures.items())),
         figures,
     )
@@ -62,14 +67,20 @@ def league_table_by_week(matches: DataFrame, hot: DataFrame | None) -> DataFrame
     season = Window.partitionBy(*TEAM).orderBy("played")
     so_far = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(name).over(so_far) for name in figures}
-    totals = weekly.withColumns({"next_played": F.lead("played").over(season), **running})
+    following = F.lead("played").over(season)
+    totals = spread(weekly, TEAM).withColumns({"next_played": following, **running})
+    copies = _CALENDAR_COPIES if is_large(matches) else 1
+    weeks = weeks.selectExpr("*", f"explode(sequence(0, {copies - 1})) AS copy")
+    totals = totals.selectExpr("*", f"pmod(hash(team), {copies}) AS copy")
     # A team's totals stand from the week it played until the week it plays again.
     first = "array_position(weeks, played)"
     stop = "coalesce(array_position(weeks, next_played), size(weeks) + 1)"
-    tables = lookup(totals, weeks, COMPETITION, match_nulls=True).selectExpr(
+    tables = lookup(totals, weeks, [*COMPETITION, "copy"], match_nulls=True).selectExpr(
         *TEAM, f"explode(slice(weeks, {first}, {stop} - {first})) AS week_end", *figures
     )
-    placed = in_order(tables, [*COMPETITION, "week_end"], _table_order(), hot, position="pos")
+    week = [*COMPETITION, "week_end"]
+    tables = spread(tables, week) if hot is None else tables
+    placed = in_order(tables, week, _table_order(), hot, position="pos")
     return placed.select(*COMPETITION, "week_end", "team", "pos", *figures)
 
 

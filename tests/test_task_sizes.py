@@ -89,3 +89,8 @@ def test_a_huge_competitions_facts_are_written_by_many_tasks(largest_file):
 
 def test_retried_drops_load_on_top_of_a_large_warehouse(checked):
     checked("scheduled_load_recovery")
+
+
+def test_weekly_tables_are_summed_and_sorted_in_bounded_tasks(checked, dealt_by):
+    steps = {(*tables.TEAM, "played"), tables.TEAM, ("competition_id", "week_end")}
+    assert dealt_by(checked("league_table_by_week")) == steps
