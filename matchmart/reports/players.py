@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchmart.league import COMPETITION
 from matchmart.operators.groups import ranks_of_values, shuffled_once, top_per_group
 from matchmart.operators.lookups import lookup
+from matchmart.operators.sizing import spread
 from matchmart.tables import PLAYER, TEAM
 
 MIN_APPEARANCES = 5
@@ -17,7 +18,8 @@ _MEASURES = ("goals", "appearances")
 def season_totals(players: DataFrame) -> DataFrame:
     """Each player's goals and appearances in a competition, over all rows and teams."""
     sums = (F.sum(name).alias(name) for name in _MEASURES)
-    return players.groupBy(*COMPETITION, *PLAYER).agg(*sums)
+    keys = (*COMPETITION, *PLAYER)
+    return spread(players.select(*keys, *_MEASURES), keys).groupBy(*keys).agg(*sums)
 
 
 def regulars(players: DataFrame, min_appearances: int = MIN_APPEARANCES) -> DataFrame:

@@ -94,3 +94,14 @@ def test_retried_drops_load_on_top_of_a_large_warehouse(checked):
 def test_weekly_tables_are_summed_and_sorted_in_bounded_tasks(checked, dealt_by):
     steps = {(*tables.TEAM, "played"), tables.TEAM, ("competition_id", "week_end")}
     assert dealt_by(checked("league_table_by_week")) == steps
+
+
+def test_sale_candidates_are_totalled_in_bounded_tasks(checked, dealt_by):
+    assert dealt_by(checked("sale_candidates")) == {("competition_id", *tables.PLAYER)}
+
+
+def test_twice_the_input_gets_twice_the_tasks(spark, configure):
+    rows = materialize(spark.range(50_000))
+    configure(TASK_INPUT_BYTES, sizing.input_bytes(rows) // 20)
+    dealt = (sizing.spread(some, ["id"]) for some in (rows, rows.union(rows)))
+    assert [some.rdd.getNumPartitions() for some in dealt] == [20, 40]
