@@ -105,3 +105,7 @@ def test_twice_the_input_gets_twice_the_tasks(spark, configure):
     configure(TASK_INPUT_BYTES, sizing.input_bytes(rows) // 20)
     dealt = (sizing.spread(some, ["id"]) for some in (rows, rows.union(rows)))
     assert [some.rdd.getNumPartitions() for some in dealt] == [20, 40]
+
+
+def test_scoring_rates_are_totalled_in_bounded_tasks(checked, dealt_by):
+    assert dealt_by(checked("goals_per_appearance")) == {("competition_id", *tables.PLAYER)}
