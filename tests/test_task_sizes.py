@@ -109,3 +109,7 @@ def test_twice_the_input_gets_twice_the_tasks(spark, configure):
 
 def test_scoring_rates_are_totalled_in_bounded_tasks(checked, dealt_by):
     assert dealt_by(checked("goals_per_appearance")) == {("competition_id", *tables.PLAYER)}
+
+
+def test_nominees_are_totalled_in_bounded_tasks(checked, dealt_by):
+    assert dealt_by(checked("player_of_season")) == {("competition_id", *tables.PLAYER)}
