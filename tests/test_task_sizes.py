@@ -113,3 +113,7 @@ def test_scoring_rates_are_totalled_in_bounded_tasks(checked, dealt_by):
 
 def test_nominees_are_totalled_in_bounded_tasks(checked, dealt_by):
     assert dealt_by(checked("player_of_season")) == {("competition_id", *tables.PLAYER)}
+
+
+def test_scorers_are_totalled_in_bounded_tasks(checked, dealt_by):
+    assert dealt_by(checked("top_scorers")) == {("competition_id", *tables.PLAYER)}
