@@ -10,12 +10,15 @@ in which two stints share a season. And no link leaves a league: between leagues
 almost always chance, and the rows hold nothing else to go by.
 
 Within its league a stint goes by a 64-bit hash, as blocks do. The evidence is thus shuffled once by
-name and once by squad, and the whole rows only once, to receive their numbers.
+name and once by squad, and the whole rows only once, to receive their numbers. Large input makes
+that last trip in parcels.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,8 @@ from matchmart.operators.components import connected_components
 from matchmart.operators.fuzzy import within_two_edits
 from matchmart.operators.groups import by_group_size, hot_groups
 from matchmart.operators.lookups import lookup, not_in, only_in
-from matchmart.operators.sizing import spread
+from matchmart.operators.parcels import map_by_hash
+from matchmart.operators.sizing import is_large, spread
 from matchmart.sources.scratch import materialize
 
 # Folded names that stand in for any number of unnamed players.
@@ -68,7 +72,8 @@ def resolve_persons(
     player_stats: DataFrame, competitions: DataFrame, seasons: DataFrame
 ) -> DataFrame:
     """Every player row with its league, season and ``person_id``, which is null without a name."""
-    calendar = materialize(lookup(competitions, seasons, ["season_name"], "left"))
+    listed = competitions.select(*COMPETITION, "league_name", "season_name")
+    calendar = materialize(lookup(listed, seasons, ["season_name"], "left"))
     # A competition that is not listed counts as a league of its own.
     league = F.expr("xxhash64(league_name, IF(league_name IS NULL, competition_id, 0))")
     rows = lookup(player_stats, calendar, COMPETITION, "left").withColumn("league", league)
@@ -188,10 +193,12 @@ def _with_person_ids(rows: DataFrame, persons: DataFrame) -> DataFrame:
     unknown = rows.withColumn("person_id", F.lit(None).cast("bigint"))
 
     def in_one_task(some: DataFrame) -> DataFrame:
+        if is_large(some):
+            return map_by_hash(some, "bucket", _number_stints).withColumn("bucket", bucket)
         order = Window.partitionBy("bucket").orderBy("stint", "league")
         number = (F.dense_rank().over(order).cast("bigint") - 1) * ID_BUCKETS + F.col("bucket") + 1
         known = F.max("person_id").over(order.rangeBetween(Window.currentRow, Window.currentRow))
-        return spread(some, ["bucket"]).withColumn("person_id", F.coalesce(known, number))
+        return some.withColumn("person_id", F.coalesce(known, number))
 
     def by_distinct_stint(some: DataFrame) -> DataFrame:
         stints = some.groupBy("bucket", *stint).agg(F.max("person_id").alias("person_id"))
@@ -210,6 +217,21 @@ def _with_person_ids(rows: DataFrame, persons: DataFrame) -> DataFrame:
     return numbered(unknown, labels).where("is_label IS NULL")
 
 
+def _number_stints(rows: pa.Table) -> pa.Table:
+    """Give the rows of whole buckets their stint's known ``person_id``, or else its number."""
+    stint, league = (rows[name].to_numpy() for name in ("stint", "league"))
+    order = np.lexsort((league, stint, stint % ID_BUCKETS))
+    stint, league, bucket = stint[order], league[order], stint[order] % ID_BUCKETS
+    is_first = np.r_[True, (stint[1:] != stint[:-1]) | (league[1:] != league[:-1])]
+    rank = np.cumsum(is_first) - 1
+    number = (rank - rank[np.searchsorted(bucket, bucket)]) * ID_BUCKETS + bucket + 1
+    given = rows["person_id"].fill_null(0).to_numpy()[order]
+    known = np.maximum.reduceat(given, np.flatnonzero(is_first))[rank]
+    ids = np.empty_like(number)
+    ids[order] = np.where(known > 0, known, number)
+    return rows.set_column(rows.column_names.index("person_id"), "person_id", pa.array(ids))
+
+
 def _links_by_rules(rows: DataFrame, summarize: Summarize) -> DataFrame:
     """Edges from each stint to the first stint of every block that it shares."""
     blocks = ", ".join(
