@@ -10,6 +10,7 @@ from matchmart.operators.checks import union_all
 from matchmart.operators.groups import greatest_per_key
 from matchmart.operators.keys import number_rows, unique_keys
 from matchmart.operators.lookups import not_in, only_in
+from matchmart.operators.sizing import is_large
 from matchmart.operators.updates import update_from, update_where
 from matchmart.plans import dimensions
 from matchmart.plans.staging import quarantine
@@ -47,10 +48,17 @@ def store_sources(
     load: Load, standings: DataFrame, match_results: DataFrame, player_stats: DataFrame
 ) -> None:
     """Replace the three typed tables by all of these rows, sound or not."""
+
+    def store(table: Table, rows: DataFrame) -> None:
+        if large := is_large(rows):
+            # Rows with neighbouring ids are much alike, and compress best if they stay together.
+            rows = load.dealt(table, table.conform(rows), [F.shiftright(table.surrogate_key, 8)])
+        load.replace(table, load.write(table, rows, in_place=large))
+
     in_parallel(
         load.spark,
-        lambda: load.replace(SOURCE_PLAYERS, typed_players(player_stats)),
-        lambda: load.replace(SOURCE_MATCHES, match_results),
+        lambda: store(SOURCE_PLAYERS, typed_players(player_stats)),
+        lambda: store(SOURCE_MATCHES, match_results),
         lambda: load.replace(SOURCE_STANDINGS, standings),
     )
 
