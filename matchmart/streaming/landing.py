@@ -10,6 +10,7 @@ from matchmart import league, tables
 from matchmart.league import COMPETITION
 from matchmart.operators.checks import union_all
 from matchmart.operators.lookups import lookup
+from matchmart.operators.sizing import small_splits
 from matchmart.plans import dimensions, drops, runlog
 from matchmart.plans.daily import Clock, breakdowns_logged
 from matchmart.plans.drops import ParsedDrops
@@ -41,7 +42,7 @@ def load_landed_lines(
         touched = drops.stage(load, prepare(batch), keep=True).drops()
         _judge_again(load, touched, competitions, seasons, started, clock)
 
-    with breakdowns_logged(warehouse, clock):
+    with breakdowns_logged(warehouse, clock), small_splits(warehouse.spark):
         drain(lines, warehouse, "daily_load", apply_batch)
 
 
