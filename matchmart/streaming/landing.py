@@ -52,7 +52,8 @@ def retry_failed_drops(
     """Take in corrected lists, and judge the drops that the stream refused again by them."""
     with breakdowns_logged(warehouse, clock), warehouse.load() as load:
         failed = load.read(tables.RUN_LOG).where(~runlog.succeeded()).select(*DROP).dropna()
-        _judge_again(load, failed, competitions, seasons, clock(), clock)
+        with small_splits(warehouse.spark):
+            _judge_again(load, failed, competitions, seasons, clock(), clock)
 
 
 def drop_outcomes(published: Snapshot) -> DataFrame:
