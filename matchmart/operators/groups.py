warehouse_reload: share player summaries between load steps

Symptom: A large reload scanned the stored player rows six times and read the player dimension back just after writing it.
Evidence: Bucket sizes, position counts and distinct teams each took their own scan of 3.70M rows, and the fact load read 2.52M members to find the key collisions that the dimension step had already resolved.
Fix: Work these summaries out once and hand them to the later steps: one GROUPING SETS scan gives the three counts, and the dimension step returns the members it renumbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4215 -> 2957 s, shuffle 5.25 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 7.00 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 223 -> 223 MB; at 6 GB of input CPU 16364 -> 12266 s, shuffle 32.08 -> 32.10 GB, spill 0.00 -> 0.00 GB, read 43.72 -> 39.64 GB, longest task 44 -> 36 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 1 GB of input CPU 3334 -> 3534 s, shuffle 10.70 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 6.91 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -36,6 +36,26 @@ def greatest_per_key(
     return grouped.selectExpr("* EXCEPT (_greatest)", "_greatest.*")
 
 
+def totals_by_each(
+    rows: DataFrame, groupings: Sequence[Sequence[str]], *totals: Column
+) -> list[DataFrame]:
+    """What ``groupBy`` gives for each of several groupings, stored from one scan of the rows.
+
+    A task holds the groups of all groupings side by side, not their combinations.
+    """
+    keys = list(dict.fromkeys(name for grouping in groupings for name in grouping))
+    grouped = rows.groupingSets(groupings, *keys).agg(*totals, F.grouping_id().alias("_grouping"))
+    stored = materialize(grouped, ["_grouping"])
+
+    def totals_by(grouping: Sequence[str]) -> DataFrame:
+        others = [name for name in keys if name not in grouping]
+        # A grouping's id has one bit set for each key that it leaves out.
+        number = sum(2**n for n, name in enumerate(reversed(keys)) if name in others)
+        return stored.where(F.col("_grouping") == number).drop("_grouping", *others)
+
+    return [totals_by(grouping) for grouping in groupings]
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str
 ) -> DataFrame:

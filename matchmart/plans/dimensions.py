@@ -7,6 +7,7 @@ collide, and all that are added later, are numbered above the hashes and have to
 
 from collections.abc import Callable, Iterable
 from itertools import accumulate
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from matchmart import league
 from matchmart.functions.dates import date_key
 from matchmart.league import COMPETITION
 from matchmart.operators.checks import duplicate_keys, union_all
+from matchmart.operators.groups import totals_by_each
 from matchmart.operators.keys import dense_keys, number_rows, unique_keys
 from matchmart.operators.lookups import lookup, not_in, only_in
 from matchmart.operators.sizing import is_large, spread
@@ -22,7 +24,15 @@ from matchmart.schema import Field, Table
 from matchmart.session import in_parallel
 from matchmart.sources.scratch import cached, materialize
 from matchmart.sources.warehouse import Load, Snapshot
-from matchmart.tables import COMPETITIONS, DIM_DATE, DIM_LEAGUE, DIM_PLAYER, DIM_POSITION, PLAYER
+from matchmart.tables import (
+    COMPETITIONS,
+    DIM_DATE,
+    DIM_LEAGUE,
+    DIM_PLAYER,
+    DIM_POSITION,
+    PLAYER,
+    TEAM,
+)
 
 DIM_PLAYER_BY_SEASON = DIM_PLAYER.with_fields(
     Field("first_season_start", "date"),
@@ -37,6 +47,20 @@ COUNTED_POSITIONS = DIM_POSITION.with_fields(Field("uses", "bigint"))
 FIRST_HASHED_KEY = 1 << 61
 
 
+class PlayerCounts(NamedTuple):
+    """The ``row_count`` of player rows per team, position and partition of the player dimension.
+
+    Where one is None, the step that needs it reads the rows for itself.
+    """
+
+    teams: DataFrame | None = None
+    positions: DataFrame | None = None
+    partitions: DataFrame | None = None
+
+
+UNCOUNTED = PlayerCounts()
+
+
 def hashed_key(table: Table, columns: Iterable[str] = ()) -> Column:
     """The hash of the table's natural key, or of other ``columns`` that hold one."""
     named = zip(columns or table.natural_key, table.natural_key, strict=True)
@@ -118,18 +142,40 @@ def follow_lists(load: Load, competitions: DataFrame, seasons: DataFrame) -> Non
     in_parallel(load.spark, follow_seasons, follow_leagues)
 
 
-def rebuild_players(load: Load, player_stats: DataFrame) -> None:
-    """Replace the player and position dimensions by what these rows use."""
+def count_players(load: Load, player_stats: DataFrame) -> PlayerCounts:
+    """Count large input in one scan for all steps of a load. Small input is left uncounted."""
+    if not is_large(player_stats):
+        return UNCOUNTED
+    part_if_named = F.when(F.isnotnull("player"), F.col("part"))
+    rows = load.with_partition(DIM_PLAYER, player_stats).withColumn("part", part_if_named)
+    teams, positions, partitions = totals_by_each(
+        rows, [TEAM, ["position_name"], ["part"]], F.count("*").alias("row_count")
+    )
+    return PlayerCounts(teams, positions.dropna(), partitions.dropna())
+
+
+def rebuild_players(
+    load: Load, player_stats: DataFrame, counts: PlayerCounts = UNCOUNTED
+) -> DataFrame | None:
+    """Replace the player and position dimensions by what these rows use, given any ``counts``.
+
+    If the players get hashed keys, returns those of them that had to be numbered instead.
+    """
 
-    def rebuild_one(table: Table) -> None:
+    def rebuild_one(table: Table) -> DataFrame | None:
         mentions, uses = _mentions(table, player_stats), F.count("*").alias("uses")
         if table == COUNTED_PLAYERS and is_large(player_stats):
             # Most players have a row or two, so they are counted in the tasks that write them.
-            _store_hashed(load, table, load.dealt(table, mentions, table.natural_key, count="uses"))
+            members = load.dealt(table, mentions, PLAYER, "uses", counts.partitions)
+            return _store_hashed(load, table, members)
+        if table == COUNTED_POSITIONS and counts.positions is not None:
+            rebuild(load, table, counts.positions.withColumnRenamed("row_count", "uses"))
         else:
             rebuild(load, table, mentions.groupBy(*table.natural_key).agg(uses))
+        return None
 
-    _for_players_and_positions(load, rebuild_one)
+    numbered, _ = _for_players_and_positions(load, rebuild_one)
+    return numbered
 
 
 def recount_players(load: Load, added: DataFrame, removed: DataFrame) -> None:
@@ -206,8 +252,8 @@ def _lengthened_careers(stored: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def _for_players_and_positions(load: Load, step: Callable[[Table], None]) -> None:
-    in_parallel(load.spark, lambda: step(COUNTED_PLAYERS), lambda: step(COUNTED_POSITIONS))
+def _for_players_and_positions(load: Load, step: Callable[[Table], Any]) -> list[Any]:
+    return in_parallel(load.spark, lambda: step(COUNTED_PLAYERS), lambda: step(COUNTED_POSITIONS))
 
 
 def _mentions(table: Table, player_stats: DataFrame) -> DataFrame:
@@ -216,14 +262,16 @@ def _mentions(table: Table, player_stats: DataFrame) -> DataFrame:
     return league.clean_players(named)
 
 
-def _store_hashed(load: Load, table: Table, placed: DataFrame) -> None:
+def _store_hashed(load: Load, table: Table, placed: DataFrame) -> DataFrame:
+    """Returns the members whose hashes collide, with the numbers that they got for keys."""
     key = table.surrogate_key
     written = load.write(table, placed.withColumn(key, hashed_key(table)), in_place=True)
     stored = load.replace(table, written)
     shared = materialize(duplicate_keys(spread(stored.select(key), [key]), [key]).select(key))
-    if not shared.isEmpty():
-        rivals = only_in(stored, shared, [key]).drop(key)
-        load.upsert(table, _keyed(table, rivals, load.last_key(table)), table.natural_key)
+    if shared.isEmpty():
+        return stored.limit(0)
+    rivals = only_in(stored, shared, [key]).drop(key)
+    return load.upsert(table, _keyed(table, rivals, load.last_key(table)), table.natural_key)
 
 
 def _known_or_new(load: Load, table: Table, members: DataFrame, stored: DataFrame) -> DataFrame:

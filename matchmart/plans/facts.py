@@ -115,11 +115,18 @@ def store_fact(
     )
 
 
-def load_both(load: Load, within: DataFrame | None = None) -> None:
+def load_both(
+    load: Load,
+    within: DataFrame | None = None,
+    *,
+    squads: DataFrame | None = None,
+    numbered_players: DataFrame | None = None,
+) -> None:
     """Load the two facts side by side from the stored sources and dimensions.
 
     ``within`` restricts this to some competitions, each with the ``date_key`` under which its facts
     are stored. The partitions of other seasons and buckets are then neither read nor written.
+    ``squads`` and ``numbered_players`` are handed to ``load_player_fact``.
     """
     competitions = _competitions_of(within)
     teams, players, matches = in_parallel(
@@ -130,7 +137,15 @@ def load_both(load: Load, within: DataFrame | None = None) -> None:
     )
     in_parallel(
         load.spark,
-        lambda: load_player_fact(load, players, teams, within, in_buckets=within is None),
+        lambda: load_player_fact(
+            load,
+            players,
+            teams,
+            within,
+            in_buckets=within is None,
+            squads=squads,
+            numbered_players=numbered_players,
+        ),
         lambda: load_match_fact(load, matches, teams, within, in_buckets=within is None),
     )
 
@@ -148,7 +163,7 @@ def load_match_fact(
     if has_hashed_keys(load, DIM_TEAM):
         keys = {f"{venue}_team_key": hashed_key(DIM_TEAM, side_is_team(venue)) for venue in VENUES}
         named = match_results.selectExpr(*COMPETITION, "stack(2, home_team, away_team) AS team")
-        doubtful, score = _doubtful_teams(named, teams, leagues), F.col("score")
+        doubtful, score = _doubtful_teams(named.distinct(), teams, leagues), F.col("score")
         match_results, plain = sift(match_results, keys.values(), doubtful, also=~is_score(score))
         plain = plain.withColumns({**keys, **split_score(score)})
         settled = _write_settled(load, fact, plain, {"competition_id": leagues}, in_buckets)
@@ -163,11 +178,16 @@ def load_player_fact(
     within: DataFrame | None = None,
     *,
     in_buckets: bool = False,
+    squads: DataFrame | None = None,
+    numbered_players: DataFrame | None = None,
 ) -> None:
     """Load the player fact from typed rows, given ``team_keys``.
 
     Players are found by name, jersey and position. Name and jersey alone can match several
     members, which would multiply the rows and their goals.
+
+    A caller saves a scan each by passing ``squads``, the distinct teams of these rows with nulls,
+    and ``numbered_players``, all members of a hashed dimension whose key is not their hash.
     """
     fact, leagues, settled = FACT_PLAYER_SEASON, league_keys(load), None
     named = None if within is None else players
@@ -176,11 +196,14 @@ def load_player_fact(
     keys = {"team_key": hashed_key(DIM_TEAM), "player_key": hashed_key(DIM_PLAYER)}
     key = F.col("player_key")
     if has_hashed_keys(load, DIM_PLAYER):
-        members = materialize(members.where(~key.eqNullSafe(keys["player_key"])))
+        if numbered_players is None:
+            numbered_players = materialize(members.where(~key.eqNullSafe(keys["player_key"])))
+        members = numbered_players.select(*members.columns)
         key = F.coalesce(key, keys["player_key"])
     if has_hashed_keys(load, DIM_PLAYER, DIM_TEAM):
         numbered = members.select(keys["player_key"])
-        doubtful = _doubtful_teams(players.select(*TEAM), teams, leagues).union(numbered)
+        squads = players.select(*TEAM).distinct() if squads is None else squads
+        doubtful = _doubtful_teams(squads, teams, leagues).union(numbered)
         players, plain = sift(players, keys.values(), doubtful, also=F.expr(_NAMELESS))
         lists = {"competition_id": leagues, "position_name": positions}
         settled = _write_settled(load, fact, plain.withColumns(keys), lists, in_buckets)
@@ -224,7 +247,7 @@ def repoint_teams(load: Load, replaced: DataFrame) -> None:
 def _doubtful_teams(named: DataFrame, teams: DataFrame, leagues: DataFrame) -> DataFrame:
     """The hashes of the ``named`` teams that are unknown, have no season or have another key."""
     regular = only_in(teams.where(F.col("team_key") == hashed_key(DIM_TEAM)), leagues, COMPETITION)
-    return not_in(named.distinct(), regular, TEAM).select(hashed_key(DIM_TEAM).alias("hash"))
+    return not_in(named, regular, TEAM).select(hashed_key(DIM_TEAM).alias("hash"))
 
 
 def _write_settled(

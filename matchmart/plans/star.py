@@ -52,9 +52,11 @@ def first_load(
         spelling.ignore_case_from_now(load)
     if spelling.ignores_case(load):
         sources = spelling.unify_names(*sources)
+    counts = dimensions.count_players(load, sources[2])
     _fill(
         load,
-        lambda: dimensions.rebuild_players(load, sources[2]),
+        sources[2],
+        counts,
         lambda: source_tables.store_sources(load, *sources),
         lambda: _rebuild_teams(load, sources[0], hashed=is_large(*sources)),
         lambda: dimensions.seed_seasons_and_leagues(load, competitions, seasons),
@@ -92,8 +94,9 @@ def reload(
         else:
             _rebuild_teams(load, standings, hashed=is_large(standings, results, players))
 
+    counts = dimensions.count_players(load, players)
     storing = [lambda: source_tables.store_sources(load, *sources)] if sources else []
-    _fill(load, lambda: dimensions.rebuild_players(load, players), teams, *storing)
+    _fill(load, players, counts, teams, *storing)
 
 
 def matches(star: Snapshot) -> DataFrame:
@@ -171,8 +174,17 @@ def _rebuild_teams(load: Load, standings: DataFrame, hashed: bool) -> None:
     facts.follow_teams(load, former)
 
 
-def _fill(load: Load, *sources_and_dimensions: Callable[[], None]) -> None:
-    in_parallel(load.spark, *sources_and_dimensions)
+def _fill(
+    load: Load,
+    player_stats: DataFrame,
+    counts: dimensions.PlayerCounts,
+    *sources_and_other_dimensions: Callable[[], None],
+) -> None:
+    numbered, *_ = in_parallel(
+        load.spark,
+        lambda: dimensions.rebuild_players(load, player_stats, counts),
+        *sources_and_other_dimensions,
+    )
     with small_splits(load.spark):
-        facts.load_both(load)
+        facts.load_both(load, squads=counts.teams, numbered_players=numbered)
     integrity.require_sound(load)

@@ -226,16 +226,28 @@ class Load(Snapshot):
         """The rows in the tasks that would write them, with their partition's name as ``part``."""
         return _gathered(table, rows.withColumn("part", self._partition(table, rows)), ["part"])
 
+    def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows where they are, with the name of their partition in the table as ``part``."""
+        return rows.withColumn("part", self._partition(table, rows))
+
     def dealt(
-        self, table: Table, rows: DataFrame, by: Sequence[Column | str], count: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        by: Sequence[Column | str],
+        count: str | None = None,
+        partitions: DataFrame | None = None,
     ) -> DataFrame:
-        """The rows in even tasks to write them from, sent there in parcels. They are read twice.
+        """The rows in even tasks to write them from, sent there in parcels.
 
         The partitions are laid end to end and cut into equal shares. Rows of a partition that
         agree in ``by`` go to one task, where equal rows become one with their ``count``, if named.
+        The rows are read twice, unless ``partitions`` gives each ``part`` and its number of rows.
         """
         name, lanes = self._partition(table, rows), task_count(rows)
-        sizes = dict(sorted(rows.groupBy(name).count().collect())) or {"all_all": 1}
+        if partitions is None:
+            partitions = rows.groupBy(name).count()
+        sizes = dict(sorted(partitions.collect())) or {"all_all": 1}
         *starts, total = accumulate(sizes.values(), initial=0)
         index = F.array_position(F.split(F.lit(",".join(sizes)), ","), name).cast("int") - 1
         start, size = (
