@@ -45,19 +45,32 @@ def stored_sources(stored: Snapshot) -> list[DataFrame]:
 
 
 def store_sources(
-    load: Load, standings: DataFrame, match_results: DataFrame, player_stats: DataFrame
+    load: Load,
+    standings: DataFrame,
+    match_results: DataFrame,
+    player_stats: DataFrame,
+    *,
+    squads: DataFrame | None = None,
 ) -> None:
-    """Replace the three typed tables by all of these rows, sound or not."""
+    """Replace the three typed tables by all of these rows, sound or not.
+
+    ``squads`` is the ``row_count`` of the player rows per team. Without it, large input is read
+    and numbered a second time to find the sizes of its buckets.
+    """
 
-    def store(table: Table, rows: DataFrame) -> None:
+    def store(table: Table, rows: DataFrame, partitions: DataFrame | None = None) -> None:
         if large := is_large(rows):
             # Rows with neighbouring ids are much alike, and compress best if they stay together.
-            rows = load.dealt(table, table.conform(rows), [F.shiftright(table.surrogate_key, 8)])
+            neighbours = [F.shiftright(table.surrogate_key, 8)]
+            rows = load.dealt(table, table.conform(rows), neighbours, partitions=partitions)
         load.replace(table, load.write(table, rows, in_place=large))
 
+    sizes = None
+    if squads is not None:
+        sizes = load.with_partition(SOURCE_PLAYERS, squads).groupBy("part").sum("row_count")
     in_parallel(
         load.spark,
-        lambda: store(SOURCE_PLAYERS, typed_players(player_stats)),
+        lambda: store(SOURCE_PLAYERS, typed_players(player_stats), sizes),
         lambda: store(SOURCE_MATCHES, match_results),
         lambda: load.replace(SOURCE_STANDINGS, standings),
     )

@@ -57,7 +57,7 @@ def first_load(
         load,
         sources[2],
         counts,
-        lambda: source_tables.store_sources(load, *sources),
+        lambda: source_tables.store_sources(load, *sources, squads=counts.teams),
         lambda: _rebuild_teams(load, sources[0], hashed=is_large(*sources)),
         lambda: dimensions.seed_seasons_and_leagues(load, competitions, seasons),
     )
@@ -87,6 +87,7 @@ def reload(
             listed = spelling.teams_as_known(listed, facts.team_keys(load))
         sources = spelling.unify_names(listed, *others)
     standings, results, players = sources or source_tables.stored_sources(load)
+    counts = dimensions.count_players(load, players)
 
     def teams() -> None:
         if keep_history:
@@ -94,9 +95,11 @@ def reload(
         else:
             _rebuild_teams(load, standings, hashed=is_large(standings, results, players))
 
-    counts = dimensions.count_players(load, players)
-    storing = [lambda: source_tables.store_sources(load, *sources)] if sources else []
-    _fill(load, players, counts, teams, *storing)
+    def store() -> None:
+        if sources:
+            source_tables.store_sources(load, *sources, squads=counts.teams)
+
+    _fill(load, players, counts, teams, store)
 
 
 def matches(star: Snapshot) -> DataFrame:

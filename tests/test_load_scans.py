@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from matchmart import tables
 from matchmart.operators import groups
-from matchmart.plans import dimensions, facts, source_tables, star
+from matchmart.plans import dimensions, facts, queries, source_tables, star
 from matchmart.session import LARGE_INPUT_BYTES
 from matchmart.sources.delivered import Delivered
+from matchmart.sources.scratch import materialize
 from matchmart.sources.warehouse import Snapshot
-from tests.support import deliver, frame, values
+from tests.support import assert_matches_sql, deliver, frame, sql_connection, values
 
 PLAYERS = [
     ("Alder", "Al", "Forward"),
@@ -107,3 +108,22 @@ def test_a_reload_counts_the_player_rows_once(data, warehouse, meter, monkeypatc
         ("Birch", "missing_value"),
         ("Elm", "unknown_team"),
     ]
+
+
+def test_a_first_load_numbers_the_player_rows_once(data, warehouse, meter):
+    players, source = materialize(data.player_stats.repartition(2)), meter()
+    load, lists = warehouse.begin(), (data.competitions, data.seasons)
+    star.first_load(load, data.standings, data.match_results, source.watch(players), *lists)
+    # Once each for the counts, the player dimension, the files' first ids and the stored source.
+    assert source.rows.value == 4 * len(PLAYERS)
+    uncounted = warehouse.begin()
+    source_tables.store_sources(uncounted, data.standings, data.match_results, players)
+    place = ("*", "regexp_extract(input_file_name(), 'part=([^/]+/part-[0-9]+)')")
+    stored = values(load.read(tables.SOURCE_PLAYERS), *place)
+    assert stored == values(uncounted.read(tables.SOURCE_PLAYERS), *place)
+    assert len(stored) == len(PLAYERS)
+
+
+def test_a_first_load_of_empty_tables_has_nothing_to_count(spark, tmp_path):
+    query, folder = queries.warehouse_first_load, deliver(tmp_path)
+    assert_matches_sql(query(spark, folder), query, sql_connection(folder))
