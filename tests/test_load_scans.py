@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmart import tables
 from matchmart.operators import groups
-from matchmart.plans import dimensions, facts, queries, source_tables, star
+from matchmart.plans import dimensions, facts, queries, source_tables, spelling, star
 from matchmart.session import LARGE_INPUT_BYTES
 from matchmart.sources.delivered import Delivered
 from matchmart.sources.scratch import materialize
@@ -124,6 +124,27 @@ def test_a_first_load_numbers_the_player_rows_once(data, warehouse, meter):
     assert len(stored) == len(PLAYERS)
 
 
-def test_a_first_load_of_empty_tables_has_nothing_to_count(spark, tmp_path):
-    query, folder = queries.warehouse_first_load, deliver(tmp_path)
+@pytest.mark.parametrize("query", [queries.warehouse_first_load, queries.star_load_ignoring_case])
+def test_a_first_load_of_empty_tables_has_nothing_to_count(spark, tmp_path, query):
+    folder = deliver(tmp_path)
     assert_matches_sql(query(spark, folder), query, sql_connection(folder))
+
+
+def test_team_and_position_spellings_are_collected_in_one_scan(data, meter):
+    source = meter()
+    *_, players = spelling.unify_names(*data.sources[:2], source.watch(data.player_stats))
+    # Once for teams and positions, once for the players' names, once for each side of the sieve.
+    assert source.rows.value == 4 * len(PLAYERS)
+    names = values(players, "team", "player", "position_name")
+    assert names.count(("Alder", "AL", "Forward")) == 3
+    assert len(names) == len(PLAYERS)
+
+
+def test_facts_per_team_and_position_are_counted_in_one_scan(data, warehouse, meter):
+    load = warehouse.begin()
+    star.first_load(load, *data.sources, data.competitions, data.seasons, ignore_case=True)
+    fact = meter().watch_stored(tables.FACT_PLAYER_SEASON)
+    members = star.facts_per_member(load)
+    assert_matches_sql(members, queries.star_load_ignoring_case, sql_connection(data.folder))
+    # The five facts are read once for teams and positions, and once for players.
+    assert fact.rows.value == 2 * 5
